@@ -11,6 +11,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     No job depends on these settings: on a cluster, hand in the session that you have.
     """
     defaults = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

@@ -1,0 +1,162 @@
+"""The packets of OpenPGP messages (RFC 4880) for RSA keys. Spark does the AES in between."""
+
+import base64
+import bz2
+import hashlib
+import hmac
+import io
+import re
+import secrets
+import zlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+# Packet tags.
+SESSION_KEY, SIGNATURE, SECRET_KEY, PUBLIC_KEY, SECRET_SUBKEY = 1, 2, 5, 6, 7
+COMPRESSED, LITERAL, USER_ID, PUBLIC_SUBKEY, PROTECTED_DATA = 8, 11, 13, 14, 18
+
+# Algorithm numbers.
+RSA, AES_256 = 1, 9
+AES_KEY_BYTES = {7: 16, 8: 24, AES_256: 32}
+_DECOMPRESSORS = {
+    1: lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+    2: zlib.decompressobj,
+    3: bz2.BZ2Decompressor,
+}
+
+BLOCK_BYTES = 16
+MAX_PLAIN_BYTES = 1536 * 2**20
+# What reading raises for bytes that are no sound message.
+MESSAGE_ERRORS = (ValueError, LookupError, OSError, zlib.error)
+
+_CHECK_HEADER = b"\xd3\x14"
+_ARMOR = re.compile(rb"-----BEGIN PGP [A-Z ]+-----.*?\n[ \t\r]*\n(.*?)\n(?:=|-----END)", re.S)
+
+
+@dataclass(frozen=True)
+class RsaKey:
+    """A key that messages can be encrypted to. Only a secret key has ``primes``."""
+
+    key_id: bytes
+    modulus: int = field(repr=False)
+    exponent: int = field(repr=False)
+    primes: tuple[int, int] | None = field(default=None, repr=False)
+
+    def undo_power(self, number: int) -> int:
+        """Apply the secret exponent, to a blinded number so that timing reveals nothing of it."""
+        (p, q), blind = self.primes, secrets.randbelow(self.modulus - 2) + 2
+        blinded = number * pow(blind, self.exponent, self.modulus)
+        by_p, by_q = (pow(blinded, pow(self.exponent, -1, prime - 1), prime) for prime in (p, q))
+        joined = by_p + p * ((by_q - by_p) * pow(p, -1, q) % q)
+        return joined * pow(blind, -1, self.modulus) % self.modulus
+
+
+def start_message(content: bytes, recipients: Sequence[RsaKey]) -> tuple[bytes, bytes, bytes]:
+    """Return the packets that hand a new session key to recipients, that key, and its payload."""
+    session_key, prefix = secrets.token_bytes(32), secrets.token_bytes(BLOCK_BYTES)
+    payload = prefix + prefix[-2:] + packet(LITERAL, b"b" + bytes(5) + content) + _CHECK_HEADER
+    handovers = b"".join(_wrap_session_key(session_key, key) for key in recipients)
+    return handovers, session_key, payload + hashlib.sha1(payload).digest()
+
+
+def open_message(message: bytes, secret_keys: Sequence[RsaKey]) -> tuple[bytes, bytes]:
+    """Return the session key and the encrypted payload of a message to one of the keys."""
+    session_key = None
+    for tag, body in packets(dearmor(message)):
+        if tag == SESSION_KEY:
+            for key in secret_keys:
+                if body[1:9] in (key.key_id, bytes(8)):
+                    session_key = session_key or _unwrap_session_key(body, key)
+        elif tag == PROTECTED_DATA and body[0] == 1 and session_key:
+            return session_key, body[1:]
+    raise ValueError("no integrity-protected data for any of the keys")
+
+
+def read_payload(payload: bytes) -> bytes:
+    """Check that a decrypted payload is unaltered, and return its file. Signatures are ignored."""
+    checked, digest = payload[:-20], payload[-20:]
+    is_sound = hmac.compare_digest(hashlib.sha1(checked).digest(), digest)
+    if not (is_sound and checked.endswith(_CHECK_HEADER)):
+        raise ValueError("the message was altered")
+    found = dict(packets(checked[BLOCK_BYTES + 2 : -len(_CHECK_HEADER)]))
+    if compressed := found.get(COMPRESSED):
+        inflated = _DECOMPRESSORS[compressed[0]]().decompress(compressed[1:], MAX_PLAIN_BYTES)
+        found = dict(packets(inflated))
+    name_length = found[LITERAL][1]
+    return found[LITERAL][name_length + 6 :]
+
+
+def dearmor(data: bytes) -> bytes:
+    """Return the bytes of ASCII-armored blocks. Binary data stays as it is."""
+    if data[:1] >= b"\x80":
+        return data
+    return b"".join(map(base64.b64decode, _ARMOR.findall(data)))
+
+
+def packet(tag: int, body: bytes) -> bytes:
+    """Frame a packet."""
+    return bytes([0xC0 | tag, 0xFF]) + len(body).to_bytes(4) + body
+
+
+def packets(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """Yield tag and body of each packet, in the old or the new framing."""
+    stream = io.BytesIO(data)
+    while first := stream.read(1):
+        if first[0] & 0x40:
+            yield first[0] & 0x3F, b"".join(_body_parts(stream))
+        elif first[0] & 3 == 3:
+            yield first[0] >> 2 & 0xF, stream.read()
+        else:
+            yield first[0] >> 2 & 0xF, take(stream, int.from_bytes(take(stream, 1 << (first[0] & 3))))
+
+
+def take(stream: io.BytesIO, length: int) -> bytes:
+    """Read exactly so many bytes."""
+    if len(data := stream.read(length)) < length:
+        raise ValueError("the data is cut short")
+    return data
+
+
+def take_number(stream: io.BytesIO) -> int:
+    """Read a number that is preceded by its length in bits."""
+    return int.from_bytes(take(stream, (int.from_bytes(take(stream, 2)) + 7) // 8))
+
+
+def number_bytes(number: int) -> bytes:
+    """Write a number preceded by its length in bits."""
+    return number.bit_length().to_bytes(2) + number.to_bytes(byte_length(number))
+
+
+def byte_length(number: int) -> int:
+    """How many bytes a number takes."""
+    return (number.bit_length() + 7) // 8
+
+
+def _body_parts(stream: io.BytesIO) -> Iterator[bytes]:
+    while 224 <= (length := take(stream, 1)[0]) < 255:
+        yield take(stream, 1 << (length & 0x1F))
+    if length == 255:
+        length = int.from_bytes(take(stream, 4))
+    elif length >= 192:
+        length = (length - 192) * 256 + take(stream, 1)[0] + 192
+    yield take(stream, length)
+
+
+def _checksum(data: bytes) -> bytes:
+    return (sum(data) % 65536).to_bytes(2)
+
+
+def _wrap_session_key(session_key: bytes, key: RsaKey) -> bytes:
+    secret = bytes([AES_256]) + session_key + _checksum(session_key)
+    gap = byte_length(key.modulus) - len(secret) - 3
+    padded = b"\0\2" + bytes(secrets.randbelow(255) + 1 for _ in range(gap)) + b"\0" + secret
+    wrapped = pow(int.from_bytes(padded), key.exponent, key.modulus)
+    return packet(SESSION_KEY, b"\3" + key.key_id + bytes([RSA]) + number_bytes(wrapped))
+
+
+def _unwrap_session_key(body: bytes, key: RsaKey) -> bytes | None:
+    padded = key.undo_power(take_number(io.BytesIO(body[10:]))).to_bytes(byte_length(key.modulus))
+    secret = padded[2:].partition(b"\0")[2]
+    session_key = secret[1:-2]
+    is_sound = padded.startswith(b"\0\2") and secret[-2:] == _checksum(session_key)
+    return session_key if is_sound and AES_KEY_BYTES.get(secret[0]) == len(session_key) else None

@@ -5,7 +5,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import count
+from itertools import count, islice
 from typing import BinaryIO
 from xml.dom import minidom
 from xml.etree import ElementTree
@@ -17,6 +17,9 @@ from loadbay.formats.zips import DAMAGE_ERRORS
 # What reading raises for bytes that are no sound workbook.
 WORKBOOK_ERRORS = (*DAMAGE_ERRORS, ElementTree.ParseError, ExpatError, LookupError)
 
+_STRETCH_BYTES = 2**18
+_ROWS_START = re.compile(rb"<(?P<prefix>(?:\w+:)?)sheetData>")
+_NUMBERED_ROWS = re.compile(rb"sheetData>\s*<(?:\w+:)?row\b[^>]*\sr=")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
@@ -27,25 +30,30 @@ class Workbook:
         self._package = zipfile.ZipFile(stream)
         self._main_part = dict(self._relations("").values())["officeDocument"]
         self._targets = self._relations(self._main_part)
-        self._tabs = self._parse(self._main_part).findall("{*}sheets/{*}sheet")
+        self._tabs = self._root(self._main_part).findall("{*}sheets/{*}sheet")
         self.sheet_names = [tab.attrib["name"] for tab in self._tabs]
 
-    def rows(self, sheet_index: int) -> Iterator[tuple[int, list[str]]]:
-        """Yield number and cells of each non-empty row, up to its last non-empty cell."""
-        tab = self._tabs[sheet_index]
-        link = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}["id"]
-        row_no = 0
-        for row, namespace in self._elements(self._targets[link][1], "row"):
-            row_no = int(row.get("r", row_no + 1))
-            if not 0 < row_no <= xlsx_parts.MAX_ROWS:
-                raise ValueError(f"row {row_no} is outside the sheet")
-            texts, column_no = {}, 0
-            for cell in row.findall(namespace + "c"):
-                column_no = _column_number(cell.get("r")) if cell.get("r") else column_no + 1
-                if text := self._cell_text(cell, namespace):
-                    texts[column_no] = text
-            if texts:
-                yield row_no, [texts.get(n, "") for n in range(1, max(texts) + 1)]
+    def sheet_size(self, sheet_index: int) -> int:
+        """The length of a sheet's XML in bytes."""
+        return self._package.getinfo(self._sheet_part(sheet_index)).file_size
+
+    def rows(
+        self, sheet_index: int, share: int = 0, shares: int = 1
+    ) -> Iterator[tuple[int, list[str]]]:
+        """Yield number and cells of each non-empty row, up to its last non-empty cell.
+
+        Several tasks can each take one of ``shares`` disjoint shares of a large sheet's rows.
+        """
+        with self._package.open(self._sheet_part(sheet_index)) as stream:
+            row_no = 0
+            for document in _share_of_stretches(stream, share, shares):
+                sheet, namespace = _parse(document)
+                for row in sheet.iter(namespace + "row"):
+                    row_no = int(row.get("r", row_no + 1))
+                    if not 0 < row_no <= xlsx_parts.MAX_ROWS:
+                        raise ValueError(f"row {row_no} is outside the sheet")
+                    if cells := self._cells(row, namespace):
+                        yield row_no, cells
 
     def save_with_sheet(self, stream: BinaryIO, name: str, sheet_xml: Iterable[bytes]) -> None:
         """Write a copy with one more tab. A taken name gets the first free number as a suffix."""
@@ -80,16 +88,29 @@ class Workbook:
             with copy.open(part, "w") as sheet:
                 sheet.writelines(sheet_xml)
 
-    def _cell_text(self, cell: ElementTree.Element, namespace: str) -> str:
-        if (inline := cell.find(namespace + "is")) is not None:
-            return _rich_text(inline, namespace)
-        stored = cell.findtext(namespace + "v", "")
-        return self._shared_strings[int(stored)] if stored and cell.get("t") == "s" else stored
+    def _sheet_part(self, sheet_index: int) -> str:
+        attributes = self._tabs[sheet_index].attrib.items()
+        link = {name.rpartition("}")[2]: value for name, value in attributes}["id"]
+        return self._targets[link][1]
+
+    def _cells(self, row: ElementTree.Element, namespace: str) -> list[str]:
+        texts, column_no = {}, 0
+        for cell in row.findall(namespace + "c"):
+            address, kind = cell.get("r"), cell.get("t")
+            column_no = _column_number(address) if address else column_no + 1
+            text = cell.findtext(namespace + "v")
+            if text and kind == "s":
+                text = self._shared_strings[int(text)]
+            elif (inline := cell.find(namespace + "is")) is not None:
+                text = _rich_text(inline, namespace)
+            if text:
+                texts[column_no] = text
+        return [texts.get(n, "") for n in range(1, max(texts, default=0) + 1)]
 
     @cached_property
     def _shared_strings(self) -> list[str]:
-        part = dict(self._targets.values())["sharedStrings"]
-        return [_rich_text(item, namespace) for item, namespace in self._elements(part, "si")]
+        items, namespace = _parse(self._package.read(dict(self._targets.values())["sharedStrings"]))
+        return [_rich_text(item, namespace) for item in items.findall(namespace + "si")]
 
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
         """Map the ids of a part's links to their kind and to the part that they lead to."""
@@ -99,20 +120,41 @@ class Workbook:
                 link.attrib["Type"].rpartition("/")[2],
                 posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
             )
-            for link in self._parse(_relations_part(part))
+            for link in self._root(_relations_part(part))
         }
 
-    def _parse(self, part: str) -> ElementTree.Element:
+    def _root(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._package.read(part))
 
-    def _elements(self, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-        """Stream the elements of one name with their namespace, forgetting each afterwards."""
-        ending = "}" + name
-        with self._package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending):
-                    yield element, element.tag.removesuffix(name)
-                    element.clear()
+
+def _parse(document: bytes) -> tuple[ElementTree.Element, str]:
+    """Return the root element, and its namespace in the form that prefixes tag names."""
+    root = ElementTree.fromstring(document)
+    return root, root.tag[: root.tag.find("}") + 1]
+
+
+def _share_of_stretches(sheet: BinaryIO, share: int, shares: int) -> Iterable[bytes]:
+    """Take every n-th stretch. Rows without numbers must be counted, so the first share gets all."""
+    if shares > 1:
+        is_numbered = _NUMBERED_ROWS.search(sheet.read(_STRETCH_BYTES))
+        sheet.seek(0)
+        if not is_numbered:
+            return () if share else _stretches(sheet)
+    return islice(_stretches(sheet), share, None, shares)
+
+
+def _stretches(sheet: BinaryIO) -> Iterator[bytes]:
+    """Cut a sheet's XML between rows into documents of bounded size."""
+    pending = sheet.read(_STRETCH_BYTES)
+    opening = _ROWS_START.search(pending)
+    if opening is None or len(pending) < _STRETCH_BYTES:
+        yield pending + sheet.read()
+        return
+    head, pending, prefix = pending[: opening.end()], pending[opening.end() :], opening["prefix"]
+    while block := sheet.read(_STRETCH_BYTES):
+        rows, row_end, pending = (pending + block).rpartition(b"</%brow>" % prefix)
+        yield head + rows + row_end + b"</%bsheetData></%bworksheet>" % (prefix, prefix)
+    yield head + pending
 
 
 def _rich_text(item: ElementTree.Element, namespace: str) -> str:

@@ -24,6 +24,7 @@ DAMAGE_ERRORS = (
 # The members of an archive form one row, and a Spark row holds less than 2 GiB.
 MAX_UNPACKED_BYTES = 1536 * 2**20
 
+_COMPRESSION_LEVEL = 3
 _SIZES_FOLLOW_DATA = 0x08
 _CRC_POLYNOMIAL = 0xEDB88320
 
@@ -59,7 +60,7 @@ def file_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
 
 def compress_piece(data: bytes) -> Piece:
     """Deflate data up to a byte boundary, so that pieces can simply be strung together."""
-    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    deflater = zlib.compressobj(_COMPRESSION_LEVEL, wbits=-zlib.MAX_WBITS)
     deflated = deflater.compress(data) + deflater.flush(zlib.Z_SYNC_FLUSH)
     return Piece(deflated, len(data), zlib.crc32(data))
 

@@ -1,4 +1,4 @@
-"""Helpers for naming columns and for evaluating a costly expression only once."""
+"""Helpers for naming columns, evaluating costly expressions only once, and building maps."""
 
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -7,9 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """Spell a column name so that Spark takes it exactly, even with dots in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: str | Column) -> Column:
-    """Take a string as the exact name of a column, even with dots in it; pass a column on."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    """Take a string as the exact name of a column; pass a column on."""
+    return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def exact(values: Iterable[str | Column]) -> list[str | Column]:
+    """Quote the names among the arguments for a ``select``, a grouping or an ordering."""
+    return [quoted(value) if isinstance(value, str) else value for value in values]
 
 
 def columns_except(rows: DataFrame, *names: str) -> list[str]:
@@ -39,3 +49,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     Unlike a projection, a generator is not copied into the filters that later test its output.
     """
     return rows.select("*", F.inline_outer(F.array(record)))
+
+
+def last_value_map(names: Column, values: Column) -> Column:
+    """Build a map from parallel arrays. The last value of a name counts; null names do not."""
+
+    def build(newest_first: Column, all_values: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            return F.element_at(all_values, -F.array_position(newest_first, key).cast("int"))
+
+        keys = F.array_distinct(F.array_compact(newest_first))
+        return F.map_from_arrays(keys, F.transform(keys, last_value))
+
+    return bind(F.reverse(names), lambda reverse: bind(values, lambda bound: build(reverse, bound)))

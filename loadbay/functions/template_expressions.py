@@ -1,0 +1,264 @@
+"""The expressions inside template tags, as Spark columns.
+
+Python's own parser reads an expression, and each construct maps to a built-in function. Nothing
+of a template is ever executed as code.
+"""
+
+import ast
+import operator
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loadbay.functions.templates import NULL_TEXT
+from loadbay.functions.text import strip
+
+TEXT, NUMBER, FLAG, LIST = "text", "number", "flag", "list"
+
+_STRING = r"""("(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*')"""
+_FILTER_OR_TEST = re.compile(rf"{_STRING}|(\||\bis\s+not\b|\bis\b)\s*(\w+)(\s*\()?|~")
+_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;"}
+_LONGEST_RANGE = 100_000
+
+
+class TemplateError(ValueError):
+    """A template is malformed, or uses something that the language does not have."""
+
+
+@dataclass(frozen=True)
+class Value:
+    """A column with its kind, and for a list that of its items.
+
+    ``is_defined`` tells a name that does not exist from one whose value is null.
+    """
+
+    column: Column
+    kind: str = TEXT
+    item_kind: str = TEXT
+    is_defined: Column | bool = True
+
+    def text(self) -> Column:
+        """The value as a template shows it."""
+        shown = self.column.cast("string")
+        shown = F.initcap(shown) if self.kind == FLAG else shown
+        return F.coalesce(shown, F.when(F.lit(self.is_defined), NULL_TEXT).otherwise(""))
+
+    def truth(self) -> Column:
+        """False for null, zero and anything empty."""
+        measure = {TEXT: F.length, LIST: F.array_size}.get(self.kind, F.lit)(self.column)
+        return F.coalesce(measure.cast("boolean"), F.lit(False))
+
+    def of(self, kind: str) -> Column:
+        """The column, if the value is of that kind."""
+        if self.kind != kind:
+            raise TemplateError(f"{self.kind} is used where a {kind} is needed")
+        return self.column
+
+
+Names = Callable[[str], Value]
+
+
+def compile_expression(source: str, names: Names) -> Value:
+    """Translate an expression, with ``names`` giving the value of each name in it."""
+    try:
+        return _compile(ast.parse(f"({_as_python(source)})", mode="eval").body, names)
+    except (SyntaxError, RecursionError) as error:
+        raise TemplateError(f"cannot read {source!r}") from error
+
+
+def _as_python(source: str) -> str:
+    """Write filters and tests as method calls, which bind as tightly, and ``~`` as ``>>``."""
+
+    def rewrite(match: re.Match) -> str:
+        string, mark, name, bracket = match.groups()
+        if not mark:
+            return string or ">>"
+        method = "_".join([*mark.replace("|", "").split(), name])
+        return f" .{method}{bracket or '()'}"
+
+    return _FILTER_OR_TEST.sub(rewrite, source)
+
+
+def _compile(node: ast.expr, names: Names) -> Value:
+    def all_of(*nodes: ast.expr) -> list[Value]:
+        return [_compile(child, names) for child in nodes]
+
+    match node:
+        case ast.Constant(None) | ast.Name("none"):
+            return Value(F.lit(None).cast("string"))
+        case ast.Constant(bool() as flag) | ast.Name(("true" | "false") as flag):
+            return Value(F.lit(flag).cast("boolean"), FLAG)
+        case ast.Constant(str() as text):
+            return Value(F.lit(text.encode(errors="replace").decode()))
+        case ast.Constant((int() | float()) as number) if abs(number) < 2**63:
+            return Value(F.lit(number) + F.lit(0).cast("bigint"), NUMBER)
+        case ast.Name(name):
+            return names(name)
+        case ast.Attribute(ast.Name(owner), name):
+            return names(f"{owner}.{name}")
+        case ast.List(items) | ast.Tuple([_, *_] as items):
+            columns, kind = _alike(*all_of(*items))
+            return Value(F.array(*columns), LIST, kind)
+        case ast.Subscript(whole, place):
+            return _item(*all_of(whole, place))
+        case ast.UnaryOp(ast.Not(), operand):
+            return Value(~_compile(operand, names).truth(), FLAG)
+        case ast.UnaryOp(ast.USub(), operand):
+            return Value(F.try_subtract(F.lit(0), _compile(operand, names).of(NUMBER)), NUMBER)
+        case ast.BinOp(left, sign, right):
+            return _combine(sign, *all_of(left, right))
+        case ast.Compare(left, [sign], [right]):
+            return Value(F.coalesce(_compare(sign, *all_of(left, right)), F.lit(False)), FLAG)
+        case ast.BoolOp(sign, operands):
+            return reduce(lambda left, right: _either(sign, left, right), all_of(*operands))
+        case ast.IfExp(test, then, otherwise):
+            return _choose(_compile(test, names).truth(), *all_of(then, otherwise))
+        case ast.Call(ast.Name("range"), [_] | [_, _] as bounds, []):
+            return _range(*all_of(*bounds))
+        case ast.Call(ast.Attribute(subject, name), arguments, []):
+            return _apply(name, all_of(subject, *arguments))
+    raise TemplateError(f"{ast.unparse(node)!r} is not supported")
+
+
+def _alike(*values: Value) -> tuple[list[Column], str]:
+    """Bring values to one kind: their own if they agree, else text."""
+    kinds = {value.kind for value in values}
+    if len(kinds) == 1 and LIST not in kinds:
+        return [value.column for value in values], kinds.pop()
+    return [value.text() for value in values], TEXT
+
+
+def _choose(test: Column, then: Value, otherwise: Value) -> Value:
+    (first, second), kind = _alike(then, otherwise)
+    is_defined = F.when(test, then.is_defined).otherwise(otherwise.is_defined)
+    return Value(F.when(test, first).otherwise(second), kind, is_defined=is_defined)
+
+
+def _either(sign: ast.boolop, left: Value, right: Value) -> Value:
+    """``and`` and ``or`` give one of their operands, or just its truth if those differ in kind."""
+    if left.kind != right.kind or left.kind == LIST:
+        left, right = Value(left.truth(), FLAG), Value(right.truth(), FLAG)
+    return _choose(left.truth() == isinstance(sign, ast.Or), left, right)
+
+
+def _combine(sign: ast.operator, left: Value, right: Value) -> Value:
+    joins_texts = isinstance(sign, ast.Add) and left.kind == right.kind == TEXT
+    if joins_texts or isinstance(sign, ast.RShift):
+        return Value(F.concat(left.text(), right.text()))
+    if type(sign) not in _ARITHMETIC:
+        raise TemplateError("an operator is not supported")
+    return Value(_ARITHMETIC[type(sign)](left.of(NUMBER), right.of(NUMBER)), NUMBER)
+
+
+def _compare(sign: ast.cmpop, left: Value, right: Value) -> Column:
+    match sign:
+        case ast.NotIn():
+            return ~_compare(ast.In(), left, right)
+        case ast.NotEq():
+            return ~_compare(ast.Eq(), left, right)
+        case ast.In() if right.kind == LIST:
+            return F.exists(right.column, lambda x: _compare(ast.Eq(), left, Value(x, right.item_kind)))
+        case ast.In():
+            return right.text().contains(left.text())
+    (first, second), _ = _alike(left, right)
+    if isinstance(sign, ast.Eq):
+        return first.eqNullSafe(second) & (left.kind == right.kind)
+    if left.kind != right.kind or type(sign) not in _ORDERINGS:
+        raise TemplateError(f"cannot compare {left.kind} with {right.kind}")
+    return _ORDERINGS[type(sign)](first, second)
+
+
+def _item(items: Value, place: Value) -> Value:
+    index = place.of(NUMBER).try_cast("int")
+    item = F.get(items.of(LIST), F.when(index < 0, index + F.size(items.column)).otherwise(index))
+    return Value(item, items.item_kind, is_defined=item.isNotNull())
+
+
+def _range(*bounds: Value) -> Value:
+    """Count from the first bound up to the second. An absurdly long range is null."""
+    start, end = [F.lit(0), *(bound.of(NUMBER).try_cast("int") for bound in bounds)][-2:]
+    length = F.greatest(end.cast("bigint") - start, F.lit(0))
+    numbers = F.slice(F.sequence(start, start + length), 1, length)
+    return Value(F.when(length <= _LONGEST_RANGE, numbers), LIST, NUMBER)
+
+
+def _apply(name: str, arguments: list[Value]) -> Value:
+    if name.startswith("is_not_"):
+        return Value(~_apply(name.replace("not_", "", 1), arguments).truth(), FLAG)
+    if name not in _FILTERS:
+        raise TemplateError(f"there is no filter or test {name.removeprefix('is_')!r}")
+    try:
+        return _FILTERS[name](*arguments)
+    except TypeError as error:
+        raise TemplateError(f"wrong arguments for {name!r}") from error
+
+
+def _default(value: Value, fallback: Value | None = None, if_empty: Value | None = None) -> Value:
+    is_kept = F.lit(value.is_defined) & (value.truth() | ~if_empty.truth() if if_empty else True)
+    return _choose(is_kept, value, fallback or Value(F.lit("")))
+
+
+def _escape(value: Value) -> Value:
+    text = value.text()
+    for character, entity in _HTML_ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return Value(text)
+
+
+def _join(items: Value, separator: Value | None = None) -> Value:
+    texts = F.transform(items.of(LIST), lambda item: Value(item, items.item_kind).text())
+    return Value(F.call_function("array_join", texts, separator.text() if separator else F.lit("")))
+
+
+def _split(value: Value, separator: Value | None = None) -> Value:
+    if separator is None:
+        return Value(F.regexp_extract_all(value.text(), F.lit(r"(?U)\S+"), 0), LIST)
+    return Value(F.split(value.text(), F.regexp_replace(separator.text(), r"\p{Punct}", r"\\$0")), LIST)
+
+
+def _to_number(value: Value, via: str, result: str) -> Value:
+    return Value(F.coalesce(value.text().try_cast(via).try_cast(result), F.lit(0)), NUMBER)
+
+
+_ARITHMETIC = {
+    ast.Add: F.try_add,
+    ast.Sub: F.try_subtract,
+    ast.Mult: F.try_multiply,
+    ast.Div: F.try_divide,
+    ast.FloorDiv: lambda a, b: F.floor(F.try_divide(a, b)),
+    ast.Mod: lambda a, b: F.try_mod(F.try_add(F.try_mod(a, b), b), b),
+}
+_ORDERINGS = {ast.Lt: operator.lt, ast.LtE: operator.le, ast.Gt: operator.gt, ast.GtE: operator.ge}
+_FILTERS: dict[str, Callable[..., Value]] = {
+    "upper": lambda v: Value(F.upper(v.text())),
+    "lower": lambda v: Value(F.lower(v.text())),
+    "title": lambda v: Value(F.initcap(v.text())),
+    "trim": lambda v: Value(strip(v.text())),
+    "replace": lambda v, old, new: Value(F.replace(v.text(), old.text(), new.text())),
+    "escape": _escape,
+    "e": _escape,
+    "default": _default,
+    "d": _default,
+    "string": lambda v: Value(v.text()),
+    "int": lambda v: _to_number(v, "decimal(38,18)", "bigint"),
+    "float": lambda v: _to_number(v, "double", "double"),
+    "length": lambda v: Value(F.size(v.column) if v.kind == LIST else F.length(v.text()), NUMBER),
+    "split": _split,
+    "join": _join,
+    "first": lambda v: _item(v, Value(F.lit(0), NUMBER)),
+    "last": lambda v: _item(v, Value(F.lit(-1), NUMBER)),
+    "sort": lambda v: Value(F.array_sort(v.of(LIST)), LIST, v.item_kind),
+    "unique": lambda v: Value(F.array_distinct(v.of(LIST)), LIST, v.item_kind),
+    "reverse": lambda v: Value(F.reverse(v.of(LIST)), LIST, v.item_kind),
+    "startswith": lambda v, start: Value(v.text().startswith(start.text()), FLAG),
+    "endswith": lambda v, end: Value(v.text().endswith(end.text()), FLAG),
+    "is_defined": lambda v: Value(F.lit(v.is_defined), FLAG),
+    "is_undefined": lambda v: Value(~F.lit(v.is_defined), FLAG),
+    "is_none": lambda v: Value(v.column.isNull() & v.is_defined, FLAG),
+    "is_even": lambda v: Value(v.of(NUMBER) % 2 == 0, FLAG),
+    "is_odd": lambda v: Value(v.of(NUMBER) % 2 != 0, FLAG),
+}

@@ -12,33 +12,24 @@ PLACEHOLDER = r"\{\{[ \t\n\x0B\f\r]*([A-Za-z_][A-Za-z0-9_]*)[ \t\n\x0B\f\r]*\}\}
 NULL_TEXT = "None"
 
 
-def last_value_map(names: Column, values: Column) -> Column:
-    """Build a map from parallel arrays. The last value of a name counts; null names do not."""
-
-    def build(newest_first: Column) -> Column:
-        keys = F.array_distinct(F.array_compact(newest_first))
-        chosen = F.transform(
-            keys, lambda key: F.element_at(values, -F.array_position(newest_first, key).cast("int"))
-        )
-        return F.map_from_arrays(keys, chosen)
-
-    return F.coalesce(bind(F.reverse(names), build), F.create_map().cast("map<string,string>"))
-
-
 def render(template: Column, values: Column) -> Column:
     """Replace each placeholder by its value in the map, once. Unknown names give ''.
 
     Values go in literally, and anything that is no plain placeholder stays as it is.
     """
 
-    def fill(known: Column) -> Column:
+    def fill(text: Column, known: Column) -> Column:
         def value_of(name: Column) -> Column:
             fallback = F.when(F.map_contains_key(known, name), NULL_TEXT).otherwise("")
             return F.coalesce(F.try_element_at(known, name), fallback)
 
-        return replace_matches(template, PLACEHOLDER, value_of, group=1)
+        return replace_matches(text, PLACEHOLDER, value_of, group=1)
+
+    def fill_if_needed(text: Column) -> Column:
+        filled = bind(values, lambda known: fill(text, known))
+        return F.when(text.contains("{{"), filled).otherwise(text)
 
-    return bind(values, fill)
+    return bind(template, fill_if_needed)
 
 
 def render_elements(templates: Column, values: Column) -> Column:

@@ -103,11 +103,11 @@ def delimited_line(cells: Sequence[str | Column], separator: str = ",") -> Colum
 
     Null is an empty cell. A cell is quoted only if it holds the separator, a quote, CR or LF.
     """
-    needs_quotes = rf'["\r\n]|{regex_literal(separator)}'
 
     def render(value: str | Column) -> Column:
         text = F.coalesce(as_column(value).cast("string"), F.lit(""))
-        return F.when(text.rlike(needs_quotes), _quoted(text, '"')).otherwise(text)
+        needs_quotes = reduce(or_, map(text.contains, (separator, '"', "\r", "\n")))
+        return F.when(needs_quotes, _quoted(text, '"')).otherwise(text)
 
     return F.concat(F.concat_ws(separator, *map(render, cells)), F.lit("\n"))
 

@@ -5,6 +5,8 @@ goes into ``<folder>/files/<file_id>/``. Beside ``files`` lie ``manifest``, whic
 returns, and ``quarantine``. A file that fails affects no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from loadbay.functions.crypto import SealingKey, seal, try_unseal
 from loadbay.functions.paths import base_name, join_path, sealed_name, stem
 from loadbay.functions.text import fingerprint
 from loadbay.operators.listings import NameFilter, name_test
+from loadbay.operators.openpgp import decrypt_with, encrypt_for
 from loadbay.operators.unpack import MAX_DEPTH, unpack_nested
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import quarantine
 from loadbay.sources.archives import open_archives
+from loadbay.sources.keyring import Keyring
 from loadbay.workspace import cached, scratch_folder, stage
 
 
@@ -29,7 +33,7 @@ def encrypt_to_folder(
         sealed_name("file_name").alias("output_name"),
         seal("content", key.column(files.sparkSession)).alias("content"),
     )
-    return store_outputs(sealed, folder)
+    return _store_outputs(sealed, folder)
 
 
 def decrypt_to_folder(
@@ -40,24 +44,20 @@ def decrypt_to_folder(
     ``status`` is 'ok' or 'failed'. Not a byte of a file that fails authentication is written.
     """
     plain = try_unseal("content", key.column(files.sparkSession))
-    return store_decrypted(files.where(name_test(name_filter)).withColumn("plain", plain), folder)
+    return _store_decrypted(files.where(name_test(name_filter)).withColumn("plain", plain), folder)
 
 
-def store_decrypted(files: DataFrame, folder: str) -> DataFrame:
-    """Write the ``plain`` bytes of files, and quarantine the files that have none."""
-    failed = F.isnull("plain")
-    outcomes = files.select(
-        "file_id", "file_name", "plain", F.when(failed, F.col("content")).alias("content")
-    )
-    with cached(outcomes):
-        _quarantine(outcomes.where(failed), F.lit("does not decrypt"), folder)
-        outputs = outcomes.select(
-            "file_id",
-            stem("file_name").alias("output_name"),
-            F.when(failed, "failed").otherwise("ok").alias("status"),
-            F.col("plain").alias("content"),
-        )
-        return store_outputs(outputs, folder)
+def encrypt_for_recipients(
+    files: DataFrame, keyring: Keyring, recipients: Sequence[str], folder: str
+) -> DataFrame:
+    """Like :func:`encrypt_to_folder`, but as OpenPGP messages to the named parties."""
+    named = files.select("file_id", sealed_name("file_name").alias("output_name"), "content")
+    return _store_outputs(encrypt_for(named, keyring.recipients(recipients)), folder)
+
+
+def decrypt_with_keyring(files: DataFrame, keyring: Keyring, folder: str) -> DataFrame:
+    """Like :func:`decrypt_to_folder`, but for OpenPGP messages to any of the secret keys."""
+    return _store_decrypted(decrypt_with(files, keyring.secret_keys()), folder)
 
 
 def extract_archives(files: DataFrame, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
                 "member.content",
             )
         )
-        return store_outputs(members, folder)
+        return _store_outputs(members, folder)
 
 
 def extract_nested(
@@ -107,11 +107,28 @@ def extract_nested(
         output_name = F.concat_ws("_", F.col("place").cast("array<string>"), base_name("name"))
         plain = items.where(F.col("status") == "plain")
         outputs = plain.select(*described, output_name.alias("output_name"), "content")
-        stored = store_outputs(outputs, folder)
+        stored = _store_outputs(outputs, folder)
     return stored.unionByName(failures, allowMissingColumns=True)
 
 
-def store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
+def _store_decrypted(files: DataFrame, folder: str) -> DataFrame:
+    """Write the ``plain`` bytes of files, and quarantine the files that have none."""
+    failed = F.isnull("plain")
+    outcomes = files.select(
+        "file_id", "file_name", "plain", F.when(failed, F.col("content")).alias("content")
+    )
+    with cached(outcomes):
+        _quarantine(outcomes.where(failed), F.lit("does not decrypt"), folder)
+        outputs = outcomes.select(
+            "file_id",
+            stem("file_name").alias("output_name"),
+            F.when(failed, "failed").otherwise("ok").alias("status"),
+            F.col("plain").alias("content"),
+        )
+        return _store_outputs(outputs, folder)
+
+
+def _store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
     """Write the content of rows under their ``output_name``, and return the manifest."""
     key = join_path("file_id", "output_name")
     return write_files(outputs, f"{folder}/files", key, f"{folder}/manifest")

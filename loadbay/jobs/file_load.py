@@ -1,8 +1,8 @@
 """Loading delivered files into tables: parse, check the header, transform, write and account."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ class FileLoadReport:
 
 @dataclass(frozen=True, kw_only=True)
 class FileLoader:
-    """How one kind of file becomes rows of a table.
+    """How one kind of file becomes rows of a table. Each file is parsed once.
 
     A file that is broken or whose header breaks the rule is rejected whole. The records of the
     others reach the steps with their file's columns, ``record_no`` and the rule's columns. Of
@@ -57,10 +57,11 @@ class FileLoader:
     log_path: str | None = None
 
     def load(self, files: DataFrame, target: Target, mode: LoadMode = Append()) -> FileLoadReport:
-        """Load the records of files into a table. Each file is parsed once."""
+        """Load the records of files into a table."""
         with self._parsed(files) as parsed:
+            rejected, read = self._account_for_files(parsed, mode)
             inserted = load(self._rows(parsed, target), target, mode).rows_inserted
-            return self._account_for(parsed, inserted, mode)
+        return _report(rejected, read, inserted)
 
     def load_through_lookup(
         self,
@@ -72,22 +73,21 @@ class FileLoader:
     ) -> tuple[FileLoadReport, LookupReport]:
         """Look the records of files up, and load them into a matched and a no-match table."""
         with self._parsed(files) as parsed:
+            rejected, read = self._account_for_files(parsed, mode)
             rows = self._rows(parsed, unmatched)
             split = load_through_lookup(rows, lookup, matched, unmatched, mode)
-            return self._account_for(parsed, split.rows_total, mode), split
+        return _report(rejected, read, split.rows_total), split
 
-    @contextmanager
-    def _parsed(self, files: DataFrame) -> Iterator[DataFrame]:
-        checked = self.header.apply(parse_files(files, self.layout))
-        with cached(without_accepted_content(checked)) as parsed:
-            yield parsed
+    def _parsed(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(without_accepted_content(self.header.apply(parse_files(files, self.layout))))
 
     def _rows(self, parsed: DataFrame, target: Target) -> DataFrame:
-        records, wanted = file_records(parsed, self.header.columns), target.schema.names
+        records = file_records(parsed, self.header.columns)
         rows = apply_steps(records, self.steps)
-        return rows.drop(*(name for name in rows.columns if name in records.columns and name not in wanted))
+        return rows.drop(*(set(records.columns) & set(rows.columns) - set(target.schema.names)))
 
-    def _account_for(self, parsed: DataFrame, inserted: int, mode: LoadMode) -> FileLoadReport:
+    def _account_for_files(self, parsed: DataFrame, mode: LoadMode) -> tuple[int, int]:
+        """Quarantine and log the files; return the number rejected, and the others' records."""
         rejected = quarantine(rejected_files(parsed), self.quarantine_path, batch_of(mode))
         is_loaded = F.isnull("error")
         outcomes = parsed.select(
@@ -97,7 +97,10 @@ class FileLoader:
         )
         if self.log_path is not None:
             Table.like(outcomes, self.log_path).append(outcomes, batch_of(mode))
-        read = outcomes.agg(F.sum("rows_read")).first()[0] or 0
-        report = FileLoadReport(rejected, read, inserted, read - inserted)
-        log.info("file load: %s", report)
-        return report
+        return rejected, outcomes.agg(F.sum("rows_read")).first()[0] or 0
+
+
+def _report(files_rejected: int, rows_read: int, rows_inserted: int) -> FileLoadReport:
+    report = FileLoadReport(files_rejected, rows_read, rows_inserted, rows_read - rows_inserted)
+    log.info("file load: %s", report)
+    return report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.operators.listings import EmptyPolicy, NameFilter, name_test
-from loadbay.sources.files import CHUNK_BYTES, spread_by_path
+from loadbay.sources.files import CHUNK_BYTES, share_out
 from loadbay.tasks import flat_map
 from loadbay.workspace import qualify, stage, stage_counting
 
@@ -60,13 +60,13 @@ def copy_files(
             shutil.copyfileobj(reader, writer, CHUNK_BYTES)
         yield (target,)
 
-    wanted = spread_by_path(listing.where(name_test(name_filter)))
+    wanted = share_out(listing.where(name_test(name_filter)))
     fields, is_copied = "target_path string, action string", F.col("action") == "copied"
     decided = flat_map(wanted, decide, ["relative_path"], fields, keep=["path", "relative_path"])
     plan, to_copy = stage_counting(decided, f"{manifest_folder}/planned", is_copied)
     outcome = when_empty.enforce(to_copy, f"the copy to {target_root}")
 
-    copies = spread_by_path(plan.where(is_copied))
+    copies = share_out(plan.where(is_copied))
     stage(flat_map(copies, copy, ["path", "target_path"], "path string"), f"{manifest_folder}/copied")
     log.info("copied %d files to %s", to_copy, target_root)
     return CopyReport(outcome, to_copy, plan.drop("path"))

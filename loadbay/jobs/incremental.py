@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import as_column, exact
 from loadbay.functions.times import EARLIEST, LATEST, at, in_range
 from loadbay.jobs.load import LoadReport, Target, load
 from loadbay.operators.schema import align_to_schema
@@ -52,7 +52,7 @@ def rebuild_touched_partitions(source: DataFrame, target: Table, time: str) -> l
     touched = list(target.partitions_of(arrivals))
     if touched:
         rows = align_to_schema(target.rows_in(source, touched), target.schema)
-        target.replace_partitions(rows, verify=True)
+        target.replace_partitions(rows, touched, verify=True)
     log.info("rebuilt %d partitions of %s: %s", len(touched), target, touched)
     return touched
 
@@ -79,12 +79,12 @@ def upsert(
     if not touched:
         return MergeReport(0, 0, 0)
 
-    row = F.struct(*map(as_column, target.schema.names), "_is_stored")
+    row = F.struct(*exact(target.schema.names), "_is_stored")
     merged = (
         target.read(touched)
         .withColumn("_is_stored", F.lit(True))
         .unionByName(incoming.withColumn("_is_stored", F.lit(False)))
-        .groupBy(*map(as_column, keys))
+        .groupBy(*exact(keys))
         .agg(
             F.max_by(row, F.struct(as_column(version), "_is_stored")).alias("_winner"),
             F.bool_or("_is_stored").alias("_existed"),
@@ -95,7 +95,7 @@ def upsert(
     if action_column is not None:
         merged = merged.withColumn(action_column, F.coalesce(action, as_column(action_column)))
     tallies = {name: action == name for name in ("inserted", "updated")} | {"kept": action.isNull()}
-    written = target.replace_partitions(merged, tallies=tallies, verify=True)
+    written = target.replace_partitions(merged, touched, tallies, verify=True)
     report = MergeReport(written["inserted"], written["updated"], written["kept"])
     log.info("merged into %d partitions of %s: %s", len(touched), target, report)
     return report
@@ -104,6 +104,6 @@ def upsert(
 def _require_partitioned_by_keys(target: Table, keys: Sequence[str]) -> None:
     """Refuse a table in which a new version could belong to another partition than the old."""
     try:
-        target.read([]).select(*map(as_column, keys)).selectExpr(*target.partition_by.values())
+        target.read([]).select(*exact(keys)).selectExpr(*target.partition_by.values())
     except AnalysisException as error:
         raise ValueError(f"{target} must be partitioned by its key columns alone") from error

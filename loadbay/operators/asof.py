@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import as_column, exact
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.ranking import first_per_key
 from loadbay.operators.skew import hot_key_test, is_small, shuffle_width
@@ -30,6 +30,10 @@ class AsOfLookup(Lookup):
     as_of: str | Column
     valid_from: str
 
+    @property
+    def shuffles_source(self) -> bool:
+        return True
+
     def _attach_match(self, source: DataFrame) -> DataFrame:
         keys, start = self._source_keys, as_column(self.valid_from)
         dated = self._candidates().where(start.isNotNull())
@@ -40,14 +44,16 @@ class AsOfLookup(Lookup):
         if is_small(probes) and is_small(versions):
             slices = keys
         else:
-            probes, versions = _slice_hot_timelines(probes, versions, keys)
+            starts = dated.select(*self._renamed_keys, start.alias("_time"))
+            events = probes.select(exact(starts.columns)).unionByName(starts)
+            probes, versions = _slice_hot_timelines(probes, versions, events, keys)
             slices = [*keys, "_slice"]
 
         timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
             versions.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
         )
         so_far = (
-            Window.partitionBy(*map(as_column, slices))
+            Window.partitionBy(*exact(slices))
             .orderBy(F.col("_time").asc_nulls_first(), "_is_probe")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
@@ -56,16 +62,14 @@ class AsOfLookup(Lookup):
 
 
 def _slice_hot_timelines(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str]
+    probes: DataFrame, versions: DataFrame, events: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_slice`` to both sides, so that every slice holds all that its probes can match.
 
-    The cuts are quantiles of the hot keys' times. A version lies in the first slice that its
-    time reaches. A probe may lie in any slice that its time touches, which spreads even a mass
-    of probes with one and the same time, or with none.
+    ``events`` are the keys and times of both sides, and the cuts are quantiles of the hot ones. A
+    version lies in the first slice that its time reaches. A probe may lie in any slice that its
+    time touches, which spreads even a mass of probes with one and the same time, or with none.
     """
-    columns = [*map(as_column, keys), "_time"]
-    events = probes.select(columns).unionByName(versions.select(columns))
     is_hot = hot_key_test(events, keys)
     last_slice = shuffle_width(probes.sparkSession)
     cuts, time = _time_quantiles(events.where(is_hot), last_slice), F.col("_time")
@@ -81,7 +85,7 @@ def _slice_hot_timelines(
 def _carry_forward(versions: DataFrame, keys: Sequence[str], last_slice: int) -> DataFrame:
     """Copy each slice's closing version into the later slices, up to the next with a version."""
     closing = first_per_key(versions, [*keys, "_slice"], [F.col("_time").desc()])
-    by_slice = Window.partitionBy(*map(as_column, keys)).orderBy("_slice")
+    by_slice = Window.partitionBy(*exact(keys)).orderBy("_slice")
     return (
         closing.withColumn("_until", F.lead("_slice", default=last_slice).over(by_slice))
         .where(F.col("_slice") < F.col("_until"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import SchemaMismatch
-from loadbay.functions.columns import as_column, clashing_names
+from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.skew import skew_join
+from loadbay.operators.skew import is_small, skew_join
 
 MATCHED = "matched"
 
@@ -40,13 +40,18 @@ class Lookup:
     @property
     def schema(self) -> StructType:
         """The columns that a source row takes from its match."""
-        return self.rows.select(*map(as_column, self.columns)).schema.toNullable()
+        return self.rows.select(*exact(self.columns)).schema.toNullable()
+
+    @property
+    def shuffles_source(self) -> bool:
+        """Whether enriching moves source rows, so that the result is worth keeping for reuse."""
+        return not is_small(self.rows)
 
     def enrich(self, source: DataFrame) -> DataFrame:
         """Return the source columns, the lookup columns (null without a match) and ``matched``."""
         self._refuse_clashes(source)
         return self._attach_match(source).select(
-            *map(as_column, source.columns), "_match.*", F.col("_match").isNotNull().alias(MATCHED)
+            *exact(source.columns), "_match.*", F.col("_match").isNotNull().alias(MATCHED)
         )
 
     def _attach_match(self, source: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ class Lookup:
 
     @property
     def _match(self) -> Column:
-        return F.struct(*map(as_column, self.columns)).alias("_match")
+        return F.struct(*exact(self.columns)).alias("_match")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,20 +106,20 @@ class ConditionalLookup(Lookup):
     max_inline_candidates: int = 256
 
     def _attach_match(self, source: DataFrame) -> DataFrame:
-        per_key = self._candidates().groupBy(*map(as_column, self._lookup_keys))
+        per_key = self._candidates().groupBy(*exact(self._lookup_keys))
         sizes = per_key.agg(F.count("*").alias("_size"))
         if sizes.where(F.col("_size") > self.max_inline_candidates).isEmpty():
             return self._pick_from_arrays(source)
         return self._match_distinct_probes(source)
 
     def _pick_from_arrays(self, source: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*map(as_column, self._lookup_keys))
-        rank = F.row_number().over(order.orderBy(*map(as_column, self.order_by)))
+        order = Window.partitionBy(*exact(self._lookup_keys))
+        rank = F.row_number().over(order.orderBy(*exact(self.order_by)))
         entry = F.struct(rank.alias("rank"), F.struct("*").alias("candidate"), self._match)
         arrays = (
             self._candidates()
             .select(*self._renamed_keys, entry.alias("_entry"))
-            .groupBy(*map(as_column, self._source_keys))
+            .groupBy(*exact(self._source_keys))
             .agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
         )
         passing = F.filter("_entries", lambda each: self.where(each["candidate"]))
@@ -123,7 +128,7 @@ class ConditionalLookup(Lookup):
 
     def _match_distinct_probes(self, source: DataFrame) -> DataFrame:
         names = dict.fromkeys([*self._source_keys, *self.probe])
-        source = source.withColumn("_probe", F.struct(*map(as_column, names)))
+        source = source.withColumn("_probe", F.struct(*exact(names)))
         probes = source.select("_probe").distinct().select("_probe", "_probe.*")
         candidates = self._candidates().select(*self._renamed_keys, F.struct("*").alias("_row"))
         passing = (
@@ -137,7 +142,7 @@ class ConditionalLookup(Lookup):
 
 def flag_matches(source: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add only ``matched``: whether the lookup table has any row with equal keys."""
-    keys = lookup.select(*map(as_column, on)).distinct().withColumn(MATCHED, F.lit(True))
+    keys = lookup.select(*exact(on)).distinct().withColumn(MATCHED, F.lit(True))
     return skew_join(source, keys, on).fillna({MATCHED: False})
 
 
@@ -162,7 +167,7 @@ def estimate_keys(flagged: DataFrame, key: str, group_by: Sequence[str]) -> Data
         return F.hll_sketch_estimate(F.hll_sketch_agg(values, lgConfigK=16))
 
     all_keys, unmatched_keys = estimate(key_hash), estimate(F.when(~F.col(MATCHED), key_hash))
-    return flagged.groupBy(*map(as_column, group_by)).agg(
+    return flagged.groupBy(*exact(group_by)).agg(
         F.count("*").alias("row_count"),
         all_keys.alias("key_estimate"),
         F.least(unmatched_keys, all_keys).alias("unmatched_estimate"),

@@ -7,13 +7,18 @@ array of ``param_name`` and ``param_value``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.templates import last_value_map, render, render_elements, render_values
+from loadbay.functions.columns import last_value_map
+from loadbay.functions.templates import render, render_elements, render_values
+from loadbay.operators.templating import render_templates
+from loadbay.workspace import stage
+
+_MESSAGE_FIELDS = ("subject", "body")
 
 
 def with_values(notices: DataFrame) -> DataFrame:
     """Add ``values``, the map from each parameter name to its last value."""
     values = last_value_map(F.col("params.param_name"), F.col("params.param_value"))
-    return notices.withColumn("values", values)
+    return notices.withColumn("values", F.coalesce(values, F.create_map()))
 
 
 def render_messages(notices: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def render_messages(notices: DataFrame) -> DataFrame:
         once = render(F.col(template), values)
         return F.when(F.size("params") > 0, render(once, values)).otherwise(once)
 
-    texts = {template: rendered(template) for template in ("subject", "body")}
+    texts = {template: rendered(template) for template in _MESSAGE_FIELDS}
     return with_values(notices).withColumns(texts).drop("values")
 
 
@@ -38,18 +43,40 @@ def render_fields(notices: DataFrame) -> DataFrame:
     name) and ``rendered``.
     """
     values = F.col("values")
+    entries = _entries(render_elements(F.col("attachments"), values), render_values(values, values))
+    fields = with_values(notices).select(*notices.columns, F.inline(entries))
+    return fields.withColumnRenamed("text", "rendered")
 
-    def entry(field: str, slot: Column, text: Column) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"), slot.cast("string").alias("slot"), text.alias("rendered")
-        )
 
-    attachments = F.transform(
-        render_elements(F.coalesce("attachments", F.array()), values),
-        lambda text, place: entry("attachments", place, text),
-    )
-    params = F.transform(
-        F.map_entries(render_values(values, values)),
-        lambda param: entry("params", param["key"], param["value"]),
+def render_in_full(notices: DataFrame, key: str, folder: str) -> DataFrame:
+    """Render all fields in the full template language of :mod:`loadbay.operators.templating`.
+
+    Returns ``key``, ``field``, ``slot`` ('' for subject and body), and ``rendered`` or ``error``.
+    Subject and body get a second pass as in :func:`render_messages`. Results are kept in ``folder``.
+    """
+    values = F.col("values")
+    messages = F.array(*(_entry(name, F.lit(""), F.col(name)) for name in _MESSAGE_FIELDS))
+    templates = with_values(notices).select(
+        key,
+        values,
+        (F.size("params") > 0).alias("has_params"),
+        F.inline(F.concat(messages, _entries(F.col("attachments"), values))),
     )
-    return with_values(notices).select(*notices.columns, F.inline(F.concat(attachments, params)))
+    once = stage(render_templates(templates, "text", "values", folder).drop("text"), folder)
+
+    has_tags = F.col("rendered").rlike(r"\{[{%#]")
+    is_nested = (F.col("field").isin(*_MESSAGE_FIELDS) & F.col("has_params") & has_tags).eqNullSafe(True)
+    nested = once.where(is_nested).drop("error").withColumnRenamed("rendered", "text")
+    twice = render_templates(nested, "text", "values", folder).drop("text")
+    return once.where(~is_nested).unionByName(twice).select(key, "field", "slot", "rendered", "error")
+
+
+def _entries(attachments: Column, params: Column) -> Column:
+    """List the elements of an array and the entries of a map alike."""
+    elements = F.transform(attachments, lambda text, place: _entry("attachments", place, text))
+    named = F.transform(F.map_entries(params), lambda p: _entry("params", p["key"], p["value"]))
+    return F.concat(F.coalesce(elements, F.array()), named)
+
+
+def _entry(field: str, slot: Column, text: Column) -> Column:
+    return F.struct(F.lit(field).alias("field"), slot.cast("string").alias("slot"), text.alias("text"))

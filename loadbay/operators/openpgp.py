@@ -1,0 +1,72 @@
+"""Encrypting files for OpenPGP recipients, and decrypting OpenPGP deliveries.
+
+OpenPGP uses AES in CFB mode, which Spark lacks. But CFB only adds a key stream to the data, and
+that stream is what Spark's CBC mode makes of the plain blocks, or its ECB mode of the encrypted
+ones. So the cipher runs in the JVM, and Python only frames packets and unwraps session keys.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.formats import openpgp
+from loadbay.formats.openpgp import BLOCK_BYTES, MESSAGE_ERRORS, RsaKey
+from loadbay.functions.columns import columns_except
+from loadbay.tasks import flat_map
+
+_ZERO_BLOCK = bytes(BLOCK_BYTES)
+
+
+def encrypt_for(files: DataFrame, recipients: Sequence[RsaKey]) -> DataFrame:
+    """Replace each ``content`` by a message that any of the recipients can open."""
+    if not recipients:
+        raise ValueError("a message needs at least one recipient")
+
+    def start(content: bytes | None) -> Iterator[tuple]:
+        yield (None, None, None) if content is None else openpgp.start_message(content, recipients)
+
+    def finish(handovers: bytes | None, payload: bytes, key_stream: bytes) -> Iterator[tuple]:
+        if handovers is None:
+            yield (None,)
+        else:
+            body = b"\1" + _add_key_stream(payload, key_stream)
+            yield (handovers + openpgp.packet(openpgp.PROTECTED_DATA, body),)
+
+    carried = columns_except(files, "content")
+    fields = "_handovers binary, _session_key binary, _payload binary"
+    started = flat_map(files, start, ["content"], fields, carried)
+    chained = F.aes_encrypt(_previous_blocks(), "_session_key", F.lit("CBC"), iv=F.lit(_ZERO_BLOCK))
+    inputs = ["_handovers", "_payload", F.substr(chained, F.lit(BLOCK_BYTES + 1))]
+    return flat_map(started, finish, inputs, "content binary", carried)
+
+
+def decrypt_with(files: DataFrame, secret_keys: Sequence[RsaKey]) -> DataFrame:
+    """Add ``plain``, the file in each message; null if it is damaged, altered or for another key."""
+
+    def start(message: bytes | None) -> Iterator[tuple]:
+        try:
+            yield openpgp.open_message(message or b"", secret_keys)
+        except MESSAGE_ERRORS:
+            yield None, None
+
+    def finish(payload: bytes | None, key_stream: bytes | None) -> Iterator[tuple]:
+        try:
+            yield (openpgp.read_payload(_add_key_stream(payload or b"", key_stream or b"")),)
+        except MESSAGE_ERRORS:
+            yield (None,)
+
+    fields = "_session_key binary, _payload binary"
+    opened = flat_map(files, start, ["content"], fields, files.columns)
+    key_stream = F.aes_encrypt(_previous_blocks(), "_session_key", F.lit("ECB"))
+    return flat_map(opened, finish, ["_payload", key_stream], "plain binary", files.columns)
+
+
+def _previous_blocks() -> Column:
+    return F.concat(F.lit(_ZERO_BLOCK), "_payload")
+
+
+def _add_key_stream(data: bytes, key_stream: bytes) -> bytes:
+    stream = np.frombuffer(key_stream, np.uint8)[: len(data)]
+    return (np.frombuffer(data, np.uint8) ^ stream).tobytes()

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import as_column, exact
 from loadbay.functions.text import fits_latin1
 
 # The rule for fitting a sheet's columns: how long a date counts, how much room numbers and short
@@ -96,7 +96,7 @@ def length_percentiles(
 def _one_row_per_measure(
     rows: DataFrame, measures: Sequence[Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    groups = [as_column(name) for name in group_by]
+    groups = exact(group_by)
     measured = rows.groupBy(*groups).agg(F.array(*measures).alias("_measures"))
     return measured.select(*groups, F.inline("_measures"))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import exact
 from loadbay.workspace import stage
 
 
@@ -17,7 +17,7 @@ def first_per_key(
     Spark plans this filter as a partial ``WindowGroupLimit``: every task drops all but its own
     first row of a key before the shuffle, so a hot key sends one row per task.
     """
-    order = Window.partitionBy(*map(as_column, keys)).orderBy(*map(as_column, order_by))
+    order = Window.partitionBy(*exact(keys)).orderBy(*exact(order_by))
     return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
@@ -27,7 +27,7 @@ def sorted_blocks(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFram
     Blocks follow each other in the given order. Rows that tie may be split between blocks, so
     not even a mass of exact copies ends up in one task.
     """
-    order_by = [as_column(column) for column in order_by]
+    order_by = exact(order_by)
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order_by, "_origin")
@@ -48,7 +48,7 @@ def number_rows(
     """
     blocks = sorted_blocks(rows, [*group_by, *order_by])
     staged = stage(blocks.withColumn("_serial", F.monotonically_increasing_id()), folder)
-    staged = staged.withColumn("_group", F.struct(*map(as_column, group_by)))
+    staged = staged.withColumn("_group", F.struct(*exact(group_by)))
 
     group = Window.partitionBy("_group")
     rows_before = F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")
@@ -64,5 +64,5 @@ def number_rows(
     )
     position = (F.col("_serial") + F.col("_shift")).alias("_position")
     return staged.join(offsets, ["_group", "_block"]).select(
-        *map(as_column, rows.columns), position, "_group_size"
+        *exact(rows.columns), position, "_group_size"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import CountMismatch
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import as_column, exact
 
 
 def require_equal_counts(expected: int, saved: int, subject: object) -> None:
@@ -31,7 +31,7 @@ def reconcile(
     Raises:
         CountMismatch: With ``strict``, if the counts of any group differ.
     """
-    groups = [as_column(group) for group in group_by]
+    groups = exact(group_by)
     names = expected.select(groups).columns
 
     def side(rows: DataFrame, is_saved: bool) -> DataFrame:
@@ -41,7 +41,7 @@ def reconcile(
     result = (
         side(expected, is_saved=False)
         .unionByName(side(saved, is_saved=True))
-        .groupBy(*map(as_column, names))
+        .groupBy(*exact(names))
         .agg(
             F.count_if(~F.col("_saved")).alias("expected_rows"),
             F.count_if("_saved").alias("saved_rows"),

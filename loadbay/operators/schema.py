@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    DataType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -17,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from loadbay.errors import SchemaMismatch
-from loadbay.functions.columns import as_column, clashing_names
+from loadbay.functions.columns import as_column, clashing_names, quoted
 from loadbay.functions.times import whole_seconds
 
 MONEY = DecimalType(19, 4)
@@ -55,10 +56,8 @@ def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     }
     if found := [f"{problem}: {', '.join(names)}" for problem, names in problems.items() if names]:
         raise SchemaMismatch("; ".join(found))
-    given = set(rows.columns)
-    return rows.select(
-        [_fit(as_column(f.name) if f.name in given else F.lit(None), f) for f in schema]
-    )
+    given_types = {field.name: field.dataType for field in rows.schema}
+    return rows.select([_fit(field, given_types.get(field.name)) for field in schema])
 
 
 def null_violation(schema: StructType) -> Column:
@@ -79,8 +78,12 @@ def sanitize(rows: DataFrame) -> DataFrame:
     return rows.withColumns(safe)
 
 
-def _fit(value: Column, field: StructField) -> Column:
-    if (max_length := _max_length(field)) is not None:
+def _fit(field: StructField, given_type: DataType | None) -> Column | str:
+    max_length = _max_length(field)
+    if given_type == field.dataType and max_length is None:
+        return quoted(field.name)
+    value = F.lit(None) if given_type is None else as_column(field.name)
+    if max_length is not None:
         value = F.substring(value.cast("string"), 1, max_length)
     if "encoding" in field.metadata:
         value = F.encode(value.cast("string"), field.metadata["encoding"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.formats.settings import effective_settings, leaves
-from loadbay.functions.columns import as_column, columns_except
+from loadbay.functions.columns import as_column, columns_except, last_value_map
 from loadbay.tasks import flat_map
 
 # The date format of a spec if no layer of the settings names one.
@@ -76,10 +76,10 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
     carried = columns_except(resolved, "settings", "error")
 
     def own(key: str) -> Column:
-        return _setting(F.array(F.lit("file_specs"), F.col("spec"), F.lit(key)))
+        return F.try_element_at("_own", F.lit(key))
 
     def inherited(key: str) -> Column:
-        return F.coalesce(own(key), _setting(F.array(F.lit(key))))
+        return F.coalesce(own(key), F.try_element_at("_top_level", F.lit(key)))
 
     def text(setting: Column) -> Column:
         return F.when(setting["value_type"] == "string", setting["value_text"])
@@ -87,13 +87,20 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
     def switch(key: str) -> Column:
         return inherited(key).eqNullSafe(_value(F.lit("boolean"), F.lit("true")))
 
-    def is_in_spec(leaf: Column) -> Column:
+    def is_in_a_spec(leaf: Column) -> Column:
         depth = F.size(leaf["keys"]) + (leaf["value_type"] == "map").cast("int")
         return (leaf["keys"][0] == "file_specs") & (depth > 2)
 
-    names = F.array_distinct(F.transform(F.filter("settings", is_in_spec), lambda s: s["keys"][1]))
+    names = F.array_distinct(F.transform("_in_specs", lambda leaf: leaf["keys"][1]))
+    in_this_spec = F.filter("_in_specs", lambda leaf: leaf["keys"][1] == F.col("spec"))
+    specs = (
+        resolved.withColumn("_top_level", _entries(F.col("settings"), depth=0))
+        .withColumn("_in_specs", F.filter("settings", is_in_a_spec))
+        .withColumn("spec", F.explode(names))
+        .withColumn("_own", _entries(in_this_spec, depth=2))
+    )
     fallback = _value(F.lit("string"), F.lit(FALLBACK_DATE_FORMAT))
-    return resolved.withColumn("spec", F.explode(names)).select(
+    return specs.select(
         *carried,
         "spec",
         text(inherited("search_expr")).alias("search_expr"),
@@ -107,15 +114,16 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
     )
 
 
-def _setting(keys: Column) -> Column:
-    """Type and text of the setting under some keys; null if there is no such setting."""
-    found = F.filter("settings", lambda leaf: F.slice(leaf["keys"], 1, F.size(keys)) == keys)
+def _entries(leaves_of_object: Column, depth: int) -> Column:
+    """Map the keys of an object that lies ``depth`` keys deep to the type and text of each value."""
 
-    def describe(leaf: Column) -> Column:
+    def value(leaf: Column) -> Column:
         itself = _value(leaf["value_type"], leaf["value_text"])
-        return F.when(leaf["keys"] == keys, itself).otherwise(_value(F.lit("map"), F.lit(None)))
+        is_deeper = F.size(leaf["keys"]) > depth + 1
+        return F.when(is_deeper, _value(F.lit("map"), F.lit(None))).otherwise(itself)
 
-    return F.get(F.transform(found, describe), 0)
+    keys = F.transform(leaves_of_object, lambda leaf: F.get(leaf["keys"], depth))
+    return last_value_map(keys, F.transform(leaves_of_object, value))
 
 
 def _value(value_type: Column, value_text: Column) -> Column:

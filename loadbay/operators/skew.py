@@ -1,11 +1,11 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins and writes that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import as_column, columns_except
+from loadbay.functions.columns import columns_except, exact
 
 # A key with this share of all rows is hot. There are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.005
@@ -30,7 +30,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     This is one pass over the key columns with a fixed-size sketch per task. It misses no hot
     key. It may name some cold ones too, which costs a little work and changes no result.
     """
-    key_hash = F.xxhash64(*map(as_column, keys))
+    key_hash = F.xxhash64(*exact(keys))
     sketch = rows.select(key_hash.alias("key_hash")).stat.freqItems(["key_hash"], HOT_SHARE)
     return key_hash.isin(sketch.first()[0])
 
@@ -49,7 +49,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
         raise ValueError(f"how must be one of {', '.join(_SALTED_JOINS)}, not {how!r}")
     on = list(on)
     added = columns_except(right, *on) if how in ("inner", "left") else []
-    result = [as_column(name) for name in left.columns + added]
+    result = exact(left.columns + added)
     if is_small(right) or is_small(left):
         return left.join(right, on, how).select(result)
 
@@ -61,3 +61,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
         .join(right.withColumn("_salt", F.explode(right_salts)), [*on, "_salt"], how)
         .select(result)
     )
+
+
+def cluster_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring the rows of each folder of a partitioned write together, so that it gets few files.
+
+    Rebalancing splits a hot folder between tasks and merges small ones. It would merge a small
+    input into one task that opens all files in turn, so that is spread by folder instead.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    return rows.hint("rebalance", *folders)

@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType
 from loadbay.errors import SchemaMismatch
 from loadbay.functions.columns import clashing_names
 from loadbay.functions.templates import PLACEHOLDER
+from loadbay.tasks import python_rows
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ class RowFunction:
         arrow_type = to_arrow_type(data_type)
 
         def call(rows: pa.Array) -> pa.Array:
-            return pa.array([function(row) for row in rows.to_pylist()], arrow_type)
+            names = [column.name for column in rows.type]
+            results = [function(dict(zip(names, row))) for row in python_rows(rows.flatten())]
+            return pa.array(results, arrow_type)
 
         # As a non-deterministic function it runs once per row, and after all earlier filters.
         return F.arrow_udf(call, data_type).asNondeterministic()(F.struct("*"))

@@ -1,0 +1,148 @@
+"""Rendering templates with expressions, filters, conditions and loops, in Jinja's syntax.
+
+Templates come with the rows, but their *logic*, the sequence of their tags, is written by hand and
+shared by many rows. So each distinct logic becomes one Spark expression, and the rows are rendered
+in the JVM. The text between the tags stays in the rows, and may differ in each.
+"""
+
+import re
+from collections import deque
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.functions.columns import with_fields
+from loadbay.functions.template_expressions import (
+    FLAG,
+    LIST,
+    NUMBER,
+    Names,
+    TemplateError,
+    Value,
+    compile_expression,
+)
+from loadbay.functions.templates import PLACEHOLDER, render
+from loadbay.workspace import stage
+
+# A dash just inside a tag's braces makes the white space next to it part of the tag.
+_TAG = "(?s)" + "|".join(
+    rf"(?:(?<!\s)\s++(?={opening}-))?{opening}.*?(?:-{closing}\s*+|{closing})"
+    for opening, closing in ((r"\{\{", r"\}\}"), (r"\{%", r"%\}"), (r"\{#", r"#\}"))
+)
+_FOR = re.compile(r"(\w+)\s+in\b(.*)", re.S)
+_LOGICS_PER_SCAN = 50
+
+
+def render_templates(rows: DataFrame, template: str, values: str, folder: str) -> DataFrame:
+    """Add ``rendered``: each row's template filled from its map of values, or else an ``error``.
+
+    Templates of plain placeholders need no logic of their own. The others are rendered into
+    ``folder``, in one scan for every fifty distinct logics.
+    """
+    tags, texts = F.col("_tags"), F.col("_texts")
+    is_plain = F.forall(tags, lambda tag: tag.rlike(rf"\A{PLACEHOLDER}\z"))
+    is_unclosed = F.exists(texts, lambda text: text.rlike(r"\{[{%#]"))
+    parts = F.struct(
+        F.regexp_extract_all(template, F.lit(_TAG), 0).alias("_tags"),
+        F.split(template, _TAG).alias("_texts"),
+    )
+    tagged = with_fields(rows, parts).withColumn(
+        "_logic", F.when(~is_plain & ~is_unclosed, F.sha2(F.to_json(tags), 256))
+    )
+
+    def rendered(chosen: Column, outcome: Column) -> DataFrame:
+        return with_fields(tagged.where(chosen), outcome).drop("_tags", "_texts", "_logic")
+
+    plain = F.when(is_unclosed, _outcome(None, "a tag is not closed")).otherwise(
+        _outcome(render(F.col(template), F.col(values)), None)
+    )
+    results = [rendered(F.isnull("_logic"), plain)]
+    logics = tagged.select("_logic", "_tags").dropna().distinct().toLocalIterator()
+    for group in map(dict, batched(logics, _LOGICS_PER_SCAN)):
+        cases = [
+            F.when(F.col("_logic") == logic, _compile_template(its_tags, texts, F.col(values)))
+            for logic, its_tags in group.items()
+        ]
+        results.append(stage(rendered(F.col("_logic").isin(*group), F.coalesce(*cases)), folder))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _outcome(text: Column | None, error: str | None) -> Column:
+    fields = {"rendered": text, "error": error}
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields.items()))
+
+
+def _compile_template(tags: Sequence[str], texts: Column, values: Column) -> Column:
+    def value_of(name: str) -> Value:
+        key = name.removeprefix("params.")
+        return Value(F.try_element_at(values, F.lit(key)), is_defined=F.map_contains_key(values, key))
+
+    try:
+        return _outcome(_Blocks(tags, texts).until({None}, value_of)[0], None)
+    except (TemplateError, RecursionError) as error:
+        return _outcome(None, str(error))
+
+
+class _Blocks:
+    """Walks the tags of one template, and builds the expression for each block."""
+
+    def __init__(self, tags: Sequence[str], texts: Column) -> None:
+        self._ahead, self._count, self._texts = deque(tags), len(tags), texts
+
+    def until(self, ends: set[str | None], names: Names) -> tuple[Column, str | None, str]:
+        """Return a block's text, and the word and the rest of the tag that ends it."""
+        pieces = []
+        while True:
+            pieces.append(self._texts[self._count - len(self._ahead)])
+            word, rest = self._next_tag()
+            if word in ends:
+                return F.concat(*pieces), word, rest
+            if word == "{{":
+                pieces.append(compile_expression(rest, names).text())
+            elif word == "if":
+                pieces.append(self._condition(rest, names))
+            elif word == "for":
+                pieces.append(self._loop(rest, names))
+            elif word != "{#":
+                raise TemplateError("a block is not closed" if word is None else f"unexpected {word!r}")
+
+    def _next_tag(self) -> tuple[str | None, str]:
+        if not self._ahead:
+            return None, ""
+        tag = self._ahead.popleft().strip()
+        inside = tag[2:-2].removeprefix("-").removesuffix("-").strip()
+        return re.match(r"(?s)(\w*)(.*)", inside).groups() if tag[1] == "%" else (tag[:2], inside)
+
+    def _condition(self, test: str, names: Names) -> Column:
+        then, word, rest = self.until({"elif", "else", "endif"}, names)
+        if word == "elif":
+            otherwise = self._condition(rest, names)
+        else:
+            otherwise = self.until({"endif"}, names)[0] if word == "else" else ""
+        return F.when(compile_expression(test, names).truth(), then).otherwise(otherwise)
+
+    def _loop(self, head: str, names: Names) -> Column:
+        if not (parsed := _FOR.fullmatch(head.strip())):
+            raise TemplateError(f"cannot read the loop {head.strip()!r}")
+        items, endings = compile_expression(parsed[2], names), []
+        length = F.size(items.of(LIST))
+
+        def body(item: Column, place: Column) -> Column:
+            own = {
+                parsed[1]: Value(item, items.item_kind),
+                "loop.index": Value(place + 1, NUMBER),
+                "loop.index0": Value(place, NUMBER),
+                "loop.length": Value(length, NUMBER),
+                "loop.first": Value(place == 0, FLAG),
+                "loop.last": Value(place == length - 1, FLAG),
+            }
+            text, ending, _ = self.until({"else", "endfor"}, lambda name: own.get(name) or names(name))
+            endings.append(ending)
+            return text
+
+        repeated = F.array_join(F.transform(items.column, body), "")
+        if_empty = self.until({"endfor"}, names)[0] if "else" in endings else ""
+        return F.when(items.truth(), repeated).otherwise(if_empty)

@@ -91,11 +91,13 @@ _LEDGER_MARK_SQL = "(SELECT coalesce(max(recorded_at), '1900-01-01') FROM ledger
 
 LEDGER_REPLACE_DAYS_SQL = f"""
     WITH both_sides AS (
-        SELECT *, 'kept' AS origin FROM ledger_entries UNION ALL SELECT *, 'loaded' FROM postings)
-    SELECT posted_at::DATE AS posting_day, posting_id, revision, amount, origin FROM both_sides b
-    WHERE (origin = 'loaded') = EXISTS (
-        FROM postings p WHERE p.recorded_at > {_LEDGER_MARK_SQL}
-          AND p.posted_at::DATE IS NOT DISTINCT FROM b.posted_at::DATE)
+        SELECT *, 'kept' AS origin FROM ledger_entries UNION ALL SELECT *, 'loaded' FROM postings),
+    touched AS (
+        SELECT DISTINCT posted_at::DATE AS day, 'loaded' AS wanted FROM postings
+        WHERE recorded_at > {_LEDGER_MARK_SQL})
+    SELECT posted_at::DATE AS posting_day, posting_id, revision, amount, origin
+    FROM both_sides LEFT JOIN touched ON posted_at::DATE IS NOT DISTINCT FROM day
+    WHERE origin = coalesce(wanted, 'kept')
 """
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import est_text, time_text
 from loadbay.operators.lookup import Lookup
-from loadbay.operators.notices import render_fields, render_messages
+from loadbay.operators.notices import render_fields, render_in_full, render_messages
 from loadbay.operators.schedule import high_watermarks, pending_windows, readiness
 from loadbay.operators.settings import file_specs, resolve_settings, setting_rows
 from loadbay.plans.desk import DAILY_AT_NOON, read_table
 from loadbay.sinks.table import quarantine
+from loadbay.tasks import spread
 from loadbay.workspace import new_folder, stage
 
 SETTING_LAYERS = ("base_config", "source_config")
@@ -115,16 +116,25 @@ def resolve_file_specs(spark: SparkSession, data_dir: str, environment: str = "P
 
 def render_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the placeholders in the subject and body of every notice, also nested ones."""
-    rendered = render_messages(read_table(spark, data_dir, "notices"))
+    rendered = render_messages(spread(read_table(spark, data_dir, "notices")))
     return rendered.select("notice_id", "recipient", "subject", "body")
 
 
 def render_template_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the placeholders in the attachment names and parameter values of every notice."""
-    rendered = render_fields(read_table(spark, data_dir, "notices"))
+    rendered = render_fields(spread(read_table(spark, data_dir, "notices")))
     return rendered.select("notice_id", "field", "slot", "rendered")
 
 
+def render_full_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render all fields of every notice with expressions, filters, conditions and loops.
+
+    A malformed template gives a row with an error instead of text.
+    """
+    notices = spread(read_table(spark, data_dir, "notices"))
+    return render_in_full(notices, "notice_id", new_folder(spark, "templates"))
+
+
 def _workflow_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workflow_settings").select("workflow_id")
 
@@ -132,7 +142,7 @@ def _workflow_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readable_settings(spark: SparkSession, data_dir: str, environment: str) -> DataFrame:
     """Resolve all settings once, and quarantine the workflows whose documents are unreadable."""
     folder = new_folder(spark, "settings")
-    workflows = read_table(spark, data_dir, "workflow_settings")
+    workflows = spread(read_table(spark, data_dir, "workflow_settings"))
     resolved = stage(resolve_settings(workflows, SETTING_LAYERS, environment), folder)
     unreadable = resolved.dropna(subset="error").withColumnRenamed("error", "reason")
     quarantine(unreadable.drop("settings"), f"{folder}/quarantine")

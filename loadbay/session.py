@@ -4,18 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every column expression takes longer than many small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Cached rows are read once or twice, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A local disk lists a thousand folders faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, or return the running one.
 
-    No job depends on these settings: on a cluster, hand in the session that you have.
+    No result depends on these settings: on a cluster, hand in the session that you have.
     """
-    defaults = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("loadbay")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()

@@ -20,7 +20,7 @@ from loadbay import storage
 from loadbay.formats.zips import Piece, compress_piece, write_archive
 from loadbay.functions.columns import as_column
 from loadbay.operators.skew import shuffle_width
-from loadbay.tasks import map_partitions
+from loadbay.tasks import map_partitions, python_rows
 from loadbay.workspace import qualify, stage
 
 _PIECE_FIELDS = """
@@ -104,7 +104,7 @@ def _joined_runs(batch: pa.RecordBatch) -> Iterable[tuple]:
     starts = np.flatnonzero(starts_run)
     runs = pa.ListArray.from_arrays(np.append(starts, batch.num_rows), data)
     joined = pc.binary_join(runs, pa.scalar(b"", data.type))
-    return zip(*(key.take(starts).to_pylist() for key in keys), joined.to_pylist())
+    return python_rows([*(key.take(starts) for key in keys), joined])
 
 
 def _in_order(pieces: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def _in_order(pieces: DataFrame) -> DataFrame:
 
 def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator]]:
     """Group a sorted stream of pieces by archive and member, lazily."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = (row for batch in batches for row in python_rows(batch.columns))
     for archive, archive_rows in groupby(rows, itemgetter(0)):
         members = groupby(archive_rows, itemgetter(1))
         yield archive, (

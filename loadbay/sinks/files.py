@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.functions.columns import as_column, columns_except
+from loadbay.functions.columns import as_column, columns_except, exact
 from loadbay.functions.text import fingerprint
 from loadbay.tasks import flat_map
 from loadbay.workspace import qualify, stage
@@ -31,7 +31,7 @@ def write_files(files: DataFrame, root: str, key: str | Column, manifest_folder:
 
     carried = columns_except(files, "content", "size_bytes", "sha256", "path")
     described = files.select(
-        *map(as_column, carried), *fingerprint(), as_column(key).alias("_key"), F.col("content")
+        *exact(carried), *fingerprint(), as_column(key).alias("_key"), F.col("content")
     )
     keep = columns_except(described, "_key", "content")
     return stage(flat_map(described, write, ["_key", "content"], "path string", keep), manifest_folder)

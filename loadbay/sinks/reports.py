@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from loadbay.formats.xlsx_parts import BORDER_SIDES, MAX_ROWS, NO_GRIDLINES, CellStyle, StyleSheet
-from loadbay.functions.columns import as_column, columns_except
+from loadbay.functions.columns import as_column, columns_except, exact
 from loadbay.functions.display import NUMBER_FORMATS
 from loadbay.functions.sheet_xml import default_format
 from loadbay.operators.profiling import column_widths
@@ -139,8 +139,8 @@ def _number_together(tables: Sequence[PlacedTable], folder: str) -> list[DataFra
         table.rows.select(
             "workbook",
             F.lit(n).alias("_table"),
-            F.struct(*map(as_column, table.order_by)).alias(f"_order{n}"),
-            F.struct(*map(as_column, table.names)).alias(f"_row{n}"),
+            F.struct(*exact(table.order_by)).alias(f"_order{n}"),
+            F.struct(*exact(table.names)).alias(f"_row{n}"),
         )
         for n, table in enumerate(tables)
     ]

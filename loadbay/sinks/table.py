@@ -6,7 +6,7 @@ table at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, Literal
 
@@ -16,11 +16,14 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType, Stru
 
 from loadbay import storage
 from loadbay.errors import LoadbayError, SchemaMismatch
-from loadbay.functions.columns import as_column, clashing_names
+from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.reconcile import require_equal_counts
+from loadbay.operators.skew import cluster_for_writing
 from loadbay.workspace import qualify, scratch_folder, stage
 
 _BATCH = "load_batch"
+# Every task may write to this many folders before it pays to shuffle rows by folder first.
+_FEW_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,7 @@ class Table:
     def replace_partitions(
         self,
         rows: DataFrame,
-        partitions: Iterable[str] = (),
+        partitions: Collection[str] = (),
         tallies: Mapping[str, Column] | None = None,
         verify: bool = False,
     ) -> dict[str, int]:
@@ -135,7 +138,8 @@ class Table:
             with scratch_folder(self.spark, "rewrite") as scratch:
                 written = self._write(stage(rows, scratch), "static", verify, tallies=tallies)
         else:
-            written = self._write(rows, "dynamic", verify, tallies=tallies)
+            few_folders = 0 < len(partitions) <= _FEW_FOLDERS
+            written = self._write(rows, "dynamic", verify, tallies=tallies, cluster=not few_folders)
             for name in set(partitions) - set(written["partitions"]):
                 self.read([]).write.parquet(storage.below(self._data, name), mode="overwrite")
         return {name: count for name, count in written.items() if name != "partitions"}
@@ -151,15 +155,15 @@ class Table:
         verify: bool,
         batch: str | int | None = None,
         tallies: Mapping[str, Column] | None = None,
+        cluster: bool = True,
     ) -> dict[str, Any]:
         """Write in one job, counting in its last stage, where a repeated task counts only once."""
         labels = self._labels(rows)
         if batch is not None:
             labels[_BATCH] = _label(F.lit(str(batch)), StringType())
         rows = rows.withColumns(labels)
-        if self.partition_by:
-            # Gathers small partitions into few files, and splits large ones between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if cluster and self.partition_by:
+            rows = cluster_for_writing(rows, list(self.partition_by))
         observation = Observation()
         counted = rows.observe(
             observation,
@@ -167,8 +171,13 @@ class Table:
             F.collect_set(_folder_name(labels)).alias("partitions"),
             *(F.count_if(test).alias(name) for name, test in (tallies or {}).items()),
         )
-        stored = [as_column(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
-        writer = counted.select(*stored, *labels).write.partitionBy(*labels)
+        retyped = {
+            column.name: as_column(column.name).cast(column.dataType)
+            for column in self.schema
+            if rows.schema[column.name].dataType != column.dataType
+        }
+        stored = counted.withColumns(retyped).select(exact([*self.schema.names, *labels]))
+        writer = stored.write.partitionBy(*labels)
         held_before = self.count() if verify and mode == "append" else 0
         if mode == "append":
             writer.parquet(self._data, mode="append")

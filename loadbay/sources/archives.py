@@ -10,7 +10,7 @@ from loadbay import storage
 from loadbay.formats.zips import DamagedArchive, file_entries, read_members
 from loadbay.functions.columns import columns_except
 from loadbay.operators.skew import shuffle_width
-from loadbay.sources.files import sha256_of
+from loadbay.sources.files import sha256_of, share_out
 from loadbay.tasks import flat_map
 
 _OPENED_FIELDS = "members array<struct<member_path: string, content: binary>>, error string"
@@ -68,13 +68,9 @@ def hash_stored_members(archives: DataFrame, bytes_per_share: int = _BYTES_PER_S
                     yield entry.filename, entry.file_size, sha256_of(member)
 
     shares = F.least(F.floor(F.col("size_bytes") / bytes_per_share) + 1, F.lit(tasks))
-    shared_out = (
-        archives.withColumn("_shares", shares)
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-        .repartition(tasks, "path", "_share")
-    )
+    share = F.explode(F.sequence(F.lit(0), shares - 1))
     return flat_map(
-        shared_out,
+        share_out(archives.select("*", share.alias("_share"), shares.alias("_shares"))),
         hash_share,
         ["path", "_share", "_shares"],
         "member_path string, size_bytes bigint, sha256 string",

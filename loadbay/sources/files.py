@@ -59,9 +59,9 @@ def list_files(
     )
 
 
-def spread_by_path(manifest: DataFrame) -> DataFrame:
+def share_out(manifest: DataFrame) -> DataFrame:
     """Share a manifest's files out among all tasks: its rows are tiny, but its files are not."""
-    return manifest.repartition(shuffle_width(manifest.sparkSession), "path")
+    return manifest.repartition(shuffle_width(manifest.sparkSession))
 
 
 def fetch_files(manifest: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def fetch_files(manifest: DataFrame) -> DataFrame:
         except FileNotFoundError:
             yield (None,)
 
-    return flat_map(spread_by_path(manifest), fetch, ["path"], "content binary", manifest.columns)
+    return flat_map(share_out(manifest), fetch, ["path"], "content binary", manifest.columns)
 
 
 def hash_files(manifest: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def hash_files(manifest: DataFrame) -> DataFrame:
         with storage.open_file(path) as stream:
             yield (sha256_of(stream),)
 
-    return flat_map(spread_by_path(manifest), digest, ["path"], "sha256 string", manifest.columns)
+    return flat_map(share_out(manifest), digest, ["path"], "sha256 string", manifest.columns)
 
 
 def sha256_of(stream: BinaryIO) -> str:

@@ -1,0 +1,160 @@
+"""OpenPGP keys, imported from what ``gpg --export`` and ``gpg --export-secret-keys`` write.
+
+Only version 4 RSA keys are read. Importing a key means trusting it: its certifications, expiry
+and revocations are not checked.
+"""
+
+import hashlib
+import io
+import secrets
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+from loadbay.formats import openpgp
+from loadbay.formats.openpgp import RsaKey, number_bytes, packet, take, take_number
+
+_HASHES = {2: "sha1", 8: "sha256", 9: "sha384", 10: "sha512"}
+_SHA_256, _SALTED_AND_ITERATED, _LOCKED_WITH_CHECK = 8, 3, 254
+_SHA_256_DIGEST_INFO = bytes.fromhex("3031300d060960864801650304020105000420")
+
+
+@dataclass
+class _Holder:
+    user_ids: list[str] = field(default_factory=list)
+    keys: list[RsaKey] = field(default_factory=list)
+
+
+class Keyring:
+    """The keys of some parties."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._holders: list[_Holder] = []
+
+    def import_keys(self, key_file: bytes, passphrase: str = "") -> "Keyring":
+        """Add the public or secret keys of a binary or armored key file.
+
+        Raises:
+            ValueError: A secret key does not unlock with the passphrase.
+        """
+        for tag, body in openpgp.packets(openpgp.dearmor(key_file)):
+            is_secret = tag in (openpgp.SECRET_KEY, openpgp.SECRET_SUBKEY)
+            is_key = is_secret or tag in (openpgp.PUBLIC_KEY, openpgp.PUBLIC_SUBKEY)
+            if tag in (openpgp.PUBLIC_KEY, openpgp.SECRET_KEY):
+                self._holders.append(_Holder())
+            if tag == openpgp.USER_ID:
+                self._holders[-1].user_ids.append(body.decode(errors="replace"))
+            elif is_key and body[0] == 4 and body[5] == openpgp.RSA:
+                self._holders[-1].keys.append(self._read_key(body, is_secret, passphrase))
+        return self
+
+    def recipients(self, names: Sequence[str]) -> list[RsaKey]:
+        """Return the last key or subkey of each party, named by user id or e-mail address."""
+        chosen = []
+        for name in names:
+            keys = {
+                holder.keys[-1].key_id: holder.keys[-1]
+                for holder in self._holders
+                for user_id in holder.user_ids
+                if holder.keys and (user_id == name or user_id.endswith(f"<{name}>"))
+            }
+            if len(keys) != 1:
+                raise ValueError(f"there are {len(keys)} RSA keys for {name!r}, not one")
+            chosen += [RsaKey(key.key_id, key.modulus, key.exponent) for key in keys.values()]
+        return chosen
+
+    def secret_keys(self) -> list[RsaKey]:
+        """Return all keys that can decrypt."""
+        return [key for holder in self._holders for key in holder.keys if key.primes]
+
+    def _read_key(self, body: bytes, is_secret: bool, passphrase: str) -> RsaKey:
+        stream = io.BytesIO(body)
+        stream.seek(6)
+        modulus, exponent = take_number(stream), take_number(stream)
+        key_id, primes = _key_id(body[: stream.tell()]), None
+        if is_secret:
+            numbers = io.BytesIO(self._unlock(stream, passphrase))
+            primes = tuple(take_number(numbers) for _ in range(3))[1:]
+        return RsaKey(key_id, modulus, exponent, primes)
+
+    def _unlock(self, stream: io.BytesIO, passphrase: str) -> bytes:
+        if (usage := take(stream, 1)[0]) == 0:
+            return stream.read()
+        cipher, method = take(stream, 2)
+        is_known = (usage, method) == (_LOCKED_WITH_CHECK, _SALTED_AND_ITERATED)
+        if not (is_known and cipher in openpgp.AES_KEY_BYTES):
+            raise ValueError("a secret key must be locked with AES and a salted, iterated hash")
+        key = derive_key(passphrase, take(stream, 10), openpgp.AES_KEY_BYTES[cipher])
+        vector = take(stream, openpgp.BLOCK_BYTES)
+        unlocked = _aes_cfb(self._spark, "DECRYPT_MODE", key, vector, stream.read())
+        if hashlib.sha1(unlocked[:-20]).digest() != unlocked[-20:]:
+            raise ValueError("the passphrase does not unlock the secret key")
+        return unlocked
+
+
+def generate_key_files(spark: SparkSession, user_id: str, passphrase: str) -> tuple[bytes, bytes]:
+    """Make a new, self-signed RSA key; return its public and its locked secret key file."""
+    generator = spark._jvm.java.security.KeyPairGenerator.getInstance("RSA")
+    generator.initialize(2048)
+    made = generator.generateKeyPair().getPrivate()
+    exponent = int(made.getPublicExponent().toString())
+    p, q = sorted(int(prime.toString()) for prime in (made.getPrimeP(), made.getPrimeQ()))
+    created = int(time.time()).to_bytes(4)
+    public = b"\4" + created + bytes([openpgp.RSA]) + number_bytes(p * q) + number_bytes(exponent)
+    key = RsaKey(_key_id(public), p * q, exponent, (p, q))
+    identity = packet(openpgp.USER_ID, user_id.encode()) + _certify(key, public, user_id.encode())
+
+    secret_exponent = pow(exponent, -1, (p - 1) * (q - 1))
+    numbers = b"".join(map(number_bytes, (secret_exponent, p, q, pow(p, -1, q))))
+    recipe = bytes([_SHA_256]) + secrets.token_bytes(8) + b"\xe0"
+    vector = secrets.token_bytes(openpgp.BLOCK_BYTES)
+    checked = numbers + hashlib.sha1(numbers).digest()
+    locked = _aes_cfb(spark, "ENCRYPT_MODE", derive_key(passphrase, recipe, 32), vector, checked)
+    lock = bytes([_LOCKED_WITH_CHECK, openpgp.AES_256, _SALTED_AND_ITERATED]) + recipe + vector
+    secret = packet(openpgp.SECRET_KEY, public + lock + locked)
+    return packet(openpgp.PUBLIC_KEY, public) + identity, secret + identity
+
+
+def derive_key(passphrase: str, recipe: bytes, length: int) -> bytes:
+    """Stretch a passphrase by a recipe of hash number, eight bytes of salt and a coded count."""
+    salted = recipe[1:9] + passphrase.encode()
+    count = max((16 + recipe[9] % 16) << (recipe[9] // 16 + 6), len(salted))
+    repeated, key, zeros = (salted * (count // len(salted) + 1))[:count], b"", b""
+    while len(key) < length:
+        key += hashlib.new(_HASHES[recipe[0]], zeros + repeated).digest()
+        zeros += b"\0"
+    return key[:length]
+
+
+def _hashed_form(public_key: bytes) -> bytes:
+    return b"\x99" + len(public_key).to_bytes(2) + public_key
+
+
+def _key_id(public_key: bytes) -> bytes:
+    return hashlib.sha1(_hashed_form(public_key)).digest()[-8:]
+
+
+def _certify(key: RsaKey, public_key: bytes, user_id: bytes) -> bytes:
+    """Sign a user id with its own key, stating that the key is for AES-256 with integrity check."""
+    created, for_encryption = b"\5\2" + public_key[1:5], b"\2\x1b\x0d"
+    prefers_aes, checks_integrity = b"\2\x0b\x09", b"\2\x1e\1"
+    stated = created + for_encryption + prefers_aes + checks_integrity
+    signed = bytes([4, 0x13, openpgp.RSA, _SHA_256]) + len(stated).to_bytes(2) + stated
+    subject = _hashed_form(public_key) + b"\xb4" + len(user_id).to_bytes(4) + user_id
+    digest = hashlib.sha256(subject + signed + b"\4\xff" + len(signed).to_bytes(4)).digest()
+    ending = b"\0" + _SHA_256_DIGEST_INFO + digest
+    padded = b"\0\1" + ending.rjust(openpgp.byte_length(key.modulus) - 2, b"\xff")
+    issuer = b"\0\x0a\x09\x10" + key.key_id
+    signature = number_bytes(key.undo_power(int.from_bytes(padded)))
+    return packet(openpgp.SIGNATURE, signed + issuer + digest[:2] + signature)
+
+
+def _aes_cfb(spark: SparkSession, mode: str, key: bytes, vector: bytes, data: bytes) -> bytes:
+    crypto = spark._jvm.javax.crypto
+    cipher = crypto.Cipher.getInstance("AES/CFB/NoPadding")
+    settings = crypto.spec.SecretKeySpec(key, "AES"), crypto.spec.IvParameterSpec(vector)
+    cipher.init(getattr(crypto.Cipher, mode), *settings)
+    return bytes(cipher.doFinal(data))

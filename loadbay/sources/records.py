@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from loadbay.functions.columns import as_column, columns_except, with_fields
+from loadbay.functions.columns import as_column, columns_except, exact, with_fields
 from loadbay.functions.conversion import convert_cell, is_bad_cell
 
 PARSED_TYPE = """struct<
@@ -129,7 +129,7 @@ def file_records(parsed: DataFrame, columns: Sequence[str] | Mapping[str, str])
     header lacks the name; files may differ in the order of their columns.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    carried = [as_column(name) for name in file_columns(parsed)]
+    carried = exact(file_columns(parsed))
     places = F.array(*(F.array_position("header", name).cast("int") for name in names))
     records = F.when(F.isnull("error"), F.col("records"))
 

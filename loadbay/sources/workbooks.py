@@ -14,10 +14,11 @@ from loadbay import storage
 from loadbay.formats.xlsx import WORKBOOK_ERRORS, Workbook
 from loadbay.functions.columns import bind, columns_except, with_fields
 from loadbay.functions.display import column_letters
-from loadbay.operators.skew import shuffle_width
+from loadbay.sources.files import share_out
 from loadbay.sources.records import parsed_table, split_off_header
 from loadbay.tasks import flat_map
 
+_BYTES_PER_SHARE = 16 * 2**20
 _ROW_FIELDS = "row_no int, cells array<string>"
 _OPENED_TYPE = f"""struct<
     sheets: array<struct<sheet_index: int, sheet_name: string, rows: array<struct<{_ROW_FIELDS}>>>>,
@@ -87,28 +88,31 @@ def sheet_cells(opened: DataFrame) -> DataFrame:
     )
 
 
-def stored_sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """Read the workbooks at each row's ``path``, however large, with sheets spread over tasks.
+def stored_sheet_rows(workbooks: DataFrame, bytes_per_share: int = _BYTES_PER_SHARE) -> DataFrame:
+    """Read the workbooks at each row's ``path``, however large. Several tasks share a large sheet.
 
-    Adds ``sheet_index``, ``sheet_name``, ``row_no`` and ``cells`` for each non-empty row. A sheet
-    without any gives one row in which the last two are null.
+    Adds ``sheet_index``, ``sheet_name``, ``row_no`` and ``cells`` for each non-empty row. Each sheet
+    also gives one row in which the last two are null, so that empty sheets show as well.
     """
 
-    def list_sheets(path: str) -> Iterator[tuple]:
+    def list_shares(path: str) -> Iterator[tuple]:
         with storage.open_file(path) as stream:
-            yield from enumerate(Workbook(stream).sheet_names)
-
-    def read_sheet(path: str, index: int) -> Iterator[tuple]:
+            workbook = Workbook(stream)
+            for index, name in enumerate(workbook.sheet_names):
+                shares = workbook.sheet_size(index) // bytes_per_share + 1
+                yield from ((index, name, share, shares) for share in range(shares))
+
+    def read_share(path: str, index: int, share: int, shares: int) -> Iterator[tuple]:
+        if share == 0:
+            yield None, None
         with storage.open_file(path) as stream:
-            rows = Workbook(stream).rows(index)
-            yield next(rows, (None, None))
-            yield from rows
-
-    sheets = flat_map(
-        workbooks, list_sheets, ["path"], "sheet_index int, sheet_name string", workbooks.columns
-    ).repartition(shuffle_width(workbooks.sparkSession), "path", "sheet_index")
-    carried = columns_except(sheets, "path")
-    return flat_map(sheets, read_sheet, ["path", "sheet_index"], _ROW_FIELDS, carried)
+            yield from Workbook(stream).rows(index, share, shares)
+
+    fields = "sheet_index int, sheet_name string, _share int, _shares int"
+    shares = flat_map(share_out(workbooks), list_shares, ["path"], fields, workbooks.columns)
+    share = ["path", "sheet_index", "_share", "_shares"]
+    carried = columns_except(shares, "path", "_share", "_shares")
+    return flat_map(share_out(shares), read_share, share, _ROW_FIELDS, carried)
 
 
 def _open_sheets(content: Column, wanted: int | str | None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import exact
 from loadbay.jobs.drop_folder import DropFolder
 from loadbay.jobs.file_load import FileLoader
 from loadbay.jobs.incremental import upsert
@@ -106,7 +106,7 @@ def start_new_keys(
     ``dropDuplicates``, this aggregation combines repeated rows before they are shuffled. Keys are
     remembered for good, so use the RocksDB state store where there are many.
     """
-    columns = [as_column(key) for key in keys]
+    columns = exact(keys)
     new_keys = (
         rows.select(*columns, F.current_timestamp().alias("_batch_time"))
         .groupBy(columns)

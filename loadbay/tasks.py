@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadbay.functions.columns import as_column
+from loadbay.functions.columns import as_column, exact
 
 _BATCH_BYTES = 32 * 2**20
 _BATCH_ROWS = 10_000
@@ -27,14 +27,14 @@ def flat_map(
     """
     kept = len(keep)
     arguments = [as_column(value).alias(f"_input{n}") for n, value in enumerate(inputs)]
-    source = rows.select(*map(as_column, keep), *arguments)
+    source = rows.select(*exact(keep), *arguments)
     added = StructType.fromDDL(fields)
     schema = StructType(source.schema.fields[:kept] + added.fields)
     names, added_types = schema.names, to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calls = zip(*(column.to_pylist() for column in batch.columns[kept:]))
+            calls = python_rows(batch.columns[kept:])
             results = ((n, *result) for n, call in enumerate(calls) for result in function(*call))
             for chunk in _bounded_chunks(results):
                 origins, *columns = _to_arrays(chunk, [pa.int32(), *added_types])
@@ -58,6 +58,11 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def python_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """Turn Arrow columns into tuples of Python values."""
+    return zip(*map(_python_values, columns))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly work on each row.
 
@@ -67,6 +72,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def _python_values(column: pa.Array) -> list:
+    """Go by way of NumPy, which is several times faster, wherever that changes no value."""
+    is_text_or_bytes = pa.types.is_string(column.type) or pa.types.is_binary(column.type)
+    if is_text_or_bytes or (pa.types.is_integer(column.type) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _to_arrays(chunk: list[tuple], types: Sequence[pa.DataType]) -> list[pa.Array]:
     return [pa.array(values, kind) for values, kind in zip(zip(*chunk), types, strict=True)]
 

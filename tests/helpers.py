@@ -6,6 +6,7 @@ import os
 import warnings
 import zipfile
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -33,6 +34,11 @@ def frame(spark, ddl, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def all_texts(pieces, longest):
+    """Return every text of up to so many pieces."""
+    return ["".join(text) for n in range(longest + 1) for text in product(pieces, repeat=n)]
+
+
 def evaluate(spark, ddl, rows, column):
     """Return the value of an expression for each row, in order."""
     return [row[0] for row in frame(spark, ddl, rows).select(column).collect()]
@@ -58,8 +64,8 @@ def plan_of(rows, mode="simple"):
 
 
 def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
 
 
 @contextlib.contextmanager

@@ -1,0 +1,113 @@
+"""All parties, keys and passphrases here are made up for the tests."""
+
+import random
+import re
+import shutil
+import subprocess
+
+import pytest
+
+from loadbay.formats.openpgp import open_message, packets
+from loadbay.operators.openpgp import decrypt_with, encrypt_for
+from loadbay.sources.keyring import Keyring, derive_key, generate_key_files
+from tests.helpers import frame
+
+PASSPHRASE = "made up, with é"
+CONTENTS = [b"", b"a,b\n1,2\n", bytes(16), random.Random(1).randbytes(200_000)]
+
+
+@pytest.fixture(scope="module")
+def key_files(spark):
+    names = ("ann", "ben", "eve")
+    return {n: generate_key_files(spark, f"{n.title()} <{n}@test.example>", PASSPHRASE) for n in names}
+
+
+@pytest.fixture(scope="module")
+def public_ring(spark, key_files):
+    return Keyring(spark).import_keys(b"".join(public for public, _ in key_files.values()))
+
+
+@pytest.fixture(scope="module")
+def secret_keys(spark, key_files):
+    return {
+        name: Keyring(spark).import_keys(secret, PASSPHRASE).secret_keys()
+        for name, (_, secret) in key_files.items()
+    }
+
+
+@pytest.fixture
+def gpg(tmp_path):
+    """Run GnuPG in a home of its own, without ever starting its agent."""
+    if shutil.which("gpg") is None:
+        pytest.skip("GnuPG is not installed")
+
+    def run(*arguments, data=b""):
+        command = ["gpg", "--homedir", tmp_path, "--batch", "--no-autostart", *arguments]
+        return subprocess.run(command, input=data, capture_output=True, timeout=60)
+
+    return run
+
+
+def encrypt(spark, contents, recipients):
+    files = frame(spark, "content binary", contents)
+    return [row.content for row in encrypt_for(files, recipients).collect()]
+
+
+def decrypt(spark, messages, keys):
+    files = frame(spark, "content binary", messages)
+    return [row.plain for row in decrypt_with(files, keys).collect()]
+
+
+def test_each_recipient_and_nobody_else_can_decrypt(spark, public_ring, secret_keys):
+    recipients = public_ring.recipients(["ann@test.example", "Ben <ben@test.example>"])
+    messages = encrypt(spark, [*CONTENTS, None], recipients)
+    assert decrypt(spark, messages, secret_keys["ann"]) == [*CONTENTS, None]
+    assert decrypt(spark, messages, secret_keys["ben"]) == [*CONTENTS, None]
+    assert decrypt(spark, messages, secret_keys["eve"]) == [None] * 5
+
+
+def test_no_damage_gives_other_bytes_or_fails_the_job(spark, public_ring, secret_keys):
+    (sound,) = encrypt(spark, [b"text"], public_ring.recipients(["ann@test.example"]))
+    # Corrupted on purpose.
+    flipped = [sound[:n] + bytes([sound[n] ^ 0x41]) + sound[n + 1 :] for n in range(len(sound))]
+    cut = [sound[:n] for n in range(0, len(sound), 7)]
+    assert set(decrypt(spark, flipped[:-50], secret_keys["ann"])) <= {None, b"text"}
+    assert set(decrypt(spark, [*flipped[-50:], *cut, b"plain text"], secret_keys["ann"])) == {None}
+
+
+def test_wrong_passphrases_and_unknown_recipients_are_refused(spark, key_files, public_ring):
+    with pytest.raises(ValueError, match="passphrase"):
+        Keyring(spark).import_keys(key_files["ann"][1], "wrong")
+    with pytest.raises(ValueError, match="nn@test.example"):
+        public_ring.recipients(["nn@test.example"])
+    assert public_ring.secret_keys() == []
+
+
+def test_messages_from_gnupg_are_read(spark, gpg, key_files, secret_keys):
+    gpg("--import", data=key_files["ann"][0])
+    variants = [["--armor"], ["--throw-keyids"], ["--cipher-algo", "AES128"]]
+    variants += [["--compress-algo", name] for name in ("none", "zip", "zlib", "bzip2")]
+    to_ann = ["--trust-model", "always", "--recipient", "ann@test.example", "--encrypt"]
+    messages = [gpg(*options, *to_ann, data=c).stdout for options in variants for c in CONTENTS]
+    assert decrypt(spark, messages, secret_keys["ann"]) == CONTENTS * len(variants)
+
+
+def test_gnupg_reads_messages_to_a_key_that_it_exported(spark, gpg, key_files, secret_keys):
+    gpg("--import", data=key_files["ann"][0])
+    ring = Keyring(spark).import_keys(gpg("--armor", "--export").stdout)
+    messages = encrypt(spark, CONTENTS, ring.recipients(["ann@test.example"]))
+    for content, message in zip(CONTENTS, messages):
+        session_key, _ = open_message(message, secret_keys["ann"])
+        given = ["--override-session-key", f"9:{session_key.hex()}", "--status-fd", "2"]
+        result = gpg(*given, "--decrypt", data=message)
+        assert result.stdout == content and b"DECRYPTION_OKAY" in result.stderr
+
+
+@pytest.mark.parametrize("digest", ["SHA1", "SHA256"])
+def test_passphrases_are_stretched_as_by_gnupg(gpg, digest):
+    unlock = ["--pinentry-mode", "loopback", "--no-symkey-cache", "--passphrase", PASSPHRASE]
+    recipe = ["--s2k-digest-algo", digest, "--s2k-count", "65536", "--cipher-algo", "AES256"]
+    message = gpg(*unlock, *recipe, "--symmetric", data=b"text").stdout
+    shown = gpg(*unlock, "--show-session-key", "--decrypt", data=message).stderr.decode()
+    _, stated = next(packets(message))
+    assert derive_key(PASSPHRASE, stated[3:13], 32).hex().upper() == re.search("'9:(.*)'", shown)[1]

@@ -10,12 +10,18 @@ from loadbay.plans.desk import SAMPLE_KEY
 from loadbay.plans.exports import styled_report_workbooks
 from loadbay.plans.lookups import EXACT_UNMATCHED_KEYS_SQL, approx_unmatched_keys
 from loadbay.plans.profiles import approx_text_widths
+from loadbay.plans.workflows import render_full_templates
 from tests import brute_force
 from tests.helpers import Gcm, bag
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
-WITH_OWN_TEST = ["approx_unmatched_keys", "approx_text_widths", "styled_report_workbooks"]
+WITH_OWN_TEST = [
+    "approx_unmatched_keys",
+    "approx_text_widths",
+    "styled_report_workbooks",
+    "render_full_templates",
+]
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +81,19 @@ def test_reports_have_a_row_for_every_day_of_every_institution(spark, data_dir,
     ).fetchall()
     assert bag(sheets.where("sheet_name = 'Days'"), "workbook_name", "row_count") == bag(days)
     assert bag(sheets, "sheet_index", "sheet_name") == bag([(0, "Overview"), (1, "Days")] * len(days))
+
+
+def test_full_templates_agree_with_plain_ones_and_leave_no_logic(spark, data_dir, by_hand):
+    plain = {row[:3]: row[3] for row in by_hand.render_template_fields()}
+    for notice_id, _, subject, body in by_hand.render_notices():
+        plain |= {(notice_id, "subject", ""): subject, (notice_id, "body", ""): body}
+    rows = render_full_templates(spark, data_dir).collect()
+    assert bag(row[:3] for row in rows) == bag(plain.keys())
+    for *field, rendered, error in rows:
+        expected = plain[tuple(field)]
+        if "{%" in (expected or ""):
+            assert error is None and "{%" not in rendered and "| upper" not in rendered
+        elif error is None:
+            assert rendered == expected
+        else:
+            assert rendered is None and "{{" in expected

@@ -1,0 +1,114 @@
+import pytest
+
+from loadbay.operators.notices import render_fields, render_in_full, render_messages
+from loadbay.operators.templating import render_templates
+from tests.helpers import bag, frame, plan_of
+
+VALUES = {"name": " ada <b> ", "rows": "1250", "feeds": "c|a|b|a", "empty": "", "nothing": None}
+
+RENDERED = {
+    None: None,
+    "": "",
+    "{ {{name}} }{{ nothing }}{{ absent }}": "{  ada <b>  }None",
+    "{{ name | trim | upper }}": "ADA <B>",
+    "other text, same logic: {{ name | trim | upper }}": "other text, same logic: ADA <B>",
+    "{{ params.name|trim|e }} {{ 'é B'|title }} {{ 'AB'.lower() }}": "ada &lt;b&gt; É B ab",
+    "{{ 'a | b is c ~' ~ 1 ~ true }}": "a | b is c ~1True",
+    "{{ rows + '!' }} {{ rows|int + 1 }} {{ rows|int / 4 }} {{ -7 // 2 }} {{ -7 % 3 }}": (
+        "1250! 1251 312.5 -4 2"
+    ),
+    "{{ name|int }} {{ '2.9'|int }} {{ '2.5'|float * 2 }} {{ 1 / 0 }}": "0 2 5.0 None",
+    "{{ absent|default('x') }}{{ empty|default('y') }}{{ empty|d('z', true) }}": "xz",
+    "{{ nothing|default('x') }} {{ absent|length }} {{ rows|length }}": "None 0 4",
+    "{{ empty or absent or 'last' }} {{ rows and name|trim }}{{ empty or absent }}": "last ada <b>",
+    "{{ 'many' if rows|int > 1000 else 'few' }} {{ rows == 1250 }} {{ rows != '1' }}": (
+        "many False True"
+    ),
+    "{{ 'a' in feeds }} {{ 'x' not in feeds.split('|') }} {{ 2 in [1, 2] }}": "True True True",
+    "{{ absent is defined }} {{ nothing is none }} {{ absent is not none }}": "False True True",
+    "{{ feeds.split('|')|unique|sort|reverse|join(', ') }}": "c, b, a",
+    "{{ name.split()|first }}{{ name.split()[-1] }}{{ name.split()[5] }}": "ada<b>",
+    "{{ feeds|replace('|', '$1') }} {{ feeds.startswith('c|') }}": "c$1a$1b$1a True",
+    "{% if empty %}1{% elif nothing %}2{% elif not absent %}3{% else %}4{% endif %}": "3",
+    "{% if rows and rows|int is even %}{% if 0 %}a{% endif %}b{% endif %}": "b",
+    "{% for f in feeds.split('|') %}{{ loop.index }}{{ f }}{{ '' if loop.last else ',' }}{% endfor %}": (
+        "1c,2a,3b,4a"
+    ),
+    "{% for n in range(1, 4) %}{% for name in range(n) %}{{ name }}{% endfor %};{% endfor %}": (
+        "0;01;012;"
+    ),
+    "{% for f in empty.split() %}{{ f }}{% else %}none{% endfor %}{% for n in [] %}x{% endfor %}": (
+        "none"
+    ),
+    "a \n{%- if true -%}\n b {#- {{ note }} #} {{- rows }}{% endif %}": "ab1250",
+}
+MALFORMED = [
+    "{{ open",
+    "{{ 2nd }}",
+    "{{ }}",
+    "{{ name | nonsense }}",
+    "{{ name | replace('a') }}",
+    "{{ name - 1 }}",
+    "{{ name < 1 }}",
+    "{{ 9 ** 9 }}",
+    "{{ ''.__class__ }}",
+    "{{ open('notes.txt') }}",
+    "{% if name %}never closed",
+    "{% endfor %}",
+    "{% for letter in name %}{% endfor %}",
+    "{% include 'other' %}",
+]
+
+NOTICE = """
+    id int, subject string, body string, attachments array<string>,
+    params array<struct<param_name: string, param_value: string>>
+"""
+
+
+@pytest.fixture(scope="module")
+def rendered(spark, tmp_path_factory):
+    sums = [f"{{{{ {n} + 1 }}}}" for n in range(30)]
+    rows = [(text, VALUES) for text in [*RENDERED, *MALFORMED, *sums]]
+    templates = frame(spark, "text string, known map<string,string>", rows)
+    return render_templates(templates, "text", "known", tmp_path_factory.mktemp("rendered"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(rendered):
+    return {row.text: (row.rendered, row.error) for row in rendered.collect()}
+
+
+@pytest.mark.parametrize("template", RENDERED)
+def test_rendering(outcomes, template):
+    assert outcomes[template] == (RENDERED[template], None)
+
+
+@pytest.mark.parametrize("template", MALFORMED)
+def test_a_malformed_template_gets_an_error_and_fails_nothing(outcomes, template):
+    text, error = outcomes[template]
+    assert text is None and error
+
+
+def test_any_number_of_logics_is_rendered_without_python(rendered, outcomes):
+    assert rendered.count() == len(RENDERED) + len(MALFORMED) + 30
+    assert all(outcomes[f"{{{{ {n} + 1 }}}}"] == (str(n + 1), None) for n in range(30))
+    assert "Python" not in plan_of(rendered)
+
+
+def test_notices_with_parameters_get_exactly_two_passes(spark, tmp_path):
+    params = [("a", "old"), None, (None, "x"), ("a", "{{ b }}"), ("b", "{{ c }}"), ("c", None)]
+    notices = frame(
+        spark,
+        NOTICE,
+        [(1, "{{ a }}", "{{ b }}", ["{{ a }}", None], params), (2, "{{{{ a }} a }}", None, None, None)],
+    )
+    messages = render_messages(notices)
+    assert bag(messages, "id", "subject", "body") == bag([(1, "{{ c }}", "None"), (2, "{{ a }}", None)])
+
+    fields = [("attachments", "0", "{{ b }}"), ("attachments", "1", None)]
+    fields += [("params", "a", "{{ c }}"), ("params", "b", "None"), ("params", "c", None)]
+    assert bag(render_fields(notices), "field", "slot", "rendered") == bag(fields)
+
+    in_full = render_in_full(notices.where("id = 1"), "id", tmp_path)
+    fields += [("subject", "", "{{ c }}"), ("body", "", "None")]
+    assert bag(in_full, "field", "slot", "rendered") == bag(fields)

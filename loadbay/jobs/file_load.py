@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.jobs.load import Append, LoadMode, Target, Truncate, batch_of, load
+from loadbay.jobs.load import Append, LoadMode, ReplacePartitions, Target, Truncate, batch_of, load
 from loadbay.jobs.lookup_load import LookupReport, load_through_lookup
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.steps import Step, apply_steps
@@ -57,9 +57,16 @@ class FileLoader:
     log_path: str | None = None
 
     def load(self, files: DataFrame, target: Target, mode: LoadMode = Append()) -> FileLoadReport:
-        """Load the records of files into a table."""
+        """Load the records of files into a table.
+
+        If the table is stored by something that files have, such as their date, then
+        ``ReplacePartitions`` clears the partition of every accepted file, even of one without rows.
+        """
         with self._parsed(files) as parsed:
             rejected, read = self._account_for_files(parsed, mode)
+            if isinstance(mode, ReplacePartitions) and target.is_partitioned_by(file_columns(parsed)):
+                accepted = parsed.where(F.isnull("error"))
+                mode = ReplacePartitions({*mode.also, *target.partitions_of(accepted)})
             inserted = load(self._rows(parsed, target), target, mode).rows_inserted
         return _report(rejected, read, inserted)
 

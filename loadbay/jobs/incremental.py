@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What became of the keys in the partitions that a merge rewrote."""
+    """How many rows of the table a merge inserted, replaced and left as they were."""
 
     rows_inserted: int
     rows_updated: int
@@ -73,11 +72,12 @@ def upsert(
     Only partitions with source rows are read and rewritten. Both sides meet in one aggregation,
     which reduces each task's rows of a key to one before the shuffle.
     """
-    _require_partitioned_by_keys(target, keys)
+    if not target.is_partitioned_by(keys):
+        raise ValueError(f"{target} must be partitioned by its key columns alone")
     incoming = align_to_schema(source, target.schema)
-    touched = target.partitions_of(incoming)
+    touched, held = target.partitions_of(incoming), target.count()
     if not touched:
-        return MergeReport(0, 0, 0)
+        return MergeReport(0, 0, held)
 
     row = F.struct(*exact(target.schema.names), "_is_stored")
     merged = (
@@ -94,16 +94,8 @@ def upsert(
     action = F.when(~F.col("_existed"), "inserted").when(~F.col("_is_stored"), "updated")
     if action_column is not None:
         merged = merged.withColumn(action_column, F.coalesce(action, as_column(action_column)))
-    tallies = {name: action == name for name in ("inserted", "updated")} | {"kept": action.isNull()}
+    tallies = {name: action == name for name in ("inserted", "updated")}
     written = target.replace_partitions(merged, touched, tallies, verify=True)
-    report = MergeReport(written["inserted"], written["updated"], written["kept"])
+    report = MergeReport(written["inserted"], written["updated"], held - written["updated"])
     log.info("merged into %d partitions of %s: %s", len(touched), target, report)
     return report
-
-
-def _require_partitioned_by_keys(target: Table, keys: Sequence[str]) -> None:
-    """Refuse a table in which a new version could belong to another partition than the old."""
-    try:
-        target.read([]).select(*exact(keys)).selectExpr(*target.partition_by.values())
-    except AnalysisException as error:
-        raise ValueError(f"{target} must be partitioned by its key columns alone") from error

@@ -1,7 +1,7 @@
 """Loading rows into a Parquet or database table, after clearing what they are to replace."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -55,18 +55,19 @@ class Truncate:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """Delete the old rows of each partition of a Parquet table that new rows belong to."""
+    """Empty the partitions of a Parquet table that new rows belong to, and ``also`` some others."""
+
+    also: Collection[str] = ()
 
     def write(self, rows: DataFrame, target: Table) -> LoadReport:
-        return LoadReport(target.replace_partitions(rows, verify=True)["rows"])
+        return LoadReport(target.replace_partitions(rows, self.also, verify=True)["rows"])
 
 
 @dataclass(frozen=True)
 class DeleteWhere:
     """Delete the rows of a Parquet table for which a condition is true; null keeps a row.
 
-    Deleting and inserting are one write, so a failure leaves the table as it was. Only the
-    partitions that lose or gain rows are rewritten.
+    Deleting and inserting are one write, which rewrites only partitions that lose or gain rows.
     """
 
     condition: Column
@@ -108,7 +109,7 @@ def load(
 
     Raises:
         SchemaMismatch: The columns do not fit. The target is untouched.
-        CountMismatch: The target does not hold as many new rows as it was given.
+        CountMismatch: Not exactly the given rows were saved. A Parquet table is untouched.
     """
     schema, rejected = target.schema, 0
     aligned = align_to_schema(rows, schema)

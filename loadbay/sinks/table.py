@@ -1,25 +1,30 @@
-"""A destination table: Parquet files with a declared schema.
+"""A destination table: plain Parquet folders with a declared schema.
 
-The folder holds ``table.json`` and the rows below ``data/``, which any Parquet reader can read.
-All writes are Spark's own save modes and touch nothing outside ``data/``. One job writes to a
+``table.json`` holds the definition, and ``data/<partition>/load_batch=<name>/`` the rows, where any
+Parquet reader finds them. Every write is staged and then swapped in (:mod:`loadbay.sinks.swap`).
+So it may read the table that it changes, and one that fails changes nothing. One job writes to a
 table at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+import posixpath
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any, Literal
+from typing import Literal
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, StructType
 
 from loadbay import storage
 from loadbay.errors import LoadbayError, SchemaMismatch
 from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.reconcile import require_equal_counts
 from loadbay.operators.skew import cluster_for_writing
-from loadbay.workspace import qualify, scratch_folder, stage
+from loadbay.sinks.swap import finish_swap, swapping, unfinished_moves
+from loadbay.workspace import qualify
 
 _BATCH = "load_batch"
 # Every task may write to this many folders before it pays to shuffle rows by folder first.
@@ -34,7 +39,7 @@ class Table:
         schema: The columns. Loads enforce required columns and text lengths.
         partition_by: For each folder level, its name and the SQL expression that gives its value,
             such as ``{"posting_day": "to_date(posted_at)"}``. A *partition* is named by its
-            folder, such as ``posting_day=2020-04-01``.
+            folder, such as ``posting_day=2020-04-01``; the only one of a plain table is ''.
     """
 
     spark: SparkSession = field(repr=False)
@@ -50,7 +55,10 @@ class Table:
         schema: StructType | str,
         partition_by: Mapping[str, str] | None = None,
     ) -> "Table":
-        """Create an empty table, or open the one that is there if it is defined alike."""
+        """Get a table ready for writing: a new one, or the one that is there if it is defined alike.
+
+        If an earlier job crashed while it swapped folders, its change is completed.
+        """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = cls(spark, qualify(spark, path), schema, dict(partition_by or {}))
         if clashes := clashing_names([*schema.names, *table.partition_by, _BATCH]):
@@ -58,8 +66,9 @@ class Table:
         if storage.exists(f"{table.path}/table.json"):
             if cls.open(spark, path) != table:
                 raise SchemaMismatch(f"{table} exists with another definition")
-        elif any(storage.list_folder(table._data)):
-            raise LoadbayError(f"{table._data} holds files that belong to no table")
+            finish_swap(spark, table.path)
+        elif any(storage.list_folder(f"{table.path}/data")):
+            raise LoadbayError(f"{table.path}/data holds files that belong to no table")
         else:
             definition = {"schema": schema.jsonValue(), "partition_by": table.partition_by}
             storage.write_bytes(f"{table.path}/table.json", json.dumps(definition).encode())
@@ -69,56 +78,65 @@ class Table:
     def like(
         cls, rows: DataFrame, path: str, partition_by: Mapping[str, str] | None = None
     ) -> "Table":
-        """Create or open a table with the columns of ``rows``, none of them required."""
+        """Like :meth:`create`, with the columns of ``rows``, none of them required."""
         return cls.create(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
-        """Open an existing table."""
+        """Open an existing table by its stored definition."""
         path = qualify(spark, path)
         stored = json.loads(storage.read_bytes(f"{path}/table.json"))
         return cls(spark, path, StructType.fromJson(stored["schema"]), stored["partition_by"])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the rows that the table holds now, or only those of some partitions."""
+        if unfinished_moves(self.path):
+            raise LoadbayError(f"{self} is in the middle of a change")
         wanted = [""] if partitions is None else partitions
-        folders = filter(storage.exists, (f"{self._data}/{name}".rstrip("/") for name in wanted))
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        folders = (f"{self.path}/{_data_folder(name)}" for name in wanted)
+        return self._read_folders(*filter(storage.exists, folders))
 
-    def count(self, partitions: Iterable[str] | None = None) -> int:
+    def count(self) -> int:
         """Count the stored rows, which takes only the footers of the files."""
-        rows = self.read(partitions)
-        return rows.count() if rows.inputFiles() else 0
+        return 0 if self.is_new() else self.read().count()
 
     def is_new(self) -> bool:
-        """Tell whether nothing has been written to the table yet."""
-        return not storage.exists(self._data)
+        """Tell whether the table has no files at all."""
+        return not storage.exists(f"{self.path}/data")
+
+    def is_partitioned_by(self, columns: Sequence[str]) -> bool:
+        """Tell whether some columns alone decide which partition a row belongs to."""
+        known = [name for name in columns if name in self.schema.names]
+        try:
+            self._read_folders().select(exact(known)).selectExpr(*self.partition_by.values())
+        except AnalysisException:
+            return False
+        return True
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """Count rows by the partition they belong to. There is one entry per folder."""
         labelled = rows.withColumns(self._labels(rows))
-        return dict(sorted(labelled.groupBy(_folder_name(self.partition_by)).count().collect()))
+        return dict(sorted(labelled.groupBy(self._partition_name).count().collect()))
 
     def rows_in(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
         """Keep the rows that belong to some partitions."""
-        wanted = _folder_name(self.partition_by).isin(list(partitions))
+        wanted = self._partition_name.isin(list(partitions))
         return rows.withColumns(self._labels(rows)).where(wanted).drop(*self.partition_by)
 
     def append(self, rows: DataFrame, batch: str | int | None = None, verify: bool = False) -> int:
         """Add rows and return their number.
 
-        Rows of a named ``batch`` get folders of their own and replace what an earlier attempt at
-        the same batch wrote there, so a retry or a replay doubles nothing.
+        The rows of a named ``batch`` replace what an earlier attempt at the same batch put into
+        their partitions, so a retry or a replay doubles nothing.
 
-        With ``verify``, this and the other writes count what they have stored, and raise
-        ``CountMismatch`` if that is not what they were given.
+        With ``verify``, this and the other writes count the staged files, and raise
+        ``CountMismatch`` instead of swapping them in if rows are missing or doubled.
         """
-        return self._write(rows, "append" if batch is None else "dynamic", verify, batch)["rows"]
+        return self._write(rows, "batch", verify, batch=batch)["rows"]
 
     def replace(self, rows: DataFrame, verify: bool = False) -> int:
-        """Empty the table, then write rows, which must not be read from the table itself."""
-        return self._write(rows, "static", verify)["rows"]
+        """Make rows the whole content of the table, and return their number."""
+        return self._write(rows, "table", verify)["rows"]
 
     def replace_partitions(
         self,
@@ -129,65 +147,63 @@ class Table:
     ) -> dict[str, int]:
         """Replace every partition that the rows belong to; others of ``partitions`` become empty.
 
-        The rows may be read from the table itself. They are written aside and take the place of
-        the old ones only after all tasks have succeeded, so a failing job changes nothing.
-
         Returns the number of ``rows`` written and, for each tally, how many of them meet it.
         """
-        if not self.partition_by:
-            with scratch_folder(self.spark, "rewrite") as scratch:
-                written = self._write(stage(rows, scratch), "static", verify, tallies=tallies)
-        else:
-            few_folders = 0 < len(partitions) <= _FEW_FOLDERS
-            written = self._write(rows, "dynamic", verify, tallies=tallies, cluster=not few_folders)
-            for name in set(partitions) - set(written["partitions"]):
-                self.read([]).write.parquet(storage.below(self._data, name), mode="overwrite")
-        return {name: count for name, count in written.items() if name != "partitions"}
-
-    @property
-    def _data(self) -> str:
-        return f"{self.path}/data"
+        return self._write(rows, "partitions", verify, partitions=partitions, tallies=tallies)
 
     def _write(
         self,
         rows: DataFrame,
-        mode: Literal["append", "static", "dynamic"],
+        replacing: Literal["batch", "partitions", "table"],
         verify: bool,
+        *,
         batch: str | int | None = None,
+        partitions: Collection[str] = (),
         tallies: Mapping[str, Column] | None = None,
-        cluster: bool = True,
-    ) -> dict[str, Any]:
+    ) -> dict[str, int]:
+        few_folders = 0 < len(partitions) <= _FEW_FOLDERS
+        with swapping(self.spark, self.path) as swap:
+            counts = self._stage(rows, swap.staged, tallies or {}, cluster=not few_folders)
+            if verify:
+                require_equal_counts(counts["rows"], self._count_staged(swap.staged), self)
+            written = counts.pop("partitions")
+            batch_name = swap.name if batch is None else quote(str(batch), safe="")
+            places = {name: f"{_data_folder(name)}/{_BATCH}={batch_name}" for name in written}
+            superseded = {
+                "batch": places.values(),
+                "partitions": map(_data_folder, {*written, *partitions}),
+                "table": [_data_folder("")],
+            }
+            swap.commit(superseded[replacing], places)
+        return counts
+
+    def _stage(self, rows: DataFrame, path: str, tallies: Mapping[str, Column], cluster: bool) -> dict:
         """Write in one job, counting in its last stage, where a repeated task counts only once."""
-        labels = self._labels(rows)
-        if batch is not None:
-            labels[_BATCH] = _label(F.lit(str(batch)), StringType())
-        rows = rows.withColumns(labels)
+        rows = rows.withColumns(self._labels(rows))
         if cluster and self.partition_by:
             rows = cluster_for_writing(rows, list(self.partition_by))
         observation = Observation()
         counted = rows.observe(
             observation,
             F.count("*").alias("rows"),
-            F.collect_set(_folder_name(labels)).alias("partitions"),
-            *(F.count_if(test).alias(name) for name, test in (tallies or {}).items()),
+            F.collect_set(self._partition_name).alias("partitions"),
+            *(F.count_if(test).alias(name) for name, test in tallies.items()),
         )
         retyped = {
             column.name: as_column(column.name).cast(column.dataType)
             for column in self.schema
             if rows.schema[column.name].dataType != column.dataType
         }
-        stored = counted.withColumns(retyped).select(exact([*self.schema.names, *labels]))
-        writer = stored.write.partitionBy(*labels)
-        held_before = self.count() if verify and mode == "append" else 0
-        if mode == "append":
-            writer.parquet(self._data, mode="append")
-        else:
-            writer.option("partitionOverwriteMode", mode).parquet(self._data, mode="overwrite")
-        written = observation.get
-        if verify:
-            held = self.count(written["partitions"] if mode == "dynamic" else None)
-            require_equal_counts(written["rows"], held - held_before, self)
-        return written
+        stored = counted.withColumns(retyped).select(exact([*self.schema.names, *self.partition_by]))
+        stored.write.partitionBy(*self.partition_by).parquet(path)
+        return observation.get
+
+    def _count_staged(self, path: str) -> int:
+        return self._read_folders(path).count()
+
+    def _read_folders(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
 
     def _labels(self, rows: DataFrame) -> dict[str, Column]:
         """For each folder level, the text after its ``=``."""
@@ -196,14 +212,18 @@ class Table:
             for name, sql in self.partition_by.items()
         }
 
+    @property
+    def _partition_name(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
+
 
 def quarantine(rejected: DataFrame, path: str, batch: str | int | None = None) -> int:
     """Keep rejected files or rows, with their ``reason``, in a table; return their number."""
     return Table.like(rejected, path).append(rejected, batch)
 
 
-def _folder_name(levels: Iterable[str]) -> Column:
-    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
+def _data_folder(partition: str) -> str:
+    return posixpath.join("data", partition).rstrip("/")
 
 
 def _label(value: Column, data_type: DataType) -> Column:

@@ -20,13 +20,14 @@ from loadbay.functions.paths import join_path
 from loadbay.functions.text import matches_glob
 from loadbay.functions.times import LATEST, in_range
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.routing import deliveries, with_landing_folder
+from loadbay.operators.routing import deliveries, taken_entries, with_landing_folder
 from loadbay.operators.schedule import Schedule
 from loadbay.operators.skew import skew_join
 from loadbay.operators.unpack import unpack, unpacked_objects
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import Table, quarantine
-from loadbay.sources.files import fetch_files
+from loadbay.sources.files import fetch_files, list_files
+from loadbay.sources.keyring import Keyring
 from loadbay.sources.records import Layout, file_records, parse_files, without_accepted_content
 from loadbay.sources.text_layouts import Delimited
 from loadbay.workspace import cached, scratch_folder
@@ -64,7 +65,7 @@ class DropFolder:
         specs: What to do with which files, see :mod:`loadbay.operators.routing`.
         columns: The header names to import, with the name of each in ``records``.
         layout: How landed files are read.
-        key: The key for specs that decrypt.
+        key: For specs that decrypt: the key of seals, or the keyring for OpenPGP messages.
     """
 
     specs: DataFrame
@@ -72,7 +73,7 @@ class DropFolder:
     root: str
     columns: Mapping[str, str]
     layout: Layout = Delimited()
-    key: SealingKey | None = None
+    key: SealingKey | Keyring | None = None
 
     @property
     def manifest(self) -> Table:
@@ -96,6 +97,27 @@ class DropFolder:
         """What :meth:`handle_arrivals` did with each file for each spec."""
         return self._table("arrivals", _ARRIVAL_SCHEMA)
 
+    def pick_up(self, folders: Mapping[str, str], execution_date: datetime) -> DataFrame:
+        """Do a scheduled run on real folders, given by feed; see :meth:`run`.
+
+        The folders are listed first, and only the window's files that a spec takes are fetched.
+        """
+        spark, until = self.specs.sparkSession, execution_date + self.schedule.period
+        with scratch_folder(spark, "pick-up") as scratch:
+            listings = [
+                list_files(spark, folder, manifest_folder=scratch).withColumn("feed", F.lit(feed))
+                for feed, folder in folders.items()
+            ]
+            entries = (
+                reduce(DataFrame.unionByName, listings)
+                .where(in_range("modified_at", execution_date, until))
+                .select("feed", "file_name", "modified_at", "path")
+                .withColumn("file_id", F.xxhash64("path", "modified_at"))
+                .withColumn("entry_type", F.lit("file"))
+            )
+            fetched = fetch_files(taken_entries(entries, self.specs))
+            return self.run(fetched, execution_date, until, feeds=list(folders))
+
     def run_window(self, entries: DataFrame, execution_date: datetime) -> DataFrame:
         """Do the scheduled run whose window opens at ``execution_date``; see :meth:`run`."""
         return self.run(entries, execution_date, execution_date + self.schedule.period)

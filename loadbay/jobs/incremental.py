@@ -50,7 +50,11 @@ def rebuild_touched_partitions(source: DataFrame, target: Table, time: str) -> l
     arrivals = source.where(as_column(time) > at(high_watermark(target, time)))
     touched = list(target.partitions_of(arrivals))
     if touched:
-        rows = align_to_schema(target.rows_in(source, touched), target.schema)
+        in_touched = target.rows_in(source, touched)
+        # A plain bound, found from two columns, lets the scan of all columns skip older files.
+        earliest = in_touched.agg(F.min(as_column(time))).first()[0]
+        recent = in_touched.where(as_column(time).isNull() | (as_column(time) >= at(earliest)))
+        rows = align_to_schema(recent, target.schema)
         target.replace_partitions(rows, touched, verify=True)
     log.info("rebuilt %d partitions of %s: %s", len(touched), target, touched)
     return touched

@@ -176,6 +176,39 @@ def count_missing(
     )
 
 
+def outdated_copies(source: DataFrame, mirrors: DataFrame) -> DataFrame:
+    """Find the files that a mirror has, but in another size or from before the source's last change.
+
+    A comparison by name never sends those again. The latest listed version counts on each side.
+    """
+    latest = F.max(F.struct("modified_at", "size_bytes"))
+    originals = source.groupBy("folder", "file_name").agg(latest.alias("original"))
+    copies = mirrors.groupBy("site", "folder", "file_name").agg(latest.alias("copy"))
+    is_older = F.col("copy.modified_at") < F.col("original.modified_at")
+    has_other_size = F.col("copy.size_bytes") != F.col("original.size_bytes")
+    reason = F.when(is_older, "older").when(has_other_size, "other_size")
+    return (
+        copies.join(originals, ["folder", "file_name"])
+        .select(F.col("site").alias("target_site"), "folder", "file_name", reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
+def repeated_files(hashed: DataFrame) -> DataFrame:
+    """Keep the files whose ``sha256`` was handed in before, under a lower ``file_id``.
+
+    Adds ``first_file_id`` and the number of ``copies`` in all. Each file is paired only with the
+    first of its kind, however many there are.
+    """
+    repeats = (
+        hashed.groupBy("sha256")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    paired = skew_join(hashed, repeats, ["sha256"], "inner")
+    return paired.where(F.col("file_id") > F.col("first_file_id"))
+
+
 def outcomes_by_policy(tasks: DataFrame, count: str) -> DataFrame:
     """Give each task one row per ``policy``, with the ``outcome`` that its count leads to."""
     outcomes = [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import CountMismatch
 from loadbay.functions.columns import as_column, exact
+from loadbay.operators.ranking import first_per_key
 
 
 def require_equal_counts(expected: int, saved: int, subject: object) -> None:
@@ -53,3 +54,34 @@ def reconcile(
         group = ", ".join(f"{name}={mismatch[name]}" for name in names)
         require_equal_counts(mismatch["expected_rows"], mismatch["saved_rows"], group)
     return result
+
+
+def drifted_rows(source: DataFrame, saved: DataFrame, key: str, version: str) -> DataFrame:
+    """Find the keys whose saved row is not the highest version that the source has.
+
+    Returns the key, ``source_version``, ``saved_version`` and ``problem``: 'missing', 'orphaned'
+    (the source lacks the key), 'stale', 'ahead', or 'edited' for the same version with other
+    values, which ``changed_columns`` then names. ``saved`` has one row per key.
+    """
+    compared = [name for name in source.columns if name in saved.columns]
+    whole_row = F.struct(*exact(compared))
+    newest = first_per_key(source, [key], [as_column(version).desc()])
+    paired = newest.select(as_column(key), whole_row.alias("_due")).join(
+        saved.select(as_column(key), whole_row.alias("_held")), key, "full"
+    )
+    due, held = F.col("_due"), F.col("_held")
+    problem = (
+        F.when(held.isNull(), "missing")
+        .when(due.isNull(), "orphaned")
+        .when(held[version] < due[version], "stale")
+        .when(held[version] > due[version], "ahead")
+        .otherwise("edited")
+    )
+    changed = [F.when(~due[name].eqNullSafe(held[name]), name) for name in compared]
+    return paired.where(~due.eqNullSafe(held)).select(
+        as_column(key),
+        due[version].alias("source_version"),
+        held[version].alias("saved_version"),
+        problem.alias("problem"),
+        F.when(problem == "edited", F.concat_ws(",", *changed)).alias("changed_columns"),
+    )

@@ -4,14 +4,16 @@ A workflow's documents are in one row, so nothing here shuffles.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay import storage
 from loadbay.formats.settings import effective_settings, leaves
 from loadbay.functions.columns import as_column, columns_except, last_value_map
 from loadbay.tasks import flat_map
+from loadbay.workspace import new_folder, qualify, stage
 
 # The date format of a spec if no layer of the settings names one.
 FALLBACK_DATE_FORMAT = "%Y-%m-%d"
@@ -71,7 +73,7 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
 
     A spec that lacks the key for its pattern, date format or a switch inherits the workflow's
     top-level setting; one that has the key keeps its value, even null. A switch is on only for
-    JSON true. With a ``feed`` and a ``spec_id`` added, these rows drive a drop folder.
+    JSON true.
     """
     carried = columns_except(resolved, "settings", "error")
 
@@ -114,6 +116,32 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
     )
 
 
+def read_file_specs(
+    spark: SparkSession,
+    base_file: str,
+    feed_files: Mapping[str, str],
+    environment: str,
+    decrypt_key: str = "decrypt",
+) -> DataFrame:
+    """Read the specs for a drop folder from a shared YAML file and one YAML file per feed.
+
+    Raises:
+        ValueError: A file is unreadable.
+    """
+
+    def text(path: str) -> str:
+        return storage.read_bytes(qualify(spark, path)).decode()
+
+    documents = [(feed, text(base_file), text(path)) for feed, path in feed_files.items()]
+    workflows = spark.createDataFrame(documents, "feed string, base string, own string")
+    as_json = workflows.withColumns({layer: yaml_to_json(layer) for layer in ("base", "own")})
+    resolved = resolve_settings(as_json, ["base", "own"], environment).drop("base", "own")
+    resolved = stage(resolved, new_folder(spark, "specs"))
+    if unreadable := resolved.dropna(subset="error").first():
+        raise ValueError(f"feed {unreadable['feed']}: {unreadable['error']}")
+    return file_specs(resolved, decrypt_key).withColumn("spec_id", F.xxhash64("feed", "spec"))
+
+
 def _entries(leaves_of_object: Column, depth: int) -> Column:
     """Map the keys of an object that lies ``depth`` keys deep to the type and text of each value."""
 

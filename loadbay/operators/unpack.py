@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from loadbay.functions.columns import bind, columns_except, with_fields
 from loadbay.functions.crypto import SealingKey, try_unseal
 from loadbay.functions.paths import SEALED_EXTENSION, base_name, stem
+from loadbay.operators.openpgp import decrypt_each
 from loadbay.sources.archives import open_archives
+from loadbay.sources.keyring import Keyring
 from loadbay.workspace import stage_counting
 
 MAX_DEPTH = 16
@@ -21,23 +23,21 @@ def has_ending(name: Column, ending: str) -> Column:
     return name.rlike(rf"(?i)\Q{ending}\E\z")
 
 
-def unpack(deliveries: DataFrame, key: SealingKey | None) -> DataFrame:
+def unpack(deliveries: DataFrame, key: SealingKey | Keyring | None) -> DataFrame:
     """Unpack each file as its ``unzip`` and ``decrypt`` columns say, all or nothing.
 
-    Unzipping replaces the file by its members under their base names. Decrypting then unseals
-    each and drops its extension. Adds ``objects``, an array of ``name`` and ``content`` in stored
-    order, or else ``error``. Only a file with an error keeps its own content.
+    Unzipping replaces the file by its members under their base names. Decrypting then opens each,
+    as a seal or with a keyring as an OpenPGP message, and drops its extension. Adds ``objects``, an
+    array of ``name`` and ``content`` in stored order, or else ``error``. Only a file with an error
+    keeps its own content.
     """
-    spark = deliveries.sparkSession
-    secret = F.lit(None).cast("binary") if key is None else key.column(spark)
     opened = open_archives(deliveries, only=F.col("unzip")).withColumnRenamed("error", "_damage")
-
     members = F.transform("members", lambda m: _item(base_name(m["member_path"]), m["content"]))
     whole = F.array(_item(F.col("file_name"), F.col("content")))
     unzipped = F.when(F.col("unzip"), members).otherwise(whole)
-    unsealed = F.transform(
-        unzipped, lambda item: _item(stem(item["name"]), try_unseal(item["content"], F.col("_key")))
-    )
+
+    decrypted = _with_plains(opened, F.when(F.col("decrypt"), unzipped["content"]), key)
+    unsealed = F.zip_with(unzipped, "plains", lambda item, plain: _item(stem(item["name"]), plain))
 
     def outcome(items: Column) -> Column:
         error = F.coalesce(
@@ -49,7 +49,7 @@ def unpack(deliveries: DataFrame, key: SealingKey | None) -> DataFrame:
 
     items = F.when(F.col("decrypt"), unsealed).otherwise(unzipped)
     return (
-        with_fields(opened.withColumn("_key", secret), bind(items, outcome))
+        with_fields(decrypted, bind(items, outcome))
         .withColumn("content", F.when(F.col("error").isNotNull(), F.col("content")))
         .select(*deliveries.columns, "objects", "error")
     )
@@ -94,6 +94,15 @@ def unpack_nested(
     return reduce(DataFrame.unionByName, finished)
 
 
+def _with_plains(rows: DataFrame, encrypted: Column, key: SealingKey | Keyring | None) -> DataFrame:
+    """Add ``plains``, with the bytes inside each element of an array, or null where it fails."""
+    if isinstance(key, Keyring):
+        return decrypt_each(rows, encrypted, key.secret_keys())
+    secret = F.lit(None).cast("binary") if key is None else key.column(rows.sparkSession)
+    plains = F.transform(encrypted, lambda sealed: try_unseal(sealed, F.col("_key")))
+    return rows.withColumn("_key", secret).withColumn("plains", plains).drop("_key")
+
+
 def _peel(items: DataFrame, secret: Column, max_depth: int) -> DataFrame:
     """Replace each item without a status by what is inside it; pass the others through."""
     name, is_open = F.col("name"), F.isnull("status")

@@ -19,6 +19,7 @@ from loadbay.plans.desk import (
     window_end_sql,
     with_modified_at,
 )
+from loadbay.tasks import spread
 from loadbay.workspace import new_folder
 
 
@@ -37,7 +38,7 @@ def account_drop_folder(spark: SparkSession, data_dir: str, key: SealingKey) ->
 def drop_folder_ingest(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
     """Route, unzip, decrypt, land and import all deliveries, and return the imported records."""
     workflow = account_drop_folder(spark, data_dir, key)
-    workflow.run(_entries(spark, data_dir))
+    workflow.run(spread(_entries(spark, data_dir)))
     return workflow.records.read().select(
         "spec_id", "file_date", "landed_name", "record_no", *ACCOUNT_COLUMNS.values()
     )
@@ -46,7 +47,7 @@ def drop_folder_ingest(spark: SparkSession, data_dir: str, key: SealingKey = SAM
 def drop_folder_landing(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
     """Land all deliveries, unpacked, under their dated keys, and return the list of objects."""
     workflow = account_drop_folder(spark, data_dir, key)
-    workflow.land(_entries(spark, data_dir))
+    workflow.land(spread(_entries(spark, data_dir)))
     return workflow.manifest.read().select("spec_id", "object_key", "file_id", "size_bytes", "sha256")
 
 

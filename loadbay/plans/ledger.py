@@ -11,12 +11,14 @@ from loadbay.jobs.batch_load import BatchLoad
 from loadbay.jobs.incremental import append_new_rows, rebuild_touched_partitions, upsert
 from loadbay.jobs.load import DeleteWhere, copy_query, load
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.reconcile import reconcile
+from loadbay.operators.reconcile import drifted_rows, reconcile
 from loadbay.plans.desk import amount_total, read_table
 from loadbay.sinks.table import Table
 from loadbay.sources.query import Query
 from loadbay.workspace import new_folder
 
+LAST_LOADED = datetime(2020, 4, 8, 12)
+
 BY_POSTING_DAY = {"posting_day": "CAST(posted_at AS DATE)"}
 # Ids are issued in order, so new rows touch few of these ranges. Their number is bounded.
 BY_ID_RANGE = {"id_range": "pmod(posting_id DIV 1000000, 4096)"}
@@ -187,7 +189,7 @@ INTERRUPTED_LOAD_RETRY_SQL = """
 def reconcile_counts(
     spark: SparkSession,
     data_dir: str,
-    loaded_until: datetime = datetime(2020, 4, 8, 12),
+    loaded_until: datetime = LAST_LOADED,
     strict: bool = False,
 ) -> DataFrame:
     """Compare the ledger with the postings that it should hold, per day and institution.
@@ -201,10 +203,13 @@ def reconcile_counts(
     return compared.withColumn("amount_gap", F.col("amount_gap").cast("decimal(38,4)"))
 
 
-RECONCILE_COUNTS_SQL = """
-    WITH due AS (
-        SELECT * FROM postings WHERE recorded_at <= '2020-04-08 12:00'
-        QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY revision DESC) = 1),
+_DUE_POSTINGS_SQL = """
+    SELECT * FROM postings WHERE recorded_at <= '2020-04-08 12:00'
+    QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY revision DESC) = 1
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+    WITH due AS ({_DUE_POSTINGS_SQL}),
     e AS (SELECT posted_at::DATE AS d, institution_id AS i, count(*) AS n, sum(amount) AS total
           FROM due GROUP BY ALL),
     s AS (SELECT posted_at::DATE AS d, institution_id AS i, count(*) AS n, sum(amount) AS total
@@ -217,6 +222,33 @@ RECONCILE_COUNTS_SQL = """
 """
 
 
+def ledger_drift(
+    spark: SparkSession, data_dir: str, loaded_until: datetime = LAST_LOADED
+) -> DataFrame:
+    """List the postings that the ledger has lost, kept too long or had edited, to be repaired."""
+    due = read_table(spark, data_dir, "postings").where(F.col("recorded_at") <= at(loaded_until))
+    ledger = read_table(spark, data_dir, "ledger_entries")
+    return drifted_rows(due, ledger, "posting_id", "revision")
+
+
+_CHANGED_COLUMNS_SQL = ", ".join(
+    f"if(p.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)"
+    for name in (
+        "account_number institution_id kind status amount fx_rate posted_at recorded_at memo"
+    ).split()
+)
+
+LEDGER_DRIFT_SQL = f"""
+    SELECT posting_id, p.revision AS source_version, l.revision AS saved_version,
+           CASE WHEN l.revision IS NULL THEN 'missing' WHEN p.revision IS NULL THEN 'orphaned'
+                WHEN l.revision < p.revision THEN 'stale' WHEN l.revision > p.revision THEN 'ahead'
+                WHEN concat_ws(',', {_CHANGED_COLUMNS_SQL}) <> '' THEN 'edited' END AS problem,
+           if(problem = 'edited', concat_ws(',', {_CHANGED_COLUMNS_SQL}), NULL) AS changed_columns
+    FROM ({_DUE_POSTINGS_SQL}) p FULL JOIN ledger_entries l USING (posting_id)
+    WHERE problem IS NOT NULL
+"""
+
+
 def _with_origins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Return ledger and postings with the audit column that tells their rows apart in a target."""
     return (

@@ -11,6 +11,7 @@ from loadbay.operators.listings import (
     count_missing,
     file_versions,
     outcomes_by_policy,
+    outdated_copies,
     plan_transfers,
     search,
 )
@@ -132,6 +133,25 @@ MIRROR_DIFF_CHECK_SQL = f"""
 """
 
 
+def stale_mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the mirrors' files that have changed on the origin, which a check by name overlooks."""
+    files = with_modified_at(read_table(spark, data_dir, "site_listings").where(_is_file()))
+    is_origin = F.col("site") == "origin"
+    return outdated_copies(files.where(is_origin), files.where(~is_origin))
+
+
+STALE_MIRROR_FILES_SQL = f"""
+    WITH latest AS (
+        FROM ({_FILE_VERSIONS_SQL}) QUALIFY row_number() OVER (
+            PARTITION BY site, folder, file_name ORDER BY modified_at DESC NULLS LAST) = 1)
+    SELECT m.site AS target_site, folder, file_name,
+           CASE WHEN m.modified_at < o.modified_at THEN 'older'
+                WHEN m.size_bytes <> o.size_bytes THEN 'other_size' END AS reason
+    FROM latest o JOIN latest m USING (folder, file_name)
+    WHERE o.site = 'origin' AND m.site <> 'origin' AND reason IS NOT NULL
+"""
+
+
 def copy_outcomes(spark: SparkSession, data_dir: str, target: str = "mirror_a") -> DataFrame:
     """Tell how copying each folder's new account files to a mirror ends, under each policy."""
     origin, sites = _origin_and_all(spark, data_dir)

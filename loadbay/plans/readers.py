@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.plans.desk import ACCOUNT_COLUMNS, ANY_LAYOUT, LAYOUTS, account_files
+from loadbay.functions.text import fingerprint
+from loadbay.operators.listings import repeated_files
+from loadbay.plans.desk import ACCOUNT_COLUMNS, ANY_LAYOUT, LAYOUTS, account_files, read_table
 from loadbay.sinks.table import quarantine
 from loadbay.sources.records import (
     HeaderRule,
@@ -93,6 +95,20 @@ def header_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the account files that were handed in before, byte for byte, and would load twice."""
+    files = read_table(spark, data_dir, "account_files")
+    hashed = files.select("file_id", "file_name", *fingerprint())
+    return repeated_files(stage(hashed, new_folder(spark, "file-hashes")))
+
+
+REPEATED_FILE_AUDIT_SQL = """
+    SELECT file_id, file_name, octet_length(content) AS size_bytes, sha256(content) AS sha256,
+           min(file_id) OVER same AS first_file_id, count(*) OVER same AS copies
+    FROM account_files WINDOW same AS (PARTITION BY content) QUALIFY file_id > first_file_id
+"""
+
+
 def _files(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     return account_files(spark, data_dir, layout).select("file_id", "content")
 

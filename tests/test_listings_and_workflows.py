@@ -49,6 +49,18 @@ class TestListings:
             [("in", 2, 1, 3, True), ("out", 1, 1, 2, True), ("tmp", 0, 0, 0, False)]
         )
 
+    def test_a_copy_is_outdated_only_on_evidence(self, spark):
+        schema = "site string, file_name string, modified_at timestamp_ntz, size_bytes int"
+        originals = [("o", name, noon(2), 1) for name in "abcd"] + [("o", "a", noon(1), 5)]
+        copies = [("m", "a", noon(3), 1), ("m", "b", noon(1), 1), ("m", "c", None, 2)]
+        sides = (frame(spark, schema, rows) for rows in (originals, [*copies, ("m", "d", None, None)]))
+        outdated = listings.outdated_copies(*(side.selectExpr("*", "'' AS folder") for side in sides))
+        assert bag(outdated, "file_name", "reason") == bag([("b", "older"), ("c", "other_size")])
+
+    def test_repeated_files_point_to_the_first_of_their_kind(self, spark, any_input_size):
+        hashed = frame(spark, "file_id int, sha256 string", [(3, "a"), (1, "a"), (2, "b"), (4, "a")])
+        assert bag(listings.repeated_files(hashed)) == bag([(3, "a", 1, 3), (4, "a", 1, 3)])
+
     def test_a_search_takes_all_timed_files_by_default(self, spark):
         rows = frame(spark, "file_name string, modified_at timestamp_ntz", [("a", noon(1)), ("b", None)])
         assert bag(listings.search(rows), "file_name") == bag([("a",)])

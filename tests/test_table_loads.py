@@ -21,7 +21,7 @@ from loadbay.jobs.load import (
 )
 from loadbay.jobs.lookup_load import LookupReport, SplitTables, load_through_lookup, retry_unmatched
 from loadbay.operators.lookup import Lookup
-from loadbay.operators.reconcile import reconcile
+from loadbay.operators.reconcile import drifted_rows, reconcile
 from loadbay.operators.steps import Constant, Filter
 from loadbay.sinks.table import Table
 from loadbay.sources.records import HeaderRule
@@ -207,6 +207,16 @@ def test_reconciling_pairs_null_groups_and_can_be_strict(spark):
         reconcile(expected, saved, ["bank"], "amount", strict=True)
 
 
+def test_every_kind_of_drift_is_named(spark):
+    source = [(1, 1, None), (1, 1, None), (2, 1, "a"), (2, 2, "a"), (3, 1, ""), (4, 1, ""), (6, 1, "")]
+    saved = [(1, 1, None), (2, 1, "a"), (3, 1, None), (5, 1, ""), (6, 2, "")]
+    drift = drifted_rows(frame(spark, SCHEMA, source), frame(spark, SCHEMA, saved), "id", "version")
+    assert bag(drift, "id", "problem", "changed_columns") == bag(
+        [(2, "stale", None), (3, "edited", "note"), (4, "missing", None)]
+        + [(5, "orphaned", None), (6, "ahead", None)]
+    )
+
+
 class TestLookupLoad:
     @pytest.fixture
     def lookup(self, spark):

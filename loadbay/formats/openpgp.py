@@ -107,7 +107,8 @@ def packets(data: bytes) -> Iterator[tuple[int, bytes]]:
         elif first[0] & 3 == 3:
             yield first[0] >> 2 & 0xF, stream.read()
         else:
-            yield first[0] >> 2 & 0xF, take(stream, int.from_bytes(take(stream, 1 << (first[0] & 3))))
+            length = int.from_bytes(take(stream, 1 << (first[0] & 3)))
+            yield first[0] >> 2 & 0xF, take(stream, length)
 
 
 def take(stream: io.BytesIO, length: int) -> bytes:

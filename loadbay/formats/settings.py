@@ -58,7 +58,9 @@ def _parse(document: str | None) -> dict[str, Any]:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    parsed = json.loads(document or "null", parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+    parsed = json.loads(
+        document or "null", parse_int=_Number, parse_float=_Number, parse_constant=refuse
+    )
     if not isinstance(parsed, dict):
         raise ValueError("a document is missing or is no object")
     return parsed
@@ -75,4 +77,4 @@ def _compact(value: Any) -> str:
 
 def _encodable(text: str) -> str:
     """Replace halves of surrogate pairs, which JSON can spell but UTF-8 cannot, by U+FFFD."""
-    return str(text) if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")

@@ -67,7 +67,12 @@ class Workbook:
             set(map(str.casefold, parts)),
         )
         sheet_id = 1 + max((int(tab.get("sheetId", 0)) for tab in self._tabs), default=0)
-        tab = {"name": name, "sheetId": str(sheet_id), "xmlns:r": xlsx_parts.RELATIONS, "r:id": link}
+        tab = {
+            "name": name,
+            "sheetId": str(sheet_id),
+            "xmlns:r": xlsx_parts.RELATIONS,
+            "r:id": link,
+        }
         relation = {
             "Id": link,
             "Type": f"{xlsx_parts.RELATIONS}/worksheet",
@@ -134,7 +139,7 @@ def _parse(document: bytes) -> tuple[ElementTree.Element, str]:
 
 
 def _share_of_stretches(sheet: BinaryIO, share: int, shares: int) -> Iterable[bytes]:
-    """Take every n-th stretch. Rows without numbers must be counted, so the first share gets all."""
+    """Take every n-th stretch. Rows without numbers must be counted, all by the first share."""
     if shares > 1:
         is_numbered = _NUMBERED_ROWS.search(sheet.read(_STRETCH_BYTES))
         sheet.seek(0)

@@ -118,7 +118,8 @@ class StyleSheet:
 
 def _font_xml(style: CellStyle) -> str:
     bold = "<b/>" if style.bold else ""
-    return f'<font>{bold}<sz val="11"/><color rgb="FF{style.font_color}"/><name val="Calibri"/></font>'
+    color = f'<color rgb="FF{style.font_color}"/>'
+    return f'<font>{bold}<sz val="11"/>{color}<name val="Calibri"/></font>'
 
 
 def _fill_xml(color: str | None) -> str:

@@ -90,7 +90,9 @@ def _write_member(stream: BinaryIO, name: str, pieces: Iterable[Piece]) -> zipfi
     entry.compress_size = stream.tell() - data_offset
 
     layout = "<4sLQQ" if max(entry.file_size, entry.compress_size) >= 0xFFFFFFFF else "<4sLLL"
-    stream.write(struct.pack(layout, b"PK\x07\x08", entry.CRC, entry.compress_size, entry.file_size))
+    stream.write(
+        struct.pack(layout, b"PK\x07\x08", entry.CRC, entry.compress_size, entry.file_size)
+    )
     return entry
 
 

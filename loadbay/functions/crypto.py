@@ -53,5 +53,8 @@ def unseal_columns(rows: DataFrame, names: Sequence[str], key: SealingKey) -> Da
     """Undo :func:`seal_columns`. A wrong key fails the job rather than giving nulls."""
     secret = key.column(rows.sparkSession)
     return rows.withColumns(
-        {name: F.aes_decrypt(as_column(name), secret, F.lit("GCM")).cast("string") for name in names}
+        {
+            name: F.aes_decrypt(as_column(name), secret, F.lit("GCM")).cast("string")
+            for name in names
+        }
     )

@@ -161,7 +161,9 @@ def _compare(sign: ast.cmpop, left: Value, right: Value) -> Column:
         case ast.NotEq():
             return ~_compare(ast.Eq(), left, right)
         case ast.In() if right.kind == LIST:
-            return F.exists(right.column, lambda x: _compare(ast.Eq(), left, Value(x, right.item_kind)))
+            return F.exists(
+                right.column, lambda x: _compare(ast.Eq(), left, Value(x, right.item_kind))
+            )
         case ast.In():
             return right.text().contains(left.text())
     (first, second), _ = _alike(left, right)
@@ -217,7 +219,9 @@ def _join(items: Value, separator: Value | None = None) -> Value:
 def _split(value: Value, separator: Value | None = None) -> Value:
     if separator is None:
         return Value(F.regexp_extract_all(value.text(), F.lit(r"(?U)\S+"), 0), LIST)
-    return Value(F.split(value.text(), F.regexp_replace(separator.text(), r"\p{Punct}", r"\\$0")), LIST)
+    return Value(
+        F.split(value.text(), F.regexp_replace(separator.text(), r"\p{Punct}", r"\\$0")), LIST
+    )
 
 
 def _to_number(value: Value, via: str, result: str) -> Value:

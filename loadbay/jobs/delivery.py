@@ -48,14 +48,17 @@ def deliver(
     goes on in '<archive>.part2.zip.gpg' and so on, where a split member repeats its header.
 
     Finally the stored files are unsealed and opened again. Returns what was found in them, kept in
-    ``manifest_folder``: ``delivery_path``, ``member_name``, ``row_count``, ``size_bytes``, ``sha256``.
+    ``manifest_folder``: ``delivery_path``, and each member's ``member_name``, ``row_count``,
+    ``size_bytes`` and ``sha256``.
 
     Raises:
         CountMismatch: The stored files do not hold as many rows as were selected.
     """
     spark = rows.sparkSession
     secret = key.column(spark)
-    placed = rows.select(archive.alias("archive"), member.alias("member"), *dict.fromkeys([*columns, *order_by]))
+    placed = rows.select(
+        archive.alias("archive"), member.alias("member"), *dict.fromkeys([*columns, *order_by])
+    )
     lines = sorted_blocks(placed, ["archive", "member", *order_by]).select(
         "archive", "member", F.col("_block").alias("block"), delimited_line(columns).alias("data")
     )
@@ -68,7 +71,9 @@ def deliver(
         opened = fetch_files(stored).select(
             F.col("archive").alias("delivery_path"), try_unseal("content", secret).alias("content")
         )
-        members = flat_map(opened, _describe_members, ["content"], _MEMBER_FIELDS, ["delivery_path"])
+        members = flat_map(
+            opened, _describe_members, ["content"], _MEMBER_FIELDS, ["delivery_path"]
+        )
         manifest = stage(members, manifest_folder)
     delivered = manifest.agg(F.sum("row_count")).first()[0] or 0
     require_equal_counts(rows.count(), delivered, f"delivery to {root}")

@@ -138,9 +138,11 @@ class DropFolder:
         Returns the run's report, with one row per spec. A spec without files is 'skipped'.
         """
         scope = _Scope(after or self.schedule.start, until, feeds)
-        with self._landing(scope.select(entries)) as (unpacked, landed), self._reading(landed) as parsed:
+        landing = self._landing(scope.select(entries))
+        with landing as (unpacked, landed), self._reading(landed) as parsed:
             self._quarantine(scope.name, unpacked, parsed)
-            self._replace_objects(landed, file_records(parsed, self.columns))
+            self._replace_objects(self.records, file_records(parsed, self.columns), landed)
+            self._replace_objects(self.manifest, landed, landed)
             counts = _count_work(unpacked, landed, parsed, ["spec_id"])
             outcome = F.when(F.col("files_taken") > 0, "done").otherwise("skipped")
             report = (
@@ -164,7 +166,7 @@ class DropFolder:
         """Land files as :meth:`run` does, for a root whose files something else imports."""
         scope = _Scope(after or self.schedule.start, until, feeds)
         with self._landing(scope.select(entries)) as (unpacked, landed):
-            self._replace_objects(landed, records=None)
+            self._replace_objects(self.manifest, landed, landed)
             self._quarantine(scope.name, unpacked)
 
     def handle_arrivals(self, entries: DataFrame, batch: int | str) -> None:
@@ -173,7 +175,8 @@ class DropFolder:
         A file lands in the folder for the end of the window of its ``arrived_at``, below its file
         id, so a name that is sent again replaces nothing. A replayed batch replaces itself.
         """
-        with self._landing(entries, on_arrival=True) as (unpacked, landed), self._reading(landed) as parsed:
+        landing = self._landing(entries, on_arrival=True)
+        with landing as (unpacked, landed), self._reading(landed) as parsed:
             self._quarantine(batch, unpacked, parsed)
             self.records.append(file_records(parsed, self.columns), batch)
             self.manifest.append(landed, batch)
@@ -198,7 +201,10 @@ class DropFolder:
         window_end = self.schedule.window_end("arrived_at" if on_arrival else "modified_at")
         routed = deliveries(entries, self.specs).withColumn("window_end", window_end)
         placed = with_landing_folder(routed, F.col("window_end"))
-        with scratch_folder(entries.sparkSession, "landing") as scratch, cached(unpack(placed, self.key)) as unpacked:
+        with (
+            scratch_folder(entries.sparkSession, "landing") as scratch,
+            cached(unpack(placed, self.key)) as unpacked,
+        ):
             if on_arrival:
                 objects = self._objects(unpacked, join_path("folder", "file_id", "name"))
             else:
@@ -207,8 +213,8 @@ class DropFolder:
 
     def _reading(self, landed: DataFrame) -> AbstractContextManager[DataFrame]:
         """Lend out the landed files that are to be imported, as read from their folders."""
-        files = fetch_files(landed.where("is_imported")).withColumn("file_name", F.col("landed_name"))
-        return cached(without_accepted_content(parse_files(files, self.layout)))
+        wanted = landed.where("is_imported").withColumn("file_name", F.col("landed_name"))
+        return cached(without_accepted_content(parse_files(fetch_files(wanted), self.layout)))
 
     def _objects(self, unpacked: DataFrame, object_key: Column) -> DataFrame:
         """Return the winning result for each spec and object key."""
@@ -236,22 +242,20 @@ class DropFolder:
         is_current = F.isnull("_stored") | (F.col("_stored") <= delivery)
         return objects.join(stored, _OBJECT, "left").where(is_current).drop("_stored")
 
-    def _replace_objects(self, landed: DataFrame, records: DataFrame | None) -> None:
+    def _replace_objects(self, table: Table, rows: DataFrame, landed: DataFrame) -> None:
         """Swap the rows of the landed objects, rewriting only the days that hold old or new ones.
 
-        The manifest says where the old rows are, so it changes last: a run that stops in between
-        finds the same days again.
+        The manifest says where the old rows are, so it has to change last: then a run that stops
+        in between finds the same days again.
         """
-        manifest, keys = self.manifest, landed.select(_OBJECT)
-        changes = [(manifest, landed)] if records is None else [(self.records, records), (manifest, landed)]
-        for table, rows in changes:
-            if table.is_new():
-                table.replace_partitions(rows)
-                continue
-            replaced = manifest.read().join(keys, _OBJECT, "left_semi")
-            days = manifest.partitions_of(landed.unionByName(replaced))
-            kept = skew_join(table.read(days), keys, _OBJECT, "left_anti")
-            table.replace_partitions(kept.unionByName(rows.select(kept.columns)), days)
+        if table.is_new():
+            table.append(rows)
+            return
+        keys = landed.select(_OBJECT)
+        replaced = self.manifest.read().join(keys, _OBJECT, "left_semi")
+        days = table.partitions_of(landed.unionByName(replaced))
+        kept = skew_join(table.read(days), keys, _OBJECT, "left_anti")
+        table.replace_partitions(kept.unionByName(rows.select(kept.columns)), days)
 
     def _quarantine(self, batch: int | str, *stages: DataFrame) -> None:
         columns = ["spec_id", "file_id", "file_name", "content", F.col("error").alias("reason")]

@@ -23,6 +23,8 @@ from loadbay.sources.archives import open_archives
 from loadbay.sources.keyring import Keyring
 from loadbay.workspace import cached, scratch_folder, stage
 
+_FILE = ["file_id", "file_name", "content"]
+
 
 def encrypt_to_folder(
     files: DataFrame, key: SealingKey, folder: str, name_filter: NameFilter = None
@@ -68,13 +70,13 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
     within an archive get in each other's way, each of its members gets a numbered folder.
     """
     has_error, member_path = F.col("error").isNotNull(), F.col("member.member_path")
-    opened = open_archives(files.select("file_id", "file_name", "content"))
+    opened = open_archives(files.select(_FILE))
     with cached(opened.withColumn("content", F.when(has_error, F.col("content")))) as archives:
         _quarantine(archives.where(has_error), F.col("error"), folder)
         status = F.when(has_error, "damaged").when(F.size("members") == 0, "empty").otherwise("ok")
         members = (
             archives.withColumns({"status": status, "clash": _clash(F.col("members.member_path"))})
-            .select("file_id", "status", "clash", F.posexplode_outer("members").alias("n", "member"))
+            .select("*", F.posexplode_outer("members").alias("n", "member"))
             .select(
                 "file_id",
                 F.coalesce(F.col("n") + 1, F.lit(0)).alias("member_no"),
@@ -99,9 +101,9 @@ def extract_nested(
     """
     described = ["file_id", "trail", "depth", "status"]
     with scratch_folder(files.sparkSession, "nested") as scratch:
-        items = unpack_nested(files.select("file_id", "file_name", "content"), key, scratch, max_depth)
-        failed = items.where(F.col("status") == "failed")
-        _quarantine(failed.withColumn("file_name", F.col("trail")), F.lit("cannot be unwrapped"), folder)
+        items = unpack_nested(files.select(_FILE), key, scratch, max_depth)
+        failed = items.where(F.col("status") == "failed").withColumn("file_name", F.col("trail"))
+        _quarantine(failed, F.lit("cannot be unwrapped"), folder)
         failures = stage(failed.select(*described, *fingerprint()), f"{folder}/failures")
 
         output_name = F.concat_ws("_", F.col("place").cast("array<string>"), base_name("name"))
@@ -135,7 +137,7 @@ def _store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
 
 
 def _quarantine(files: DataFrame, reason: Column, folder: str) -> None:
-    rejected = files.select("file_id", "file_name", "content", reason.alias("reason"))
+    rejected = files.select(*_FILE, reason.alias("reason"))
     quarantine(rejected, f"{folder}/quarantine")
 
 

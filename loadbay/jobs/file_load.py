@@ -64,8 +64,8 @@ class FileLoader:
         """
         with self._parsed(files) as parsed:
             rejected, read = self._account_for_files(parsed, mode)
-            if isinstance(mode, ReplacePartitions) and target.is_partitioned_by(file_columns(parsed)):
-                accepted = parsed.where(F.isnull("error"))
+            accepted = parsed.where(F.isnull("error")).select(file_columns(parsed))
+            if isinstance(mode, ReplacePartitions) and target.is_partitioned_by(accepted.columns):
                 mode = ReplacePartitions({*mode.also, *target.partitions_of(accepted)})
             inserted = load(self._rows(parsed, target), target, mode).rows_inserted
         return _report(rejected, read, inserted)

@@ -66,7 +66,7 @@ def copy_files(
     plan, to_copy = stage_counting(decided, f"{manifest_folder}/planned", is_copied)
     outcome = when_empty.enforce(to_copy, f"the copy to {target_root}")
 
-    copies = share_out(plan.where(is_copied))
-    stage(flat_map(copies, copy, ["path", "target_path"], "path string"), f"{manifest_folder}/copied")
+    due = share_out(plan.where(is_copied))
+    stage(flat_map(due, copy, ["path", "target_path"], "path string"), f"{manifest_folder}/copied")
     log.info("copied %d files to %s", to_copy, target_root)
     return CopyReport(outcome, to_copy, plan.drop("path"))

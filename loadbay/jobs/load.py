@@ -81,7 +81,9 @@ class DeleteWhere:
         together = kept.withColumn("_is_new", F.lit(False)).unionByName(
             rows.withColumn("_is_new", F.lit(True))
         )
-        written = target.replace_partitions(together, touched, {"new": F.col("_is_new")}, verify=True)
+        written = target.replace_partitions(
+            together, touched, {"new": F.col("_is_new")}, verify=True
+        )
         return LoadReport(written["new"], sum(losing.values()))
 
 

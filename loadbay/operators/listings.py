@@ -177,7 +177,7 @@ def count_missing(
 
 
 def outdated_copies(source: DataFrame, mirrors: DataFrame) -> DataFrame:
-    """Find the files that a mirror has, but in another size or from before the source's last change.
+    """Find the files that a mirror has, but in another size or older than the source's.
 
     A comparison by name never sends those again. The latest listed version counts on each side.
     """

@@ -52,7 +52,7 @@ def render_in_full(notices: DataFrame, key: str, folder: str) -> DataFrame:
     """Render all fields in the full template language of :mod:`loadbay.operators.templating`.
 
     Returns ``key``, ``field``, ``slot`` ('' for subject and body), and ``rendered`` or ``error``.
-    Subject and body get a second pass as in :func:`render_messages`. Results are kept in ``folder``.
+    Subject and body get a second pass as in :func:`render_messages`. ``folder`` keeps results.
     """
     values = F.col("values")
     messages = F.array(*(_entry(name, F.lit(""), F.col(name)) for name in _MESSAGE_FIELDS))
@@ -65,10 +65,11 @@ def render_in_full(notices: DataFrame, key: str, folder: str) -> DataFrame:
     once = stage(render_templates(templates, "text", "values", folder).drop("text"), folder)
 
     has_tags = F.col("rendered").rlike(r"\{[{%#]")
-    is_nested = (F.col("field").isin(*_MESSAGE_FIELDS) & F.col("has_params") & has_tags).eqNullSafe(True)
+    is_message = F.col("field").isin(*_MESSAGE_FIELDS)
+    is_nested = (is_message & F.col("has_params") & has_tags).eqNullSafe(True)
     nested = once.where(is_nested).drop("error").withColumnRenamed("rendered", "text")
     twice = render_templates(nested, "text", "values", folder).drop("text")
-    return once.where(~is_nested).unionByName(twice).select(key, "field", "slot", "rendered", "error")
+    return once.where(~is_nested).unionByName(twice).drop("values", "has_params")
 
 
 def _entries(attachments: Column, params: Column) -> Column:
@@ -79,4 +80,6 @@ def _entries(attachments: Column, params: Column) -> Column:
 
 
 def _entry(field: str, slot: Column, text: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), slot.cast("string").alias("slot"), text.alias("text"))
+    return F.struct(
+        F.lit(field).alias("field"), slot.cast("string").alias("slot"), text.alias("text")
+    )

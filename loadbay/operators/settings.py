@@ -56,7 +56,7 @@ def yaml_to_json(document: str | Column) -> Column:
 
 
 def setting_rows(resolved: DataFrame) -> DataFrame:
-    """Return one row per leaf: its JSON Pointer ``setting_path``, ``value_type``, ``value_text``."""
+    """List each leaf's ``setting_path`` (a JSON Pointer), ``value_type`` and ``value_text``."""
     carried = columns_except(resolved, "settings", "error")
 
     def token(key: Column) -> Column:
@@ -143,7 +143,7 @@ def read_file_specs(
 
 
 def _entries(leaves_of_object: Column, depth: int) -> Column:
-    """Map the keys of an object that lies ``depth`` keys deep to the type and text of each value."""
+    """Map each key of an object that lies ``depth`` keys deep to its value's type and text."""
 
     def value(leaf: Column) -> Column:
         itself = _value(leaf["value_type"], leaf["value_text"])

@@ -78,7 +78,9 @@ def _outcome(text: Column | None, error: str | None) -> Column:
 def _compile_template(tags: Sequence[str], texts: Column, values: Column) -> Column:
     def value_of(name: str) -> Value:
         key = name.removeprefix("params.")
-        return Value(F.try_element_at(values, F.lit(key)), is_defined=F.map_contains_key(values, key))
+        return Value(
+            F.try_element_at(values, F.lit(key)), is_defined=F.map_contains_key(values, key)
+        )
 
     try:
         return _outcome(_Blocks(tags, texts).until({None}, value_of)[0], None)
@@ -107,7 +109,9 @@ class _Blocks:
             elif word == "for":
                 pieces.append(self._loop(rest, names))
             elif word != "{#":
-                raise TemplateError("a block is not closed" if word is None else f"unexpected {word!r}")
+                raise TemplateError(
+                    "a block is not closed" if word is None else f"unexpected {word!r}"
+                )
 
     def _next_tag(self) -> tuple[str | None, str]:
         if not self._ahead:
@@ -139,7 +143,9 @@ class _Blocks:
                 "loop.first": Value(place == 0, FLAG),
                 "loop.last": Value(place == length - 1, FLAG),
             }
-            text, ending, _ = self.until({"else", "endfor"}, lambda name: own.get(name) or names(name))
+            text, ending, _ = self.until(
+                {"else", "endfor"}, lambda name: own.get(name) or names(name)
+            )
             endings.append(ending)
             return text
 

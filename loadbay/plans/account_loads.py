@@ -128,7 +128,7 @@ def file_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load account files of all layouts, parting accounts known at noon of the file's day from new."""
+    """Load files of all layouts, parting accounts known at noon of the file's day from new ones."""
     folder = new_folder(spark, "file-lookup-load")
     lookup = AsOfLookup(
         rows=read_table(spark, data_dir, "account_versions"),

@@ -32,7 +32,9 @@ def decrypt_files(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_K
     return outputs.select("file_id", "output_name", "status", "size_bytes", "sha256")
 
 
-def unpack_nested_files(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
+def unpack_nested_files(
+    spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
+) -> DataFrame:
     """Unzip and decrypt every delivery, layer by layer, until only plain files remain."""
     files = _inbound_files(spark, data_dir).dropna(subset="content")
     items = extraction.extract_nested(files, key, new_folder(spark, "unpack-nested"))
@@ -40,7 +42,10 @@ def unpack_nested_files(spark: SparkSession, data_dir: str, key: SealingKey = SA
 
 
 def encrypt_files(
-    spark: SparkSession, data_dir: str, pattern: str = "[.](csv|txt|xlsx)", key: SealingKey = SAMPLE_KEY
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "[.](csv|txt|xlsx)",
+    key: SealingKey = SAMPLE_KEY,
 ) -> DataFrame:
     """Encrypt the matching account files for delivery, and show what the stored files unseal to."""
     files, folder = account_files(spark, data_dir), new_folder(spark, "encrypt")
@@ -68,7 +73,9 @@ def openpgp_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, passphrase = new_folder(spark, "openpgp"), secrets.token_urlsafe()
     parties = ["archive@desk.example", "intake@partner.example"]
-    public_keys, secret_keys = zip(*(generate_key_files(spark, name, passphrase) for name in parties))
+    public_keys, secret_keys = zip(
+        *(generate_key_files(spark, name, passphrase) for name in parties)
+    )
 
     sender = Keyring(spark).import_keys(b"".join(public_keys))
     files = account_files(spark, data_dir)
@@ -87,7 +94,9 @@ OPENPGP_FILE_EXCHANGE_SQL = """
 """
 
 
-def outbound_delivery(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
+def outbound_delivery(
+    spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
+) -> DataFrame:
     """Deliver each institution's postings as one sealed archive per month, with a file per day."""
     folder = new_folder(spark, "outbound")
     day = F.col("recorded_at").cast("date")

@@ -126,7 +126,9 @@ def current_version(versions: DataFrame, *columns: str) -> Lookup:
 
 def customer_name(first_name: str, last_name: str) -> Column:
     """A customer's name as the desk's tables hold it."""
-    return F.concat(strip(first_name), F.lit(" "), F.substring(strip(last_name), 1, LAST_NAME_LENGTH))
+    return F.concat(
+        strip(first_name), F.lit(" "), F.substring(strip(last_name), 1, LAST_NAME_LENGTH)
+    )
 
 
 def amount_total() -> Column:

@@ -35,7 +35,9 @@ def account_drop_folder(spark: SparkSession, data_dir: str, key: SealingKey) ->
     )
 
 
-def drop_folder_ingest(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
+def drop_folder_ingest(
+    spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
+) -> DataFrame:
     """Route, unzip, decrypt, land and import all deliveries, and return the imported records."""
     workflow = account_drop_folder(spark, data_dir, key)
     workflow.run(spread(_entries(spark, data_dir)))
@@ -44,11 +46,15 @@ def drop_folder_ingest(spark: SparkSession, data_dir: str, key: SealingKey = SAM
     )
 
 
-def drop_folder_landing(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
+def drop_folder_landing(
+    spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
+) -> DataFrame:
     """Land all deliveries, unpacked, under their dated keys, and return the list of objects."""
     workflow = account_drop_folder(spark, data_dir, key)
     workflow.land(spread(_entries(spark, data_dir)))
-    return workflow.manifest.read().select("spec_id", "object_key", "file_id", "size_bytes", "sha256")
+    return workflow.manifest.read().select(
+        "spec_id", "object_key", "file_id", "size_bytes", "sha256"
+    )
 
 
 def drop_folder_daily_run(
@@ -80,7 +86,8 @@ _ROUTES_SQL = rf"""
         FROM file_specs),
     matches AS (
         SELECT file_id, spec_id, 'pattern' AS route FROM files JOIN patterns USING (feed)
-        WHERE regexp_matches(file_name, wanted) AND regexp_matches(file_name, unwanted) IS NOT TRUE),
+        WHERE regexp_matches(file_name, wanted)
+          AND regexp_matches(file_name, unwanted) IS NOT TRUE),
     routes AS (
         FROM matches UNION ALL
         SELECT file_id, spec_id, 'misc' FROM files JOIN file_specs USING (feed)
@@ -120,7 +127,8 @@ DROP_FOLDER_RESTART_SQL = f"""
     {_ROUTES_SQL},
     windows AS (
         SELECT DISTINCT feed, unnest(generate_series(
-            TIMESTAMP '2020-03-27 12:00', TIMESTAMP '2020-05-31 12:00', INTERVAL 1 DAY)) AS window_end
+            TIMESTAMP '2020-03-27 12:00', TIMESTAMP '2020-05-31 12:00', INTERVAL 1 DAY
+        )) AS window_end
         FROM file_specs)
     SELECT feed, window_end, count(file_id) AS file_count,
            coalesce(sum(size_bytes), 0)::BIGINT AS byte_count
@@ -147,7 +155,8 @@ IMPORT_REQUESTS_SQL = f"""
                .replace('%m', strftime(window_end, '%m'))
                .replace('%d', strftime(window_end, '%d')) AS file_date,
            's3://landing.example/'
-               || ltrim(directory_pattern, '/').replace('<date>', file_date).replace('<type>', 'csv')
+               || ltrim(directory_pattern, '/').replace('<date>', file_date)
+                   .replace('<type>', 'csv')
                || '/' || replace(coalesce(unzipped_search_expr, search_expr, '*'), '.*', '*')
                AS file_path
     FROM counts JOIN file_specs USING (spec_id) WHERE do_import IS NOT FALSE

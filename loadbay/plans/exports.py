@@ -42,7 +42,9 @@ CSV_EXPORT_SQL = """
 """
 
 
-def land_by_date(spark: SparkSession, data_dir: str, corrected_day: date = date(2020, 4, 30)) -> DataFrame:
+def land_by_date(
+    spark: SparkSession, data_dir: str, corrected_day: date = date(2020, 4, 30)
+) -> DataFrame:
     """Land postings in a folder per arrival day, then replace one day by its posted rows only.
 
     Returns the totals of each folder, as read back.
@@ -68,8 +70,11 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the account versions to one workbook per institution, and read the rows back."""
     folder = new_folder(spark, "workbook-export")
     shown = ["version_id", "account_number", "last_name", "billing_cycle"]
-    rows = read_table(spark, data_dir, "account_versions").select(_workbook_name("accounts"), *shown)
-    export = write_workbooks(rows, "workbook", ["version_id"], f"{folder}/workbooks", f"{folder}/manifest")
+    versions = read_table(spark, data_dir, "account_versions")
+    rows = versions.select(_workbook_name("accounts"), *shown)
+    export = write_workbooks(
+        rows, "workbook", ["version_id"], f"{folder}/workbooks", f"{folder}/manifest"
+    )
     cells = [F.coalesce(F.get("cells", n), F.lit("")).alias(name) for n, name in enumerate(shown)]
     return (
         stored_sheet_rows(export.manifest)
@@ -97,7 +102,9 @@ WORKBOOK_EXPORT_SQL = """
 """
 
 
-def workbook_append_tab(spark: SparkSession, data_dir: str, sheet_name: str = "Summary") -> DataFrame:
+def workbook_append_tab(
+    spark: SparkSession, data_dir: str, sheet_name: str = "Summary"
+) -> DataFrame:
     """Add a sheet with the number of postings per kind to every account workbook.
 
     Returns how much each sheet of the written workbooks holds.

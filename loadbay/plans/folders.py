@@ -29,7 +29,9 @@ def folder_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = first_per_key(placed, ["key"], [F.desc("file_id")])
     write_files(latest, f"{folder}/tree", "key", f"{folder}/written")
 
-    listing = list_files(spark, f"{folder}/tree", recursive=True, manifest_folder=f"{folder}/manifest")
+    listing = list_files(
+        spark, f"{folder}/tree", recursive=True, manifest_folder=f"{folder}/manifest"
+    )
     is_child = (F.col("folder") == "").alias("is_child")
     return listing.select("relative_path", "file_name", "size_bytes", is_child)
 
@@ -55,7 +57,9 @@ def folder_copy(
     """
     folder = new_folder(spark, "folder-copy")
     targets = {True: "overwritten", False: "preserved"}
-    _lay_out_feeds(read_table(spark, data_dir, "inbound_files"), last_sync, [*targets.values()], folder)
+    _lay_out_feeds(
+        read_table(spark, data_dir, "inbound_files"), last_sync, [*targets.values()], folder
+    )
 
     source = list_files(spark, f"{folder}/source", recursive=True)
     wanted, results = contains_match("file_name", pattern), []
@@ -76,7 +80,8 @@ FOLDER_COPY_SQL = """
                min(arrived_at) <= '2020-05-01 12:00' AS on_target,
                first(content ORDER BY arrived_at, file_id) AS oldest,
                last(content ORDER BY arrived_at, file_id) AS newest
-        FROM inbound_files WHERE entry_type = 'file' AND content IS NOT NULL GROUP BY feed, file_name),
+        FROM inbound_files WHERE entry_type = 'file' AND content IS NOT NULL
+        GROUP BY feed, file_name),
     outcomes AS (
         SELECT *, CASE WHEN NOT is_wanted THEN 'untouched'
                        WHEN overwrite OR NOT on_target THEN 'copied' ELSE 'skipped' END AS action,
@@ -107,18 +112,23 @@ ZIP_FOLDERS_SQL = """
     WITH members AS (
         SELECT * FROM account_files WHERE ends_with(file_name, '.csv')
         QUALIFY file_id = max(file_id) OVER (PARTITION BY file_date, file_name))
-    SELECT 'accounts_' || file_date || '.zip' AS archive_name, coalesce(file_name, '') AS member_name,
+    SELECT 'accounts_' || file_date || '.zip' AS archive_name,
+           coalesce(file_name, '') AS member_name,
            octet_length(content) AS size_bytes, sha256(content) AS sha256
     FROM (SELECT DISTINCT file_date FROM account_files) LEFT JOIN members USING (file_date)
 """
 
 
-def _lay_out_feeds(entries: DataFrame, last_sync: datetime, targets: list[str], folder: str) -> None:
+def _lay_out_feeds(
+    entries: DataFrame, last_sync: datetime, targets: list[str], folder: str
+) -> None:
     """Write the source folders and the starting target folders."""
     files = entries.where((F.col("entry_type") == "file") & F.col("content").isNotNull())
     name = ["feed", "file_name"]
     newest = first_per_key(files, name, [F.desc("arrived_at"), F.desc("file_id")])
-    synced = first_per_key(files.where(F.col("arrived_at") <= at(last_sync)), name, ["arrived_at", "file_id"])
+    synced = first_per_key(
+        files.where(F.col("arrived_at") <= at(last_sync)), name, ["arrived_at", "file_id"]
+    )
     placed = newest.withColumn("side", F.lit("source")).unionByName(
         synced.withColumn("side", F.explode(F.lit(targets)))
     )

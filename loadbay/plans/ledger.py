@@ -42,13 +42,18 @@ def table_copy(
 ) -> DataFrame:
     """Empty the ledger, and fill it with the postings of one status and period."""
     query = Query(
-        "SELECT * FROM {postings} WHERE status = :status AND posted_at >= :start AND posted_at < :end",
+        """
+        SELECT * FROM {postings}
+        WHERE status = :status AND posted_at >= :start AND posted_at < :end
+        """,
         parameters={"status": status, "start": start, "end": end},
         tables={"postings": read_table(spark, data_dir, "postings")},
     )
     target = starting_table(read_table(spark, data_dir, "ledger_entries"), "table-copy")
     copy_query(spark, query, target)
-    return target.read().select("posting_id", "revision", "account_number", "amount", "posted_at", "memo")
+    return target.read().select(
+        "posting_id", "revision", "account_number", "amount", "posted_at", "memo"
+    )
 
 
 TABLE_COPY_SQL = """
@@ -133,7 +138,7 @@ def ledger_incremental_append(
     data_dir: str,
     upper_bounds: Sequence[datetime] = (datetime(2020, 5, 1, 12), LATEST, LATEST),
 ) -> DataFrame:
-    """Append to the ledger, in one run per upper bound, the postings recorded since the last run."""
+    """Append to the ledger, in one run per upper bound, the postings that are new to it."""
     ledger = read_table(spark, data_dir, "ledger_entries").withColumn("load_no", F.lit(0))
     path = starting_table(ledger, "incremental-append").path
     postings = read_table(spark, data_dir, "postings")
@@ -199,7 +204,9 @@ def reconcile_counts(
     due = read_table(spark, data_dir, "postings").where(F.col("recorded_at") <= at(loaded_until))
     expected = first_per_key(due, ["posting_id"], [F.desc("revision")])
     groups = [F.col("posted_at").cast("date").alias("posting_day"), "institution_id"]
-    compared = reconcile(expected, read_table(spark, data_dir, "ledger_entries"), groups, "amount", strict)
+    compared = reconcile(
+        expected, read_table(spark, data_dir, "ledger_entries"), groups, "amount", strict
+    )
     return compared.withColumn("amount_gap", F.col("amount_gap").cast("decimal(38,4)"))
 
 

@@ -40,7 +40,9 @@ def lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = current_version(read_table(spark, data_dir, "account_versions"), *taken)
     tables = SplitTables.create(new_folder(spark, "lookup-load"), postings.schema, lookup)
     load_through_lookup(postings, lookup, tables.matched, tables.unmatched)
-    return tables.read().select("target", "posting_id", "revision", "account_number", "amount", *taken)
+    return tables.read().select(
+        "target", "posting_id", "revision", "account_number", "amount", *taken
+    )
 
 
 LOOKUP_LOAD_SQL = f"""

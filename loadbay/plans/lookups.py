@@ -48,8 +48,9 @@ def lookup_latest_posting(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=taken,
         order_by=[F.desc_nulls_last("posted_at"), F.desc("posting_id"), F.desc("revision")],
     )
-    versions = read_table(spark, data_dir, "account_versions").select("version_id", "account_number")
-    return lookup.enrich(versions).select(*versions.columns, "matched", *taken)
+    versions = read_table(spark, data_dir, "account_versions")
+    source = versions.select("version_id", "account_number")
+    return lookup.enrich(source).select(*source.columns, "matched", *taken)
 
 
 LOOKUP_LATEST_POSTING_SQL = """
@@ -138,7 +139,8 @@ LOOKUP_SUCCESSOR_CHAIN_SQL = f"""
         SELECT account_number, if(replaced_by IS NULL, 'current', 'unknown') AS outcome,
                coalesce(replaced_by, account_number) AS final_number,
                (replaced_by IS NOT NULL)::INT AS hops
-        FROM links WHERE replaced_by IS NULL OR replaced_by NOT IN (SELECT account_number FROM links)
+        FROM links
+        WHERE replaced_by IS NULL OR replaced_by NOT IN (SELECT account_number FROM links)
         UNION ALL
         SELECT l.account_number, e.outcome, e.final_number, e.hops + 1
         FROM ends e JOIN links l ON l.replaced_by = e.account_number)
@@ -148,9 +150,10 @@ LOOKUP_SUCCESSOR_CHAIN_SQL = f"""
 
 
 def lookup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per institution and arrival day the postings that a lookup load would match and miss."""
+    """Count per institution and arrival day the postings that a lookup would match and miss."""
     load_day = F.col("recorded_at").cast("date").alias("load_day")
-    return _flagged_postings(spark, data_dir).groupBy("institution_id", load_day).agg(*match_counts())
+    flagged = _flagged_postings(spark, data_dir)
+    return flagged.groupBy("institution_id", load_day).agg(*match_counts())
 
 
 _FLAGGED_POSTINGS_SQL = """

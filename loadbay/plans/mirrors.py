@@ -73,7 +73,9 @@ def schedule_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("file_count"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("byte_count"),
     ]
-    counted = window_totals(file_versions(files, "site"), DAILY_AT_NOON, "modified_at", ["site"], totals)
+    counted = window_totals(
+        file_versions(files, "site"), DAILY_AT_NOON, "modified_at", ["site"], totals
+    )
     return counted.select("site", "window_start", "window_end", "file_count", "byte_count")
 
 
@@ -122,7 +124,8 @@ MIRROR_DIFF_CHECK_SQL = f"""
     WITH entries AS (
         SELECT folder, target_site, {_IS_MISSING_SQL} AS is_missing,
                if(entry_type = 'file' AND file_name NOT LIKE '%.tmp', file_name, NULL) AS name
-        FROM site_listings o, unnest(['mirror_a', 'mirror_b']) t(target_site) WHERE site = 'origin'),
+        FROM site_listings o, unnest(['mirror_a', 'mirror_b']) t(target_site)
+        WHERE site = 'origin'),
     counts AS (
         SELECT folder, target_site, count(DISTINCT name) AS source_count,
                count(DISTINCT name) FILTER (is_missing) AS missing_count
@@ -156,7 +159,9 @@ def copy_outcomes(spark: SparkSession, data_dir: str, target: str = "mirror_a")
     """Tell how copying each folder's new account files to a mirror ends, under each policy."""
     origin, sites = _origin_and_all(spark, data_dir)
     gaps = count_missing(origin, sites, [target], _is_file() & F.col("file_name").contains("ACCT"))
-    tasks = gaps.withColumnsRenamed({"source_count": "matched_count", "missing_count": "copy_count"})
+    tasks = gaps.withColumnsRenamed(
+        {"source_count": "matched_count", "missing_count": "copy_count"}
+    )
     outcomes = outcomes_by_policy(tasks, "copy_count")
     return outcomes.select("folder", "policy", "matched_count", "copy_count", "outcome")
 
@@ -171,7 +176,8 @@ COPY_OUTCOMES_SQL = f"""
                count(DISTINCT name) FILTER (is_missing) AS copy_count
         FROM entries GROUP BY ALL)
     SELECT folder, policy, matched_count, copy_count, if(copy_count > 0, 'success', idle) AS outcome
-    FROM tasks, (VALUES ('fail', 'failed'), ('succeed', 'success'), ('skip', 'skipped')) p(policy, idle)
+    FROM tasks,
+         (VALUES ('fail', 'failed'), ('succeed', 'success'), ('skip', 'skipped')) p(policy, idle)
 """
 
 

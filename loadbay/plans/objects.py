@@ -50,7 +50,8 @@ OBJECT_MOVE_PLAN_SQL = """
                's3://landing.example/processed/' || string_split(uri, '/')[-1] AS dest_uri
         FROM bucket_objects
         WHERE starts_with(uri, 's3://landing.example/incoming/') AND NOT ends_with(uri, '/'))
-    SELECT *, count(*) OVER dest AS sharing_count, source_uri = max(source_uri) OVER dest AS survives,
+    SELECT *, count(*) OVER dest AS sharing_count,
+           source_uri = max(source_uri) OVER dest AS survives,
            dest_uri IN (SELECT uri FROM bucket_objects) AS replaces_existing
     FROM moves WINDOW dest AS (PARTITION BY dest_uri)
 """
@@ -78,7 +79,8 @@ PATH_PARTS_SQL = r"""
                regexp_extract(base_name, '(?s)[^.].*(\.[^.]*)$', 1) AS extension,
                left(base_name, length(base_name) - length(extension)) AS stem
         FROM bucket_objects)
-    SELECT uri, coalesce(nullif(rtrim(head, '/'), ''), head) AS dir_name, base_name, stem, extension,
+    SELECT uri, coalesce(nullif(rtrim(head, '/'), ''), head) AS dir_name,
+           base_name, stem, extension,
            '/out/' || base_name || '.gpg' AS encrypted_path, '/out/' || stem AS decrypted_path
     FROM parts
 """

@@ -27,7 +27,9 @@ def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ["posting_id", "kind", "amount", "posted_at", "memo"]
     widths = column_widths(read_table(spark, data_dir, "postings"), shown, ["institution_id"])
     letter = column_letters("column_no").alias("column_letter")
-    return widths.select("institution_id", letter, "column_name", "longest", "longest_type", "width")
+    return widths.select(
+        "institution_id", letter, "column_name", "longest", "longest_type", "width"
+    )
 
 
 COLUMN_WIDTH_PROFILE_SQL = """
@@ -91,8 +93,8 @@ def _profile_tables(
     columns_by_table: Mapping[str, Any],
     profile: Callable[[DataFrame, Any], DataFrame],
 ) -> DataFrame:
-    profiles = [
-        profile(read_table(spark, data_dir, table), columns).select(F.lit(table).alias("table_name"), "*")
-        for table, columns in columns_by_table.items()
-    ]
+    profiles = []
+    for table, columns in columns_by_table.items():
+        measured = profile(read_table(spark, data_dir, table), columns)
+        profiles.append(measured.select(F.lit(table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, profiles)

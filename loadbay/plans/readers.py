@@ -29,13 +29,17 @@ _LIMIT_COLUMNS = {"AccountNumber": "account_number", "CreditLimit": "credit_limi
 _COLUMN_TYPES = {"AccountNumber": "string", "Billingcycle": "int", "Balance": "decimal(19,4)"}
 
 
-def read_banner_files(spark: SparkSession, data_dir: str, layout: Layout = LAYOUTS["pipe"]) -> DataFrame:
+def read_banner_files(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUTS["pipe"]
+) -> DataFrame:
     """Read the Latin-1, pipe-separated account files, which have a banner and a trailer."""
     parsed = parse_files(_files(spark, data_dir, "pipe"), layout)
-    return file_records(_set_broken_aside(parsed, new_folder(spark, "banner-files")), ACCOUNT_COLUMNS)
+    return file_records(_set_broken_aside(parsed, new_folder(spark, "pipe-files")), ACCOUNT_COLUMNS)
 
 
-def read_headerless_files(spark: SparkSession, data_dir: str, layout: Layout = LAYOUTS["tab"]) -> DataFrame:
+def read_headerless_files(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUTS["tab"]
+) -> DataFrame:
     """Read the tab-separated account files, which have neither a header nor quoting."""
     parsed = parse_files(_files(spark, data_dir, "tab"), layout)
     return file_records(_set_broken_aside(parsed, new_folder(spark, "tab-files")), ACCOUNT_COLUMNS)
@@ -44,7 +48,7 @@ def read_headerless_files(spark: SparkSession, data_dir: str, layout: Layout = L
 def read_typed_columns(
     spark: SparkSession, data_dir: str, types: Mapping[str, str] = _COLUMN_TYPES
 ) -> DataFrame:
-    """Read columns of the comma-separated account files by type, counting cells that do not convert.
+    """Read the comma-separated account files by column types, and count cells that do not fit.
 
     The raw text of those cells is kept in a side table.
     """
@@ -66,7 +70,11 @@ def read_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_named_sheet(
-    spark: SparkSession, data_dir: str, sheet: str = "Limits", skip_rows: int = 2, skip_footer: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str = "Limits",
+    skip_rows: int = 2,
+    skip_footer: int = 1,
 ) -> DataFrame:
     """Read the sheet of credit limits from the account workbooks, without its title and total."""
     layout = Worksheet(
@@ -116,6 +124,8 @@ def _files(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
 def _set_broken_aside(parsed: DataFrame, folder: str) -> DataFrame:
     """Run the parsing once, quarantine the files with an error, and return the others."""
     staged = stage(without_accepted_content(parsed), folder)
-    broken = staged.dropna(subset="error").select("file_id", "content", F.col("error").alias("reason"))
+    broken = staged.dropna(subset="error").select(
+        "file_id", "content", F.col("error").alias("reason")
+    )
     quarantine(broken, f"{folder}/quarantine")
     return staged.where(F.isnull("error"))

@@ -51,7 +51,7 @@ _TOTALS_TARGET = """
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the records of comma-separated account files with the declared header as they arrive."""
+    """Append the records of arriving comma-separated files that have the declared header."""
     folder = new_folder(spark, "stream-csv")
     loader = FileLoader(
         layout=LAYOUTS["comma"],
@@ -69,7 +69,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def stream_drop_folder(spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY) -> DataFrame:
+def stream_drop_folder(
+    spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
+) -> DataFrame:
     """Land and import every delivery as it arrives, late ones too, and return the log."""
     workflow = account_drop_folder(spark, data_dir, key)
     entries = with_modified_at(read_table(spark, data_dir, "inbound_files"))
@@ -84,7 +86,9 @@ def stream_lookup_split(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = current_version(read_table(spark, data_dir, "account_versions"), *taken)
     tables = SplitTables.create(new_folder(spark, "stream-lookup"), postings.schema, lookup)
     _replay(postings, "recorded_at", partial(jobs.start_lookup_split, lookup=lookup, tables=tables))
-    return tables.read().select("target", "posting_id", "revision", "account_number", "amount", *taken)
+    return tables.read().select(
+        "target", "posting_id", "revision", "account_number", "amount", *taken
+    )
 
 
 STREAM_LOOKUP_SPLIT_SQL = f"SELECT * EXCLUDE last_name FROM ({LOOKUP_LOAD_SQL})"
@@ -132,7 +136,9 @@ def stream_new_names(spark: SparkSession, data_dir: str, mirror: str = "mirror_a
     origin = listings.where((F.col("site") == "origin") & (F.col("entry_type") == "file"))
     target = Table.like(origin.select(name), new_folder(spark, "announcements"))
     known = listings.where(F.col("site") == mirror)
-    _replay(origin, "listed_at", partial(jobs.start_new_keys, known=known, keys=name, target=target))
+    _replay(
+        origin, "listed_at", partial(jobs.start_new_keys, known=known, keys=name, target=target)
+    )
     return target.read()
 
 

@@ -58,7 +58,7 @@ def _strip_sql(text: str) -> str:
 
 
 def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a chain with every kind of step over the account versions, in the stage that reads them."""
+    """Rename, set, compute and filter account versions, all in the stage that reads them."""
     steps = steps_from_mapping(
         {
             "RENAME:billing_cycle": "cycle_day",
@@ -83,7 +83,9 @@ TRANSFORM_CHAIN_SQL = f"""
 """
 
 
-def transform_templated(spark: SparkSession, data_dir: str, run_day: str = "2020-04-30") -> DataFrame:
+def transform_templated(
+    spark: SparkSession, data_dir: str, run_day: str = "2020-04-30"
+) -> DataFrame:
     """Run steps over the account versions, some of which are replaced or added for each run."""
     steps = [
         Rename("billing_cycle", "cycle_day"),
@@ -114,12 +116,18 @@ def transform_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     def stripped(text: str | None) -> str:
         return (text or "").strip(WHITE_SPACE)
 
+    def short_last_name(row: dict[str, Any]) -> str:
+        return stripped(row["last_name"])[:LAST_NAME_LENGTH]
+
+    def full_name(row: dict[str, Any]) -> str:
+        return f"{stripped(row['first_name'])} {row['last_name']}"
+
     def is_usable(row: dict[str, Any]) -> bool:
         return stripped(row["account_number"]) != "" and row["customer_name"] != " "
 
     steps = [
-        Compute("last_name", RowFunction(lambda row: stripped(row["last_name"])[:LAST_NAME_LENGTH])),
-        Compute("customer_name", RowFunction(lambda row: f"{stripped(row['first_name'])} {row['last_name']}")),
+        Compute("last_name", RowFunction(short_last_name)),
+        Compute("customer_name", RowFunction(full_name)),
         Filter("usable", is_usable),
     ]
     versions = read_table(spark, data_dir, "account_versions")
@@ -137,7 +145,7 @@ TRANSFORM_USER_FUNCTIONS_SQL = f"""
 
 
 def encode_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode addresses for wide and for narrow character columns, flagging those that do not fit."""
+    """Encode addresses for wide and narrow character columns, flagging those that do not fit."""
     return read_table(spark, data_dir, "account_versions").select(
         "version_id",
         F.hex(F.encode("address", UTF_16LE)).alias("utf16_hex"),

@@ -51,7 +51,8 @@ def readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 READINESS_GATE_SQL = """
     SELECT workflow_id, run_id, control_flag, coalesce(control_flag = 1, false) AS ready
     FROM workflow_settings LEFT JOIN workflow_runs USING (workflow_id)
-    QUALIFY row_number() OVER (PARTITION BY workflow_id ORDER BY execution_date DESC, run_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY workflow_id ORDER BY execution_date DESC, run_id DESC) = 1
 """
 
 
@@ -88,7 +89,8 @@ def to_est(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TO_EST_SQL = """
-    SELECT run_id, strftime(execution_date - INTERVAL 5 HOURS, '%Y-%m-%d %H:%M:%S') AS execution_est,
+    SELECT run_id,
+           strftime(execution_date - INTERVAL 5 HOURS, '%Y-%m-%d %H:%M:%S') AS execution_est,
            strftime(started_at - INTERVAL 5 HOURS, '%Y-%m-%d %H:%M:%S') AS started_est,
            strftime(ended_at - INTERVAL 5 HOURS, '%Y-%m-%d %H:%M:%S') AS ended_est
     FROM workflow_runs

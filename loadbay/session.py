@@ -19,7 +19,9 @@ _LOCAL_SETTINGS = {
 }
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session on this machine, or return the running one.
 
     No result depends on these settings: on a cluster, hand in the session that you have.

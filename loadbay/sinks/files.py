@@ -34,4 +34,5 @@ def write_files(files: DataFrame, root: str, key: str | Column, manifest_folder:
         *exact(carried), *fingerprint(), as_column(key).alias("_key"), F.col("content")
     )
     keep = columns_except(described, "_key", "content")
-    return stage(flat_map(described, write, ["_key", "content"], "path string", keep), manifest_folder)
+    written = flat_map(described, write, ["_key", "content"], "path string", keep)
+    return stage(written, manifest_folder)

@@ -181,7 +181,9 @@ def _fitted_columns(table: PlacedTable, paged: DataFrame) -> DataFrame:
 def _sheet_settings(columns: DataFrame, gridlines: bool) -> DataFrame:
     """Return one row per sheet, with the XML for its view and the widest need of each column."""
     column = '<col min="%1$s" max="%1$s" width="%2$s" customWidth="1"/>'
-    listed = F.transform("widths", lambda each: F.format_string(column, each["column_no"], each["width"]))
+    listed = F.transform(
+        "widths", lambda each: F.format_string(column, each["column_no"], each["width"])
+    )
     view = F.lit("" if gridlines else NO_GRIDLINES)
     settings = F.concat(view, F.lit("<cols>"), F.array_join(listed, ""), F.lit("</cols>"))
     sheet = ["workbook", "part", "sheet_name"]
@@ -223,7 +225,8 @@ class _TableRenderer:
         number = self._by_place(self._style(column, None), column)
         for label in {**table.row_formats, **table.row_fills}:
             is_labelled = as_column(table.names[0]).cast("string") == label
-            number = F.when(is_labelled, self._by_place(self._style(column, label), column)).otherwise(number)
+            own_number = self._by_place(self._style(column, label), column)
+            number = F.when(is_labelled, own_number).otherwise(number)
         return number
 
     def _style(self, column: StructField, label: str | None) -> CellStyle:
@@ -253,10 +256,14 @@ class _TableRenderer:
             return for_top(False)
         return F.when(F.col("_place") == 0, for_top(True)).otherwise(for_top(False))
 
-    def _bordered(self, style: CellStyle, column: StructField, is_first: bool, is_last: bool) -> Column:
+    def _bordered(
+        self, style: CellStyle, column: StructField, is_first: bool, is_last: bool
+    ) -> Column:
         names = self.table.names
         on_edge = (column.name == names[0], column.name == names[-1], is_first, is_last)
-        sides = [side for side, edge in zip(BORDER_SIDES, on_edge) if edge or self.table.full_border]
+        sides = [
+            side for side, edge in zip(BORDER_SIDES, on_edge) if edge or self.table.full_border
+        ]
         return F.lit(self.styles.index(replace(style, borders=frozenset(sides))))
 
     def _alignment(self, column: StructField) -> str:

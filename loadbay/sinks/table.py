@@ -55,7 +55,7 @@ class Table:
         schema: StructType | str,
         partition_by: Mapping[str, str] | None = None,
     ) -> "Table":
-        """Get a table ready for writing: a new one, or the one that is there if it is defined alike.
+        """Get a table ready for writing: a new one, or an existing one that is defined alike.
 
         If an earlier job crashed while it swapped folders, its change is completed.
         """
@@ -177,7 +177,9 @@ class Table:
             swap.commit(superseded[replacing], places)
         return counts
 
-    def _stage(self, rows: DataFrame, path: str, tallies: Mapping[str, Column], cluster: bool) -> dict:
+    def _stage(
+        self, rows: DataFrame, path: str, tallies: Mapping[str, Column], cluster: bool
+    ) -> dict:
         """Write in one job, counting in its last stage, where a repeated task counts only once."""
         rows = rows.withColumns(self._labels(rows))
         if cluster and self.partition_by:
@@ -194,7 +196,7 @@ class Table:
             for column in self.schema
             if rows.schema[column.name].dataType != column.dataType
         }
-        stored = counted.withColumns(retyped).select(exact([*self.schema.names, *self.partition_by]))
+        stored = counted.withColumns(retyped).select(*exact(self.schema.names), *self.partition_by)
         stored.write.partitionBy(*self.partition_by).parquet(path)
         return observation.get
 

@@ -91,8 +91,8 @@ def sheet_cells(opened: DataFrame) -> DataFrame:
 def stored_sheet_rows(workbooks: DataFrame, bytes_per_share: int = _BYTES_PER_SHARE) -> DataFrame:
     """Read the workbooks at each row's ``path``, however large. Several tasks share a large sheet.
 
-    Adds ``sheet_index``, ``sheet_name``, ``row_no`` and ``cells`` for each non-empty row. Each sheet
-    also gives one row in which the last two are null, so that empty sheets show as well.
+    Adds ``sheet_index``, ``sheet_name``, ``row_no`` and ``cells`` for each non-empty row. Each
+    sheet also gives one row in which the last two are null, so that empty sheets show as well.
     """
 
     def list_shares(path: str) -> Iterator[tuple]:

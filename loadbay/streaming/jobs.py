@@ -51,7 +51,9 @@ def start_file_load(
     return progress.start(files, lambda batch, n: loader.load(batch, target, AppendBatch(n)))
 
 
-def start_drop_folder(entries: DataFrame, workflow: DropFolder, progress: Progress) -> StreamingQuery:
+def start_drop_folder(
+    entries: DataFrame, workflow: DropFolder, progress: Progress
+) -> StreamingQuery:
     """Land and import each arriving entry once for every spec that takes it."""
     return progress.start(entries, workflow.handle_arrivals)
 

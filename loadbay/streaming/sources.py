@@ -18,14 +18,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def row_stream(
-    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the rows of the Parquet files that arrive in a folder, by a declared schema."""
     return _reader(spark, schema, batch_bytes).parquet(inbox)
 
 
-def file_stream(spark: SparkSession, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Stream the files that arrive in a folder: ``path``, ``file_name``, ``modified_at``, ``content``.
+def file_stream(
+    spark: SparkSession, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """Stream a folder's new files: ``path``, ``file_name``, ``modified_at``, ``content``.
 
     Each path is taken once. Spark passes over empty files and names that start with '.' or '_'.
     """
@@ -61,4 +66,6 @@ def replay(
 
 def _reader(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
     """By default Spark would ignore a file that is a week older than the newest one."""
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )

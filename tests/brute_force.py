@@ -105,11 +105,17 @@ class BruteForce:
                 yield file, number, [record.get(name) for name in USUAL_SIX]
 
     def _customers(self, layout, required):
-        accepted = self._records(layout, accept=lambda header: required <= {*header} <= {*USUAL_SIX})
+        accepted = self._records(
+            layout, accept=lambda header: required <= {*header} <= {*USUAL_SIX}
+        )
         for file, n, (account, cycle, first, last, address, balance) in accepted:
             if account.strip():
                 name = f"{first.strip()} {last.strip()[:100]}"
-                yield (file.file_id, n, account.strip()), cycle, name, address, (balance, file.file_date)
+                yield (
+                    file.file_id,
+                    n,
+                    account.strip(),
+                ), cycle, name, address, (balance, file.file_date)
 
     def csv_account_load(self):
         required = {"AccountNumber", "FirstName", "LastName", "Address"}
@@ -252,7 +258,9 @@ class BruteForce:
         for file in self._inbound():
             specs = [spec for spec in self.table("file_specs") if spec.feed == file.feed]
             catch_all = [spec for spec in specs if spec.search_expr is None]
-            matching = [s for s in specs if s not in catch_all and re.search(s.search_expr, file.file_name)]
+            matching = [
+                s for s in specs if s not in catch_all and re.search(s.search_expr, file.file_name)
+            ]
             for spec in matching or catch_all:
                 items = read_zip(file.content) if spec.unzip else [(file.file_name, file.content)]
                 if items is not None:
@@ -312,7 +320,9 @@ class BruteForce:
         def merged(lower, upper):
             if not (isinstance(lower, dict) and isinstance(upper, dict)):
                 return upper
-            return {k: merged(lower.get(k), upper[k]) if k in upper else lower[k] for k in lower | upper}
+            return {
+                k: merged(lower.get(k), upper[k]) if k in upper else lower[k] for k in lower | upper
+            }
 
         def in_production(document):
             sections = (document.get("DEFAULT"), document.get("PROD"))

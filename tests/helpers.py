@@ -97,7 +97,9 @@ def make_zip(members, method=zipfile.ZIP_DEFLATED):
 def make_workbook(sheets, shared_strings=""):
     """Make an xlsx file. A sheet is the XML of its rows, or a list of rows of text."""
     numbered = list(enumerate(sheets.items(), start=1))
-    tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, (name, _) in numbered)
+    tabs = "".join(
+        f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, (name, _) in numbered
+    )
     links = [(f"rId{n}", "worksheet", f"/xl/worksheets/sheet{99 - n}.xml") for n, _ in numbered]
     parts = {
         "[Content_Types].xml": (
@@ -123,7 +125,9 @@ def _row_xml(texts):
 
 
 def _relations(links):
-    entries = (f'<Relationship Id="{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, kind, to in links)
+    entries = (
+        f'<Relationship Id="{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, kind, to in links
+    )
     namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
     return f'<Relationships xmlns="{namespace}">{"".join(entries)}</Relationships>'
 

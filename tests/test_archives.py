@@ -20,18 +20,25 @@ from tests.plain_readers import read_zip, split_records
 
 FILES = "file_id int, file_name string, content binary"
 # Corrupted on purpose: the second member fails its checksum.
-BAD_CHECKSUM = make_zip({"a": b"fine", "b": b"sound"}, zipfile.ZIP_STORED).replace(b"sound", b"wrong")
+BAD_CHECKSUM = make_zip(
+    {"a": b"fine", "b": b"sound"}, zipfile.ZIP_STORED
+).replace(b"sound", b"wrong")
 
 
 def quarantined(spark, folder):
-    return {row.file_id: row.content for row in Table.open(spark, folder / "quarantine").read().collect()}
+    return {
+        row.file_id: row.content
+        for row in Table.open(spark, folder / "quarantine").read().collect()
+    }
 
 
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.text("aé/ ", min_size=1), st.lists(st.binary(max_size=300), max_size=4)))
 def test_pieces_compressed_apart_form_a_sound_archive(members):
     stream = io.BytesIO()
-    zips.write_archive(stream, ((n, map(zips.compress_piece, parts)) for n, parts in members.items()))
+    zips.write_archive(
+        stream, ((n, map(zips.compress_piece, parts)) for n, parts in members.items())
+    )
     with zipfile.ZipFile(stream) as archive:
         extracted = {name: archive.read(name) for name in archive.namelist()}
     assert extracted == {name: b"".join(parts) for name, parts in members.items()}
@@ -73,7 +80,8 @@ def test_extraction_accounts_for_every_archive_and_stays_in_its_folder(spark, tm
     ]
     files = frame(spark, FILES, [(n, "x.zip", content) for n, content in enumerate(archives, 1)])
     manifest = extraction.extract_archives(files, tmp_path)
-    assert bag(manifest.where("file_id NOT IN (2, 3)"), "member_no", "member_path", "status") == bag(
+    without_clashes = manifest.where("file_id NOT IN (2, 3)")
+    assert bag(without_clashes, "member_no", "member_path", "status") == bag(
         [(1, "d/x", "ok"), (2, "../../up", "ok"), (0, None, "empty"), *[(0, None, "damaged")] * 2]
     )
     stored = tree(tmp_path / "files")

@@ -59,7 +59,13 @@ def test_files_go_to_every_matching_spec_or_else_to_the_catch_all(spark, specs,
 
 
 def test_each_window_with_files_asks_for_one_import(spark, specs):
-    times = [noon(1), noon(2), noon(2) - timedelta(hours=23), noon(30) + timedelta(microseconds=1), None]
+    times = [
+        noon(1),
+        noon(2),
+        noon(2) - timedelta(hours=23),
+        noon(30) + timedelta(microseconds=1),
+        None,
+    ]
     entries = entries_of(spark, *(("day.csv", time, None) for time in times))
     assert bag(import_requests(entries, specs, SCHEDULE, "s3://in")) == bag(
         [
@@ -71,7 +77,11 @@ def test_each_window_with_files_asks_for_one_import(spark, specs):
 
 def test_a_run_lands_imports_quarantines_and_reports(spark, workflow, tmp_path):
     seal = Gcm(spark).seal
-    members = {"old/a.csv.gpg": seal(b"N\n0"), "a.csv.gpg": seal(b"N\n1\n2"), "b.txt.gpg": seal(b"N\n3")}
+    members = {
+        "old/a.csv.gpg": seal(b"N\n0"),
+        "a.csv.gpg": seal(b"N\n1\n2"),
+        "b.txt.gpg": seal(b"N\n3"),
+    }
     entries = entries_of(
         spark,
         ("1.zip", noon(2), make_zip(members)),
@@ -91,7 +101,11 @@ def test_a_run_lands_imports_quarantines_and_reports(spark, workflow, tmp_path):
     }
     assert bag(workflow.records.read(), "record_no", "n") == bag([(1, "1"), (2, "2")])
     assert bag(Table.open(spark, tmp_path / "quarantine").read(), "file_name", "reason") == bag(
-        [("2.zip", "does not unseal"), ("e.csv", "a quote stays open"), (".lock", "there is no content")]
+        [
+            ("2.zip", "does not unseal"),
+            ("e.csv", "a quote stays open"),
+            (".lock", "there is no content"),
+        ]
     )
 
 
@@ -106,7 +120,8 @@ def test_the_latest_delivery_wins_in_whatever_order_windows_run(spark, workflow,
     for day in (1, 2, 1):
         workflow.run(entries, noon(day), noon(day + 1), feeds=["oak"])
     assert bag(workflow.records.read(), "n") == bag([("winner",), ("other",)])
-    assert bag(workflow.manifest.read(), "spec_id", "file_id") == bag([(1, 2), (1, 4), (3, 2), (3, 4)])
+    landed = workflow.manifest.read()
+    assert bag(landed, "spec_id", "file_id") == bag([(1, 2), (1, 4), (3, 2), (3, 4)])
     assert tree(tmp_path / "landing")["plain/csv/2020-04/day a.csv"] == b"N\nwinner"
     assert workflow.runs.count() == 2 * 4
 
@@ -114,7 +129,9 @@ def test_the_latest_delivery_wins_in_whatever_order_windows_run(spark, workflow,
 def test_arrivals_replace_nothing_but_their_own_replay(spark, workflow, tmp_path):
     files = entries_of(spark, ("day.csv", None, b"N\n1"), ("day.csv", noon(1), b"N\n2"))
     for _ in range(2):
-        workflow.handle_arrivals(files.withColumn("arrived_at", F.lit("2020-05-02").cast("timestamp_ntz")), 0)
+        workflow.handle_arrivals(
+            files.withColumn("arrived_at", F.lit("2020-05-02").cast("timestamp_ntz")), 0
+        )
     assert bag(workflow.records.read(), "n") == bag([("1",), ("2",)])
     assert bag(workflow.arrivals.read().where("spec_id = 1")) == bag(
         [(n, 1, "2020-05", "landed", 1, 1) for n in (1, 2)]
@@ -172,7 +189,9 @@ def test_a_real_folder_is_picked_up_by_yaml_settings_with_openpgp(spark, tmp_pat
         (inbox / name).write_bytes(content)
         os.utime(inbox / name, (0, noon(day).replace(tzinfo=UTC).timestamp()))
 
-    workflow = DropFolder(specs=specs, schedule=SCHEDULE, root=tmp_path, columns={"N": "n"}, key=keyring)
+    workflow = DropFolder(
+        specs=specs, schedule=SCHEDULE, root=tmp_path, columns={"N": "n"}, key=keyring
+    )
     report = workflow.pick_up({"oak": inbox}, noon(1))
     assert report.drop("spec_id").collect() == [(2, 1, 1, 1, "done")]
     assert tree(tmp_path / "landing") == {"packs/date=2020-04-02/a.csv": b"N\n7"}

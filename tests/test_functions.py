@@ -55,7 +55,9 @@ class TestText:
         assert matches == list(cases.values())
 
     def test_percent_decoding_agrees_with_the_standard_library(self, spark):
-        texts = all_texts(["%", "%25", "%E5", "%A0", "%B1", "%ED", "%f0", "%9F", "%C0", "+", "é"], 4)
+        texts = all_texts(
+            ["%", "%25", "%E5", "%A0", "%B1", "%ED", "%f0", "%9F", "%C0", "+", "é"], 4
+        )
         assert on_texts(spark, texts, text.percent_decode) == [unquote(t) for t in texts]
 
     def test_latin1_is_refused_rather_than_replaced(self, spark):
@@ -103,7 +105,9 @@ class TestTimes:
         start, end, tick = datetime(2020, 1, 1), datetime(2020, 1, 2), timedelta(microseconds=1)
         end_elsewhere = end.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9)))
         moments = [start, start + tick, end, end + tick]
-        inside = evaluate(spark, "t timestamp_ntz", moments, times.in_range("t", start, end_elsewhere))
+        inside = evaluate(
+            spark, "t timestamp_ntz", moments, times.in_range("t", start, end_elsewhere)
+        )
         assert inside == [False, True, True, False]
 
 
@@ -205,7 +209,9 @@ class TestDisplay:
 def test_cells_convert_only_from_plain_spellings(spark, ddl, good, bad):
     kind = DataType.fromDDL(ddl)
     outcomes = on_texts(
-        spark, [*good, *bad, "", " "], lambda t: F.struct(convert_cell(t, kind), is_bad_cell(t, kind))
+        spark, [*good, *bad, "", " "], lambda t: F.struct(
+            convert_cell(t, kind), is_bad_cell(t, kind)
+        )
     )
     converted = [(value, False) for value in good.values()]
     assert outcomes == converted + [(None, True)] * len(bad) + [(None, False)] * 2

@@ -27,7 +27,11 @@ class TestListings:
     @pytest.fixture
     def sites(self, spark):
         source = [("in", "a"), ("in", "a"), ("in", "é"), ("out", "a"), ("tmp", "x.tmp")]
-        mirrors = [("m1", "in", "a"), ("m1", "in", "e\N{COMBINING ACUTE ACCENT}"), ("m1", "out", "A")]
+        mirrors = [
+            ("m1", "in", "a"),
+            ("m1", "in", "e\N{COMBINING ACUTE ACCENT}"),
+            ("m1", "out", "A"),
+        ]
         mirrors += [("m1", "extra", "a"), ("other", "out", "a")]
         return (
             frame(spark, "folder string, file_name string", source),
@@ -36,10 +40,14 @@ class TestListings:
 
     def test_transfers_skip_only_exactly_equal_names(self, sites):
         def plan(overwrite):
-            transfers = listings.plan_transfers(*sites, ["m1", "m2"], lambda n: "." not in n, overwrite)
+            transfers = listings.plan_transfers(
+                *sites, ["m1", "m2"], lambda n: "." not in n, overwrite
+            )
             return bag(transfers, "target_site", "target_path")
 
-        everything = bag((site, path) for site in ("m1", "m2") for path in ("in/a", "in/é", "out/a"))
+        everything = bag(
+            (site, path) for site in ("m1", "m2") for path in ("in/a", "in/é", "out/a")
+        )
         assert plan(overwrite=True) == everything
         assert plan(overwrite=False) == everything - bag([("m1", "in/a")])
 
@@ -53,16 +61,24 @@ class TestListings:
         schema = "site string, file_name string, modified_at timestamp_ntz, size_bytes int"
         originals = [("o", name, noon(2), 1) for name in "abcd"] + [("o", "a", noon(1), 5)]
         copies = [("m", "a", noon(3), 1), ("m", "b", noon(1), 1), ("m", "c", None, 2)]
-        sides = (frame(spark, schema, rows) for rows in (originals, [*copies, ("m", "d", None, None)]))
-        outdated = listings.outdated_copies(*(side.selectExpr("*", "'' AS folder") for side in sides))
+        sides = (
+            frame(spark, schema, rows) for rows in (originals, [*copies, ("m", "d", None, None)])
+        )
+        outdated = listings.outdated_copies(
+            *(side.selectExpr("*", "'' AS folder") for side in sides)
+        )
         assert bag(outdated, "file_name", "reason") == bag([("b", "older"), ("c", "other_size")])
 
     def test_repeated_files_point_to_the_first_of_their_kind(self, spark, any_input_size):
-        hashed = frame(spark, "file_id int, sha256 string", [(3, "a"), (1, "a"), (2, "b"), (4, "a")])
+        hashed = frame(
+            spark, "file_id int, sha256 string", [(3, "a"), (1, "a"), (2, "b"), (4, "a")]
+        )
         assert bag(listings.repeated_files(hashed)) == bag([(3, "a", 1, 3), (4, "a", 1, 3)])
 
     def test_a_search_takes_all_timed_files_by_default(self, spark):
-        rows = frame(spark, "file_name string, modified_at timestamp_ntz", [("a", noon(1)), ("b", None)])
+        rows = frame(
+            spark, "file_name string, modified_at timestamp_ntz", [("a", noon(1)), ("b", None)]
+        )
         assert bag(listings.search(rows), "file_name") == bag([("a",)])
         assert listings.search(rows, patterns=[]).collect() == []
 
@@ -85,18 +101,28 @@ class TestListings:
 
 @pytest.mark.usefixtures("new_york_session")
 class TestSchedule:
-    @pytest.mark.parametrize("period", [timedelta(days=1), timedelta(minutes=90), timedelta(weeks=1)])
+    @pytest.mark.parametrize(
+        "period", [timedelta(days=1), timedelta(minutes=90), timedelta(weeks=1)]
+    )
     def test_a_boundary_belongs_to_the_window_that_ends_there(self, spark, period):
         boundaries = [noon(7) + period * n for n in (-9000, -1, 0, 1, 2, 9000)]
-        moments = [boundary + offset for boundary in boundaries for offset in (-TICK, 0 * TICK, TICK)]
-        ends = evaluate(spark, "t timestamp_ntz", moments, Schedule(noon(7), period).window_end("t"))
-        assert ends == [end for boundary in boundaries for end in (boundary, boundary, boundary + period)]
+        moments = [
+            boundary + offset for boundary in boundaries for offset in (-TICK, 0 * TICK, TICK)
+        ]
+        ends = evaluate(
+            spark, "t timestamp_ntz", moments, Schedule(noon(7), period).window_end("t")
+        )
+        assert ends == [
+            end for boundary in boundaries for end in (boundary, boundary, boundary + period)
+        ]
 
     def test_pending_windows_are_failed_and_missed_days(self, spark):
         runs = [(1, noon(6), "failed"), (1, noon(6), "success"), (1, noon(7) + TICK, "success")]
         runs += [(1, noon(8), None), (1, noon(8), "Success"), (1, noon(9), "success")]
         runs += [(1, noon(12), "failed"), (2, noon(5) - TICK, "failed"), (3, noon(11), "failed")]
-        history = frame(spark, "workflow_id int, execution_date timestamp_ntz, run_state string", runs)
+        history = frame(
+            spark, "workflow_id int, execution_date timestamp_ntz, run_state string", runs
+        )
         assert bag(pending_windows(history, Schedule(noon(20)), noon(10))) == bag(
             [(1, noon(7), noon(8), 0, True), (1, noon(8), noon(9), 2, False)]
             + [(1, noon(10), noon(11), 0, False)]
@@ -110,8 +136,16 @@ class TestSchedule:
         )
 
     def test_watermarks_and_readiness_go_by_the_latest_run(self, spark):
-        rows = [(1, noon(1), 0), (1, noon(2), 1), (2, noon(1), 1), (2, noon(3), None), (9, noon(1), 1)]
-        runs, ids = frame(spark, "id int, at timestamp_ntz, flag int", rows), frame(spark, "id int", [1, 2, 3])
+        rows = [
+            (1, noon(1), 0),
+            (1, noon(2), 1),
+            (2, noon(1), 1),
+            (2, noon(3), None),
+            (9, noon(1), 1),
+        ]
+        runs, ids = frame(
+            spark, "id int, at timestamp_ntz, flag int", rows
+        ), frame(spark, "id int", [1, 2, 3])
         marks = high_watermarks(ids, runs, "id", "at")
         assert bag(marks) == bag([(1, noon(2)), (2, noon(3)), (3, datetime(1900, 1, 1))])
         probe = Lookup(rows=runs, on=["id"], columns=["flag"], order_by=[runs.at.desc()])
@@ -129,7 +163,9 @@ def test_profiles_of_columns_without_values(spark):
 
 class TestSettings:
     def resolve(self, spark, *pairs):
-        documents = [[d if isinstance(d, str | None) else json.dumps(d) for d in pair] for pair in pairs]
+        documents = [
+            [d if isinstance(d, str | None) else json.dumps(d) for d in pair] for pair in pairs
+        ]
         workflows = frame(spark, "base string, own string", documents)
         return resolve_settings(workflows, ["base", "own"], "PROD").drop("base", "own")
 
@@ -167,12 +203,26 @@ class TestSettings:
     def test_specs_inherit_only_keys_that_they_lack(self, spark):
         specs = {
             "empty": {},
-            "own": {"unzip": None, "import": "true", "search_expr": {"a": "b"}, "output_date_format": 5},
+            "own": {
+                "unzip": None,
+                "import": "true",
+                "search_expr": {"a": "b"},
+                "output_date_format": 5,
+            },
             "no object": "text",
         }
         top = {"unzip": True, "import": True, "search_expr": "x", "directory_pattern": "d"}
-        resolved = self.resolve(spark, ({"DEFAULT": top}, {"PROD": {"file_specs": specs}}), ({}, {}))
-        shown = ["spec", "search_expr", "output_date_format", "unzip", "do_import", "directory_pattern"]
+        resolved = self.resolve(
+            spark, ({"DEFAULT": top}, {"PROD": {"file_specs": specs}}), ({}, {})
+        )
+        shown = [
+            "spec",
+            "search_expr",
+            "output_date_format",
+            "unzip",
+            "do_import",
+            "directory_pattern",
+        ]
         assert bag(file_specs(resolved), *shown) == bag(
             [("empty", "x", "%Y-%m-%d", True, True, None), ("own", None, None, False, False, None)]
         )

@@ -41,7 +41,9 @@ class TestAgainstNestedLoops:
         )
         expected = []
         for row in source:
-            found = sorted((-(v[2] or 0), v[0], v[3]) for v in versions if v[1] == row[1] is not None)
+            found = sorted(
+                (-(v[2] or 0), v[0], v[3]) for v in versions if v[1] == row[1] is not None
+            )
             expected.append((*row, *(found[0][1:] if found else (None, None)), bool(found)))
         assert bag(lookup.enrich(frame(spark, "id int, key string", source))) == bag(expected)
 
@@ -53,7 +55,9 @@ class TestAgainstNestedLoops:
         source = draw(3, 600, [*KEYS, "unknown"], times) * 2
         versions = draw(4, 40, KEYS, times, [None, "x"])
         lookup = AsOfLookup(
-            rows=frame(spark, "version int, key string, since timestamp_ntz, name string", versions),
+            rows=frame(
+                spark, "version int, key string, since timestamp_ntz, name string", versions
+            ),
             on=["key"],
             as_of="at",
             valid_from="since",
@@ -129,7 +133,9 @@ def test_key_estimates_count_the_empty_text_but_not_null(spark):
 
 def test_row_numbers_run_through_each_group(spark, unmerged_partitions, tmp_path):
     rows = draw(9, 500, KEYS)
-    numbered = number_rows(frame(spark, "id int, key string", rows), ["key"], [F.desc("id")], tmp_path)
+    numbered = number_rows(
+        frame(spark, "id int, key string", rows), ["key"], [F.desc("id")], tmp_path
+    )
     groups = {key: [n for n, its_key in reversed(rows) if its_key == key] for key in KEYS}
     assert bag(numbered) == bag((n, key, groups[key].index(n), len(groups[key])) for n, key in rows)
 
@@ -140,7 +146,9 @@ class TestHalfOfAllRowsAreCopies:
     @pytest.fixture
     def source(self, spark, hot_key):
         rows = spark.range(40_000, numPartitions=16)
-        return rows.selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key", "if(id % 2 = 0, 5, id) AS at")
+        return rows.selectExpr(
+            f"if(id % 2 = 0, {hot_key}, id) AS key", "if(id % 2 = 0, 5, id) AS at"
+        )
 
     @pytest.fixture
     def settings(self, spark):
@@ -168,5 +176,7 @@ def test_only_a_small_lookup_is_broadcast(spark, request):
 
 
 def test_first_rows_are_picked_before_the_shuffle(spark):
-    plan = plan_of(first_per_key(spark.range(100).withColumn("key", F.col("id") % 3), ["key"], ["id"]))
+    plan = plan_of(
+        first_per_key(spark.range(100).withColumn("key", F.col("id") % 3), ["key"], ["id"])
+    )
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]

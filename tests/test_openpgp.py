@@ -19,7 +19,9 @@ CONTENTS = [b"", b"a,b\n1,2\n", bytes(16), random.Random(1).randbytes(200_000)]
 @pytest.fixture(scope="module")
 def key_files(spark):
     names = ("ann", "ben", "eve")
-    return {n: generate_key_files(spark, f"{n.title()} <{n}@test.example>", PASSPHRASE) for n in names}
+    return {
+        n: generate_key_files(spark, f"{n.title()} <{n}@test.example>", PASSPHRASE) for n in names
+    }
 
 
 @pytest.fixture(scope="module")

@@ -80,7 +80,9 @@ def test_reports_have_a_row_for_every_day_of_every_institution(spark, data_dir,
         """
     ).fetchall()
     assert bag(sheets.where("sheet_name = 'Days'"), "workbook_name", "row_count") == bag(days)
-    assert bag(sheets, "sheet_index", "sheet_name") == bag([(0, "Overview"), (1, "Days")] * len(days))
+    assert bag(sheets, "sheet_index", "sheet_name") == bag(
+        [(0, "Overview"), (1, "Days")] * len(days)
+    )
 
 
 def test_full_templates_agree_with_plain_ones_and_leave_no_logic(spark, data_dir, by_hand):

@@ -102,7 +102,9 @@ TARGET = StructType(
 
 
 def test_the_target_decides_order_types_and_lengths(spark):
-    rows = frame(spark, "limit int, wide string, code string", [(5, "🎁🎁🎁", " ab"), (None, None, "")])
+    rows = frame(
+        spark, "limit int, wide string, code string", [(5, "🎁🎁🎁", " ab"), (None, None, "")]
+    )
     assert align_to_schema(rows, TARGET).collect() == [
         (" a", None, "🎁🎁".encode("utf-16le"), None, Decimal(5)),
         ("", None, None, None, None),

@@ -67,11 +67,17 @@ def test_versions_may_arrive_in_any_order(spark, tmp_path):
 
 
 def test_totals_count_late_rows_and_count_them_once(spark, tmp_path):
-    start, end, much_later = datetime(2020, 4, 1, 12), datetime(2020, 4, 2, 12), datetime(2021, 1, 1, 12)
+    start, end = datetime(2020, 4, 1, 12), datetime(2020, 4, 2, 12)
+    much_later = datetime(2021, 1, 1, 12)
     totals = "window_start timestamp_ntz, window_end timestamp_ntz, kind string, row_count bigint"
     target = Table.create(spark, tmp_path / "target", totals)
     count = partial(
-        jobs.start_window_totals, schedule=Schedule(start), time="at", group_by=["kind"], sums=[], target=target
+        jobs.start_window_totals,
+        schedule=Schedule(start),
+        time="at",
+        group_by=["kind"],
+        sums=[],
+        target=target,
     )
     first, second = [(end, None), (much_later, "a")], [(end, None), (start, ""), (None, "a")]
     run_with_a_replay(spark, tmp_path, "at timestamp_ntz, kind string", first, second, count)
@@ -91,16 +97,29 @@ def test_a_name_is_announced_once_across_restarts(spark, tmp_path):
 def test_each_start_takes_only_new_files_however_old_they_look(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    loader = FileLoader(layout=Delimited(), header=HeaderRule(["n"]), quarantine_path=f"{tmp_path}/bad")
-    target = Table.create(spark, tmp_path / "target", "file_name string, modified_at timestamp_ntz, n int")
+    loader = FileLoader(
+        layout=Delimited(), header=HeaderRule(["n"]), quarantine_path=f"{tmp_path}/bad"
+    )
+    target = Table.create(
+        spark, tmp_path / "target", "file_name string, modified_at timestamp_ntz, n int"
+    )
     progress = jobs.Progress(f"{tmp_path}/checkpoint")
-    for name, content, modified in [("new.csv", "n\n1", 10**9), ("a+b 5%.csv", "n\n2", 60), (None,) * 3]:
+    for name, content, modified in [
+        ("new.csv", "n\n1", 10**9),
+        ("a+b 5%.csv", "n\n2", 60),
+        (None,) * 3,
+    ]:
         if name:
             (inbox / name).write_text(content)
             os.utime(inbox / name, (modified, modified))
-        jobs.start_file_load(file_stream(spark, str(inbox)), loader, target, progress).awaitTermination()
+        jobs.start_file_load(
+            file_stream(spark, str(inbox)), loader, target, progress
+        ).awaitTermination()
     assert bag(target.read()) == bag(
-        [("new.csv", datetime(2001, 9, 9, 1, 46, 40), 1), ("a+b 5%.csv", datetime(1970, 1, 1, 0, 1), 2)]
+        [
+            ("new.csv", datetime(2001, 9, 9, 1, 46, 40), 1),
+            ("a+b 5%.csv", datetime(1970, 1, 1, 0, 1), 2),
+        ]
     )
 
 
@@ -111,5 +130,7 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, tmp_path):
         progress = jobs.Progress(f"{tmp_path}/checkpoint")
         return progress.start(stream, lambda batch, _: batches.append(bag(batch, F.day("at"))))
 
-    replay(frame(spark, "at timestamp_ntz", [None, *days]), "at", days[:2], f"{tmp_path}/inbox", start)
+    replay(
+        frame(spark, "at timestamp_ntz", [None, *days]), "at", days[:2], f"{tmp_path}/inbox", start
+    )
     assert batches == [bag([(1,)]), bag([(2,)]), bag([(3,), (None,)])]

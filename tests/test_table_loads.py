@@ -10,7 +10,12 @@ from loadbay.errors import CountMismatch, LoadbayError, SchemaMismatch
 from loadbay.jobs import lookup_load
 from loadbay.jobs.batch_load import BatchLoad
 from loadbay.jobs.file_load import FileLoader, FileLoadReport
-from loadbay.jobs.incremental import MergeReport, append_new_rows, rebuild_touched_partitions, upsert
+from loadbay.jobs.incremental import (
+    MergeReport,
+    append_new_rows,
+    rebuild_touched_partitions,
+    upsert,
+)
 from loadbay.jobs.load import (
     AppendBatch,
     DeleteWhere,
@@ -47,7 +52,9 @@ def failing_midway(spark):
 
 def unchanged(before, folder, part):
     kept = {name: content for name, content in before.items() if part in name}
-    return kept and kept == {name: content for name, content in tree(folder).items() if part in name}
+    return kept and kept == {
+        name: content for name, content in tree(folder).items() if part in name
+    }
 
 
 class TestTable:
@@ -132,7 +139,9 @@ class TestLoadModes:
         assert bag(table.read()) == bag(START)
 
     def test_null_in_a_required_column_is_quarantined_or_fails(self, spark, tmp_path):
-        target = Table.create(spark, tmp_path / "target", "id int, version int, note string NOT NULL")
+        target = Table.create(
+            spark, tmp_path / "target", "id int, version int, note string NOT NULL"
+        )
         rows = frame(spark, SCHEMA, START)
         with pytest.raises(PySparkException, match="null in required columns: note"):
             load(rows, target)
@@ -141,7 +150,14 @@ class TestLoadModes:
 
 
 class TestUpsert:
-    SOURCE = [(1, 3, None), (1, 3, None), (1, 2, "late"), (2, 2, "same"), (3, 1, "new"), (None, 1, "")]
+    SOURCE = [
+        (1, 3, None),
+        (1, 3, None),
+        (1, 2, "late"),
+        (2, 2, "same"),
+        (3, 1, "new"),
+        (None, 1, ""),
+    ]
 
     def test_only_strictly_higher_versions_replace(self, spark, table):
         source, before = frame(spark, SCHEMA, self.SOURCE), tree(table.path)
@@ -170,7 +186,10 @@ def test_late_rows_rebuild_only_their_days(spark, tmp_path):
     target = Table.create(spark, tmp_path, schema, {"day": "date(posted)"})
     target.append(frame(spark, schema, stored))
     source, before = frame(spark, schema, [(day(1), day(3), "at the mark"), *fresh]), tree(tmp_path)
-    assert rebuild_touched_partitions(source, target, "recorded") == ["day=(null)", "day=2020-04-02"]
+    assert rebuild_touched_partitions(source, target, "recorded") == [
+        "day=(null)",
+        "day=2020-04-02",
+    ]
     assert rebuild_touched_partitions(source, target, "recorded") == []
     assert bag(target.read()) == bag([stored[0], *fresh])
     assert unchanged(before, tmp_path, "2020-04-01")
@@ -180,7 +199,9 @@ def test_no_row_is_appended_by_two_runs(spark, tmp_path):
     times = [day(1), day(2), day(2), day(2) + timedelta(microseconds=1)]
     source = frame(spark, "recorded timestamp_ntz", times)
     target = Table.like(source, tmp_path)
-    runs = [append_new_rows(source, target, "recorded", until) for until in (day(2), day(9), day(9))]
+    runs = [
+        append_new_rows(source, target, "recorded", until) for until in (day(2), day(9), day(9))
+    ]
     assert [run.rows_inserted for run in runs] == [3, 1, 0]
 
 
@@ -208,7 +229,15 @@ def test_reconciling_pairs_null_groups_and_can_be_strict(spark):
 
 
 def test_every_kind_of_drift_is_named(spark):
-    source = [(1, 1, None), (1, 1, None), (2, 1, "a"), (2, 2, "a"), (3, 1, ""), (4, 1, ""), (6, 1, "")]
+    source = [
+        (1, 1, None),
+        (1, 1, None),
+        (2, 1, "a"),
+        (2, 2, "a"),
+        (3, 1, ""),
+        (4, 1, ""),
+        (6, 1, ""),
+    ]
     saved = [(1, 1, None), (2, 1, "a"), (3, 1, None), (5, 1, ""), (6, 2, "")]
     drift = drifted_rows(frame(spark, SCHEMA, source), frame(spark, SCHEMA, saved), "id", "version")
     assert bag(drift, "id", "problem", "changed_columns") == bag(
@@ -270,14 +299,18 @@ class TestFileLoad:
         files = [(1, b"note,id\na,1\nb,\nc,3"), (1, b"note\na"), (1, b'id\n4\n"5')]
         target = Table.create(spark, tmp_path / "target", "record_no int, id int")
         report = self.loader(tmp_path).load(frame(spark, self.FILES, files), target)
-        assert report == FileLoadReport(files_rejected=2, rows_read=3, rows_inserted=2, rows_filtered=1)
+        assert report == FileLoadReport(
+            files_rejected=2, rows_read=3, rows_inserted=2, rows_filtered=1
+        )
         assert bag(target.read()) == bag([(1, 1), (3, 3)])
         assert bag(Table.open(spark, tmp_path / "quarantine").read()) == bag(
             [(*files[1], "missing_required: id"), (*files[2], "a quote stays open")]
         )
 
     def test_a_reload_replaces_the_dates_of_accepted_files_only(self, spark, tmp_path):
-        target = Table.create(spark, tmp_path / "target", "file_date int, id int", {"day": "file_date"})
+        target = Table.create(
+            spark, tmp_path / "target", "file_date int, id int", {"day": "file_date"}
+        )
         first = [(1, b"id\n1"), (2, b"id\n2"), (3, b"id\n3"), (4, b"id\n4")]
         again = [(2, b"id\n22"), (3, b"id\n"), (4, b"broken")]
         for files in (first, again):

@@ -31,9 +31,8 @@ RENDERED = {
     "{{ feeds|replace('|', '$1') }} {{ feeds.startswith('c|') }}": "c$1a$1b$1a True",
     "{% if empty %}1{% elif nothing %}2{% elif not absent %}3{% else %}4{% endif %}": "3",
     "{% if rows and rows|int is even %}{% if 0 %}a{% endif %}b{% endif %}": "b",
-    "{% for f in feeds.split('|') %}{{ loop.index }}{{ f }}{{ '' if loop.last else ',' }}{% endfor %}": (
-        "1c,2a,3b,4a"
-    ),
+    "{% for f in feeds.split('|') %}{{ loop.index }}{{ f }}"
+    "{{ '' if loop.last else ',' }}{% endfor %}": "1c,2a,3b,4a",
     "{% for n in range(1, 4) %}{% for name in range(n) %}{{ name }}{% endfor %};{% endfor %}": (
         "0;01;012;"
     ),
@@ -100,10 +99,15 @@ def test_notices_with_parameters_get_exactly_two_passes(spark, tmp_path):
     notices = frame(
         spark,
         NOTICE,
-        [(1, "{{ a }}", "{{ b }}", ["{{ a }}", None], params), (2, "{{{{ a }} a }}", None, None, None)],
+        [
+            (1, "{{ a }}", "{{ b }}", ["{{ a }}", None], params),
+            (2, "{{{{ a }} a }}", None, None, None),
+        ],
     )
     messages = render_messages(notices)
-    assert bag(messages, "id", "subject", "body") == bag([(1, "{{ c }}", "None"), (2, "{{ a }}", None)])
+    assert bag(messages, "id", "subject", "body") == bag(
+        [(1, "{{ c }}", "None"), (2, "{{ a }}", None)]
+    )
 
     fields = [("attachments", "0", "{{ b }}"), ("attachments", "1", None)]
     fields += [("params", "a", "{{ c }}"), ("params", "b", "None"), ("params", "c", None)]

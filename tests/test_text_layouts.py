@@ -88,7 +88,9 @@ def test_without_quoting_every_separator_counts(spark):
 
 def test_huge_cells_and_wide_records_are_read_whole(spark):
     cell, names = 'say "hi",\r\n' * 100_000, [f"c{n}" for n in range(20_000)]
-    files = read(spark, Delimited(), 'a\n"' + cell.replace('"', '""') + '"', '"a",' + ",".join(names))
+    files = read(
+        spark, Delimited(), 'a\n"' + cell.replace('"', '""') + '"', '"a",' + ",".join(names)
+    )
     assert files == [[["a"], [cell]], [["a", *names]]]
 
 
@@ -121,7 +123,12 @@ def test_records_follow_the_header_of_their_own_file(spark):
     files = frame(
         spark,
         "id int, kind string, content binary",
-        [(1, "csv", b"a,b.c\n1,2\n3"), (2, "psv", b"x|b.c\n4|5"), (3, "csv", b"a\n1,2"), (4, None, b"a")],
+        [
+            (1, "csv", b"a,b.c\n1,2\n3"),
+            (2, "psv", b"x|b.c\n4|5"),
+            (3, "csv", b"a\n1,2"),
+            (4, None, b"a"),
+        ],
     )
     layout = LayoutByColumn("kind", {"csv": Delimited(), "psv": Delimited(separator="|")})
     parsed = parse_files(files, layout)

@@ -36,8 +36,11 @@ def sound_parts(content):
     links = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
     assert all(f"xl/{target.removeprefix('/xl/')}" in parts for target in links.values())
     tabs = parts["xl/workbook.xml"].findall(".//{*}sheet")
-    assert len({tab.get("sheetId") for tab in tabs}) == len(tabs) == sum("worksheets/" in n for n in parts)
-    assert all(entry.get("PartName", "/")[1:] in ["", *parts] for entry in parts["[Content_Types].xml"])
+    sheet_ids = {tab.get("sheetId") for tab in tabs}
+    assert len(sheet_ids) == len(tabs) == sum("worksheets/" in n for n in parts)
+    assert all(
+        entry.get("PartName", "/")[1:] in ["", *parts] for entry in parts["[Content_Types].xml"]
+    )
     return parts
 
 
@@ -54,7 +57,13 @@ class TestReading:
 
     def test_the_first_tab_is_a_table_or_the_workbook_is_broken(self, spark):
         # All but the first are broken on purpose.
-        sheets = [[[], ["a", "b"], [""], ["1", "", ""]], [["a"], ["1", "2"]], [["a", "a"]], "", "<row>"]
+        sheets = [
+            [[], ["a", "b"], [""], ["1", "", ""]],
+            [["a"], ["1", "2"]],
+            [["a", "a"]],
+            "",
+            "<row>",
+        ]
         contents = [make_workbook({"First": rows, "Other": [["x"]]}) for rows in sheets]
         table, *errors = read(spark, Worksheet(), *contents, make_zip({"a": b""}), None)
         assert table == [["a", "b"], (1, ["1"])]
@@ -68,7 +77,9 @@ class TestReading:
 
     def test_a_named_sheet_without_titles_and_total(self, spark):
         rows = [["Title"], [], [], ["a", "a"], ["1"], [], ["2", "", "x"], ["Total"], []]
-        layout = Worksheet(sheet="Limits", skip_rows=2, skip_footer=1, check_shape=False, number_by_row=True)
+        layout = Worksheet(
+            sheet="Limits", skip_rows=2, skip_footer=1, check_shape=False, number_by_row=True
+        )
         books = [{"First": "<row>", "Limits": rows}, {"Limits": rows[:4]}, {"limits": rows}]
         assert read(spark, layout, *map(make_workbook, books)) == [
             [["a", "a"], (5, ["1"]), (7, ["2", "", "x"])],
@@ -91,15 +102,21 @@ class TestExport:
         return write_workbooks(rows, "book", ["n"], tmp_path, tmp_path / "manifest", **options)
 
     def test_any_text_comes_back_unchanged(self, spark, tmp_path):
-        texts = all_texts(["0", " ", "<&\"'", "\r", "\n", "\x01", "_x0041", "_", "%s🎁", chr(0xFFFE)], 3)
-        rows = frame(spark, "book string, n int, text string", [("a.xlsx", *e) for e in enumerate(texts)])
+        texts = all_texts(
+            ["0", " ", "<&\"'", "\r", "\n", "\x01", "_x0041", "_", "%s🎁", chr(0xFFFE)], 3
+        )
+        rows = frame(
+            spark, "book string, n int, text string", [("a.xlsx", *e) for e in enumerate(texts)]
+        )
         export = self.export(rows, tmp_path)
         cells = stored_sheet_rows(export.manifest).where("row_no > 1").orderBy("row_no").collect()
         assert [(row.cells + [""])[1] for row in cells] == texts
         assert export.rows_written == len(texts)
 
     def test_rows_go_on_in_further_sheets(self, spark, tmp_path):
-        rows = spark.range(50_001, numPartitions=7).selectExpr("if(id = 0, 'b', 'a') AS book", "-id AS n")
+        rows = spark.range(50_001, numPartitions=7).selectExpr(
+            "if(id = 0, 'b', 'a') AS book", "-id AS n"
+        )
         export = self.export(rows, tmp_path, sheet_name="R&D", rows_per_sheet=45_000)
         stored = stored_sheet_rows(export.manifest, bytes_per_share=2**19).dropna()
         expected = [("a", "R&D", n + 2, [str(n - 50_000)]) for n in range(45_000)]
@@ -111,11 +128,19 @@ class TestExport:
         assert [int(row.get("r")) for row in sheet.findall(".//{*}row")] == list(range(1, 45_002))
 
     def test_cells_have_the_kind_of_their_value(self, spark, tmp_path, new_york_session):
-        schema = "book string, n decimal(9,4), x double, b boolean, d date, t timestamp_ntz, s string"
-        values = (Decimal("-0.0025"), float("nan"), True, date(2020, 3, 8), datetime(2020, 3, 8, 18), "007")
-        self.export(frame(spark, schema, [("a.xlsx", *values)]), tmp_path)
+        kinds = "n decimal(9,4), x double, b boolean, d date, t timestamp_ntz, s string"
+        values = (
+            Decimal("-0.0025"),
+            float("nan"),
+            True,
+            date(2020, 3, 8),
+            datetime(2020, 3, 8, 18),
+            "007",
+        )
+        self.export(frame(spark, f"book string, {kinds}", [("a.xlsx", *values)]), tmp_path)
         sheet = sound_parts((tmp_path / "a.xlsx").read_bytes())["xl/worksheets/sheet1.xml"]
-        assert [(cell.get("t"), "".join(cell.itertext())) for cell in sheet.findall(".//{*}row")[1]] == [
+        _, row = sheet.findall(".//{*}row")
+        assert [(cell.get("t"), "".join(cell.itertext())) for cell in row] == [
             (None, "-0.0025"),
             (None, ""),
             ("b", "1"),
@@ -132,7 +157,12 @@ def test_an_added_tab_takes_a_free_name_and_leaves_the_rest_alone(spark, tmp_pat
     extended, unopened = append_tab(files, result, "Summary", tmp_path / "rows").collect()
     workbook = Workbook(io.BytesIO(extended.content))
     assert workbook.sheet_names == ["summary", "Summary1", "Summary2"]
-    assert [cells for _, cells in workbook.rows(2)] == [["kind", "n"], ["a", "1"], ["b\n", "2"], ["", "3"]]
+    assert [cells for _, cells in workbook.rows(2)] == [
+        ["kind", "n"],
+        ["a", "1"],
+        ["b\n", "2"],
+        ["", "3"],
+    ]
     assert len(set(read_zip(original)) - set(read_zip(extended.content))) == 3
     sound_parts(extended.content)
     assert unopened.content == b"junk" and unopened.error
@@ -208,7 +238,9 @@ class TestReports:
         styles = parts["xl/styles.xml"]
         cell = parts["xl/worksheets/sheet1.xml"].find(f".//{{*}}c[@r='{address}']")
         style = styles.find("{*}cellXfs")[int(cell.get("s"))]
-        codes = {entry.get("numFmtId"): entry.get("formatCode") for entry in styles.find("{*}numFmts")}
+        codes = {
+            entry.get("numFmtId"): entry.get("formatCode") for entry in styles.find("{*}numFmts")
+        }
         color = styles.find("{*}fills")[int(style.get("fillId"))].find(".//{*}fgColor")
         border = styles.find("{*}borders")[int(style.get("borderId"))]
         assert codes.get(style.get("numFmtId")) == code
@@ -218,7 +250,9 @@ class TestReports:
 
     def test_widths_are_fitted_or_given_and_gridlines_are_off(self, report):
         sheet = sound_parts(report)["xl/worksheets/sheet1.xml"]
-        widths = {int(column.get("min")): float(column.get("width")) for column in sheet.find("{*}cols")}
+        widths = {
+            int(column.get("min")): float(column.get("width")) for column in sheet.find("{*}cols")
+        }
         assert widths == {1: 5, 2: 7, 4: 30, 5: 7}
         assert sheet.find(".//{*}sheetView").get("showGridLines") == "0"
 

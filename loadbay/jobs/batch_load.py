@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +58,9 @@ class BatchLoad:
         if batch is None:
             in_batch = time.isNull()
         else:
-            start, end = batch, batch + timedelta(days=self.days_per_batch)
-            in_batch = (time >= F.lit(start).cast(time_type)) & (time < F.lit(end).cast(time_type))
+            start = F.lit(batch.isoformat()).cast("date")
+            end = F.date_add(start, self.days_per_batch)
+            in_batch = (time >= start.cast(time_type)) & (time < end.cast(time_type))
         return load(self.source.where(in_batch), self.target, AppendBatch(str(batch))).rows_inserted
 
     def confirm(self, batch: date | None, rows: int) -> None:

@@ -52,7 +52,7 @@ def copy_files(
     target_root = qualify(listing.sparkSession, target_root)
 
     def decide(relative_path: str) -> Iterator[tuple]:
-        target = f"{target_root}/{relative_path}"
+        target = storage.below(target_root, relative_path)
         yield target, "copied" if overwrite or not storage.exists(target) else "skipped"
 
     def copy(source: str, target: str) -> Iterator[tuple]:

@@ -103,16 +103,16 @@ class ConditionalLookup(Lookup):
 
     probe: Sequence[str]
     where: Callable[[Column], Column]
-    max_inline_candidates: int = 256
+    max_inline_candidates: int = 64
 
     def _attach_match(self, source: DataFrame) -> DataFrame:
         per_key = self._candidates().groupBy(*exact(self._lookup_keys))
-        sizes = per_key.agg(F.count("*").alias("_size"))
-        if sizes.where(F.col("_size") > self.max_inline_candidates).isEmpty():
-            return self._pick_from_arrays(source)
+        most = per_key.agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0] or 1
+        if most <= self.max_inline_candidates:
+            return self._pick_from_arrays(source, most)
         return self._match_distinct_probes(source)
 
-    def _pick_from_arrays(self, source: DataFrame) -> DataFrame:
+    def _pick_from_arrays(self, source: DataFrame, most_candidates: int) -> DataFrame:
         order = Window.partitionBy(*exact(self._lookup_keys))
         rank = F.row_number().over(order.orderBy(*exact(self.order_by)))
         entry = F.struct(rank.alias("rank"), F.struct("*").alias("candidate"), self._match)
@@ -122,9 +122,10 @@ class ConditionalLookup(Lookup):
             .groupBy(*exact(self._source_keys))
             .agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
         )
-        passing = F.filter("_entries", lambda each: self.where(each["candidate"]))
-        joined = skew_join(source, arrays, self._source_keys)
-        return joined.withColumn("_match", F.get(passing, 0)["_match"])
+        # Trying the places in turn compiles to code that stops at the first hit; a lambda does not.
+        entries = [F.get("_entries", place) for place in range(most_candidates)]
+        hits = [F.when(self.where(each["candidate"]), each["_match"]) for each in entries]
+        return skew_join(source, arrays, self._source_keys).withColumn("_match", F.coalesce(*hits))
 
     def _match_distinct_probes(self, source: DataFrame) -> DataFrame:
         names = dict.fromkeys([*self._source_keys, *self.probe])

@@ -32,7 +32,7 @@ def folder_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = list_files(
         spark, f"{folder}/tree", recursive=True, manifest_folder=f"{folder}/manifest"
     )
-    is_child = (F.col("folder") == "").alias("is_child")
+    is_child = (F.col("relative_path") == F.col("file_name")).alias("is_child")
     return listing.select("relative_path", "file_name", "size_bytes", is_child)
 
 

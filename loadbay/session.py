@@ -16,6 +16,11 @@ _LOCAL_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A local disk lists a thousand folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # It also opens files cheaply, so even a table of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "262144",
+    # Jobs repeat their plans, and streaming queries restart: both can reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

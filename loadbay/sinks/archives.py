@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.formats.zips import Piece, compress_piece, write_archive
 from loadbay.functions.columns import as_column
-from loadbay.operators.skew import shuffle_width
-from loadbay.tasks import map_partitions, python_rows
+from loadbay.tasks import map_partitions, python_rows, task_count
 from loadbay.workspace import qualify, stage
 
 _PIECE_FIELDS = """
@@ -109,7 +108,7 @@ def _joined_runs(batch: pa.RecordBatch) -> Iterable[tuple]:
 
 def _in_order(pieces: DataFrame) -> DataFrame:
     return (
-        pieces.repartition(shuffle_width(pieces.sparkSession), "archive")
+        pieces.repartition(task_count(pieces.sparkSession), "archive")
         .sortWithinPartitions("archive", "member", "block", "piece_no")
         .select("archive", "member", "deflated", "size", "crc")
     )

@@ -21,9 +21,8 @@ from loadbay.functions.columns import as_column, columns_except
 from loadbay.functions.display import column_letters
 from loadbay.functions.sheet_xml import cell_xml, default_format, xml_text
 from loadbay.operators.ranking import number_rows
-from loadbay.operators.skew import shuffle_width
 from loadbay.sinks.archives import compress_parts, store_archives
-from loadbay.tasks import flat_map
+from loadbay.tasks import flat_map, task_count
 from loadbay.workspace import qualify, scratch_folder
 
 MAX_DATA_ROWS = xlsx_parts.MAX_ROWS - 1
@@ -155,7 +154,7 @@ def write_sheets(
     closing = F.when(~F.lead(row_no).over(in_block).eqNullSafe(row_no), "</row>")
     rows = (
         fragments.withColumn("block", F.floor(row_no / _ROWS_PER_BLOCK))
-        .repartition(shuffle_width(fragments.sparkSession), *block)
+        .repartition(task_count(fragments.sparkSession), *block)
         .withColumn("data", F.concat_ws("", opening, "xml", closing))
         .sortWithinPartitions(*block, "row_no", "left")
         .select(F.col("workbook").alias("archive"), _sheet_member(F.col("part")), "block", "data")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.formats.zips import DamagedArchive, file_entries, read_members
 from loadbay.functions.columns import columns_except
-from loadbay.operators.skew import shuffle_width
 from loadbay.sources.files import sha256_of, share_out
-from loadbay.tasks import flat_map
+from loadbay.tasks import flat_map, task_count
 
 _OPENED_FIELDS = "members array<struct<member_path: string, content: binary>>, error string"
 _BYTES_PER_SHARE = 64 * 2**20
@@ -55,7 +54,7 @@ def hash_stored_members(archives: DataFrame, bytes_per_share: int = _BYTES_PER_S
     ``size_bytes`` and ``sha256``. An archive without members gives one row with nulls. The members
     of a large archive are shared out among several tasks.
     """
-    tasks = shuffle_width(archives.sparkSession)
+    tasks = task_count(archives.sparkSession)
 
     def hash_share(path: str, share: int, shares: int) -> Iterator[tuple]:
         with storage.open_file(path) as stream, zipfile.ZipFile(stream) as archive:

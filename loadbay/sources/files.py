@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.operators.skew import shuffle_width
-from loadbay.tasks import flat_map
+from loadbay.tasks import flat_map, task_count
 from loadbay.workspace import new_folder, qualify, stage_counting
 
-_ENTRY_FIELDS = "file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 CHUNK_BYTES = 2**20
 
+_ENTRY_FIELDS = """
+    file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz, path string
+"""
+
 
 def list_files(
     spark: SparkSession, root: str, recursive: bool = False, manifest_folder: str | None = None
@@ -28,40 +30,35 @@ def list_files(
     The tree is walked level by level, with each level's folders spread over tasks. The listing is
     kept in ``manifest_folder``, so it stays the same when the store changes.
     """
-    root = qualify(spark, root)
     manifest_folder = manifest_folder or new_folder(spark, "listing")
-    relative_path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
-
-    def children(folder: str) -> Iterator[storage.Entry]:
-        return storage.list_folder(f"{root}/{folder}" if folder else root)
-
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), []
+    relative_path = F.concat_ws("/", "folder", "file_name")
+    folders = spark.range(1, numPartitions=1).select(
+        F.lit(None).cast("string").alias("folder"), F.lit(qualify(spark, root)).alias("path")
+    )
+    levels = []
     while True:
-        entries = flat_map(folders, children, ["folder"], _ENTRY_FIELDS, keep=["folder"])
+        entries = flat_map(folders, storage.list_folder, ["path"], _ENTRY_FIELDS, keep=["folder"])
         level, subfolders = stage_counting(entries, manifest_folder, F.col("is_folder"))
         levels.append(level)
         if not (recursive and subfolders):
             break
-        folders = level.where("is_folder").select(relative_path.alias("folder"))
-        folders = folders.repartition(min(subfolders, shuffle_width(spark)))
-
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .where(~F.col("is_folder"))
-        .select(
-            F.concat(F.lit(f"{root}/"), relative_path).alias("path"),
-            relative_path.alias("relative_path"),
-            "folder",
-            "file_name",
-            "size_bytes",
-            "modified_at",
-        )
+        folders = level.where("is_folder").select(relative_path.alias("folder"), "path")
+        folders = folders.repartition(min(subfolders, task_count(spark)))
+
+    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder"))
+    return files.select(
+        "path",
+        relative_path.alias("relative_path"),
+        F.coalesce("folder", F.lit("")).alias("folder"),
+        "file_name",
+        "size_bytes",
+        "modified_at",
     )
 
 
 def share_out(manifest: DataFrame) -> DataFrame:
     """Share a manifest's files out among all tasks: its rows are tiny, but its files are not."""
-    return manifest.repartition(shuffle_width(manifest.sparkSession))
+    return manifest.repartition(task_count(manifest.sparkSession))
 
 
 def fetch_files(manifest: DataFrame) -> DataFrame:

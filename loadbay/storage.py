@@ -17,15 +17,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import unquote
 
 from pyarrow import fs
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _UNFINISHED_FILE = re.compile(r"\.[0-9a-f]{32}\.partial")
-_ESCAPE_MARK = "%%"
+_ESCAPED_NAME, _NAME_GOES_ON = "%%=", "%%+"
 _MAX_NAME_BYTES = 255
+_MAX_KEY_BYTES = 3500
 _SMALL_FILE_BYTES = 2**20
 
 _open_stores: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -38,6 +39,7 @@ class Entry(NamedTuple):
     is_folder: bool
     size_bytes: int | None = None
     modified_at: datetime | None = None
+    location: str = ""
 
 
 def has_scheme(location: str) -> bool:
@@ -62,18 +64,24 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
 def below(root: str, key: str) -> str:
     """Return the location of a slash-separated key below ``root``.
 
-    Keys come from data, so no key can lead outside the root. A segment that no file system can
-    hold (empty, ``.``, ``..``, with a NUL, or over 255 bytes) gets an escaped name of its own.
+    Keys come from data, so no key can lead outside the root. A name that no file system can hold
+    (empty, ``.``, ``..``, with a NUL, or over 255 bytes) is stored in an escaped form, which
+    :func:`list_folder` undoes. A key that is too long for any path is stored under its hash.
     """
-    return "/".join([root.rstrip("/"), *map(_storable_name, key.split("/"))])
+    path = "/".join(map(_storable_name, key.split("/")))
+    if len(path.encode()) > _MAX_KEY_BYTES:
+        path = hashlib.sha256(key.encode()).hexdigest()
+    return f"{root.rstrip('/')}/{path}"
 
 
 def _storable_name(name: str) -> str:
-    if name in ("", ".", "..") or "\0" in name or name.startswith(_ESCAPE_MARK):
-        name = _ESCAPE_MARK + quote(name, safe="")
-    if len(name.encode()) > _MAX_NAME_BYTES:
-        name = f"{_ESCAPE_MARK}+{hashlib.sha256(name.encode()).hexdigest()}+{name[-40:]}"
-    return name
+    """Escape a name if need be. A long one is cut into pieces, of which all but one are folders."""
+    is_reserved = name in ("", ".", "..") or name.startswith((_ESCAPED_NAME, _NAME_GOES_ON))
+    if not (is_reserved or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES):
+        return name
+    pieces = re.findall(".{1,60}", name, re.S) or [""]
+    *leading, last = (piece.replace("%", "%25").replace("\0", "%00") for piece in pieces)
+    return "".join(f"{_NAME_GOES_ON}{piece}/" for piece in leading) + _ESCAPED_NAME + last
 
 
 @contextmanager
@@ -133,8 +141,15 @@ def exists(location: str) -> bool:
 def list_folder(location: str) -> Iterator[Entry]:
     """Yield the finished files and the folders directly in a folder; nothing if it is absent."""
     store, path = open_store(location)
-    entries = _list_disk(path) if store.type_name == "local" else _list_store(store, path)
-    return (entry for entry in entries if not _UNFINISHED_FILE.fullmatch(entry.name))
+    for entry in _list_disk(path) if store.type_name == "local" else _list_store(store, path):
+        name, child = entry.name, f"{location}/{entry.name}"
+        if name.startswith(_NAME_GOES_ON) and entry.is_folder:
+            start = unquote(name.removeprefix(_NAME_GOES_ON))
+            yield from (rest._replace(name=start + rest.name) for rest in list_folder(child))
+        elif name.startswith(_ESCAPED_NAME):
+            yield entry._replace(name=unquote(name.removeprefix(_ESCAPED_NAME)), location=child)
+        elif not _UNFINISHED_FILE.fullmatch(name):
+            yield entry._replace(location=child)
 
 
 def _list_disk(path: str) -> Iterator[Entry]:

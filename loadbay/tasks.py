@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.functions.columns import as_column, exact
+from loadbay.workspace import is_single_process
 
 _BATCH_BYTES = 32 * 2**20
 _BATCH_ROWS = 10_000
@@ -63,6 +64,14 @@ def python_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     return zip(*map(_python_values, columns))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share work whose size Spark cannot see, such as the files behind paths."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly work on each row.
 

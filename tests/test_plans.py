@@ -66,7 +66,7 @@ def test_estimated_widths_are_within_half_a_percent_of_their_rank(spark, data_di
     for table, column, percentile, count, width in estimates:
         query = f"SELECT length({column}) AS n FROM {table} WHERE n IS NOT NULL ORDER BY n"
         lengths = [row[0] for row in duck.sql(query).fetchall()]
-        assert count == len(lengths) and width in lengths
+        assert count == len(lengths) and width in (lengths or [None])
         assert bisect_right(lengths, width) >= math.floor((percentile - 0.5) / 100 * count)
         assert bisect_left(lengths, width) <= math.ceil((percentile + 0.5) / 100 * count)
 

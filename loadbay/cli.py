@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     plans, parser = all_plans(), _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, plan in sorted(plans.items()):
-            print(f"{name:27} {inspect.getdoc(plan).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(plans[name]).splitlines()[0] for name in sorted(plans)}
+        sys.stdout.write("".join(f"{name:27} {purpose}\n" for name, purpose in purposes.items()))
         return
     if options.plan not in plans:
         parser.error(f"there is no plan {options.plan!r}; see 'loadbay list'")

@@ -33,6 +33,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length // timedelta(microseconds=1)}' MICROSECONDS")
 
 
+def whole_times(length: Column, unit: Column) -> Column:
+    """How often one interval fits into another, rounded towards zero."""
+    return F.call_function("div", length, unit)
+
+
 def in_range(
     time: str | Column, after: datetime | Column = EARLIEST, until: datetime | Column = LATEST
 ) -> Column:
@@ -56,9 +61,9 @@ def time_text(time: str | Column) -> Column:
 
 def whole_seconds(time: str | Column) -> Column:
     """Cut a time down to whole seconds."""
-    time = as_column(time)
-    fraction = F.extract(F.lit("SECOND"), time) % 1
-    return time - F.make_dt_interval(secs=fraction)
+    time, second = as_column(time), interval(timedelta(seconds=1))
+    elapsed = time.cast("timestamp_ntz") - at(datetime.min)
+    return time - (elapsed - second * whole_times(elapsed, second))
 
 
 def est_text(time: str | Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadbay.functions.crypto import SealingKey
 from loadbay.functions.paths import join_path
 from loadbay.functions.text import matches_glob
-from loadbay.functions.times import LATEST, in_range
+from loadbay.functions.times import in_range
 from loadbay.operators.ranking import first_per_key
 from loadbay.operators.routing import deliveries, taken_entries, with_landing_folder
 from loadbay.operators.schedule import Schedule
@@ -126,7 +126,7 @@ class DropFolder:
         self,
         entries: DataFrame,
         after: datetime | None = None,
-        until: datetime = LATEST,
+        until: datetime = datetime.max,
         feeds: Sequence[str] | None = None,
     ) -> DataFrame:
         """Land and import the files modified in a time range, by default since the schedule began.
@@ -160,7 +160,7 @@ class DropFolder:
         self,
         entries: DataFrame,
         after: datetime | None = None,
-        until: datetime = LATEST,
+        until: datetime = datetime.max,
         feeds: Sequence[str] | None = None,
     ) -> None:
         """Land files as :meth:`run` does, for a root whose files something else imports."""

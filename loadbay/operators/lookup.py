@@ -165,7 +165,9 @@ def estimate_keys(flagged: DataFrame, key: str, group_by: Sequence[str]) -> Data
     key_hash = F.when(as_column(key).isNotNull(), F.xxhash64(as_column(key)))
 
     def estimate(values: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(values, lgConfigK=16))
+        # Only a merged sketch is estimated without regard to the order in which keys came.
+        sketch = F.hll_sketch_agg(values, lgConfigK=16)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     all_keys, unmatched_keys = estimate(key_hash), estimate(F.when(~F.col(MATCHED), key_hash))
     return flagged.groupBy(*exact(group_by)).agg(

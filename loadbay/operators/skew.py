@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import columns_except, exact
+from loadbay.functions.columns import as_column, columns_except, exact
 
 # A key with this share of all rows is hot. There are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.005
@@ -29,8 +29,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     This is one pass over the key columns with a fixed-size sketch per task. It misses no hot
     key. It may name some cold ones too, which costs a little work and changes no result.
+
+    Equal values of different types have different hashes, so the test converts keys to the types
+    that they have in ``rows``. Those must be wide enough for all sides.
     """
-    key_hash = F.xxhash64(*exact(keys))
+    key_hash = F.xxhash64(*(as_column(key).cast(rows.schema[key].dataType) for key in keys))
     sketch = rows.select(key_hash.alias("key_hash")).stat.freqItems(["key_hash"], HOT_SHARE)
     return key_hash.isin(sketch.first()[0])
 
@@ -53,7 +56,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     if is_small(right) or is_small(left):
         return left.join(right, on, how).select(result)
 
-    is_hot, salts = hot_key_test(left, on), shuffle_width(left.sparkSession)
+    widened_keys = left.select(exact(on)).union(right.select(exact(on)).limit(0))
+    is_hot, salts = hot_key_test(widened_keys, on), shuffle_width(left.sparkSession)
     left_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     right_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

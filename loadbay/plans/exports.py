@@ -160,6 +160,7 @@ def _report_tables(totals: DataFrame) -> list[PlacedTable]:
             left=2,
             formats={**formats, "Share": "percent"},
             row_fills={"fee": "Orange2", "refund": "Green2"},
+            widths={"Share": 9},
         ),
         PlacedTable(
             rows=by_month,

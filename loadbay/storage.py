@@ -1,4 +1,4 @@
-"""Access to single files by name, on any store that Arrow knows (disk, HDFS, S3, GCS, Azure).
+"""Access to single files by name, on any store that Arrow knows (disk, HDFS, S3, GCS).
 
 Spark's writers choose file names themselves, and its readers pass over empty files and names
 that start with a dot or an underscore. Files that are exchanged with other parties need exact

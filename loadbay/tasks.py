@@ -78,7 +78,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A large input has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def _python_values(column: pa.Array) -> list:

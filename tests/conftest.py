@@ -1,12 +1,10 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from loadbay.plans.desk import SCHEMAS, table_path
 from loadbay.session import local_session
-from tests.helpers import session_settings
+from tests.helpers import duck_over, session_settings
 
 
 def pytest_addoption(parser):
@@ -36,10 +34,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
+    return duck_over(data_dir)
 
 
 @pytest.fixture

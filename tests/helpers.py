@@ -10,6 +10,7 @@ from itertools import product
 from pathlib import Path
 from xml.sax.saxutils import escape
 
+import duckdb
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.functions.crypto import SealingKey
+from loadbay.plans.desk import SCHEMAS, table_path
 
 # Made up for the tests.
 KEY = SealingKey(b"made-up-key-for-the-tests-000001")
@@ -57,6 +59,14 @@ def _frozen(value):
     return tuple(map(_frozen, value)) if isinstance(value, (list, tuple)) else value
 
 
+def duck_over(data_dir):
+    """Return a DuckDB connection with a view for each of the desk's tables."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    return connection
+
+
 def plan_of(rows, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

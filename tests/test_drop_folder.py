@@ -126,6 +126,11 @@ def test_the_latest_delivery_wins_in_whatever_order_windows_run(spark, workflow,
     assert workflow.runs.count() == 2 * 4
 
 
+def test_landing_has_no_upper_time_bound_by_default(spark, workflow, tmp_path):
+    workflow.land(entries_of(spark, ("day.csv", datetime(3001, 1, 1), b"")))
+    assert "plain/csv/3001-01/day.csv" in tree(tmp_path / "landing")
+
+
 def test_arrivals_replace_nothing_but_their_own_replay(spark, workflow, tmp_path):
     files = entries_of(spark, ("day.csv", None, b"N\n1"), ("day.csv", noon(1), b"N\n2"))
     for _ in range(2):

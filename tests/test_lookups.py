@@ -125,6 +125,20 @@ def test_a_salted_join_equals_a_plain_one(spark, large_inputs, how):
     assert bag(joined) == bag(left.join(right, ["a", "b"], how), *joined.columns)
 
 
+def test_hot_keys_match_across_number_types(spark, large_inputs):
+    source = spark.range(100, numPartitions=4).selectExpr("int(id % 2) AS key", "id AS at")
+    versions = spark.range(2).selectExpr("decimal(id) + 0.0 AS key", "0 AS since", "id AS version")
+    settings = {"rows": versions, "on": ["key"], "columns": ["version"], "order_by": ["version"]}
+    for lookup in (Lookup(**settings), AsOfLookup(**settings, as_of="at", valid_from="since")):
+        assert bag(lookup.enrich(source), "version") == bag([(0,), (1,)] * 50)
+
+
+def test_repeating_or_reordering_rows_changes_no_estimate(spark):
+    keys = spark.range(100_000, numPartitions=1).withColumn("matched", F.col("id") % 4 == 0)
+    variants = (keys, keys.union(keys).repartition(5), keys.repartition(40))
+    assert len({estimate_keys(rows, "id", []).first()[1:] for rows in variants}) == 1
+
+
 def test_key_estimates_count_the_empty_text_but_not_null(spark):
     rows = frame(spark, "bank int, key string", [(1, ""), (1, ""), (1, "a"), (None, None)])
     flagged = flag_matches(rows, frame(spark, "key string", ["a", "a", None]), ["key"])

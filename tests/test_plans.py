@@ -12,7 +12,8 @@ from loadbay.plans.lookups import EXACT_UNMATCHED_KEYS_SQL, approx_unmatched_key
 from loadbay.plans.profiles import approx_text_widths
 from loadbay.plans.workflows import render_full_templates
 from tests import brute_force
-from tests.helpers import Gcm, bag
+from tests.helpers import Gcm, bag, duck_over
+from tests.odd_tables import write_odd_tables
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
@@ -24,9 +25,19 @@ WITH_OWN_TEST = [
 ]
 
 
+@pytest.fixture(scope="module", params=["given tables", "odd rows"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    """The folders on which the plans without SQL are checked."""
+    if request.param == "given tables":
+        return data_dir
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder, Gcm(spark, SAMPLE_KEY).seal)
+    return folder
+
+
 @pytest.fixture(scope="module")
-def by_hand(spark, data_dir):
-    return brute_force.BruteForce(data_dir, Gcm(spark, SAMPLE_KEY).unseal)
+def by_hand(spark, tables):
+    return brute_force.BruteForce(tables, Gcm(spark, SAMPLE_KEY).unseal)
 
 
 def assert_same_rows(result, expected):
@@ -46,13 +57,14 @@ def test_plan_equals_its_sql(spark, data_dir, duck, name):
 
 
 @pytest.mark.parametrize("name", brute_force.PLANS)
-def test_plan_equals_brute_force(spark, data_dir, by_hand, name):
-    assert_same_rows(PLANS[name](spark, data_dir), getattr(by_hand, name)())
+def test_plan_equals_brute_force(spark, tables, by_hand, name):
+    assert_same_rows(PLANS[name](spark, tables), getattr(by_hand, name)())
 
 
-def test_key_estimates_are_close_to_exact_counts(spark, data_dir, duck):
-    exact = {row[0]: row[1:] for row in duck.sql(EXACT_UNMATCHED_KEYS_SQL).fetchall()}
-    estimates = {row[0]: row[1:] for row in approx_unmatched_keys(spark, data_dir).collect()}
+def test_key_estimates_are_close_to_exact_counts(spark, tables):
+    counted = duck_over(tables).sql(EXACT_UNMATCHED_KEYS_SQL).fetchall()
+    exact = {row[0]: row[1:] for row in counted}
+    estimates = {row[0]: row[1:] for row in approx_unmatched_keys(spark, tables).collect()}
     assert estimates.keys() == exact.keys()
     for institution, (rows, *counts) in exact.items():
         assert estimates[institution][0] == rows
@@ -60,20 +72,20 @@ def test_key_estimates_are_close_to_exact_counts(spark, data_dir, duck):
             assert abs(estimate - count) <= (max(0.05 * count, 2) if count else 0)
 
 
-def test_estimated_widths_are_within_half_a_percent_of_their_rank(spark, data_dir, duck):
-    estimates = approx_text_widths(spark, data_dir).collect()
+def test_estimated_widths_are_within_half_a_percent_of_their_rank(spark, tables):
+    estimates = approx_text_widths(spark, tables).collect()
     assert len(estimates) == 12
     for table, column, percentile, count, width in estimates:
         query = f"SELECT length({column}) AS n FROM {table} WHERE n IS NOT NULL ORDER BY n"
-        lengths = [row[0] for row in duck.sql(query).fetchall()]
+        lengths = [row[0] for row in duck_over(tables).sql(query).fetchall()]
         assert count == len(lengths) and width in (lengths or [None])
         assert bisect_right(lengths, width) >= math.floor((percentile - 0.5) / 100 * count)
         assert bisect_left(lengths, width) <= math.ceil((percentile + 0.5) / 100 * count)
 
 
-def test_reports_have_a_row_for_every_day_of_every_institution(spark, data_dir, duck):
-    sheets = styled_report_workbooks(spark, data_dir)
-    days = duck.sql(
+def test_reports_have_a_row_for_every_day_of_every_institution(spark, tables):
+    sheets = styled_report_workbooks(spark, tables)
+    days = duck_over(tables).sql(
         """
         SELECT 'report_' || coalesce(institution_id::VARCHAR, 'none') || '.xlsx', count(*) + 1
         FROM (SELECT DISTINCT institution_id, posted_at::DATE FROM postings) GROUP BY ALL
@@ -85,11 +97,11 @@ def test_reports_have_a_row_for_every_day_of_every_institution(spark, data_dir,
     )
 
 
-def test_full_templates_agree_with_plain_ones_and_leave_no_logic(spark, data_dir, by_hand):
+def test_full_templates_agree_with_plain_ones_and_leave_no_logic(spark, tables, by_hand):
     plain = {row[:3]: row[3] for row in by_hand.render_template_fields()}
     for notice_id, _, subject, body in by_hand.render_notices():
         plain |= {(notice_id, "subject", ""): subject, (notice_id, "body", ""): body}
-    rows = render_full_templates(spark, data_dir).collect()
+    rows = render_full_templates(spark, tables).collect()
     assert bag(row[:3] for row in rows) == bag(plain.keys())
     for *field, rendered, error in rows:
         expected = plain[tuple(field)]

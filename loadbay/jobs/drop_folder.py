@@ -28,7 +28,13 @@ from loadbay.sinks.files import write_files
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.files import fetch_files, list_files
 from loadbay.sources.keyring import Keyring
-from loadbay.sources.records import Layout, file_records, parse_files, without_accepted_content
+from loadbay.sources.records import (
+    Layout,
+    file_records,
+    has_large_files,
+    parse_files,
+    without_accepted_content,
+)
 from loadbay.sources.text_layouts import Delimited
 from loadbay.workspace import cached, scratch_folder
 
@@ -141,7 +147,7 @@ class DropFolder:
         landing = self._landing(scope.select(entries))
         with landing as (unpacked, landed), self._reading(landed) as parsed:
             self._quarantine(scope.name, unpacked, parsed)
-            self._replace_objects(self.records, file_records(parsed, self.columns), landed)
+            self._replace_objects(self.records, self._records_of(parsed), landed)
             self._replace_objects(self.manifest, landed, landed)
             counts = _count_work(unpacked, landed, parsed, ["spec_id"])
             outcome = F.when(F.col("files_taken") > 0, "done").otherwise("skipped")
@@ -178,7 +184,7 @@ class DropFolder:
         landing = self._landing(entries, on_arrival=True)
         with landing as (unpacked, landed), self._reading(landed) as parsed:
             self._quarantine(batch, unpacked, parsed)
-            self.records.append(file_records(parsed, self.columns), batch)
+            self.records.append(self._records_of(parsed), batch)
             self.manifest.append(landed, batch)
             counts = _count_work(unpacked, landed, parsed, ["file_id", "spec_id", "file_date"])
             status = F.when(F.col("files_failed") > 0, "failed").otherwise("landed")
@@ -216,6 +222,9 @@ class DropFolder:
         wanted = landed.where("is_imported").withColumn("file_name", F.col("landed_name"))
         return cached(without_accepted_content(parse_files(fetch_files(wanted), self.layout)))
 
+    def _records_of(self, parsed: DataFrame) -> DataFrame:
+        return file_records(parsed, self.layout, self.columns, has_large_files(parsed))
+
     def _objects(self, unpacked: DataFrame, object_key: Column) -> DataFrame:
         """Return the winning result for each spec and object key."""
         objects = unpacked_objects(unpacked).select(
@@ -292,7 +301,7 @@ def _count_work(
     stages = [
         (unpacked, {"files_taken": F.lit(1), "files_failed": failed.cast("int")}),
         (landed, {"objects_landed": F.lit(1)}),
-        (parsed.where(~failed), {"rows_imported": F.size("records")}),
+        (parsed.where(~failed), {"rows_imported": F.col("record_count")}),
     ]
     names = [name for _, counts in stages for name in counts]
     tallies = [

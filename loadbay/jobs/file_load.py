@@ -18,6 +18,7 @@ from loadbay.sources.records import (
     Layout,
     file_columns,
     file_records,
+    has_large_files,
     parse_files,
     rejected_files,
     without_accepted_content,
@@ -89,7 +90,7 @@ class FileLoader:
         return cached(without_accepted_content(self.header.apply(parse_files(files, self.layout))))
 
     def _rows(self, parsed: DataFrame, target: Target) -> DataFrame:
-        records = file_records(parsed, self.header.columns)
+        records = file_records(parsed, self.layout, self.header.columns, has_large_files(parsed))
         rows = apply_steps(records, self.steps)
         return rows.drop(*(set(records.columns) & set(rows.columns) - set(target.schema.names)))
 
@@ -100,7 +101,7 @@ class FileLoader:
         outcomes = parsed.select(
             *file_columns(parsed),
             F.when(is_loaded, "loaded").otherwise("rejected").alias("status"),
-            F.when(is_loaded, F.size("records")).otherwise(0).cast("bigint").alias("rows_read"),
+            F.when(is_loaded, F.col("record_count")).otherwise(0).cast("bigint").alias("rows_read"),
         )
         if self.log_path is not None:
             Table.like(outcomes, self.log_path).append(outcomes, batch_of(mode))

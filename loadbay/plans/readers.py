@@ -15,6 +15,7 @@ from loadbay.sources.records import (
     Layout,
     convert_records,
     file_records,
+    has_large_files,
     parse_files,
     without_accepted_content,
 )
@@ -34,7 +35,7 @@ def read_banner_files(
 ) -> DataFrame:
     """Read the Latin-1, pipe-separated account files, which have a banner and a trailer."""
     parsed = parse_files(_files(spark, data_dir, "pipe"), layout)
-    return file_records(_set_broken_aside(parsed, new_folder(spark, "pipe-files")), ACCOUNT_COLUMNS)
+    return _sound_records(parsed, layout, ACCOUNT_COLUMNS, new_folder(spark, "pipe-files"))
 
 
 def read_headerless_files(
@@ -42,7 +43,7 @@ def read_headerless_files(
 ) -> DataFrame:
     """Read the tab-separated account files, which have neither a header nor quoting."""
     parsed = parse_files(_files(spark, data_dir, "tab"), layout)
-    return file_records(_set_broken_aside(parsed, new_folder(spark, "tab-files")), ACCOUNT_COLUMNS)
+    return _sound_records(parsed, layout, ACCOUNT_COLUMNS, new_folder(spark, "tab-files"))
 
 
 def read_typed_columns(
@@ -56,7 +57,7 @@ def read_typed_columns(
     rule = HeaderRule(list(types), required=list(types), allow_unknown=True)
     parsed = rule.apply(parse_files(_files(spark, data_dir, "comma"), LAYOUTS["comma"]))
     names = {name: ACCOUNT_COLUMNS.get(name, name) for name in types}
-    records = file_records(_set_broken_aside(parsed, folder), names)
+    records = _sound_records(parsed, LAYOUTS["comma"], names, folder)
     typed = convert_records(records, {names[name]: kind for name, kind in types.items()})
     bad_cells = typed.select("file_id", "record_no", F.explode("bad_cells").alias("column", "text"))
     quarantine(bad_cells.withColumn("reason", F.lit("does not convert")), f"{folder}/bad_cells")
@@ -85,8 +86,8 @@ def read_named_sheet(
         number_by_row=True,
     )
     parsed = parse_files(_files(spark, data_dir, "workbook"), layout)
-    usable = _set_broken_aside(parsed, new_folder(spark, "named-sheet"))
-    return file_records(usable, _LIMIT_COLUMNS).withColumnRenamed("record_no", "row_no")
+    records = _sound_records(parsed, layout, _LIMIT_COLUMNS, new_folder(spark, "named-sheet"))
+    return records.withColumnRenamed("record_no", "row_no")
 
 
 def header_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +122,13 @@ def _files(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     return account_files(spark, data_dir, layout).select("file_id", "content")
 
 
+def _sound_records(
+    parsed: DataFrame, layout: Layout, columns: Mapping[str, str], folder: str
+) -> DataFrame:
+    sound = _set_broken_aside(parsed, folder)
+    return file_records(sound, layout, columns, has_large_files(sound))
+
+
 def _set_broken_aside(parsed: DataFrame, folder: str) -> DataFrame:
     """Run the parsing once, quarantine the files with an error, and return the others."""
     staged = stage(without_accepted_content(parsed), folder)

@@ -1,8 +1,9 @@
 """From files to records, whatever their layout.
 
-Reading has two stages. :func:`parse_files` gives each file a verdict in its own row, so a file
-is accepted or rejected whole without a shuffle. :func:`file_records` then turns the accepted
-files into one row per record. Cells are text and never null.
+Reading has two stages. :func:`parse_files` gives each file a verdict in its own row, so a file is
+accepted or rejected whole without a shuffle, and cuts it into *pieces* of a few thousand records.
+:func:`file_records` then splits one piece at a time into cells, which are text and never null. So
+no task holds all cells of a large file, and its pieces can be shared out among many.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,20 +16,25 @@ from pyspark.sql.types import DataType, StructType
 
 from loadbay.functions.columns import as_column, columns_except, exact, with_fields
 from loadbay.functions.conversion import convert_cell, is_bad_cell
+from loadbay.tasks import task_count
 
-PARSED_TYPE = """struct<
-    header: array<string>,
-    records: array<struct<record_no: int, cells: array<string>>>,
-    error: string
->"""
-_FILE_ONLY_COLUMNS = ("content", "header", "records", "error")
+RECORDS_PER_PIECE = 5000
+
+_PARSED_TYPE = """
+    struct<header: array<string>, pieces: array<string>, record_count: int, error: string>
+"""
+_FILE_ONLY_COLUMNS = ("content", "header", "pieces", "record_count", "error")
+_LARGE_FILE_RECORDS = 10 * RECORDS_PER_PIECE
 
 
 class Layout(Protocol):
     """A way in which the bytes of a file hold a header and records."""
 
     def parse(self, content: Column) -> Column:
-        """Return a ``PARSED_TYPE`` struct. ``error`` says why a file is broken, if it is."""
+        """Judge a file and cut it into pieces; see :func:`parsed_file`."""
+
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        """Split the piece with a number, from 0, into an array of :func:`numbered_record`."""
 
 
 @dataclass(frozen=True)
@@ -39,12 +45,20 @@ class LayoutByColumn:
     layouts: Mapping[str, Layout]
 
     def parse(self, content: Column) -> Column:
-        parsed = F.struct(F.lit(None), F.lit(None), F.lit("unknown layout")).cast(PARSED_TYPE)
+        parsed = F.expr("struct(NULL, NULL, 0, 'unknown layout')").cast(_PARSED_TYPE)
         for name, layout in self.layouts.items():
             chosen = as_column(self.column) == name
             parsed = F.when(chosen, layout.parse(F.when(chosen, content))).otherwise(parsed)
         return parsed
 
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        return F.coalesce(
+            *(
+                F.when(as_column(self.column) == name, layout.records(piece, piece_no))
+                for name, layout in self.layouts.items()
+            )
+        )
+
 
 @dataclass(frozen=True)
 class HeaderRule:
@@ -101,7 +115,7 @@ class HeaderRule:
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``header``, ``records`` and ``error`` to each file. No file fails the job."""
+    """Add ``header``, ``pieces``, ``record_count`` and ``error``. No file fails the job."""
     return with_fields(files, layout.parse(F.col("content")))
 
 
@@ -121,28 +135,47 @@ def without_accepted_content(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("content", F.when(F.col("error").isNotNull(), F.col("content")))
 
 
-def file_records(parsed: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def has_large_files(parsed: DataFrame) -> bool:
+    """Tell whether cached or staged files include one that would hold up its task."""
+    return parsed.where(F.col("record_count") > _LARGE_FILE_RECORDS).count() > 0
+
+
+def file_records(
+    parsed: DataFrame,
+    layout: Layout,
+    columns: Sequence[str] | Mapping[str, str],
+    share_large_files: bool = False,
+) -> DataFrame:
     """Return one row per record of the files without ``error``.
 
     A row has its file's columns, ``record_no`` and the cells under the given header names, which
     a mapping also renames. The rest of a short record is ''. A value is null only if the file's
     header lacks the name; files may differ in the order of their columns.
+
+    With ``share_large_files``, the pieces of large files, and only those, are spread over all
+    tasks. That reads ``parsed`` twice, so ask :func:`has_large_files` first.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     carried = exact(file_columns(parsed))
     places = F.array(*(F.array_position("header", name).cast("int") for name in names))
-    records = F.when(F.isnull("error"), F.col("records"))
+
+    def pieces_of(chosen: Column) -> DataFrame:
+        numbered = F.posexplode(F.when(F.isnull("error") & chosen, F.col("pieces")))
+        return parsed.select(*carried, places.alias("_places"), numbered.alias("_no", "_piece"))
 
     def cell(number: int) -> Column:
         place = F.col("_places")[number]
         return F.when(place > 0, F.coalesce(F.get("cells", place - 1), F.lit("")))
 
+    if share_large_files:
+        is_large = F.col("record_count") > _LARGE_FILE_RECORDS
+        shared_out = pieces_of(is_large).repartition(task_count(parsed.sparkSession))
+        pieces = pieces_of(~is_large).unionByName(shared_out)
+    else:
+        pieces = pieces_of(F.lit(True))
+    records = F.inline(layout.records(F.col("_piece"), F.col("_no")))
     cells = [cell(number).alias(name) for number, name in enumerate(names.values())]
-    return (
-        parsed.select(*carried, places.alias("_places"), records.alias("_records"))
-        .select(*carried, "_places", F.inline("_records"))
-        .select(*carried, "record_no", *cells)
-    )
+    return pieces.select(*carried, "_places", records).select(*carried, "record_no", *cells)
 
 
 def convert_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -160,29 +193,29 @@ def convert_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return records.withColumns({**converted, "bad_cells": flagged})
 
 
-def parsed_table(
-    header: Column, records: Column, error: Column, check_shape: bool = True
+def parsed_file(
+    header: Column, pieces: Column, record_count: Column, error: Column, too_wide: Column | None
 ) -> Column:
-    """Build the result of a layout, adding the errors that all layouts have in common."""
+    """Build what a layout makes of a file, adding the errors that all layouts have in common.
+
+    ``too_wide`` tells whether a record has more cells than the header. With ``None``, neither
+    that nor a repeated name breaks the file.
+    """
     problem = F.when(header.isNull(), "header is missing")
-    if check_shape:
-        too_wide = F.exists(records, lambda record: F.size(record["cells"]) > F.size(header))
+    if too_wide is not None:
         problem = problem.when(header != F.array_distinct(header), "header repeats a name")
         problem = problem.when(too_wide, "a record has more cells than the header")
     return F.struct(
-        header.alias("header"), records.alias("records"), F.coalesce(error, problem).alias("error")
+        header.alias("header"),
+        pieces.alias("pieces"),
+        record_count.alias("record_count"),
+        F.coalesce(error, problem).alias("error"),
     )
 
 
-def split_off_header(rows: Column, names: Sequence[str] | None) -> tuple[Column, Column]:
-    """Split an array of rows into header and numbered records; ``names`` stand for a header."""
-    if names is None:
-        header, body = F.get(rows, 0), F.slice(rows, 2, F.size(rows))
-    else:
-        header, body = _names(names), rows
-    return header, F.transform(
-        body, lambda cells, place: F.struct((place + 1).alias("record_no"), cells.alias("cells"))
-    )
+def numbered_record(record_no: Column, cells: Column) -> Column:
+    """Build what a layout makes of a record."""
+    return F.struct(record_no.alias("record_no"), cells.alias("cells"))
 
 
 def _names(names: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ time and no stack, however long a cell is.
 """
 
 import codecs
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,15 +19,68 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import bind
 from loadbay.functions.text import LATIN_1, regex_literal
-from loadbay.sources.records import parsed_table, split_off_header
+from loadbay.sources.records import RECORDS_PER_PIECE, numbered_record, parsed_file
+
+_LINE_END = r"(?:\r?\n|\z)"
+_EMPTY_LINES = r"(?:\r?\n)*+"
 
 
 @dataclass(frozen=True, kw_only=True)
-class _TextLayout:
+class TextLayout(ABC):
+    """What all text layouts have in common.
+
+    Attributes:
+        encoding: The name of any Python codec.
+        skip_rows: How many lines at the start are a banner, whatever they hold.
+        skip_footer: How many non-empty lines at the end are a trailer.
+        names: The columns of files that have no header.
+        ignore_header: Whether the files have a header line although ``names`` are given.
+    """
+
     encoding: str = "utf-8"
     skip_rows: int = 0
     skip_footer: int = 0
     names: Sequence[str] | None = None
+    ignore_header: bool = False
+    records_per_piece: int = RECORDS_PER_PIECE
+
+    def parse(self, content: Column) -> Column:
+        def cut(text: Column, header: Column) -> Column:
+            record = self._record_pattern_within(F.array_size(header))
+            repeated = f"{_LINE_END}){{1,{self.records_per_piece}}}+{_EMPTY_LINES}"
+            piece = F.concat(F.lit(rf"\G(?:{_EMPTY_LINES}(?!\z)"), record, F.lit(repeated))
+            pieces = F.regexp_extract_all(text, piece, 0)
+            return bind(pieces, lambda found: self._judge(text, header, found))
+
+        def read(text: Column) -> Column:
+            return bind(self._header(text), lambda header: cut(text, header))
+
+        return bind(self._body(content), read)
+
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        first_no = piece_no * self.records_per_piece + 1 - self._header_lines
+        numbered = F.transform(
+            self._record_texts(piece),
+            lambda text, place: numbered_record(first_no + place, self._cells(text)),
+        )
+        return F.filter(numbered, lambda record: record["record_no"] > 0)
+
+    @property
+    @abstractmethod
+    def _record_pattern(self) -> str:
+        """Matches a sound record of any number of cells, without its line end."""
+
+    @abstractmethod
+    def _cells(self, record: Column) -> Column:
+        """Split the text of a record into an array."""
+
+    def _record_pattern_within(self, most_cells: Column) -> Column:
+        """Like ``_record_pattern``, for records of limited width."""
+        return F.lit(self._record_pattern)
+
+    @property
+    def _header_lines(self) -> int:
+        return int(self.names is None or self.ignore_header)
 
     def _body(self, content: Column) -> Column:
         """The text between banner and trailer; null if the bytes do not decode."""
@@ -34,16 +88,41 @@ class _TextLayout:
         if self.skip_rows:
             text = F.regexp_replace(text, rf"\A(?:[^\n]*+\n?+){{{self.skip_rows}}}+", "")
         if self.skip_footer:
-            line = r"(?!\r\n)[^\n]++(?:\r?\n)*+"
+            line = rf"(?!\r\n)[^\n]++{_EMPTY_LINES}"
             text = F.regexp_replace(text, rf"(?<![^\n])(?:{line}){{1,{self.skip_footer}}}+\z", "")
         return text
 
-    def _undecodable(self, lines: Column) -> Column:
-        return F.when(lines.isNull(), f"content is not {self.encoding} text")
+    def _header(self, text: Column) -> Column:
+        if not self._header_lines:
+            return F.lit(list(self.names))
+
+        def names(line: Column) -> Column:
+            return self._cells(line) if self.names is None else F.lit(list(self.names))
+
+        first = F.regexp_extract(text, rf"\A{_EMPTY_LINES}({self._record_pattern}){_LINE_END}", 1)
+        return bind(first, lambda line: F.when(line != "", names(line)))
+
+    def _judge(self, text: Column, header: Column, pieces: Column) -> Column:
+        """Cutting stops at the first bad record, so the pieces of a sound file cover all of it."""
+        covered = F.aggregate(pieces, F.lit(0), lambda size, piece: size + F.octet_length(piece))
+        stopped = ~covered.eqNullSafe(F.octet_length(text)) & ~text.rlike(rf"\A{_EMPTY_LINES}\z")
+        sound_record = rf"{_EMPTY_LINES}(?!\z){self._record_pattern}{_LINE_END}"
+        quotes_close = text.rlike(rf"\A(?:{sound_record})*+{_EMPTY_LINES}\z")
+        error = F.when(text.isNull(), f"content is not {self.encoding} text").when(
+            stopped & ~quotes_close, "a quote stays open"
+        )
+        in_last_piece = F.array_size(self._record_texts(F.try_element_at(pieces, F.lit(-1))))
+        lines = (F.array_size(pieces) - 1) * self.records_per_piece + in_last_piece
+        count = F.coalesce(lines - self._header_lines, F.lit(0))
+        return parsed_file(header, pieces, count, error, too_wide=stopped)
+
+    def _record_texts(self, piece: Column) -> Column:
+        record = rf"\G{_EMPTY_LINES}(?!\z)({self._record_pattern}){_LINE_END}"
+        return F.regexp_extract_all(piece, F.lit(record), 1)
 
 
 @dataclass(frozen=True, kw_only=True)
-class Delimited(_TextLayout):
+class Delimited(TextLayout):
     """Cells between separators.
 
     A quote at the start of a cell lets it hold separators, line breaks and doubled quotes. Text
@@ -52,10 +131,6 @@ class Delimited(_TextLayout):
     Attributes:
         separator: One character.
         quote: One character, or ``None`` if nothing is quoted.
-        encoding: The name of any Python codec.
-        skip_rows: How many lines at the start are a banner, whatever they hold.
-        skip_footer: How many non-empty lines at the end are a trailer.
-        names: The columns of files that have no header.
     """
 
     separator: str = ","
@@ -66,38 +141,19 @@ class Delimited(_TextLayout):
         if any(len(mark) != 1 or mark in "\r\n" for mark in marks) or self.separator == self.quote:
             raise ValueError("separator and quote must be different single characters")
 
-    def parse(self, content: Column) -> Column:
-        def table(lines: Column) -> Column:
-            error = self._undecodable(lines).when(self._ends_in_quotes(lines), "a quote stays open")
-            rows = F.transform(lines, lambda line: self._cells(line))
-            return bind(rows, lambda read: parsed_table(*split_off_header(read, self.names), error))
-
-        return bind(self._record_texts(self._body(content)), table)
-
-    def _record_texts(self, text: Column) -> Column:
-        """Cut text at the line ends outside quotes. An open quote runs to the end of the text."""
-        if self.quote is None:
-            return _lines(text)
-        separator, quote = regex_literal(self.separator), regex_literal(self.quote)
-        cell = rf"(?:{quote}{self._quoted_text}{quote}?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+"
-        record = rf"({cell}(?:{separator}{cell})*+)(?:\r?\n|\z)"
-        return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
+    @property
+    def _record_pattern(self) -> str:
+        return f"{self._first_and_next_cell}*+"
 
-    def _ends_in_quotes(self, records: Column) -> Column:
-        if self.quote is None:
-            return F.lit(False)
-        separator, quote = regex_literal(self.separator), regex_literal(self.quote)
-        closed_cell = rf"(?:{quote}{self._quoted_text}{quote}|(?!{quote}))[^{separator}]*+"
-        unfinished = rf"\A(?:{closed_cell}{separator})*+{quote}{self._quoted_text}\z"
-        return F.try_element_at(records, F.lit(-1)).rlike(unfinished)
+    def _record_pattern_within(self, most_cells: Column) -> Column:
+        return F.concat(F.lit(self._first_and_next_cell + "{0,"), most_cells - 1, F.lit("}+"))
 
     def _cells(self, record: Column) -> Column:
-        separator = regex_literal(self.separator)
         plain = F.split(record, _split_pattern(self.separator))
         if self.quote is None:
             return plain
-        quote = regex_literal(self.quote)
-        cell = F.lit(rf"(?:{quote}({self._quoted_text}){quote})?+([^{separator}]*+){separator}")
+        separator = regex_literal(self.separator)
+        cell = F.lit(rf"(?:{self._quoted_part('(')})?+([^{separator}]*+){separator}")
         ended = F.concat(record, F.lit(self.separator))
         unquoted = F.zip_with(
             F.regexp_extract_all(ended, cell, 1),
@@ -109,26 +165,30 @@ class Delimited(_TextLayout):
         return F.when(record.contains(self.quote), unquoted).otherwise(plain)
 
     @property
-    def _quoted_text(self) -> str:
+    def _first_and_next_cell(self) -> str:
+        """A pattern for a cell and a further one, which lacks how often the latter may come."""
+        separator = regex_literal(self.separator)
+        cell = _up_to_line_end_or(separator)
+        if self.quote is not None:
+            cell = rf"(?:{self._quoted_part('(?:')}|(?!{regex_literal(self.quote)})){cell}"
+        return rf"{cell}(?:{separator}{cell})"
+
+    def _quoted_part(self, group_start: str) -> str:
         quote = regex_literal(self.quote)
-        return rf"(?:[^{quote}]++|{quote}{quote})*+"
+        return rf"{quote}{group_start}(?:[^{quote}]++|{quote}{quote})*+){quote}"
 
 
 @dataclass(frozen=True, kw_only=True)
-class FixedWidth(_TextLayout):
+class FixedWidth(TextLayout):
     """Cells at fixed places. Text past the last width is ignored.
 
-    ``encoding``, ``skip_rows``, ``skip_footer`` and ``names`` are as for :class:`Delimited`.
-
     Attributes:
         widths: The width of each cell in code points.
         padding: The characters that are removed from both ends of a cell.
-        ignore_header: Whether the files have a header line although ``names`` are given.
     """
 
     widths: Sequence[int]
     padding: str = " "
-    ignore_header: bool = False
 
     def __post_init__(self) -> None:
         if not self.widths or min(self.widths) < 1:
@@ -136,26 +196,24 @@ class FixedWidth(_TextLayout):
         if self.names is not None and len(self.names) != len(self.widths):
             raise ValueError("there must be one name per width")
 
-    def parse(self, content: Column) -> Column:
-        def table(rows: Column) -> Column:
-            header, records = split_off_header(rows, None if self.ignore_header else self.names)
-            if self.names is not None:
-                header = F.when(header.isNotNull(), F.lit(list(self.names)))
-            return parsed_table(header, records, self._undecodable(rows))
-
-        lines = _lines(self._body(content))
-        return bind(F.transform(lines, lambda line: F.array(*self.cells(line))), table)
-
-    def cells(self, line: Column) -> list[Column]:
+    def cut_line(self, line: Column) -> list[Column]:
         """Cut one line into its cells."""
         return [
             F.btrim(F.substring(line, start, width), F.lit(self.padding))
             for start, width in zip(accumulate(self.widths, initial=1), self.widths)
         ]
 
+    @property
+    def _record_pattern(self) -> str:
+        return _up_to_line_end_or("")
+
+    def _cells(self, record: Column) -> Column:
+        return F.array(*self.cut_line(record))
+
 
-def _lines(text: Column) -> Column:
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+def _up_to_line_end_or(stop: str) -> str:
+    """A pattern for any text before a line end or a stop character. A CR alone is text."""
+    return rf"(?:[^{stop}\r\n]++|\r(?!\n))*+"
 
 
 def _split_pattern(separator: str) -> str:

@@ -1,29 +1,32 @@
 """Sheets of xlsx workbooks. A cell is its text, and a number is the text it is stored as."""
 
 import io
-from collections.abc import Iterator, Sequence
+import json
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from loadbay import storage
 from loadbay.formats.xlsx import WORKBOOK_ERRORS, Workbook
-from loadbay.functions.columns import bind, columns_except, with_fields
+from loadbay.functions.columns import columns_except, with_fields
 from loadbay.functions.display import column_letters
 from loadbay.sources.files import share_out
-from loadbay.sources.records import parsed_table, split_off_header
+from loadbay.sources.records import RECORDS_PER_PIECE, numbered_record, parsed_file
 from loadbay.tasks import flat_map
 
 _BYTES_PER_SHARE = 16 * 2**20
 _ROW_FIELDS = "row_no int, cells array<string>"
-_OPENED_TYPE = f"""struct<
-    sheets: array<struct<sheet_index: int, sheet_name: string, rows: array<struct<{_ROW_FIELDS}>>>>,
-    error: string
->"""
+_TABLE_FIELDS = "header array<string>, pieces array<string>, record_count int, widest int"
+_SHEETS_FIELDS = "sheets array<struct<sheet_index: int, sheet_name: string, pieces: array<string>>>"
+
+_Row = tuple[int, list[str]]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,30 +50,34 @@ class Worksheet:
     number_by_row: bool = False
 
     def parse(self, content: Column) -> Column:
-        def table(opened: Column) -> Column:
-            absent = F.when(F.size(opened["sheets"]) == 0, f"there is no sheet {self.sheet!r}")
-            error = F.coalesce(opened["error"], absent)
-            all_rows = F.get(opened["sheets"], 0)["rows"]
-            rows = F.filter(all_rows, lambda row: row["row_no"] > self.skip_rows)
-            return bind(rows, lambda below_titles: self._table(below_titles, error))
-
-        return bind(_open_sheets(content, self.sheet), table)
-
-    def _table(self, rows: Column, error: Column) -> Column:
-        header_rows = 1 if self.names is None else 0
-        rows = F.slice(rows, 1, F.greatest(F.size(rows) - self.skip_footer, F.lit(header_rows)))
-        header, records = split_off_header(rows["cells"], self.names)
-        if self.number_by_row:
-            records = F.transform(
-                F.slice(rows, header_rows + 1, F.size(rows)),
-                lambda row: F.struct(row["row_no"].alias("record_no"), row["cells"].alias("cells")),
-            )
-        return bind(header, lambda names: parsed_table(names, records, error, self.check_shape))
+        table = _read_each(content, self._read_table, _TABLE_FIELDS)
+        too_wide = table["widest"] > F.size(table["header"]) if self.check_shape else None
+        parts = (table[name] for name in ("header", "pieces", "record_count", "error"))
+        return parsed_file(*parts, too_wide)
+
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        return _unpack_rows(piece)
+
+    def _read_table(self, workbook: Workbook) -> dict:
+        places = [n for n, name in enumerate(workbook.sheet_names) if self.sheet in (n, name)]
+        if not places:
+            return {"error": f"there is no sheet {self.sheet!r}"}
+        rows = (row for row in workbook.rows(places[0]) if row[0] > self.skip_rows)
+        header = self.names or next(rows, (None, None))[1]
+        records = _without_last(rows, self.skip_footer)
+        if not self.number_by_row:
+            records = enumerate((cells for _, cells in records), start=1)
+        return {"header": header, **_pack_rows(records)}
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
-    """Add ``sheets`` with all their rows, or the ``error`` of a workbook that does not open."""
-    return with_fields(files, _open_sheets(F.col("content"), None))
+    """Add ``sheets`` for :func:`sheet_cells`, or the ``error`` of a workbook that does not open."""
+
+    def read_sheets(workbook: Workbook) -> dict:
+        tabs = enumerate(workbook.sheet_names)
+        return {"sheets": [(n, name, _pack_rows(workbook.rows(n))["pieces"]) for n, name in tabs]}
+
+    return with_fields(files, _read_each(F.col("content"), read_sheets, _SHEETS_FIELDS))
 
 
 def sheet_cells(opened: DataFrame) -> DataFrame:
@@ -79,7 +86,8 @@ def sheet_cells(opened: DataFrame) -> DataFrame:
     sheet = [*carried, "sheet_index", "sheet_name"]
     return (
         opened.select(*carried, F.inline("sheets"))
-        .select(*sheet, F.inline("rows"))
+        .select(*sheet, F.explode("pieces").alias("piece"))
+        .select(*sheet, F.inline(_unpack_rows(F.col("piece"))).alias("row_no", "cells"))
         .select(*sheet, "row_no", F.posexplode("cells").alias("place", "cell_text"))
         .where(F.col("cell_text") != "")
         .withColumn("column_no", F.col("place") + 1)
@@ -115,22 +123,45 @@ def stored_sheet_rows(workbooks: DataFrame, bytes_per_share: int = _BYTES_PER_SH
     return flat_map(share_out(shares), read_share, share, _ROW_FIELDS, carried)
 
 
-def _open_sheets(content: Column, wanted: int | str | None) -> Column:
-    """Parse the sheet with the wanted place or name, or all sheets for ``None``."""
-    result_type = DataType.fromDDL(_OPENED_TYPE)
+def _read_each(content: Column, read: Callable[[Workbook], dict], fields: str) -> Column:
+    """Return a struct with what ``read`` finds in each workbook, or with an ``error``."""
+    result_type = StructType.fromDDL(f"{fields}, error string")
     arrow_type = to_arrow_type(result_type)
 
-    def open_one(data: bytes | None) -> tuple:
+    def read_one(data: bytes | None) -> dict:
         if data is None:
-            return None, "there is no content"
+            return {"error": "there is no content"}
         try:
-            workbook = Workbook(io.BytesIO(data))
-            tabs = [tab for tab in enumerate(workbook.sheet_names) if wanted in (None, *tab)]
-            return [(index, name, list(workbook.rows(index))) for index, name in tabs], None
+            return read(Workbook(io.BytesIO(data)))
         except WORKBOOK_ERRORS as error:
-            return None, f"workbook does not open: {error}"
+            return {"error": f"workbook does not open: {error}"}
+
+    def read_batch(contents: pa.Array) -> pa.Array:
+        return pa.array([read_one(data.as_py()) for data in contents], arrow_type)
+
+    return F.arrow_udf(read_batch, result_type)(content)
 
-    def open_batch(contents: pa.Array) -> pa.Array:
-        return pa.array([open_one(data.as_py()) for data in contents], arrow_type)
 
-    return F.arrow_udf(open_batch, result_type)(content)
+def _without_last(rows: Iterable[_Row], count: int) -> Iterator[_Row]:
+    waiting = deque()
+    for row in rows:
+        waiting.append(row)
+        if len(waiting) > count:
+            yield waiting.popleft()
+
+
+def _pack_rows(rows: Iterable[_Row]) -> dict:
+    """Write rows as pieces of JSON, which take a fraction of the memory that their cells would."""
+    pieces, count, widest = [], 0, 0
+    for some in batched(rows, RECORDS_PER_PIECE):
+        pieces.append(json.dumps([[str(number), *cells] for number, cells in some]))
+        count += len(some)
+        widest = max(widest, *(len(cells) for _, cells in some))
+    return {"pieces": pieces, "record_count": count, "widest": widest}
+
+
+def _unpack_rows(piece: Column) -> Column:
+    rows = F.from_json(piece, "array<array<string>>", {"mode": "FAILFAST"})
+    return F.transform(
+        rows, lambda row: numbered_record(row[0].cast("int"), F.slice(row, 2, F.size(row)))
+    )

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.crypto import SealingKey
 from loadbay.plans.desk import SCHEMAS, table_path
+from loadbay.sources.records import parse_files
 
 # Made up for the tests.
 KEY = SealingKey(b"made-up-key-for-the-tests-000001")
@@ -46,6 +47,15 @@ def evaluate(spark, ddl, rows, column):
     return [row[0] for row in frame(spark, ddl, rows).select(column).collect()]
 
 
+def parse_whole(spark, layout, contents):
+    """Return each file's error, or else its header and its numbered records."""
+    parsed = parse_files(frame(spark, "content binary", contents), layout)
+    records = F.flatten(F.transform("pieces", lambda piece, n: layout.records(piece, n)))
+    files = parsed.select("error", "header", "record_count", records.alias("records")).collect()
+    assert all(file.error or file.record_count == len(file.records) for file in files)
+    return [file.error or [file.header, *map(tuple, file.records)] for file in files]
+
+
 def bag(rows, *columns):
     """Return rows as a multiset of tuples, to compare them in any order."""
     if hasattr(rows, "collect"):

@@ -10,10 +10,19 @@ from loadbay.sources.records import (
     LayoutByColumn,
     convert_records,
     file_records,
+    has_large_files,
     parse_files,
 )
 from loadbay.sources.text_layouts import Delimited, FixedWidth
-from tests.helpers import all_texts, bag, evaluate, frame, plan_of, session_settings
+from tests.helpers import (
+    all_texts,
+    bag,
+    frame,
+    largest_partition_share,
+    parse_whole,
+    plan_of,
+    session_settings,
+)
 from tests.plain_readers import Broken, split_records, without_banner_and_trailer
 
 MANY_NAMES = list("abcdefgh")
@@ -22,8 +31,10 @@ MANY_NAMES = list("abcdefgh")
 def read(spark, layout, *contents):
     """Return each file's error, or else its header and the cells of its records."""
     contents = [c.encode() if isinstance(c, str) else c for c in contents]
-    files = evaluate(spark, "content binary", contents, layout.parse(F.col("content")))
-    return [file.error or [file.header, *(r.cells for r in file.records)] for file in files]
+    return [
+        file if isinstance(file, str) else [file[0], *(cells for _, cells in file[1:])]
+        for file in parse_whole(spark, layout, contents)
+    ]
 
 
 def by_hand(text, separator=","):
@@ -33,9 +44,11 @@ def by_hand(text, separator=","):
         return "a quote stays open"
 
 
-def test_every_short_text_is_split_like_by_a_character_reader(spark):
+@pytest.mark.parametrize("records_per_piece", [1, 2, 5000])
+def test_every_short_text_is_split_like_by_a_character_reader(spark, records_per_piece):
+    layout = Delimited(names=MANY_NAMES, records_per_piece=records_per_piece)
     texts = all_texts('a",\r\n', 6)
-    assert read(spark, Delimited(names=MANY_NAMES), *texts) == [by_hand(text) for text in texts]
+    assert read(spark, layout, *texts) == [by_hand(text) for text in texts]
 
 
 def test_banner_and_trailer_are_physical_lines(spark):
@@ -132,15 +145,25 @@ def test_records_follow_the_header_of_their_own_file(spark):
     )
     layout = LayoutByColumn("kind", {"csv": Delimited(), "psv": Delimited(separator="|")})
     parsed = parse_files(files, layout)
-    records = file_records(parsed, ["a", "b.c"]).drop("kind")
+    records = file_records(parsed, layout, ["a", "b.c"]).drop("kind")
     assert bag(records) == bag([(1, 1, "1", "2"), (1, 2, "3", ""), (2, 1, None, "5")])
     assert parsed.where("id = 4").first().error == "unknown layout"
 
 
+def test_a_large_file_is_judged_whole_but_read_by_many_tasks(spark):
+    large = ("a\n" + "".join(f'"{n}\n"\n\n' for n in range(1, 100_001))).encode()
+    contents = [(1, large), (2, large + b"x,y"), (3, b"a\nsmall")]
+    parsed = parse_files(frame(spark, "id int, content binary", contents), Delimited())
+    assert has_large_files(parsed) and not has_large_files(parsed.where("id = 3"))
+    records = file_records(parsed, Delimited(), ["a"], share_large_files=True)
+    assert bag(records) == bag([(3, 1, "small"), *((1, n, f"{n}\n") for n in range(1, 100_001))])
+    assert largest_partition_share(records) < 0.1 + 1 / spark.sparkContext.defaultParallelism
+
+
 def test_parsing_happens_once_in_the_jvm_without_a_shuffle(spark):
     files = spark.range(1).select(F.concat(F.lit("a\n"), "id").cast("binary").alias("content"))
     parsed = HeaderRule(["a"]).apply(parse_files(files, Delimited()))
-    plan = plan_of(file_records(parsed, ["a"]).where("a <> ''"))
+    plan = plan_of(file_records(parsed, Delimited(), ["a"]).where("a <> ''"))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("tryValidateUTF8String") == 1
 

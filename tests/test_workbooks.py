@@ -4,14 +4,13 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadbay.formats.xlsx import Workbook
 from loadbay.operators.profiling import column_widths
 from loadbay.sinks.reports import PlacedTable, write_reports
 from loadbay.sinks.workbooks import append_tab, write_workbooks
 from loadbay.sources.workbooks import Worksheet, open_workbooks, sheet_cells, stored_sheet_rows
-from tests.helpers import all_texts, bag, evaluate, frame, make_workbook, make_zip
+from tests.helpers import all_texts, bag, frame, make_workbook, make_zip, parse_whole
 from tests.plain_readers import read_workbook, read_zip, sheet_rows
 
 MIXED_CELLS = """
@@ -26,8 +25,7 @@ STRINGS = '<si><t xml:space="preserve"> a_x000D_&amp; </t></si><si><t/></si>'
 
 
 def read(spark, layout, *contents):
-    files = evaluate(spark, "content binary", contents, layout.parse(F.col("content")))
-    return [file.error or [file.header, *map(tuple, file.records)] for file in files]
+    return parse_whole(spark, layout, contents)
 
 
 def sound_parts(content):
@@ -87,6 +85,12 @@ class TestReading:
             "there is no sheet 'Limits'",
         ]
 
+    def test_a_long_sheet_without_header_is_numbered_through_its_pieces(self, spark):
+        rows = [[str(n), '"\\é'] for n in range(12_000)]
+        layout = Worksheet(names=("a", "b"), skip_footer=2)
+        (table,) = read(spark, layout, make_workbook({"Long": rows}))
+        assert table == [["a", "b"], *enumerate(rows[:-2], start=1)]
+
     @pytest.mark.parametrize("numbered", [True, False])
     def test_shares_of_a_large_sheet_hold_each_row_once(self, numbered):
         starts = (f'<row r="{n}">' if numbered else "<row>" for n in range(1, 40_001))

@@ -3,6 +3,7 @@
 import posixpath
 import re
 import zipfile
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import count, islice
@@ -55,6 +56,11 @@ class Workbook:
                     if cells := self._cells(row, namespace):
                         yield row_no, cells
 
+    def check(self) -> None:
+        """Read all sheets, raising one of ``WORKBOOK_ERRORS`` if any of them is damaged."""
+        for sheet_index in range(len(self.sheet_names)):
+            deque(self.rows(sheet_index), maxlen=0)
+
     def save_with_sheet(self, stream: BinaryIO, name: str, sheet_xml: Iterable[bytes]) -> None:
         """Write a copy with one more tab. A taken name gets the first free number as a suffix."""
         taken = {existing.casefold() for existing in self.sheet_names}

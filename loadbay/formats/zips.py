@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 # What the standard library raises for bytes that are no sound archive.
@@ -21,9 +21,10 @@ DAMAGE_ERRORS = (
     ValueError,
 )
 
-# The members of an archive form one row, and a Spark row holds less than 2 GiB.
+# A member becomes one row, and a Spark row holds less than 2 GiB.
 MAX_UNPACKED_BYTES = 1536 * 2**20
 
+_HELD_AT_ONCE_BYTES = 32 * 2**20
 _COMPRESSION_LEVEL = 3
 _SIZES_FOLLOW_DATA = 0x08
 _CRC_POLYNOMIAL = 0xEDB88320
@@ -41,14 +42,23 @@ class Piece(NamedTuple):
     crc: int
 
 
-def read_members(content: bytes) -> list[tuple[str, bytes]]:
-    """Return path and bytes of every entry but folders, in stored order, checksums verified."""
+def read_members(content: bytes) -> tuple[list[str], Iterator[bytes]]:
+    """Return the paths and the bytes of all entries but folders, in stored order.
+
+    All checksums are verified before this returns. For that, a large archive is extracted twice
+    rather than held in memory.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            entries = file_entries(archive)
-            if sum(entry.file_size for entry in entries) > MAX_UNPACKED_BYTES:
-                raise DamagedArchive(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
-            return [(entry.filename, archive.read(entry)) for entry in entries]
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        entries = file_entries(archive)
+        paths, sizes = [e.filename for e in entries], [e.file_size for e in entries]
+        if max(sizes, default=0) > MAX_UNPACKED_BYTES:
+            raise DamagedArchive(f"a member unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+        if sum(sizes) <= _HELD_AT_ONCE_BYTES:
+            return paths, iter([archive.read(entry) for entry in entries])
+        for entry in entries:
+            archive.read(entry)
+        return paths, map(archive.read, entries)
     except DAMAGE_ERRORS as error:
         raise DamagedArchive(str(error)) from error
 

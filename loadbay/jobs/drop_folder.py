@@ -10,6 +10,7 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from loadbay.operators.ranking import first_per_key
 from loadbay.operators.routing import deliveries, taken_entries, with_landing_folder
 from loadbay.operators.schedule import Schedule
 from loadbay.operators.skew import skew_join
-from loadbay.operators.unpack import unpack, unpacked_objects
+from loadbay.operators.unpack import unpack
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.files import fetch_files, list_files
@@ -36,10 +37,11 @@ from loadbay.sources.records import (
     without_accepted_content,
 )
 from loadbay.sources.text_layouts import Delimited
-from loadbay.workspace import cached, scratch_folder
+from loadbay.workspace import cached, scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
+_DELIVERY = ["spec_id", "file_id"]
 _OBJECT = ["spec_id", "object_key"]
 _ORIGIN_SCHEMA = """
     spec_id bigint, object_key string, landed_name string, file_date string, run_date date,
@@ -60,6 +62,14 @@ _ARRIVAL_SCHEMA = """
 _BY_RUN_DATE = {"day": "run_date"}
 
 
+class _Work(NamedTuple):
+    """The deliveries that specs took, those of them that failed, and the objects that landed."""
+
+    taken: DataFrame
+    failed: DataFrame
+    landed: DataFrame
+
+
 @dataclass(frozen=True, kw_only=True)
 class DropFolder:
     """The workflow of some feeds, with all that it keeps below ``root``.
@@ -144,12 +154,11 @@ class DropFolder:
         Returns the run's report, with one row per spec. A spec without files is 'skipped'.
         """
         scope = _Scope(after or self.schedule.start, until, feeds)
-        landing = self._landing(scope.select(entries))
-        with landing as (unpacked, landed), self._reading(landed) as parsed:
-            self._quarantine(scope.name, unpacked, parsed)
-            self._replace_objects(self.records, self._records_of(parsed), landed)
-            self._replace_objects(self.manifest, landed, landed)
-            counts = _count_work(unpacked, landed, parsed, ["spec_id"])
+        with self._landing(scope.select(entries)) as work, self._reading(work.landed) as parsed:
+            self._quarantine(scope.name, work.failed, parsed)
+            self._replace_objects(self.records, self._records_of(parsed), work.landed)
+            self._replace_objects(self.manifest, work.landed, work.landed)
+            counts = _count_work(work, parsed, ["spec_id"])
             outcome = F.when(F.col("files_taken") > 0, "done").otherwise("skipped")
             report = (
                 self.specs.where(scope.has_feed)
@@ -171,9 +180,9 @@ class DropFolder:
     ) -> None:
         """Land files as :meth:`run` does, for a root whose files something else imports."""
         scope = _Scope(after or self.schedule.start, until, feeds)
-        with self._landing(scope.select(entries)) as (unpacked, landed):
-            self._replace_objects(self.manifest, landed, landed)
-            self._quarantine(scope.name, unpacked)
+        with self._landing(scope.select(entries)) as work:
+            self._quarantine(scope.name, work.failed)
+            self._replace_objects(self.manifest, work.landed, work.landed)
 
     def handle_arrivals(self, entries: DataFrame, batch: int | str) -> None:
         """Land and import one batch of entries as they arrive, whatever their modify time.
@@ -181,12 +190,11 @@ class DropFolder:
         A file lands in the folder for the end of the window of its ``arrived_at``, below its file
         id, so a name that is sent again replaces nothing. A replayed batch replaces itself.
         """
-        landing = self._landing(entries, on_arrival=True)
-        with landing as (unpacked, landed), self._reading(landed) as parsed:
-            self._quarantine(batch, unpacked, parsed)
+        with self._landing(entries, on_arrival=True) as work, self._reading(work.landed) as parsed:
+            self._quarantine(batch, work.failed, parsed)
             self.records.append(self._records_of(parsed), batch)
-            self.manifest.append(landed, batch)
-            counts = _count_work(unpacked, landed, parsed, ["file_id", "spec_id", "file_date"])
+            self.manifest.append(work.landed, batch)
+            counts = _count_work(work, parsed, ["file_id", "spec_id", "file_date"])
             status = F.when(F.col("files_failed") > 0, "failed").otherwise("landed")
             handled = counts.withColumnRenamed("objects_landed", "object_count")
             self.arrivals.append(handled.withColumn("status", status), batch)
@@ -197,12 +205,10 @@ class DropFolder:
         return Table.create(self.specs.sparkSession, f"{self.root}/{name}", schema, partition_by)
 
     @contextmanager
-    def _landing(
-        self, entries: DataFrame, on_arrival: bool = False
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Land entries, and lend out the unpacked deliveries and the landed objects for a block.
+    def _landing(self, entries: DataFrame, on_arrival: bool = False) -> Iterator[_Work]:
+        """Land entries, and lend out what was done for a block; afterwards those copies are gone.
 
-        Both are temporary copies that are gone afterwards.
+        A delivery of which any part fails to unpack lands nothing.
         """
         window_end = self.schedule.window_end("arrived_at" if on_arrival else "modified_at")
         routed = deliveries(entries, self.specs).withColumn("window_end", window_end)
@@ -211,11 +217,16 @@ class DropFolder:
             scratch_folder(entries.sparkSession, "landing") as scratch,
             cached(unpack(placed, self.key)) as unpacked,
         ):
+            errors = unpacked.dropna(subset="error").groupBy(_DELIVERY)
+            failures = stage(errors.agg(F.min("error").alias("error")), scratch)
+            results = skew_join(unpacked.where("is_object"), failures, _DELIVERY, "left_anti")
             if on_arrival:
-                objects = self._objects(unpacked, join_path("folder", "file_id", "name"))
+                objects = self._objects(results, join_path("folder", "file_id", "name"))
             else:
-                objects = self._not_superseded(self._objects(unpacked, join_path("folder", "name")))
-            yield unpacked, write_files(objects, f"{self.root}/landing", "object_key", scratch)
+                objects = self._not_superseded(self._objects(results, join_path("folder", "name")))
+            landed = write_files(objects, f"{self.root}/landing", "object_key", scratch)
+            taken = unpacked.where(F.col("member_no") == 0).drop("error")
+            yield _Work(taken, taken.join(failures, _DELIVERY), landed)
 
     def _reading(self, landed: DataFrame) -> AbstractContextManager[DataFrame]:
         """Lend out the landed files that are to be imported, as read from their folders."""
@@ -225,9 +236,9 @@ class DropFolder:
     def _records_of(self, parsed: DataFrame) -> DataFrame:
         return file_records(parsed, self.layout, self.columns, has_large_files(parsed))
 
-    def _objects(self, unpacked: DataFrame, object_key: Column) -> DataFrame:
+    def _objects(self, results: DataFrame, object_key: Column) -> DataFrame:
         """Return the winning result for each spec and object key."""
-        objects = unpacked_objects(unpacked).select(
+        objects = results.select(
             "spec_id",
             object_key.alias("object_key"),
             F.col("name").alias("landed_name"),
@@ -293,20 +304,14 @@ class _Scope:
         return entries.where(self.has_feed & in_range("modified_at", self.after, self.until))
 
 
-def _count_work(
-    unpacked: DataFrame, landed: DataFrame, parsed: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def _count_work(work: _Work, parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the files, failures, objects and records of each key in a single aggregation."""
-    failed = F.col("error").isNotNull()
-    stages = [
-        (unpacked, {"files_taken": F.lit(1), "files_failed": failed.cast("int")}),
-        (landed, {"objects_landed": F.lit(1)}),
-        (parsed.where(~failed), {"rows_imported": F.col("record_count")}),
-    ]
-    names = [name for _, counts in stages for name in counts]
-    tallies = [
-        rows.select(*keys, *(counts.get(name, F.lit(0)).alias(name) for name in names))
-        for rows, counts in stages
-    ]
-    together = reduce(DataFrame.unionByName, tallies)
-    return together.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    stages = {
+        "files_taken": (work.taken, F.lit(1)),
+        "files_failed": (work.failed, F.lit(1)),
+        "objects_landed": (work.landed, F.lit(1)),
+        "rows_imported": (parsed.where(F.isnull("error")), F.col("record_count")),
+    }
+    tallies = (rows.select(*keys, count.alias(name)) for name, (rows, count) in stages.items())
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    return together.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stages)).fillna(0)

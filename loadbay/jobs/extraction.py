@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import bind
 from loadbay.functions.crypto import SealingKey, seal, try_unseal
 from loadbay.functions.paths import base_name, join_path, sealed_name, stem
 from loadbay.functions.text import fingerprint
@@ -19,7 +18,7 @@ from loadbay.operators.openpgp import decrypt_with, encrypt_for
 from loadbay.operators.unpack import MAX_DEPTH, unpack_nested
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import quarantine
-from loadbay.sources.archives import open_archives
+from loadbay.sources.archives import with_members
 from loadbay.sources.keyring import Keyring
 from loadbay.workspace import cached, scratch_folder, stage
 
@@ -69,30 +68,24 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
     'ok', and a row with ``member_no`` 0 for each archive that is 'empty' or 'damaged'. If the paths
     within an archive get in each other's way, each of its members gets a numbered folder.
     """
-    has_error, member_path = F.col("error").isNotNull(), F.col("member.member_path")
-    opened = open_archives(files.select(_FILE))
-    with cached(opened.withColumn("content", F.when(has_error, F.col("content")))) as archives:
-        _quarantine(archives.where(has_error), F.col("error"), folder)
-        status = F.when(has_error, "damaged").when(F.size("members") == 0, "empty").otherwise("ok")
-        members = (
-            archives.withColumns({"status": status, "clash": _clash(F.col("members.member_path"))})
-            .select("*", F.posexplode_outer("members").alias("n", "member"))
-            .select(
-                "file_id",
-                F.coalesce(F.col("n") + 1, F.lit(0)).alias("member_no"),
-                member_path,
-                F.when(F.col("clash"), join_path(F.col("n") + 1, member_path))
-                .otherwise(member_path)
-                .alias("output_name"),
-                "status",
-                "member.content",
-            )
+    is_member, is_damaged = F.col("member_no") > 0, F.col("error").isNotNull()
+    accounted = with_members(files.select(_FILE)).where(is_member | (F.col("member_count") == 0))
+    numbered_path = F.when(F.col("paths_clash"), join_path("member_no", "member_path"))
+    with cached(accounted):
+        _quarantine(accounted.where(is_damaged), F.col("error"), folder)
+        outputs = accounted.select(
+            "file_id",
+            "member_no",
+            "member_path",
+            F.coalesce(numbered_path, "member_path").alias("output_name"),
+            F.when(is_member, "ok").when(is_damaged, "damaged").otherwise("empty").alias("status"),
+            F.when(is_member, F.col("content")).alias("content"),
         )
-        return _store_outputs(members, folder)
+        return _store_outputs(outputs, folder)
 
 
 def extract_nested(
-    files: DataFrame, key: SealingKey, folder: str, max_depth: int = MAX_DEPTH
+    files: DataFrame, key: SealingKey | Keyring, folder: str, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Unzip and unseal until only plain files remain, and store those.
 
@@ -139,14 +132,3 @@ def _store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
 def _quarantine(files: DataFrame, reason: Column, folder: str) -> None:
     rejected = files.select(*_FILE, reason.alias("reason"))
     quarantine(rejected, f"{folder}/quarantine")
-
-
-def _clash(paths: Column) -> Column:
-    """Tell whether a path repeats or is also a folder of another: sorted, those are neighbours."""
-    as_folders = F.sort_array(F.transform(paths, lambda path: F.concat(path, F.lit("/"))))
-
-    def any_within_previous(ordered: Column) -> Column:
-        within = F.transform(ordered, lambda path, n: F.get(ordered, n + 1).startswith(path))
-        return F.array_max(within)
-
-    return F.coalesce(bind(as_folders, any_within_previous), F.lit(False))

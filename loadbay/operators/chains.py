@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import as_column
-from loadbay.operators.skew import skew_join
+from loadbay.operators.skew import narrow_to_keys, skew_join
 from loadbay.workspace import new_folder, stage_counting
 
 
@@ -49,7 +49,8 @@ def _jump(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.select(
         F.col("start").alias("reached"), F.struct("reached", "hops", "outcome").alias("onward")
     )
-    return skew_join(walking, onward, ["reached"]).select(
+    needed = narrow_to_keys(onward, walking.select("reached"))
+    return skew_join(walking, needed, ["reached"]).select(
         "start",
         F.coalesce("onward.reached", "reached").alias("reached"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadbay.errors import SchemaMismatch
 from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.skew import is_small, skew_join
+from loadbay.operators.skew import is_small, narrow_to_keys, skew_join
 
 MATCHED = "matched"
 
@@ -56,7 +56,9 @@ class Lookup:
 
     def _attach_match(self, source: DataFrame) -> DataFrame:
         """Add the struct ``_match``, which is null for rows without a match."""
-        firsts = first_per_key(self._candidates(), self._lookup_keys, self.order_by)
+        asked = source.select(exact(self._source_keys)).toDF(*self._lookup_keys)
+        candidates = narrow_to_keys(self._candidates(), asked)
+        firsts = first_per_key(candidates, self._lookup_keys, self.order_by)
         return skew_join(source, firsts.select(*self._renamed_keys, self._match), self._source_keys)
 
     def _refuse_clashes(self, source: DataFrame) -> None:

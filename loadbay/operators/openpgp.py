@@ -6,7 +6,6 @@ ones. So the cipher runs in the JVM, and Python only frames packets and unwraps
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,46 +37,36 @@ def encrypt_for(files: DataFrame, recipients: Sequence[RsaKey]) -> DataFrame:
     carried = columns_except(files, "content")
     fields = "_handovers binary, _session_key binary, _payload binary"
     started = flat_map(files, start, ["content"], fields, carried)
-    blocks = _previous_blocks(F.col("_payload"))
-    chained = F.aes_encrypt(blocks, "_session_key", F.lit("CBC"), iv=F.lit(_ZERO_BLOCK))
+    chained = F.aes_encrypt(_previous_blocks(), "_session_key", F.lit("CBC"), iv=F.lit(_ZERO_BLOCK))
     inputs = ["_handovers", "_payload", F.substr(chained, F.lit(BLOCK_BYTES + 1))]
     return flat_map(started, finish, inputs, "content binary", carried)
 
 
-def decrypt_with(files: DataFrame, secret_keys: Sequence[RsaKey]) -> DataFrame:
+def decrypt_with(
+    files: DataFrame, secret_keys: Sequence[RsaKey], message: str | Column = "content"
+) -> DataFrame:
     """Add ``plain``, the file in each message; null if it is damaged or for another key."""
-    decrypted = decrypt_each(files, F.array("content"), secret_keys)
-    return decrypted.withColumn("plain", F.col("plains")[0]).drop("plains")
 
+    def start(content: bytes | None) -> Iterator[tuple]:
+        try:
+            yield openpgp.open_message(content or b"", secret_keys)
+        except MESSAGE_ERRORS:
+            yield None, None
+
+    def finish(payload: bytes | None, key_stream: bytes | None) -> Iterator[tuple]:
+        try:
+            yield (openpgp.read_payload(_add_key_stream(payload or b"", key_stream or b"")),)
+        except MESSAGE_ERRORS:
+            yield (None,)
 
-def decrypt_each(rows: DataFrame, messages: Column, secret_keys: Sequence[RsaKey]) -> DataFrame:
-    """Like :func:`decrypt_with` for an array of messages in each row; adds the array ``plains``."""
-
-    def open_one(message: bytes | None) -> tuple[bytes, bytes] | None:
-        with suppress(*MESSAGE_ERRORS):
-            return openpgp.open_message(message or b"", secret_keys)
-
-    def read_one(payload: bytes | None, key_stream: bytes | None) -> bytes | None:
-        with suppress(*MESSAGE_ERRORS):
-            return openpgp.read_payload(_add_key_stream(payload or b"", key_stream or b""))
-
-    def open_all(contents: list | None) -> Iterator[tuple]:
-        yield ([*map(open_one, contents or ())],)
-
-    def read_all(payloads: list, key_streams: list) -> Iterator[tuple]:
-        yield ([*map(read_one, payloads, key_streams)],)
-
-    def key_stream(message: Column) -> Column:
-        return F.aes_encrypt(_previous_blocks(message["payload"]), message["key"], F.lit("ECB"))
-
-    fields = "_opened array<struct<key: binary, payload: binary>>"
-    opened = flat_map(rows, open_all, [messages], fields, rows.columns)
-    inputs = [F.col("_opened.payload"), F.transform("_opened", key_stream)]
-    return flat_map(opened, read_all, inputs, "plains array<binary>", rows.columns)
+    fields = "_session_key binary, _payload binary"
+    opened = flat_map(files, start, [message], fields, files.columns)
+    key_stream = F.aes_encrypt(_previous_blocks(), "_session_key", F.lit("ECB"))
+    return flat_map(opened, finish, ["_payload", key_stream], "plain binary", files.columns)
 
 
-def _previous_blocks(payload: Column) -> Column:
-    return F.concat(F.lit(_ZERO_BLOCK), payload)
+def _previous_blocks() -> Column:
+    return F.concat(F.lit(_ZERO_BLOCK), "_payload")
 
 
 def _add_key_stream(data: bytes, key_stream: bytes) -> bytes:

@@ -41,10 +41,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, where ``left`` may be skewed and ``right`` has few rows per key.
 
-    If either side is small, this is a plain join that Spark broadcasts. Otherwise the left rows
-    of each hot key, null included, are spread over all tasks and its right rows are copied to
-    each of them. The salt is the row's input partition: unlike a random number it is the same
-    when a lost task is repeated, and unlike a hash it also separates exact copies.
+    If either side is small, a plain join cannot overload a task. Otherwise the left rows of each
+    hot key, null included, are spread over all tasks and its right rows are copied to each of
+    them. The salt is the row's input partition: unlike a random number it is the same when a lost
+    task is repeated, and unlike a hash it also separates exact copies.
 
     The result has the left columns, followed by the right ones other than the keys.
     """
@@ -67,6 +67,17 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     )
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Before a join, drop the rows of a large table whose key the small other side lacks.
+
+    The keys are broadcast, so the large table is scanned but hardly shuffled. If they are too many
+    for that, all rows stay.
+    """
+    if is_small(rows) or not is_small(keys):
+        return rows
+    return rows.join(keys.distinct(), keys.columns, "left_semi").select(exact(rows.columns))
+
+
 def cluster_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring the rows of each folder of a partitioned write together, so that it gets few files.
 

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import bind, columns_except, with_fields
+from loadbay.functions.columns import columns_except
 from loadbay.functions.crypto import SealingKey, try_unseal
 from loadbay.functions.paths import SEALED_EXTENSION, base_name, stem
-from loadbay.operators.openpgp import decrypt_each
-from loadbay.sources.archives import open_archives
+from loadbay.operators.openpgp import decrypt_with
+from loadbay.sources.archives import with_members
 from loadbay.sources.keyring import Keyring
 from loadbay.workspace import stage_counting
 
@@ -24,46 +24,32 @@ def has_ending(name: Column, ending: str) -> Column:
 
 
 def unpack(deliveries: DataFrame, key: SealingKey | Keyring | None) -> DataFrame:
-    """Unpack each file as its ``unzip`` and ``decrypt`` columns say, all or nothing.
+    """Unpack each file as its ``unzip`` and ``decrypt`` columns say.
 
     Unzipping replaces the file by its members under their base names. Decrypting then opens each,
-    as a seal or with a keyring as an OpenPGP message, and drops its extension. Adds ``objects``, an
-    array of ``name`` and ``content`` in stored order, or else ``error``. Only a file with an error
-    keeps its own content.
+    as a seal or with a keyring as an OpenPGP message, and drops its extension.
+
+    Each file keeps a row with ``member_no`` 0, and each member gets one. ``is_object`` marks the
+    results, which have their ``name`` and ``content``. A row that fails keeps its bytes and has an
+    ``error``.
     """
-    opened = open_archives(deliveries, only=F.col("unzip")).withColumnRenamed("error", "_damage")
-    members = F.transform("members", lambda m: _item(base_name(m["member_path"]), m["content"]))
-    whole = F.array(_item(F.col("file_name"), F.col("content")))
-    unzipped = F.when(F.col("unzip"), members).otherwise(whole)
-
-    decrypted = _with_plains(opened, F.when(F.col("decrypt"), unzipped["content"]), key)
-    unsealed = F.zip_with(unzipped, "plains", lambda item, plain: _item(stem(item["name"]), plain))
-
-    def outcome(items: Column) -> Column:
-        error = F.coalesce(
-            F.when(F.isnull("content"), "there is no content"),
-            "_damage",
-            F.when(F.exists(items, lambda item: item["content"].isNull()), "does not unseal"),
-        )
-        return F.struct(F.when(error.isNull(), items).alias("objects"), error.alias("error"))
-
-    items = F.when(F.col("decrypt"), unsealed).otherwise(unzipped)
-    return (
-        with_fields(decrypted, bind(items, outcome))
-        .withColumn("content", F.when(F.col("error").isNotNull(), F.col("content")))
-        .select(*deliveries.columns, "objects", "error")
+    is_object = (F.col("member_no") > 0) | ~F.col("unzip")
+    is_encrypted = is_object & F.col("decrypt")
+    unzipped = with_members(deliveries, only=F.col("unzip"))
+    name = F.coalesce(base_name("member_path"), "file_name")
+    failure = F.when(is_encrypted & F.isnull("plain"), "does not unseal")
+    return _with_plain(unzipped, F.when(is_encrypted, F.col("content")), key).select(
+        *columns_except(deliveries, "content"),
+        "member_no",
+        is_object.alias("is_object"),
+        F.when(is_encrypted, stem(name)).otherwise(name).alias("name"),
+        F.coalesce("plain", "content").alias("content"),
+        F.coalesce("error", failure).alias("error"),
     )
 
 
-def unpacked_objects(unpacked: DataFrame) -> DataFrame:
-    """Return one row per object that files unpacked to: ``member_no``, ``name`` and ``content``."""
-    carried = columns_except(unpacked, "content", "objects", "error")
-    numbered = unpacked.select(*carried, F.posexplode("objects").alias("member_no", "object"))
-    return numbered.select(*carried, "member_no", "object.*")
-
-
 def unpack_nested(
-    files: DataFrame, key: SealingKey, folder: str, max_depth: int = MAX_DEPTH
+    files: DataFrame, key: SealingKey | Keyring, folder: str, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Open '.zip' and unseal '.gpg' items, again and again, until only plain files remain.
 
@@ -75,7 +61,6 @@ def unpack_nested(
     Every few layers the items are staged in ``folder``, which shares the members of a large
     archive out among tasks. Later passes read only what is still wrapped.
     """
-    secret = key.column(files.sparkSession)
     items = files.select(
         *columns_except(files, "file_name"),
         F.col("file_name").alias("name"),
@@ -87,60 +72,47 @@ def unpack_nested(
     finished, wrapped = [], True
     while wrapped:
         for _ in range(_LAYERS_PER_PASS):
-            items = _peel(items, secret, max_depth)
+            items = _peel(items, key, max_depth)
         staged, wrapped = stage_counting(items, folder, F.isnull("status"))
         finished.append(staged.where(F.col("status").isNotNull()))
         items = staged.where(F.isnull("status"))
     return reduce(DataFrame.unionByName, finished)
 
 
-def _with_plains(rows: DataFrame, encrypted: Column, key: SealingKey | Keyring | None) -> DataFrame:
-    """Add ``plains``, with the bytes inside each element of an array, or null where it fails."""
+def _with_plain(rows: DataFrame, encrypted: Column, key: SealingKey | Keyring | None) -> DataFrame:
+    """Add ``plain``, the bytes inside an encrypted value, or null if it does not open."""
+    if key is None:
+        return rows.withColumn("plain", F.lit(None).cast("binary"))
     if isinstance(key, Keyring):
-        return decrypt_each(rows, encrypted, key.secret_keys())
-    secret = F.lit(None).cast("binary") if key is None else key.column(rows.sparkSession)
-    plains = F.transform(encrypted, lambda sealed: try_unseal(sealed, F.col("_key")))
-    return rows.withColumn("_key", secret).withColumn("plains", plains).drop("_key")
+        return decrypt_with(rows, key.secret_keys(), encrypted)
+    return rows.withColumn("plain", try_unseal(encrypted, key.column(rows.sparkSession)))
 
 
-def _peel(items: DataFrame, secret: Column, max_depth: int) -> DataFrame:
+def _peel(items: DataFrame, key: SealingKey | Keyring, max_depth: int) -> DataFrame:
     """Replace each item without a status by what is inside it; pass the others through."""
     name, is_open = F.col("name"), F.isnull("status")
-    inner_name = F.left(name, F.length(name) - len(SEALED_EXTENSION)).alias("member_path")
-    unsealed = F.array(F.struct(inner_name, try_unseal("content", secret).alias("content")))
-    inside = F.when(
-        is_open & has_ending(name, SEALED_EXTENSION),
-        F.when(unsealed[0]["content"].isNotNull(), unsealed),
-    ).otherwise(F.col("members"))
-
-    child, depth = F.col("_child"), F.col("depth") + 1
-    replacements = {
-        "name": child["member_path"],
-        "content": child["content"],
-        "trail": F.concat("trail", F.lit("!"), child["member_path"]),
-        "place": F.array_append("place", F.col("_number") + 1),
-        "depth": depth,
+    is_archive = is_open & has_ending(name, ".zip")
+    sealed = F.when(is_open & has_ending(name, SEALED_EXTENSION), F.col("content"))
+    is_member = F.col("member_no") > 0
+    is_inner = is_member | F.col("plain").isNotNull()
+    inner_name = F.coalesce("member_path", F.left(name, F.length(name) - len(SEALED_EXTENSION)))
+    inner = {
+        "name": inner_name,
+        "content": F.coalesce("plain", "content"),
+        "trail": F.concat("trail", F.lit("!"), inner_name),
+        "place": F.array_append("place", F.col("member_no")),
+        "depth": F.col("depth") + 1,
+        "status": _status(inner_name, F.col("depth") + 1, max_depth),
     }
-    stays = child.isNull()
-    columns = {key: F.when(stays, F.col(key)).otherwise(new) for key, new in replacements.items()}
-    columns["status"] = F.when(stays, F.coalesce("status", F.lit("failed"))).otherwise(
-        _status(child["member_path"], depth, max_depth)
-    )
-    return (
-        open_archives(items, only=is_open & has_ending(name, ".zip"))
-        .where(F.isnull("members") | (F.size("members") > 0))
-        .select(*items.columns, inside.alias("_inside"))
-        .select(*items.columns, F.posexplode_outer("_inside").alias("_number", "_child"))
-        .withColumns(columns)
-        .select(items.columns)
-    )
+    outer = {column: F.col(column) for column in inner}
+    outer["status"] = F.coalesce("status", F.lit("failed"))
+    opened = with_members(items, only=is_archive)
+    remaining = opened.where(~is_archive | is_member | F.col("error").isNotNull())
+    peeled = {column: F.when(is_inner, inner[column]).otherwise(outer[column]) for column in inner}
+    return _with_plain(remaining, sealed, key).withColumns(peeled).select(items.columns)
 
 
 def _status(name: Column, depth: Column, max_depth: int) -> Column:
     """'plain', 'failed', or null for an item that is yet to be unwrapped."""
     is_wrapped = has_ending(name, ".zip") | has_ending(name, SEALED_EXTENSION)
     return F.when(~is_wrapped, "plain").when(depth >= max_depth, "failed")
-
-
-def _item(name: Column, content: Column) -> Column:
-    return F.struct(name.alias("name"), content.alias("content"))

@@ -5,6 +5,7 @@ compressed by all tasks, and only the compressed pieces meet in the task that wr
 """
 
 import io
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from loadbay.sinks.archives import compress_parts, store_archives
 from loadbay.tasks import flat_map, task_count
 from loadbay.workspace import qualify, scratch_folder
 
+log = logging.getLogger(__name__)
+
 MAX_DATA_ROWS = xlsx_parts.MAX_ROWS - 1
 
 _ROWS_PER_BLOCK = 20_000
@@ -81,7 +84,9 @@ def write_workbooks(
         )
         sheets = sheets.withColumns({"sheet_name": name, "settings": F.lit("")})
         manifest = write_sheets(sheets, fragments, styles, root, manifest_folder)
-        return WorkbookExport(numbered.count(), manifest)
+        export = WorkbookExport(numbered.count(), manifest)
+    log.info("exported %d rows to workbooks in %s", export.rows_written, root)
+    return export
 
 
 def append_tab(files: DataFrame, result: DataFrame, sheet_name: str, folder: str) -> DataFrame:
@@ -99,9 +104,7 @@ def append_tab(files: DataFrame, result: DataFrame, sheet_name: str, folder: str
         sheet_xml, extended = list(_sheet_xml(row_files)), io.BytesIO()
         try:
             workbook = Workbook(io.BytesIO(content or b""))
-            for index in range(len(workbook.sheet_names)):
-                for _ in workbook.rows(index):
-                    pass
+            workbook.check()
             workbook.save_with_sheet(extended, sheet_name, sheet_xml)
         except WORKBOOK_ERRORS as error:
             yield content, f"workbook does not open: {error}"

@@ -2,6 +2,7 @@
 
 import zipfile
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,39 +13,44 @@ from loadbay.functions.columns import columns_except
 from loadbay.sources.files import sha256_of, share_out
 from loadbay.tasks import flat_map, task_count
 
-_OPENED_FIELDS = "members array<struct<member_path: string, content: binary>>, error string"
+_MEMBER_FIELDS = """
+    member_no int, member_path string, content binary, member_count int, paths_clash boolean,
+    error string
+"""
 _BYTES_PER_SHARE = 64 * 2**20
 
 
-def open_archives(files: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add ``members``, or the ``error`` of an archive that has no content or is damaged.
+def with_members(files: DataFrame, only: Column | None = None) -> DataFrame:
+    """Return each file with ``member_no`` 0, followed by its members as rows of their own.
 
-    An archive is judged whole: one member that fails its checksum leaves no members at all.
-    Files for which ``only`` is false are not opened, and have null in both columns.
+    A member has its number from 1, its ``member_path`` and its own ``content``. All rows of an
+    archive have its ``member_count``, and ``paths_clash`` if two members could not both be stored
+    under their path. An archive is judged whole: if it has no content or any member is damaged,
+    its only row has an ``error``. Files for which ``only`` is false are not opened.
     """
 
     def open_one(wanted: bool, content: bytes | None) -> Iterator[tuple]:
-        if not wanted:
-            yield None, None
-        elif content is None:
-            yield None, "there is no content"
-        else:
-            try:
-                yield read_members(content), None
-            except DamagedArchive as damage:
-                yield None, f"archive is damaged: {damage}"
-
-    wanted = F.lit(True) if only is None else only
-    inputs = [wanted, F.when(wanted, F.col("content"))]
-    return flat_map(files, open_one, inputs, _OPENED_FIELDS, keep=files.columns)
-
-
-def archive_members(opened: DataFrame) -> DataFrame:
-    """Turn opened archives into files with ``member_no`` (from 1), ``member_path`` and content."""
-    carried = columns_except(opened, "content", "members", "error")
-    return opened.select(*carried, F.posexplode("members").alias("place", "member")).select(
-        *carried, (F.col("place") + 1).alias("member_no"), "member.*"
-    )
+        paths, members, error = [], (), None
+        try:
+            if content is None:
+                error = "there is no content"
+            elif wanted:
+                paths, members = read_members(content)
+        except DamagedArchive as damage:
+            error = f"archive is damaged: {damage}"
+        about_archive = len(paths), _clash(paths), error
+        yield 0, None, content, *about_archive
+        for number, member in enumerate(zip(paths, members), start=1):
+            yield number, *member, *about_archive
+
+    inputs = [F.lit(True) if only is None else only, "content"]
+    return flat_map(files, open_one, inputs, _MEMBER_FIELDS, keep=columns_except(files, "content"))
+
+
+def archive_members(files: DataFrame) -> DataFrame:
+    """Replace sound archives by their members, as files with ``member_no`` and ``member_path``."""
+    members = with_members(files).where(F.col("member_no") > 0)
+    return members.select(*columns_except(files, "content"), "member_no", "member_path", "content")
 
 
 def hash_stored_members(archives: DataFrame, bytes_per_share: int = _BYTES_PER_SHARE) -> DataFrame:
@@ -75,3 +81,9 @@ def hash_stored_members(archives: DataFrame, bytes_per_share: int = _BYTES_PER_S
         "member_path string, size_bytes bigint, sha256 string",
         keep=columns_except(archives, "path", "size_bytes"),
     )
+
+
+def _clash(paths: list[str]) -> bool:
+    """Tell whether a path repeats or is also a folder of another: sorted, those are neighbours."""
+    as_folders = sorted(f"{path}/" for path in paths)
+    return any(following.startswith(path) for path, following in pairwise(as_folders))

@@ -31,7 +31,7 @@ class Layout(Protocol):
     """A way in which the bytes of a file hold a header and records."""
 
     def parse(self, content: Column) -> Column:
-        """Judge a file and cut it into pieces; see :func:`parsed_file`."""
+        """Check a file and cut it into pieces; see :func:`parsed_file`."""
 
     def records(self, piece: Column, piece_no: Column) -> Column:
         """Split the piece with a number, from 0, into an array of :func:`numbered_record`."""

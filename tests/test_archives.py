@@ -13,7 +13,7 @@ from loadbay.jobs import extraction
 from loadbay.jobs.delivery import deliver
 from loadbay.sinks.archives import zip_files
 from loadbay.sinks.table import Table
-from loadbay.sources.archives import archive_members, hash_stored_members, open_archives
+from loadbay.sources.archives import archive_members, hash_stored_members
 from tests.brute_force import fingerprint
 from tests.helpers import KEY, OTHER_KEY, Gcm, bag, frame, make_zip, tree
 from tests.plain_readers import read_zip, split_records
@@ -52,20 +52,28 @@ def test_no_damaged_byte_raises_anything_but_damage(method):
             # Corrupted on purpose.
             damaged = sound[:place] + bytes([sound[place] ^ mask]) + sound[place + 1 :]
             try:
-                assert all(content == b"text" * 20 for _, content in zips.read_members(damaged))
+                assert all(content == b"text" * 20 for content in zips.read_members(damaged)[1])
             except zips.DamagedArchive:
                 pass
 
 
-def test_an_archive_too_large_for_a_row_is_refused_unopened(monkeypatch):
+def test_a_member_too_large_for_a_row_is_refused_unopened(monkeypatch):
     monkeypatch.setattr(zips, "MAX_UNPACKED_BYTES", 100)
     with pytest.raises(zips.DamagedArchive, match="more than 100 bytes"):
         zips.read_members(make_zip({"zeros": bytes(101)}))
 
 
+def test_a_large_archive_is_verified_before_any_member_is_handed_out(monkeypatch):
+    monkeypatch.setattr(zips, "_HELD_AT_ONCE_BYTES", 1)
+    with pytest.raises(zips.DamagedArchive):
+        zips.read_members(BAD_CHECKSUM)
+    paths, members = zips.read_members(make_zip({"a": b"12", "b": b"3"}))
+    assert list(zip(paths, members)) == [("a", b"12"), ("b", b"3")]
+
+
 def test_members_are_files_of_their_own(spark):
     files = frame(spark, FILES, [(1, "a.zip", make_zip({"d/": b"", "d/x": b"1"})), (2, "b", b"")])
-    assert archive_members(open_archives(files)).collect() == [(1, "a.zip", 1, "d/x", b"1")]
+    assert archive_members(files).collect() == [(1, "a.zip", 1, "d/x", b"1")]
 
 
 def test_extraction_accounts_for_every_archive_and_stays_in_its_folder(spark, tmp_path):

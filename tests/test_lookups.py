@@ -189,6 +189,14 @@ def test_only_a_small_lookup_is_broadcast(spark, request):
     assert "Broadcast" not in plan_of(lookup.enrich(spark.range(100)))
 
 
+def test_a_small_source_filters_a_large_lookup_before_any_shuffle(spark):
+    rows = spark.range(3_000_000).selectExpr("id DIV 2 AS key", "id AS name")
+    lookup = Lookup(rows=rows, on=["key"], columns=["name"], order_by=[F.desc("name")])
+    enriched = lookup.enrich(frame(spark, "key bigint", [7, 7, -1, None]))
+    assert "LeftSemi, BuildRight" in plan_of(enriched).rpartition("WindowGroupLimit")[2]
+    assert bag(enriched, "key", "name") == bag([(7, 15), (7, 15), (-1, None), (None, None)])
+
+
 def test_first_rows_are_picked_before_the_shuffle(spark):
     plan = plan_of(
         first_per_key(spark.range(100).withColumn("key", F.col("id") % 3), ["key"], ["id"])

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 _WINDOW = ["feed", "window_end"]
 _WINDOW_SCHEMA = "feed string, window_end timestamp_ntz"
+_FILE_SCHEMA = f"""
+    {_WINDOW_SCHEMA}, file_id bigint, file_name string, size_bytes bigint, content binary
+"""
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,8 @@ class CatchUp:
     @property
     def files(self) -> Table:
         """The picked-up files with their bytes, stored by feed and window."""
-        schema = f"{_WINDOW_SCHEMA}, file_id bigint, file_name string, content binary"
         folders = {"from_feed": "feed", "window": "window_end"}
-        return Table.create(self.specs.sparkSession, f"{self.root}/files", schema, folders)
+        return Table.create(self.specs.sparkSession, f"{self.root}/files", _FILE_SCHEMA, folders)
 
     @property
     def run_log(self) -> Table:
@@ -61,7 +63,8 @@ class CatchUp:
         taken = taken_entries(due, self.specs)
         windowed = taken.withColumn("window_end", self.schedule.window_end("modified_at"))
         picked_up = skew_join(windowed, self._pending(through), _WINDOW, "left_semi")
-        return self.files.replace_partitions(picked_up)["rows"]
+        measured = picked_up.withColumn("size_bytes", F.octet_length("content"))
+        return self.files.replace_partitions(measured)["rows"]
 
     def log_stored(self, through: datetime) -> int:
         """Log the unlogged windows with the counts of what is stored for them."""
@@ -69,10 +72,7 @@ class CatchUp:
         stored = (
             files.read(files.partitions_of(pending))
             .groupBy(_WINDOW)
-            .agg(
-                F.count("*").alias("file_count"),
-                F.sum(F.octet_length("content")).alias("byte_count"),
-            )
+            .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("byte_count"))
         )
         logged = self.run_log.append(pending.join(stored, _WINDOW, "left").fillna(0).repartition(1))
         log.info("logged %d windows through %s", logged, through)

@@ -166,7 +166,7 @@ class Table:
             counts = self._stage(rows, swap.staged, tallies or {}, cluster=not few_folders)
             if verify:
                 require_equal_counts(counts["rows"], self._count_staged(swap.staged), self)
-            written = counts.pop("partitions")
+            written = counts.pop("partitions") or ([] if self.partition_by else [""])
             batch_name = swap.name if batch is None else quote(str(batch), safe="")
             places = {name: f"{_data_folder(name)}/{_BATCH}={batch_name}" for name in written}
             superseded = {

@@ -1,5 +1,6 @@
 """Parameterised SQL, as the source of a copy or an export."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -14,7 +15,8 @@ class Query:
     """Spark SQL text with its parameters.
 
     Attributes:
-        text: The query, with ``:name`` for a parameter and ``{name}`` for one of the ``tables``.
+        text: The query, with ``:name`` or ``%(name)s`` for a parameter, and ``{name}`` for one of
+            the ``tables``.
         parameters: Values, which never become part of the text. A time without zone is UTC.
         tables: DataFrames that the query reads besides the catalog's tables, such as the tables
             of a database. Spark pushes filters and column lists down to them.
@@ -31,7 +33,8 @@ class Query:
     def rows(self, spark: SparkSession) -> DataFrame:
         """Return the whole result."""
         values = {name: _parameter(spark, value) for name, value in self.parameters.items()}
-        return spark.sql(self.text, args=values, **self.tables)
+        text = re.sub(r"%\((\w+)\)s", r":\1", self.text) if values else self.text
+        return spark.sql(text, args=values, **self.tables)
 
     def first_row(self, spark: SparkSession) -> DataFrame:
         """Return exactly one row: ``found`` and the result's first row, null if there is none.
@@ -41,6 +44,11 @@ class Query:
         first = self.rows(spark).limit(1).agg(F.first(F.struct("*")).alias("_row"))
         return first.select(F.col("_row").isNotNull().alias("found"), "_row.*")
 
+    def is_ready(self, spark: SparkSession) -> bool:
+        """Use the query as a probe: tell whether it has a first row whose first column is 1."""
+        first = self.rows(spark).first()
+        return first is not None and first[0] == 1
+
 
 def _parameter(spark: SparkSession, value: Any) -> Any:
     """Bind a time without zone as ``timestamp_ntz``; PySpark would take it as machine time."""

@@ -18,7 +18,12 @@ from loadbay.formats.xlsx import WORKBOOK_ERRORS, Workbook
 from loadbay.functions.columns import columns_except, with_fields
 from loadbay.functions.display import column_letters
 from loadbay.sources.files import share_out
-from loadbay.sources.records import RECORDS_PER_PIECE, numbered_record, parsed_file
+from loadbay.sources.records import (
+    RECORDS_PER_PIECE,
+    numbered_record,
+    parsed_file,
+    without_accepted_content,
+)
 from loadbay.tasks import flat_map
 
 _BYTES_PER_SHARE = 16 * 2**20
@@ -50,19 +55,43 @@ class Worksheet:
     number_by_row: bool = False
 
     def parse(self, content: Column) -> Column:
-        table = _read_each(content, self._read_table, _TABLE_FIELDS)
-        too_wide = table["widest"] > F.size(table["header"]) if self.check_shape else None
-        parts = (table[name] for name in ("header", "pieces", "record_count", "error"))
-        return parsed_file(*parts, too_wide)
+        def read_own_sheet(workbook: Workbook) -> dict:
+            for index, _ in _find_sheets(workbook, [self.sheet]):
+                return self._read_table(workbook, index)
+            return {"error": f"there is no sheet {self.sheet!r}"}
+
+        table = _read_each(content, read_own_sheet, _TABLE_FIELDS)
+        return self._with_verdict(table, table["error"])
+
+    def parse_sheets(
+        self, files: DataFrame, sheets: Sequence[int | str] | None = None
+    ) -> DataFrame:
+        """Parse several sheets of each workbook, or all, each as if it were a file of its own.
+
+        The result is like that of ``parse_files``, with ``sheet_name``. A workbook that does not
+        open, or has none of the sheets, keeps one row with an error and its content.
+        """
+
+        def read_sheets(workbook: Workbook) -> dict:
+            found = _find_sheets(workbook, sheets)
+            tables = [{"name": name, **self._read_table(workbook, n)} for n, name in found]
+            return {"tables": tables, "error": None if tables else "there is no such sheet"}
+
+        fields = f"tables array<struct<name string, {_TABLE_FIELDS}>>"
+        opened = with_fields(files, _read_each(F.col("content"), read_sheets, fields))
+        per_sheet = without_accepted_content(opened).withColumn("table", F.explode_outer("tables"))
+        parsed = per_sheet.withColumn("parsed", self._with_verdict(F.col("table"), F.col("error")))
+        return parsed.select(*files.columns, F.col("table.name").alias("sheet_name"), "parsed.*")
 
     def records(self, piece: Column, piece_no: Column) -> Column:
         return _unpack_rows(piece)
 
-    def _read_table(self, workbook: Workbook) -> dict:
-        places = [n for n, name in enumerate(workbook.sheet_names) if self.sheet in (n, name)]
-        if not places:
-            return {"error": f"there is no sheet {self.sheet!r}"}
-        rows = (row for row in workbook.rows(places[0]) if row[0] > self.skip_rows)
+    def _with_verdict(self, table: Column, error: Column) -> Column:
+        too_wide = table["widest"] > F.size(table["header"]) if self.check_shape else None
+        return parsed_file(table["header"], table["pieces"], table["record_count"], error, too_wide)
+
+    def _read_table(self, workbook: Workbook, sheet_index: int) -> dict:
+        rows = (row for row in workbook.rows(sheet_index) if row[0] > self.skip_rows)
         header = self.names or next(rows, (None, None))[1]
         records = _without_last(rows, self.skip_footer)
         if not self.number_by_row:
@@ -142,6 +171,12 @@ def _read_each(content: Column, read: Callable[[Workbook], dict], fields: str) -
     return F.arrow_udf(read_batch, result_type)(content)
 
 
+def _find_sheets(workbook: Workbook, wanted: Sequence[int | str] | None) -> list[tuple[int, str]]:
+    """Return place and name of the sheets that are wanted by either; ``None`` wants all."""
+    tabs = enumerate(workbook.sheet_names)
+    return [tab for tab in tabs if wanted is None or set(tab) & set(wanted)]
+
+
 def _without_last(rows: Iterable[_Row], count: int) -> Iterator[_Row]:
     waiting = deque()
     for row in rows:

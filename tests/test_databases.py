@@ -62,6 +62,12 @@ def test_parameters_are_values_and_never_text(spark, new_york_session):
     assert query.with_parameters(note="", at=ROWS[0][3]).first_row(spark).collect() == [(True, 1)]
 
 
+def test_a_probe_is_ready_only_if_its_first_value_is_one(spark):
+    probe = Query("SELECT id FROM range(3) WHERE id >= %(least)s ORDER BY id")
+    ready = [probe.with_parameters(least=least).is_ready(spark) for least in range(4)]
+    assert ready == [False, True, False, False]
+
+
 def test_a_query_runs_in_its_database_and_its_status_is_recorded(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS desk")
     spark.sql("CREATE OR REPLACE VIEW desk.notes AS VALUES (''), (NULL) t(note)")

@@ -28,7 +28,7 @@ from loadbay.jobs.lookup_load import LookupReport, SplitTables, load_through_loo
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.reconcile import drifted_rows, reconcile
 from loadbay.operators.steps import Constant, Filter
-from loadbay.sinks.table import Table
+from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import HeaderRule
 from loadbay.sources.text_layouts import Delimited
 from tests.helpers import bag, frame, tree
@@ -119,6 +119,12 @@ class TestLoadModes:
             assert load(rows, table, AppendBatch(batch)) == LoadReport(4)
         assert bag(table.read()) == bag(START * 3)
 
+    def test_a_rerun_without_rejects_clears_those_of_the_first_run(self, spark, tmp_path):
+        rejected = frame(spark, "reason string", ["wrong key"])
+        for rows in (rejected, rejected.limit(0)):
+            quarantine(rows, tmp_path, batch="monday")
+        assert Table.open(spark, tmp_path).count() == 0
+
     def test_truncating_leaves_no_old_row_even_for_an_empty_load(self, spark, table):
         with pytest.raises(SchemaMismatch):
             load(frame(spark, "other int", [1]), table, Truncate())

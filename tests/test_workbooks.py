@@ -9,6 +9,7 @@ from loadbay.formats.xlsx import Workbook
 from loadbay.operators.profiling import column_widths
 from loadbay.sinks.reports import PlacedTable, write_reports
 from loadbay.sinks.workbooks import append_tab, write_workbooks
+from loadbay.sources.records import file_records
 from loadbay.sources.workbooks import Worksheet, open_workbooks, sheet_cells, stored_sheet_rows
 from tests.helpers import all_texts, bag, frame, make_workbook, make_zip, parse_whole
 from tests.plain_readers import read_workbook, read_zip, sheet_rows
@@ -85,6 +86,16 @@ class TestReading:
             "there is no sheet 'Limits'",
         ]
 
+    def test_several_sheets_are_tables_of_their_own(self, spark):
+        sheets = {"One": [["a", "b"], ["1", "2"]], "Empty": "", "Three": [["b"], ["3"]]}
+        files, layout = frame(spark, "content binary", [make_workbook(sheets), b""]), Worksheet()
+        parsed = layout.parse_sheets(files)
+        records = file_records(parsed, layout, ["a", "b"])
+        assert records.collect() == [("One", 1, "1", "2"), ("Three", 1, None, "3")]
+        assert bag(parsed.dropna(subset="error"), "sheet_name") == bag([("Empty",), (None,)])
+        chosen = layout.parse_sheets(files.limit(1), [2, "One", "Absent"])
+        assert bag(chosen, "sheet_name") == bag([("One",), ("Three",)])
+
     def test_a_long_sheet_without_header_is_numbered_through_its_pieces(self, spark):
         rows = [[str(n), '"\\é'] for n in range(12_000)]
         layout = Worksheet(names=("a", "b"), skip_footer=2)

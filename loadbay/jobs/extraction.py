@@ -19,10 +19,13 @@ from loadbay.operators.unpack import MAX_DEPTH, unpack_nested
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import quarantine
 from loadbay.sources.archives import with_members
+from loadbay.sources.files import share_out
 from loadbay.sources.keyring import Keyring
 from loadbay.workspace import cached, scratch_folder, stage
 
 _FILE = ["file_id", "file_name", "content"]
+# The members of an archive that has more than this are written by all tasks.
+_MEMBERS_PER_TASK = 1000
 
 
 def encrypt_to_folder(
@@ -73,7 +76,9 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
     numbered_path = F.when(F.col("paths_clash"), join_path("member_no", "member_path"))
     with cached(accounted):
         _quarantine(accounted.where(is_damaged), F.col("error"), folder)
-        outputs = accounted.select(
+        is_crowded = F.col("member_count") > _MEMBERS_PER_TASK
+        balanced = accounted.where(~is_crowded).unionByName(share_out(accounted.where(is_crowded)))
+        outputs = balanced.select(
             "file_id",
             "member_no",
             "member_path",

@@ -56,9 +56,9 @@ def list_files(
     )
 
 
-def share_out(manifest: DataFrame) -> DataFrame:
-    """Share a manifest's files out among all tasks: its rows are tiny, but its files are not."""
-    return manifest.repartition(task_count(manifest.sparkSession))
+def share_out(files: DataFrame) -> DataFrame:
+    """Spread rows over all tasks: each stands for a file, which costs more than its size shows."""
+    return files.repartition(task_count(files.sparkSession))
 
 
 def fetch_files(manifest: DataFrame) -> DataFrame:

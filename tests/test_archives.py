@@ -100,6 +100,14 @@ def test_extraction_accounts_for_every_archive_and_stays_in_its_folder(spark, tm
     assert quarantined(spark, tmp_path) == {5: BAD_CHECKSUM, 6: None}
 
 
+def test_every_member_of_a_crowded_archive_is_extracted_once(spark, tmp_path):
+    members = {f"{n}.txt": str(n).encode() for n in range(1, 1501)}
+    files = frame(spark, FILES, [(1, "a.zip", make_zip(members)), (2, "b.zip", make_zip({}))])
+    manifest = extraction.extract_archives(files, tmp_path)
+    assert tree(tmp_path / "files/1") == members
+    assert bag(manifest, "member_no", "member_path") == bag([(0, None), *enumerate(members, 1)])
+
+
 def test_a_file_that_fails_to_decrypt_writes_nothing_and_affects_no_other(spark, tmp_path):
     seal, foreign = Gcm(spark).seal, Gcm(spark, OTHER_KEY).seal(b"x")
     files = [(1, "a.csv.gpg", seal(b"1")), (2, "a.csv.gpg", seal(b"")), (3, "b.gpg", foreign)]

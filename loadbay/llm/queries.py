@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import bpe
+from loadbay.llm.line_dedup import remove_repeated_runs
+from loadbay.llm.minhash import BitMinHash
 from loadbay.llm.token_files import read_token_files, write_token_files
 from loadbay.workspace import new_folder
 
@@ -38,3 +40,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the runs of lines that repeat earlier ones."""
+    return with_char_counts(remove_repeated_runs(read_table(spark, data_dir, "documents")))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return BitMinHash().near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def with_char_counts(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date after texts have changed."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))

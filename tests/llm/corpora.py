@@ -69,3 +69,13 @@ class Writer(random.Random):
         for place in self.sample(range(len(words)), changes):
             words[place] = self.word()
         return " ".join(words)
+
+
+def smallest_reachable(nodes, links):
+    """Map each node to the smallest one in its component, by merging sets."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            groups[left] |= groups[right]
+            groups.update(dict.fromkeys(groups[right], groups[left]))
+    return {node: min(group) for node, group in groups.items()}

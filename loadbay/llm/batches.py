@@ -1,5 +1,6 @@
 """Handing texts to NumPy in batches of bounded size, and looking at them word by word."""
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -112,6 +113,23 @@ class Words:
         return pairs >> 32, pairs & 0xFFFFFFFF, uses
 
 
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the code points of some strings laid end to end, and the offsets of the strings."""
+    joined = "".join(strings.to_numpy(zero_copy_only=False)).encode("utf-32-le")
+    return np.frombuffer(joined, "<u4"), offsets_of(pc.utf8_length(strings).to_numpy())
+
+
+def letters_only(texts: pa.Array) -> pa.Array:
+    """Put letters in lower case, keep their marks, and turn everything else into blanks."""
+    codes, offsets = code_points(texts)
+    table = np.bincount(codes).astype("<u4")
+    for code in np.flatnonzero(table):
+        is_letter = unicodedata.category(chr(code))[0] in "LM"
+        table[code] = ord(chr(code).lower()[0] if is_letter else " ")
+    joined = table[codes].tobytes().decode("utf-32-le")
+    return pa.array([joined[start:stop] for start, stop in pairwise(offsets)], pa.string())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """Return a 64-bit hash of each string that is the same in every process."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -7,21 +7,27 @@ The folder holds these Parquet tables:
 - ``embeddings``: ``vec_id`` and ``embedding``
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import bpe
+from loadbay.llm.embedding_dedup import HyperplaneHash
+from loadbay.llm.language_id import LanguageIdentifier
 from loadbay.llm.line_dedup import remove_repeated_runs
 from loadbay.llm.minhash import BitMinHash
+from loadbay.llm.mixing import Mixture, Tempered, count_and_tag
+from loadbay.llm.quality import QualityClassifier
+from loadbay.llm.spot_signatures import SpotSigs
 from loadbay.llm.token_files import read_token_files, write_token_files
-from loadbay.workspace import new_folder
+from loadbay.llm.toxicity import ToxicityModel
+from loadbay.workspace import new_folder, stage
 
 END_OF_DOCUMENT_ID = 2
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Return a table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+# Half of all tokens, with the large sources and languages toned down.
+TRAINING_MIXTURE = Mixture(
+    {"topic": Tempered(0.5), "lang": Tempered(0.7), "source": Tempered(0.5)}, token_share=0.5
+)
 
 
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,42 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).drop("ids")
 
 
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose prose is nearly the same, whatever menus or lists surround it."""
+    return SpotSigs().near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the runs of lines that repeat earlier ones."""
+    return with_char_counts(remove_repeated_runs(read_table(spark, data_dir, "documents")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document, holding a quarter of them out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = ToxicityModel.fit(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for every document whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return assess_quality(docs, read_labels(spark, data_dir, "quality"))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return BitMinHash().near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
@@ -42,16 +84,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the runs of lines that repeat earlier ones."""
-    return with_char_counts(remove_repeated_runs(read_table(spark, data_dir, "documents")))
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.9."""
+    return HyperplaneHash().near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
-def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles."""
-    return BitMinHash().near_duplicates(read_table(spark, data_dir, "documents"))
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being in the training mixture, and draw the sample."""
+    return draw_mixture(read_table(spark, data_dir, "documents"))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Return a table of a corpus folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Return ``doc_id`` and one kind of ``label``."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
+def assess_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rate documents that have no URL: a source is their host, and a language a path within it."""
+    return QualityClassifier.fit(docs, labels).assess(docs, host="source", path="lang")
+
+
+def draw_mixture(docs: DataFrame) -> DataFrame:
+    """Count and tag the documents in one pass over their texts, and sample from the result."""
+    tagged = count_and_tag(docs, ["doc_id", "source", "lang"])
+    return TRAINING_MIXTURE.sample(stage(tagged, new_folder(docs.sparkSession, "tagged")))
 
 
 def with_char_counts(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts have changed."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -1,5 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,21 +10,25 @@ from pyspark.sql import DataFrame
 
 from loadbay.llm.batches import (
     Words,
+    code_points,
     hash_strings,
     letters_only,
     lists,
     map_texts,
     offsets_of,
+    scramble,
     spans,
     sum_pieces,
     unlist,
 )
 from loadbay.llm.training import SampleBound, sigmoid
 
-SAMPLE = SampleBound(docs=10_000, text_bytes=48 * 2**20)
+SAMPLE = SampleBound(docs=8000, text_bytes=32 * 2**20)
 
 _TERM_BITS = 31
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(3, 8)
+# A word or stem is prominent if it makes up at least one in so many words of a text.
+_PROMINENT = 200
 _DOCS_PER_STEP = 128
 # The likelihood-ratio statistic that chance alone exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -33,10 +38,10 @@ _SIGNIFICANT = 10.83
 class ToxicityModel:
     """A fitted machine. Use :meth:`fit` to make one.
 
-    The terms of a text are its lower-cased words and their stems; each counts once, so an insult
-    weighs the same in a long text as in a short one. The log odds are the bias, plus the weight of
-    each term, plus the product of the factors of each two terms. The last part lets a word be
-    harmless alone and toxic next to the mention of a group.
+    The terms of a text are its lower-cased words and their stems. Each counts once, so that a long
+    text does not dilute an insult, and has a second term for being prominent. The log odds are the
+    bias, plus the weight of each term, plus the product of the factors of each two terms. The last
+    part lets a word be harmless alone and toxic along with the mention of a group.
     """
 
     terms: np.ndarray
@@ -85,7 +90,7 @@ class ToxicityModel:
         """
 
         def rate(texts: pa.Array) -> list[np.ndarray]:
-            return [sigmoid(self._logits(*self._slots(*_hashed_terms(texts)))[0])]
+            return [sigmoid(self._logits(*self._slots(*_hashed_terms(texts, self.terms)))[0])]
 
         return map_texts(docs, rate, "score double")
 
@@ -147,18 +152,38 @@ class _AdaGrad:
         return np.sign(moved) * np.maximum(np.abs(moved) - rates * self._penalty, 0)
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes of each text's distinct words and stems, and the offsets of the texts."""
+def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Return each text's distinct terms, at least the ``wanted`` ones, and the texts' offsets.
+
+    A term is the hash of a word or stem, followed by one bit for being prominent.
+    """
     words = Words.of(letters_only(texts))
-    owners, codes, _ = words.tally()
-    forms = words.vocabulary, pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
-    hashes = [(hash_strings(form) >> 64 - _TERM_BITS).astype(np.int64) for form in forms]
-    entries = np.sort(np.concatenate([owners << _TERM_BITS | form[codes] for form in hashes]))
-    entries = entries[np.diff(entries, prepend=-1) != 0]
+    owners, sightings = words.owners << _TERM_BITS, []
+    for hashes, applies in _forms(words.vocabulary):
+        terms = (hashes >> 65 - _TERM_BITS << 1).astype(np.int64)
+        if wanted is not None:
+            applies &= np.asarray(pc.is_in(terms, pa.array(wanted & ~1, pa.int64())))
+        used = applies[words.codes]
+        sightings.append(owners[used] | terms[words.codes[used]])
+    entries, uses = np.unique(np.concatenate(sightings), return_counts=True)
+    prominent = entries[uses * _PROMINENT >= words.counts[entries >> _TERM_BITS]]
+    entries = np.sort(np.concatenate([entries, prominent | 1]))
     offsets = entries.searchsorted(np.arange(len(texts) + 1) << _TERM_BITS)
     return (entries & 2**_TERM_BITS - 1).astype(np.int32), offsets
 
 
+def _forms(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the hashes of whole words, then of each length of stem, with the words that have one."""
+    letters, bounds = code_points(words)
+    lengths, rolling = np.diff(bounds), np.zeros(len(words), np.uint64)
+    yield hash_strings(words), lengths > 0
+    for length in range(1, _STEM_LETTERS.stop):
+        longer = lengths > length
+        rolling[longer] = scramble(rolling[longer] + letters[bounds[:-1][longer] + length - 1])
+        if length in _STEM_LETTERS:
+            yield rolling.copy(), longer
+
+
 def _term_lists(texts: pa.Array) -> list[pa.Array]:
     return [lists(*_hashed_terms(texts))]
 

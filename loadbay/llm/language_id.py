@@ -43,7 +43,6 @@ class LanguageIdentifier:
     weights: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    reject_below: float = 1.0
 
     @classmethod
     def fit(
@@ -52,14 +51,13 @@ class LanguageIdentifier:
         sample: SampleBound = SAMPLE,
         dimensions: int = 12,
         steps: int = 1000,
-        precision: float = 0.995,
         seed: int = 0,
     ) -> "LanguageIdentifier":
         """Learn from the ``text`` and non-null ``lang`` of a bounded ``sample`` of ``docs``.
 
         Gradient descent runs on random snippets from one word up, so short texts are learnt too. A
-        fifth of the sample is set aside to calibrate the scores, and to find the lowest score at
-        which the accepted snippets still reach ``precision``.
+        fifth of the sample is set aside to calibrate the scores, so that a score is the chance of
+        being right.
         """
         drawn, _ = sample.draw(docs, docs.select("doc_id", F.col("lang").alias("label")))
         table = drawn.toArrow().sort_by([(name, "ascending") for name in drawn.columns])
@@ -82,9 +80,9 @@ class LanguageIdentifier:
             model._descend(*snippets, rate=1 - step / steps)
         unseen = usable[aside] if aside.any() else usable
         snippets = examples.snippets(unseen, _CALIBRATION_SNIPPETS, 64, chance)
-        return model._calibrated(*snippets, precision)
+        return model._calibrated(*snippets)
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, reject_below: float = 0.9) -> DataFrame:
         """Return ``doc_id``, ``lang_pred``, its ``score`` from 0 to 1, and ``rejected``.
 
         The whole text is used and nothing else, without a shuffle. ``lang_pred`` is the likeliest
@@ -98,7 +96,7 @@ class LanguageIdentifier:
             "doc_id",
             F.when(F.col("has_letter"), F.col("guess")).otherwise(UNDETERMINED).alias("lang_pred"),
             F.when(F.col("has_letter"), F.col("confidence")).otherwise(0.0).alias("score"),
-        ).withColumn("rejected", F.col("score") < self.reject_below)
+        ).withColumn("rejected", F.col("score") < reject_below)
 
     def _guess(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if not self.languages:
@@ -130,7 +128,7 @@ class LanguageIdentifier:
         self.weights[:] -= rate * (sums / sizes) @ errors / len(labels)
 
     def _calibrated(
-        self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray, precision: float
+        self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> "LanguageIdentifier":
         sums, sizes = _pool(self.embeddings, buckets, offsets), np.diff(offsets)
 
@@ -139,12 +137,7 @@ class LanguageIdentifier:
             return -np.log(right + 1e-12).mean()
 
         grid = product(2 ** np.arange(-7, 2, 0.5), (0.0, 0.25, 0.5))
-        best = min((replace(self, sharpness=s, growth=g) for s, g in grid), key=surprise)
-        chances = best._probabilities(sums, sizes)
-        order = np.argsort(-chances.max(1), kind="stable")
-        reached = np.cumsum(chances.argmax(1)[order] == labels[order]) / (np.arange(len(order)) + 1)
-        accepted = chances.max(1)[order][reached >= precision]
-        return replace(best, reject_below=float(np.clip(accepted.min(initial=1), 0.5, precision)))
+        return min((replace(self, sharpness=s, growth=g) for s, g in grid), key=surprise)
 
 
 @dataclass(frozen=True)

@@ -69,7 +69,8 @@ class Mixture:
                 raked = self._rake_in_memory(cells)
             else:
                 raked = self._rake_in_spark(cells, folder)
-            chances = raked.select(F.struct(*self._keys), F.least("weight", F.lit(1.0)))
+            # The last digits depend on the order in which sums were taken.
+            chances = raked.select(F.struct(*self._keys), F.round(F.least("weight", F.lit(1.0)), 12))
             chances = stage(chances.toDF("cell", "probability"), new_folder(spark, "mixture"))
 
         names = [name for name in docs.columns if name.lower() not in ("probability", "sampled")]

@@ -28,7 +28,6 @@ from loadbay.operators.unpack import unpack
 from loadbay.sinks.files import write_files
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.files import fetch_files, list_files
-from loadbay.sources.keyring import Keyring
 from loadbay.sources.records import (
     Layout,
     file_records,
@@ -81,7 +80,7 @@ class DropFolder:
         specs: What to do with which files, see :mod:`loadbay.operators.routing`.
         columns: The header names to import, with the name of each in ``records``.
         layout: How landed files are read.
-        key: For specs that decrypt: the key of seals, or the keyring for OpenPGP messages.
+        key: For specs that decrypt: the key of the seals.
     """
 
     specs: DataFrame
@@ -89,7 +88,7 @@ class DropFolder:
     root: str
     columns: Mapping[str, str]
     layout: Layout = Delimited()
-    key: SealingKey | Keyring | None = None
+    key: SealingKey | None = None
 
     @property
     def manifest(self) -> Table:

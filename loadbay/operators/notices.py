@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import last_value_map
 from loadbay.functions.templates import render, render_elements, render_values
-from loadbay.operators.templating import render_templates
-from loadbay.workspace import stage
 
 _MESSAGE_FIELDS = ("subject", "body")
 
@@ -48,30 +46,6 @@ def render_fields(notices: DataFrame) -> DataFrame:
     return fields.withColumnRenamed("text", "rendered")
 
 
-def render_in_full(notices: DataFrame, key: str, folder: str) -> DataFrame:
-    """Render all fields in the full template language of :mod:`loadbay.operators.templating`.
-
-    Returns ``key``, ``field``, ``slot`` ('' for subject and body), and ``rendered`` or ``error``.
-    Subject and body get a second pass as in :func:`render_messages`. ``folder`` keeps results.
-    """
-    values = F.col("values")
-    messages = F.array(*(_entry(name, F.lit(""), F.col(name)) for name in _MESSAGE_FIELDS))
-    templates = with_values(notices).select(
-        key,
-        values,
-        (F.size("params") > 0).alias("has_params"),
-        F.inline(F.concat(messages, _entries(F.col("attachments"), values))),
-    )
-    once = stage(render_templates(templates, "text", "values", folder).drop("text"), folder)
-
-    has_tags = F.col("rendered").rlike(r"\{[{%#]")
-    is_message = F.col("field").isin(*_MESSAGE_FIELDS)
-    is_nested = (is_message & F.col("has_params") & has_tags).eqNullSafe(True)
-    nested = once.where(is_nested).drop("error").withColumnRenamed("rendered", "text")
-    twice = render_templates(nested, "text", "values", folder).drop("text")
-    return once.where(~is_nested).unionByName(twice).drop("values", "has_params")
-
-
 def _entries(attachments: Column, params: Column) -> Column:
     """List the elements of an array and the entries of a map alike."""
     elements = F.transform(attachments, lambda text, place: _entry("attachments", place, text))

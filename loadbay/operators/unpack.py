@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.columns import columns_except
 from loadbay.functions.crypto import SealingKey, try_unseal
 from loadbay.functions.paths import SEALED_EXTENSION, base_name, stem
-from loadbay.operators.openpgp import decrypt_with
 from loadbay.sources.archives import with_members
-from loadbay.sources.keyring import Keyring
 from loadbay.workspace import stage_counting
 
 MAX_DEPTH = 16
@@ -23,11 +21,11 @@ def has_ending(name: Column, ending: str) -> Column:
     return name.rlike(rf"(?i)\Q{ending}\E\z")
 
 
-def unpack(deliveries: DataFrame, key: SealingKey | Keyring | None) -> DataFrame:
+def unpack(deliveries: DataFrame, key: SealingKey | None) -> DataFrame:
     """Unpack each file as its ``unzip`` and ``decrypt`` columns say.
 
-    Unzipping replaces the file by its members under their base names. Decrypting then opens each,
-    as a seal or with a keyring as an OpenPGP message, and drops its extension.
+    Unzipping replaces the file by its members under their base names. Decrypting then unseals each
+    and drops its extension.
 
     Each file keeps a row with ``member_no`` 0, and each member gets one. ``is_object`` marks the
     results, which have their ``name`` and ``content``. A row that fails keeps its bytes and has an
@@ -49,7 +47,7 @@ def unpack(deliveries: DataFrame, key: SealingKey | Keyring | None) -> DataFrame
 
 
 def unpack_nested(
-    files: DataFrame, key: SealingKey | Keyring, folder: str, max_depth: int = MAX_DEPTH
+    files: DataFrame, key: SealingKey, folder: str, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Open '.zip' and unseal '.gpg' items, again and again, until only plain files remain.
 
@@ -79,16 +77,14 @@ def unpack_nested(
     return reduce(DataFrame.unionByName, finished)
 
 
-def _with_plain(rows: DataFrame, encrypted: Column, key: SealingKey | Keyring | None) -> DataFrame:
+def _with_plain(rows: DataFrame, encrypted: Column, key: SealingKey | None) -> DataFrame:
     """Add ``plain``, the bytes inside an encrypted value, or null if it does not open."""
     if key is None:
         return rows.withColumn("plain", F.lit(None).cast("binary"))
-    if isinstance(key, Keyring):
-        return decrypt_with(rows, key.secret_keys(), encrypted)
     return rows.withColumn("plain", try_unseal(encrypted, key.column(rows.sparkSession)))
 
 
-def _peel(items: DataFrame, key: SealingKey | Keyring, max_depth: int) -> DataFrame:
+def _peel(items: DataFrame, key: SealingKey, max_depth: int) -> DataFrame:
     """Replace each item without a status by what is inside it; pass the others through."""
     name, is_open = F.col("name"), F.isnull("status")
     is_archive = is_open & has_ending(name, ".zip")

@@ -1,7 +1,5 @@
 """Opening the archives and seals of inbound files, and sealing outbound ones."""
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from loadbay.jobs.delivery import deliver
 from loadbay.operators.unpack import has_ending
 from loadbay.plans.desk import SAMPLE_KEY, account_files, read_table
 from loadbay.sources.files import fetch_files
-from loadbay.sources.keyring import Keyring, generate_key_files
 from loadbay.tasks import spread
 from loadbay.workspace import new_folder
 
@@ -65,35 +62,6 @@ ENCRYPT_FILES_SQL = """
 """
 
 
-def openpgp_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encrypt every account file for two OpenPGP recipients, and decrypt it as one of them.
-
-    This rehearses an exchange with new keys: the sender imports the public key files only, and the
-    receiver its own secret key file with its passphrase. Returns what the receiver ends up with.
-    """
-    folder, passphrase = new_folder(spark, "openpgp"), secrets.token_urlsafe()
-    parties = ["archive@desk.example", "intake@partner.example"]
-    public_keys, secret_keys = zip(
-        *(generate_key_files(spark, name, passphrase) for name in parties)
-    )
-
-    sender = Keyring(spark).import_keys(b"".join(public_keys))
-    files = account_files(spark, data_dir)
-    sent = extraction.encrypt_for_recipients(files, sender, parties, f"{folder}/sent")
-
-    receiver = Keyring(spark).import_keys(secret_keys[-1], passphrase)
-    delivered = fetch_files(sent.select("file_id", F.col("output_name").alias("file_name"), "path"))
-    received = extraction.decrypt_with_keyring(delivered, receiver, f"{folder}/received")
-    return received.select("file_id", "output_name", "status", "size_bytes", "sha256")
-
-
-OPENPGP_FILE_EXCHANGE_SQL = """
-    SELECT file_id, file_name AS output_name, 'ok' AS status, octet_length(content) AS size_bytes,
-           sha256(content) AS sha256
-    FROM account_files
-"""
-
-
 def outbound_delivery(
     spark: SparkSession, data_dir: str, key: SealingKey = SAMPLE_KEY
 ) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs.catch_up import CatchUp
 from loadbay.jobs.drop_folder import DropFolder
-from loadbay.operators.openpgp import encrypt_for
 from loadbay.operators.routing import SPEC_SCHEMA, import_requests, route
 from loadbay.operators.schedule import Schedule
 from loadbay.operators.settings import read_file_specs
 from loadbay.sinks.table import Table
-from loadbay.sources.keyring import Keyring, generate_key_files
 from tests.helpers import KEY, Gcm, bag, frame, make_zip, tree
 
 ENTRIES = """
@@ -177,17 +175,13 @@ DEFAULT:
 """
 
 
-def test_a_real_folder_is_picked_up_by_yaml_settings_with_openpgp(spark, tmp_path):
+def test_a_real_folder_is_picked_up_by_yaml_settings(spark, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "base.yaml").write_text(BASE_SETTINGS)
     (tmp_path / "oak.yaml").write_text(FEED_SETTINGS)
     specs = read_file_specs(spark, tmp_path / "base.yaml", {"oak": tmp_path / "oak.yaml"}, "PROD")
-    # The key and its passphrase are made up for the test.
-    keyring = Keyring(spark).import_keys(generate_key_files(spark, "desk", "word")[1], "word")
-    plain = frame(spark, "content binary", [b"N\n7"])
-    message = encrypt_for(plain, keyring.recipients(["desk"])).first().content
 
-    inbox, pack = tmp_path / "inbox", make_zip({"a.csv.gpg": message})
+    inbox, pack = tmp_path / "inbox", make_zip({"a.csv.gpg": Gcm(spark).seal(b"N\n7")})
     inbox.mkdir()
     files = [("PACK 1.zip", pack, 2), ("PACK 2.zip", pack, 3), ("other.zip", pack, 2)]
     for name, content, day in [*files, ("PACK 3.zip", make_zip({"b.csv.gpg": b"junk"}), 2)]:
@@ -195,7 +189,7 @@ def test_a_real_folder_is_picked_up_by_yaml_settings_with_openpgp(spark, tmp_pat
         os.utime(inbox / name, (0, noon(day).replace(tzinfo=UTC).timestamp()))
 
     workflow = DropFolder(
-        specs=specs, schedule=SCHEDULE, root=tmp_path, columns={"N": "n"}, key=keyring
+        specs=specs, schedule=SCHEDULE, root=tmp_path, columns={"N": "n"}, key=KEY
     )
     report = workflow.pick_up({"oak": inbox}, noon(1))
     assert report.drop("spec_id").collect() == [(2, 1, 1, 1, "done")]

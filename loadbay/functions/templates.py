@@ -1,5 +1,9 @@
 """Filling of ``{{ name }}`` placeholders in text, lists and maps."""
 
+import re
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,11 +11,27 @@ from loadbay.functions.columns import bind
 from loadbay.functions.text import replace_matches
 
 PLACEHOLDER = r"\{\{[ \t\n\x0B\f\r]*([A-Za-z_][A-Za-z0-9_]*)[ \t\n\x0B\f\r]*\}\}"
+_OTHER_TAG = r"\{\{.*?\}\}|\{%.*?%\}"
 
 # What a placeholder shows whose name is known but has no value.
 NULL_TEXT = "None"
 
 
+def fill_argument(text: str, values: Mapping[str, Any]) -> str:
+    """Fill the placeholders in an argument of a job, such as a path, a query or a constant.
+
+    Raises:
+        ValueError: A tag is no plain placeholder, or has no value. It would end up in the data.
+    """
+
+    def value_of(tag: re.Match) -> str:
+        if tag[1] not in values:
+            raise ValueError(f"cannot fill {tag[0]!r}; known values: {', '.join(sorted(values))}")
+        return str(values[tag[1]])
+
+    return re.sub(rf"{PLACEHOLDER}|{_OTHER_TAG}", value_of, text, flags=re.DOTALL)
+
+
 def render(template: Column, values: Column) -> Column:
     """Replace each placeholder by its value in the map, once. Unknown names give ''.
 

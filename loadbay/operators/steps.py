@@ -4,10 +4,11 @@ Each step sees the result of those before it. No step shuffles, so a chain runs
 reads the rows, and it works on streams too.
 """
 
-import re
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from datetime import date, datetime
+from typing import Any, get_args
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,19 @@ from pyspark.sql.types import DataType
 
 from loadbay.errors import SchemaMismatch
 from loadbay.functions.columns import clashing_names
-from loadbay.functions.templates import PLACEHOLDER
+from loadbay.functions.templates import fill_argument
 from loadbay.tasks import python_rows
 
+_COLUMN_TYPES = {
+    str: "string",
+    bytes: "binary",
+    bool: "boolean",
+    int: "bigint",
+    float: "double",
+    date: "date",
+    datetime: "timestamp_ntz",
+}
+
 
 @dataclass(frozen=True)
 class RowFunction:
@@ -27,19 +38,28 @@ class RowFunction:
 
     Rows reach it in Arrow batches. A column expression is much faster and lets Spark prune
     columns, so keep this for logic that Spark's functions cannot express.
+
+    Without a ``result_type`` (DDL), the function's return annotation gives the type, and without
+    that it must return text. Any other result fails the job.
     """
 
     function: Callable[[dict[str, Any]], Any]
-    result_type: str = "string"
+    result_type: str | None = None
 
     def column(self) -> Column:
         """The function's result for each row of the DataFrame that this is used on."""
-        function, data_type = self.function, DataType.fromDDL(self.result_type)
+        function, ddl = self.function, self.result_type or _annotated_type(self.function)
+        data_type = DataType.fromDDL(ddl)
         arrow_type = to_arrow_type(data_type)
 
         def call(rows: pa.Array) -> pa.Array:
             names = [column.name for column in rows.type]
             results = [function(dict(zip(names, row))) for row in python_rows(rows.flatten())]
+            if ddl == "string" and (others := set(map(type, results)) - {str, type(None)}):
+                raise TypeError(
+                    f"a row function returned {others.pop().__name__} instead of text; annotate "
+                    "its result, or wrap it in a RowFunction with a result_type"
+                )
             return pa.array(results, arrow_type)
 
         # As a non-deterministic function it runs once per row, and after all earlier filters.
@@ -122,8 +142,7 @@ def steps_from_mapping(transformations: Mapping[str, Any]) -> list[Step]:
     """Read steps from the short form that suits configuration.
 
     ``"RENAME:old"`` maps to the new name and ``"FILTER:label"`` to a condition. Any other key is
-    a column, mapped to an expression, a :class:`RowFunction`, a function that returns text, or a
-    constant.
+    a column, mapped to an expression, a :class:`RowFunction` or just its function, or a constant.
     """
     return [_step_from_entry(key, value) for key, value in transformations.items()]
 
@@ -135,6 +154,9 @@ def with_templated_steps(
 
     A templated step takes the place of the last step that sets the same column (or renames the
     same column, or has the same filter label). The others run at the end.
+
+    Raises:
+        ValueError: A step has a tag that ``values`` cannot fill.
     """
     _refuse_unknown([*steps, *templated])
     merged = list(steps)
@@ -160,6 +182,16 @@ def _step_from_entry(key: str, value: Any) -> Step:
     return Compute(key, RowFunction(value)) if callable(value) else Constant(key, value)
 
 
+def _annotated_type(function: Callable) -> str:
+    annotation = inspect.signature(function, eval_str=True).return_annotation
+    if annotation is inspect.Signature.empty:
+        return "string"
+    kind, *others = {*(get_args(annotation) or [annotation])} - {type(None)} or [None]
+    if others or kind not in _COLUMN_TYPES or annotation not in (kind, kind | None):
+        raise TypeError(f"{annotation} names no column type; give the RowFunction a result_type")
+    return _COLUMN_TYPES[kind]
+
+
 def _refuse_unknown(steps: Sequence[Step]) -> None:
     for step in steps:
         if not isinstance(step, Step):
@@ -174,11 +206,8 @@ def _subject(step: Step) -> tuple:
 
 
 def _rendered(step: Step, values: Mapping[str, Any]) -> Step:
-    def fill(text: str) -> str:
-        return re.sub(PLACEHOLDER, lambda match: str(values.get(match[1], "")), text)
-
     if isinstance(step, Rename):
-        return replace(step, new_name=fill(step.new_name))
+        return replace(step, new_name=fill_argument(step.new_name, values))
     if isinstance(step, Constant) and isinstance(step.value, str):
-        return replace(step, value=fill(step.value))
+        return replace(step, value=fill_argument(step.value, values))
     return step

@@ -1,39 +1,65 @@
 """Parameterised SQL, as the source of a copy or an export."""
 
-import re
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay import storage
+from loadbay.formats.sql_text import as_format_string, replace_parameters
+from loadbay.functions.templates import fill_argument
+from loadbay.workspace import qualify
+
 
 @dataclass(frozen=True)
-class Query:
-    """Spark SQL text with its parameters.
+class Statement:
+    """SQL text with its parameters.
 
     Attributes:
-        text: The query, with ``:name`` or ``%(name)s`` for a parameter, and ``{name}`` for one of
-            the ``tables``.
+        text: The statement, with ``:name`` or ``%(name)s`` for a parameter.
         parameters: Values, which never become part of the text. A time without zone is UTC.
-        tables: DataFrames that the query reads besides the catalog's tables, such as the tables
-            of a database. Spark pushes filters and column lists down to them.
     """
 
     text: str
     parameters: Mapping[str, Any] = field(default_factory=dict)
-    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def with_parameters(self, **parameters: Any) -> "Query":
-        """Return the same query with more or other parameter values."""
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str | os.PathLike, /, **parameters: Any) -> Self:
+        """Read the text from a file on any store. A closing semicolon is left out."""
+        text = storage.read_bytes(qualify(spark, path)).decode("utf-8-sig")
+        return cls(text.rstrip().removesuffix(";"), parameters)
+
+    def with_parameters(self, **parameters: Any) -> Self:
+        """Return the same statement with more or other parameter values."""
         return replace(self, parameters={**self.parameters, **parameters})
 
+    def for_run(self, values: Mapping[str, Any]) -> Self:
+        """Fill the values of a run, such as ``{{ ds }}``, into the text and the text parameters."""
+        texts = {name: value for name, value in self.parameters.items() if isinstance(value, str)}
+        filled = {name: fill_argument(text, values) for name, text in texts.items()}
+        return replace(self, text=fill_argument(self.text, values)).with_parameters(**filled)
+
+
+@dataclass(frozen=True)
+class Query(Statement):
+    """A query that Spark runs.
+
+    Attributes:
+        tables: DataFrames that the text reads as ``{name}``, besides the catalog's tables. Spark
+            pushes filters and column lists down to them.
+    """
+
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """Return the whole result."""
         values = {name: _parameter(spark, value) for name, value in self.parameters.items()}
-        text = re.sub(r"%\((\w+)\)s", r":\1", self.text) if values else self.text
+        text = replace_parameters(self.text, values, lambda name: f":{name}", spark_sql=True)
+        text = as_format_string(text, self.tables) if self.tables else text
         return spark.sql(text, args=values, **self.tables)
 
     def first_row(self, spark: SparkSession) -> DataFrame:

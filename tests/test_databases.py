@@ -62,6 +62,12 @@ def test_parameters_are_values_and_never_text(spark, new_york_session):
     assert query.with_parameters(note="", at=ROWS[0][3]).first_row(spark).collect() == [(True, 1)]
 
 
+def test_braces_and_markers_inside_literals_are_plain_text(spark):
+    text = r"SELECT '\' {rows} %(id)s' FROM {rows} WHERE id = %(id)s AND id RLIKE '^[0-9]{2}$' -- {"
+    query = Query(text, {"id": 90}, {"rows": frame(spark, SCHEMA, ROWS)})
+    assert query.rows(spark).collect() == [("' {rows} %(id)s",)]
+
+
 def test_a_probe_is_ready_only_if_its_first_value_is_one(spark):
     probe = Query("SELECT id FROM range(3) WHERE id >= %(least)s ORDER BY id")
     ready = [probe.with_parameters(least=least).is_ready(spark) for least in range(4)]

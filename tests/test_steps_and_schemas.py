@@ -76,12 +76,33 @@ def test_unknown_kinds_of_step_are_refused(accounts):
 
 def test_a_templated_step_replaces_its_namesake_in_place(spark):
     steps = [Compute("tag", F.lit("manual")), Filter("day", F.lit(True)), Rename("a", "b")]
-    templated = [Constant("day", "{{ds}}{{ x }}"), Rename("a", "a{{ n }}"), Constant("tag", 7)]
+    templated = [Constant("day", "{{ds}}"), Rename("a", "a{{ n }}"), Constant("tag", 7)]
     merged = with_templated_steps(steps, templated, {"ds": r"\1", "n": 2})
     assert merged.pop(1) is steps[1]
     assert merged == [Constant("tag", 7), Rename("a", "a2"), Constant("day", r"\1")]
 
 
+@pytest.mark.parametrize("tag", ["{{ x }}", "{{ params.ds }}", "{% if ds %}"])
+def test_a_tag_that_cannot_be_filled_is_never_loaded_as_data(tag):
+    with pytest.raises(ValueError, match="cannot fill"):
+        with_templated_steps([], [Constant("day", f"run {tag}")], {"ds": "2020-04-30"})
+
+
+def test_a_function_gives_the_type_that_it_declares_or_else_text(spark):
+    def encoded(row) -> bytes:
+        return row["name"].encode("utf-16le")
+
+    def length(row) -> "int | None":
+        return len(row["name"])
+
+    names = frame(spark, "name string", ["é"])
+    result = apply_steps(names, steps_from_mapping({"size": length, "name": encoded}))
+    assert result.dtypes == [("name", "binary"), ("size", "bigint")]
+    assert result.collect() == [(b"\xe9\0", 1)]
+    with pytest.raises(PySparkException, match="returned bytes instead of text"):
+        apply_steps(names, steps_from_mapping({"name": lambda row: b"a\0"})).collect()
+
+
 def test_column_steps_neither_shuffle_nor_block_pushdown(accounts, spark, tmp_path):
     accounts.write.parquet(f"{tmp_path}/accounts")
     steps = [Rename("Cycle", "Day"), Constant("Id", 1), Filter("early", F.col("Day") < 9)]

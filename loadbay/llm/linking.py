@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.components import connected_components
 from loadbay.workspace import stage, stage_counting
 
-_TILE_SIDE = 512
+_TILE_SIDE = 256
 _BROADCAST_IDS = 1_000_000
 
 
@@ -31,52 +31,62 @@ class BucketLinker:
     """Finds the components of the graph that links all similar items with a bucket in common.
 
     ``likeness`` rates two sketches cheaply, and pairs below ``floor`` are not looked at again.
-    ``confirm`` gets the others as ``left``, ``right``, ``left_content`` and ``right_content``, and
-    keeps those that are really similar.
+    ``similar`` decides exactly, on two contents.
 
     First each item is compared with just one other: the most alike of the smallest items of its
-    buckets. That gathers a mass of near copies in linear time. Then all pairs of a bucket that are
-    still in different groups are compared, so no link that could matter is lost. This work is cut
-    into tiles of bounded size, however crowded the bucket is.
+    buckets. That gathers a mass of near copies in linear time. Then each item is compared with
+    every other group that has a likely partner for it in some bucket, so no link that could matter
+    is lost. One link to a group is enough, which makes these semi joins; they are cut into tiles of
+    bounded size, however large a bucket or a group is.
     """
 
     likeness: Callable[[Column, Column], Column]
     floor: float
-    confirm: Callable[[DataFrame], DataFrame]
+    similar: Callable[[Column, Column], Column]
 
     def groups(
-        self, entries: DataFrame, sketches: DataFrame, contents: DataFrame, folder: str
+        self,
+        entries: DataFrame,
+        sketches: DataFrame,
+        contents_of: Callable[[DataFrame], DataFrame],
+        folder: str,
     ) -> DataFrame:
         """Return ``id`` and ``component_id`` for each item that is not the smallest of its group.
 
-        The inputs have ``id``, and besides it ``bucket``, ``sketch`` and ``content`` respectively.
+        ``entries`` has ``id`` and ``bucket``, and ``sketches`` has ``id`` and ``sketch``.
+        ``contents_of`` gets the ids that share a bucket, and returns their ``id`` and ``content``.
         """
         buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
         shared = stage(buckets.where("n > 1").drop("n"), folder)
         members = stage(entries.join(shared, "bucket"), folder)
-        involved = broadcast_if_few(members.select("id").distinct(), folder)
-        contents = stage(contents.join(involved, "id", "left_semi"), folder)
+        contents = stage(contents_of(broadcast_if_few(members.select("id").distinct(), folder)), folder)
 
-        def links(pairs: DataFrame) -> DataFrame:
-            return self.confirm(_attach(stage(pairs, folder), contents, "content"))
+        proposed = _attach(stage(self._likeliest_leaders(members, sketches), folder), contents)
+        first = connected_components(proposed.where(self._is_similar), folder)
+        suspects = stage(self._suspected_groups(_with_group(members, first), sketches, folder), folder)
+        items = contents.join(sketches, "id")
+        further = self._confirmed(suspects, items, first, folder)
+        return connected_components(first.union(further).toDF("left", "right"), folder)
 
-        first = connected_components(links(self._likeliest_leaders(members, sketches)), folder)
-        crossing = self._pairs_across_groups(_with_group(members, first), sketches, folder)
-        further = links(crossing).select("left", "right")
-        return connected_components(first.toDF("left", "right").union(further), folder)
+    @property
+    def _likeness(self) -> Column:
+        return self.likeness(F.col("left_sketch"), F.col("right_sketch"))
+
+    @property
+    def _is_similar(self) -> Column:
+        return self.similar(F.col("left_content"), F.col("right_content"))
 
     def _likeliest_leaders(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         offers = members.where("id != leader").select("id", "leader").distinct()
-        rated = _attach(offers.toDF("left", "right"), sketches, "sketch").withColumn(
-            "likeness", self.likeness(F.col("left_sketch"), F.col("right_sketch"))
-        )
+        rated = _attach(offers.toDF("left", "right"), sketches).withColumn("likeness", self._likeness)
         best = F.min_by("right", F.struct(-F.col("likeness"), "right")).alias("right")
         return rated.where(F.col("likeness") >= self.floor).groupBy("left").agg(best)
 
-    def _pairs_across_groups(
-        self, members: DataFrame, sketches: DataFrame, folder: str
-    ) -> DataFrame:
-        """Compare the items outside a bucket's largest group with all its items, tile by tile."""
+    def _suspected_groups(self, members: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+        """Return ``id`` and ``group`` wherever an item has a likely partner in another group.
+
+        The items of a bucket's largest group are not compared with each other.
+        """
         outside = F.col("size") - F.col("largest.count")
         mixed = (
             members.groupBy("bucket", "group")
@@ -84,35 +94,52 @@ class BucketLinker:
             .groupBy("bucket")
             .agg(F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("largest"))
             .where(outside > 0)
-            .select(
-                "bucket",
-                F.col("largest.group").alias("main"),
-                F.ceil(outside / _TILE_SIDE).alias("rows"),
-                F.ceil(F.col("size") / _TILE_SIDE).alias("columns"),
-            )
+            .select("bucket", F.col("largest.group").alias("main"), *_grid(outside, F.col("size")))
         )
         placed = stage(members.join(stage(mixed, folder), "bucket").join(sketches, "id"), folder)
+        outsiders, main = placed.where("group != main"), placed.where("group = main")
+        askers, likely = _tiled(outsiders, "bucket", "left"), self._likeness >= self.floor
+        near_main = askers.join(_tiled(main, "bucket", "right"), _same_tile() & likely, "left_semi")
+        ordered = F.col("left_group") > F.col("right_group")
+        near_others = askers.join(_tiled(outsiders, "bucket", "right"), _same_tile() & ordered & likely)
+        found = near_main.select("left_id", "left_main").union(near_others.select("left_id", "right_group"))
+        return found.toDF("id", "group").distinct()
+
+    def _confirmed(
+        self, suspects: DataFrame, items: DataFrame, groups: DataFrame, folder: str
+    ) -> DataFrame:
+        """Keep the suspects that are similar to some item of their group."""
+        sizes = groups.groupBy(F.col("component_id").alias("group")).agg(F.count("*").alias("others"))
+        asked = suspects.groupBy("group").count().join(sizes, "group", "left").fillna(0)
+        grids = stage(asked.select("group", *_grid(F.col("count"), F.col("others") + 1)), folder)
+        followers = groups.toDF("id", "group").join(grids, "group")
+        targets = followers.unionByName(grids.withColumn("id", F.col("group")))
+        roles = suspects.join(grids, "group").withColumn("asks", F.lit(True))
+        roles = roles.unionByName(targets.withColumn("asks", F.lit(False)))
+        placed = stage(roles.join(items, "id"), folder)
+        askers = _tiled(placed.where("asks"), "group", "left")
+        is_link = _same_tile() & (self._likeness >= self.floor) & self._is_similar
+        linked = askers.join(_tiled(placed.where("NOT asks"), "group", "right"), is_link, "left_semi")
+        return linked.select("left_id", "left_group")
 
-        def side(items: DataFrame, name: str, own: str, every: str) -> DataFrame:
-            return items.select(
-                "bucket",
-                "main",
-                F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
-                F.col("id").alias(name),
-                F.col("group").alias(f"{name}_group"),
-                F.col("sketch").alias(f"{name}_sketch"),
-            )
-
-        outsiders = side(placed.where("group != main"), "left", "row", "column").drop("main")
-        return (
-            outsiders.join(side(placed, "right", "column", "row"), ["bucket", "row", "column"])
-            .where("right_group = main OR left_group < right_group")
-            .where(self.likeness(F.col("left_sketch"), F.col("right_sketch")) >= self.floor)
-            .select(F.greatest("left", "right"), F.least("left", "right"))
-            .toDF("left", "right")
-            .distinct()
-        )
+
+def _grid(left_size: Column, right_size: Column) -> list[Column]:
+    """Return into how many parts each side of a comparison is cut."""
+    sizes = {"left_parts": left_size, "right_parts": right_size}
+    return [F.ceil(size / _TILE_SIDE).alias(name) for name, size in sizes.items()]
+
+
+def _tiled(items: DataFrame, key: str, side: str) -> DataFrame:
+    """Put each item into one part of its side, and send it to every part of the other side."""
+    other = "right" if side == "left" else "left"
+    parts = {side: F.pmod(F.xxhash64("id"), f"{side}_parts"), other: F.col("other_part")}
+    sent = items.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+    tile = F.struct(key, parts["left"].alias("row"), parts["right"].alias("column"))
+    return sent.select(tile.alias(f"{side}_tile"), *(F.col(n).alias(f"{side}_{n}") for n in items.columns))
+
+
+def _same_tile() -> Column:
+    return F.col("left_tile") == F.col("right_tile")
 
 
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -120,7 +147,9 @@ def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups, "id", "left").select("bucket", "id", group)
 
 
-def _attach(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+def _attach(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the columns of the items on either side, with the side in front of their names."""
     for side in ("left", "right"):
-        pairs = pairs.join(items.select("id", column).toDF(side, f"{side}_{column}"), side)
+        names = [side if name == "id" else f"{side}_{name}" for name in items.columns]
+        pairs = pairs.join(items.toDF(*names), side)
     return pairs

@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash (Li and König, 2010)."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from math import sqrt
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.batches import (
     Words,
     hash_strings,
+    lists,
     map_texts,
     offsets_of,
     run_bounds,
@@ -23,7 +24,6 @@ from loadbay.llm.batches import (
     whole_text,
 )
 from loadbay.llm.linking import BucketLinker
-from loadbay.tasks import flat_map
 from loadbay.workspace import new_folder, scratch_folder, stage
 
 # So many hashes stay in the processor's cache while all permutations pass over them.
@@ -39,8 +39,8 @@ class BitMinHash:
     Words are the runs without ASCII white space, with A to Z in lower case. A text with fewer than
     ``shingle_words`` words is one shingle. Each ``band_rows`` minima form a band, and documents
     with an equal band are candidates. Only the lowest ``bits`` of each minimum are kept to estimate
-    their similarity, 64 bytes by default, and likely pairs are confirmed on their full sets. So no
-    link is false, and the defaults miss about two in a million pairs right at the threshold.
+    their similarity, 64 bytes by default. Likely pairs are confirmed on their full sets, with 64
+    bits for each shingle. The defaults miss about two in a million pairs right at the threshold.
     """
 
     threshold: float = 0.75
@@ -72,10 +72,10 @@ class BitMinHash:
             linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
             texts = linkable.groupBy("digest", "bands", "signature").agg(F.min("doc_id").alias("id"))
             texts = stage(texts, folder)
-            groups = BucketLinker(self.estimate, self._lowest_estimate(), self._confirm).groups(
+            groups = BucketLinker(self.estimate, self._lowest_estimate(), self._is_similar).groups(
                 entries=texts.select("id", F.explode("bands").alias("bucket")),
                 sketches=texts.select("id", F.col("signature").alias("sketch")),
-                contents=docs.select(F.col("doc_id").alias("id"), whole_text().alias("content")),
+                contents_of=partial(self._full_sets, docs),
                 folder=folder,
             )
             components = texts.join(groups, "id", "left").select(
@@ -115,9 +115,7 @@ class BitMinHash:
         return self.threshold - _SAFETY_MARGIN * error
 
     def _sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shingles, offsets = self._hash_shingles(Words.of(pc.ascii_lower(texts)))
-        ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets.tolist()))
-        sizes = [len(own) - np.count_nonzero(own[1:] == own[:-1]) for own in ordered]
+        shingles, offsets = self._shingle_sets(texts)
         minima = self._minima(shingles, offsets)
 
         count = self.permutations // self.band_rows
@@ -126,10 +124,11 @@ class BitMinHash:
             bands = scramble(bands + minima[:, row * count : (row + 1) * count])
         low_bits = (minima & np.uint64(2**self.bits - 1)).reshape(len(texts), -1, 64 // self.bits)
         packed = np.bitwise_or.reduce(low_bits << np.arange(0, 64, self.bits, np.uint64), axis=2)
-        return np.array(sizes), bands.view(np.int64), packed.view(np.int64)
+        return np.diff(offsets), bands.view(np.int64), packed.view(np.int64)
 
-    def _hash_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        gap = self.shingle_words - 1
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the 64-bit hashes of each text's distinct shingles, and the texts' offsets."""
+        words, gap = Words.of(pc.ascii_lower(texts)), self.shingle_words - 1
         # Zeros after each text keep its shingles from the next, and fill up the one of a short text.
         hashes = hash_strings(words.vocabulary)[words.codes]
         padded = np.insert(hashes, np.repeat(words.offsets[1:], gap), 0)
@@ -139,7 +138,12 @@ class BitMinHash:
             rolling += padded[place : place + len(rolling)]
         counts = np.maximum(words.counts - gap, words.counts > 0)
         starts = words.offsets[:-1] + gap * np.arange(len(counts))
-        return scramble(rolling[spans(starts, counts)]), offsets_of(counts)
+        shingles, offsets = scramble(rolling[spans(starts, counts)]), offsets_of(counts)
+        for start, stop in pairwise(offsets.tolist()):
+            shingles[start:stop].sort()
+        is_new = shingles != np.roll(shingles, 1)
+        is_new[offsets[:-1][counts > 0]] = True
+        return shingles[is_new], offsets_of(is_new)[offsets]
 
     def _minima(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return each text's minimum under each of the multiply-shift hash functions."""
@@ -155,19 +159,16 @@ class BitMinHash:
             )
         return minima >> 16
 
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        least, size = Fraction(str(self.threshold)), self.shingle_words
+    def _full_sets(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
+        def hash_all(texts: pa.Array) -> list[pa.Array]:
+            shingles, offsets = self._shingle_sets(texts)
+            return [lists(shingles.view(np.int64), offsets)]
 
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[n:] for n in range(min(size, len(words))))))
+        wanted = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+        return map_texts(wanted, hash_all, "content array<bigint>", keep=["id"])
 
-        def compare(left_text: bytes, right_text: bytes) -> Iterator[tuple[float]]:
-            left, right = shingles(left_text), shingles(right_text)
-            shared = len(left & right)
-            union = len(left) + len(right) - shared
-            if shared and shared * least.denominator >= union * least.numerator:
-                yield (shared / union,)
-
-        texts = [F.col(f"{side}_content").cast("binary") for side in ("left", "right")]
-        return flat_map(pairs, compare, texts, "similarity double", keep=["left", "right"])
+    def _is_similar(self, left: Column, right: Column) -> Column:
+        """Test ``shared / (sizes - shared) >= threshold`` in integers."""
+        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        shared = F.size(F.array_intersect(left, right)).cast("bigint")
+        return shared * (whole + part) >= (F.size(left).cast("bigint") + F.size(right)) * part

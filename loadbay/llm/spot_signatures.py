@@ -97,10 +97,6 @@ class SpotSigs:
         groups. No rows give no rows. Other columns are ignored.
         """
         spark = docs.sparkSession
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            return pairs.where(self.matches(F.col("left_content"), F.col("right_content")))
-
         with scratch_folder(spark, "spot-signatures") as folder:
             prints = stage(self.fingerprints(docs), folder)
             named = prints.where("doc_id IS NOT NULL")
@@ -108,8 +104,9 @@ class SpotSigs:
             entries = stage(self._index_entries(sets, folder), folder)
             indexed = sets.join(entries, "id", "left_semi").withColumnRenamed("signatures", "content")
             indexed = stage(indexed.withColumn("sketch", _sketch(F.col("content"))), folder)
-            linker = BucketLinker(_highest_jaccard, self.threshold - _SLACK, confirm)
-            groups = linker.groups(entries, indexed.drop("content"), indexed.drop("sketch"), folder)
+            groups = BucketLinker(_highest_jaccard, self.threshold - _SLACK, self.matches).groups(
+                entries, indexed.drop("content"), lambda _: indexed.drop("sketch"), folder
+            )
             smallest = F.coalesce("component_id", "id").alias("smallest")
             components = sets.join(groups, "id", "left").select("signatures", smallest)
             component = F.when(F.col("doc_id").isNotNull(), F.col("smallest"))

@@ -47,17 +47,18 @@ def shared_root(spark: SparkSession) -> str:
     return qualify(spark, root)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that no other run uses, and return its location."""
-    folder = f"{shared_root(spark)}/loadbay/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Create an empty folder that no other run uses, by default a shared one, and return it."""
+    parent = qualify(spark, parent) if parent else f"{shared_root(spark)}/loadbay"
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     storage.make_folder(folder)
     return folder
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Create a shared folder for temporary copies, and remove it when the block ends."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """Create a new folder for temporary copies, and remove it when the block ends."""
+    folder = new_folder(spark, purpose, parent)
     try:
         yield folder
     finally:
@@ -75,11 +76,17 @@ def stage(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_observing(rows: DataFrame, folder: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`stage`, but also compute some aggregates of the rows, in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stage(rows.observe(observation, *named), folder), observation.get
+
+
 def stage_counting(rows: DataFrame, folder: str, condition: Column) -> tuple[DataFrame, int]:
     """Like :func:`stage`, but also count the rows that meet a condition, in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.count_if(condition).alias("rows")), folder)
-    return staged, observation.get["rows"]
+    staged, found = stage_observing(rows, folder, rows=F.count_if(condition))
+    return staged, found["rows"]
 
 
 def stage_once(rows: DataFrame, folder: str, name: str) -> DataFrame:

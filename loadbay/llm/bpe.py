@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
@@ -56,8 +57,7 @@ def decode(rows: DataFrame, tokenizer_path: str | os.PathLike | None = None) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
-            bounds = run_bounds(ends // _IDS_PER_BATCH)
-            for start, stop in zip(bounds, bounds[1:]):
+            for start, stop in pairwise(run_bounds(ends // _IDS_PER_BATCH)):
                 part = batch.slice(start, stop - start)
                 yield part.append_column("text", table().decode(part["ids"]))
 
@@ -151,11 +151,12 @@ class BacktrackingEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        model, added = self.settings.pop("model"), self.settings["added_tokens"]
+        settings = json.loads(definition)
+        model, added = settings["model"], settings["added_tokens"]
         _require_plain_bpe(model, added)
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._encode_piece = lru_cache(_REMEMBERED_PIECES)(table.encode)
+        self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._encode_piece = lru_cache(_REMEMBERED_PIECES)(self._merges.encode)
         normalizer = self.tokenizer.normalizer
         self._normalize = normalizer.normalize_str if normalizer else str
         self._cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -167,6 +168,8 @@ class BacktrackingEncoder(Encoder):
         return [self._encode_text(text) for text in texts]
 
     def _encode_text(self, text: str) -> list[int]:
+        if self.by_word and text.isascii() and text.isalpha():
+            return self._merges.encode(text.lower())
         ids = []
         for stretch in self._around_special.split(text):
             if stretch in self._special:

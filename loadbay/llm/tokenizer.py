@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,10 @@ from loadbay.llm.batches import Words, lists, offsets_of, spans
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2000
+_TEXTS_PER_CALL = 500
+
+# Letters that normalizing only lowers, and then ASCII punctuation: always two separate pieces.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿА-я]*)([!-/:-@\[-`{-~]*)")
 
 # Steps of a tokenizer file that treat a word the same whatever stands around it. The split drops
 # all white space, so no token reaches from one word into the next.
@@ -41,22 +46,21 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
 class Encoder(ABC):
     """Encodes whole texts, without added start or end tokens, truncation or padding.
 
-    If the tokenizer encodes each word on its own, the ids of up to a million words are remembered,
+    If the tokenizer encodes each word on its own, the ids of about a million words are remembered,
     and only new words are encoded. The result is the same either way.
     """
 
     def __init__(self, definition: str):
-        self.settings = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
-        self._by_word = _encodes_words_alone(self.settings)
+        self.by_word = _encodes_words_alone(json.loads(definition))
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each of some texts, of which none may be null."""
-        if not self._by_word:
+        if not self.by_word:
             return lists(*_unpacked(self._packed(texts.to_pylist())))
         words = Words.of(texts)
         ids, offsets = _unpacked(self._recall(words.vocabulary))
@@ -68,13 +72,17 @@ class Encoder(ABC):
         """Return the ids of each text."""
 
     def _recall(self, vocabulary: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        """Return the ids of each word. ``Word,`` is put together from ``word`` and ``,``."""
+        known = self._known
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [n for n, ids in enumerate(packed) if ids is None]
-        for n, ids in zip(new, self._packed([words[n] for n in new]), strict=True):
-            packed[n] = self._known[words[n]] = ids
+        packed = list(map(known.get, words))
+        new = {n: _letters_and_marks(words[n]) for n, ids in enumerate(packed) if ids is None}
+        parts = list(set(chain.from_iterable(new.values())).difference(known))
+        known.update(zip(parts, self._packed(parts), strict=True))
+        for n, (letters, marks) in new.items():
+            packed[n] = known[words[n]] = known[letters] + known[marks]
         return packed
 
     def _packed(self, texts: list[str]) -> list[bytes]:
@@ -89,12 +97,36 @@ class LibraryEncoder(Encoder):
         # A task has one core, while the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         super().__init__(definition)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self._joins_words = self.by_word and bool(suffix)
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        for token, number in self.tokenizer.get_vocab().items() if suffix else ():
+            self._ends_word[number] = token.endswith(suffix)
 
     def encode_each(self, texts: list[str]) -> list[list[int]]:
+        found = self._encode_joined(list(filter(str.isalpha, texts))) if self._joins_words else {}
+        others = [text for text in texts if text not in found]
+        found.update(zip(others, self._encode_apart(others), strict=True))
+        return [found[text] for text in texts]
+
+    def _encode_joined(self, words: list[str]) -> dict[str, list[int]]:
+        """Encode words as one text, which halves the cost, provided that each makes one piece."""
+        (ids,) = self._encode_apart([" ".join(words)])
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        if len(ends) != len(words):
+            return {}
+        return {word: ids[start:stop] for word, (start, stop) in zip(words, pairwise([0, *ends]))}
+
+    def _encode_apart(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
+def _letters_and_marks(word: str) -> tuple[str, str]:
+    plain = _PLAIN_WORD.fullmatch(word)
+    return (plain[1].lower(), plain[2]) if plain else (word, "")
+
+
 def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, packed), np.int64, len(packed))
     return np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes // 4)
@@ -105,11 +137,13 @@ def _encodes_words_alone(settings: dict) -> bool:
         step = settings.get(name)
         return step.get(members, [step]) if step else []
 
-    splits = steps("pre_tokenizer", "pretokenizers")
+    splits, normalizers = steps("pre_tokenizer", "pretokenizers"), steps("normalizer", "normalizers")
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
         splits[:1] == [_WORD_SPLIT]
         and all(step.items() >= _BYTE_SPELLING.items() for step in splits[1:])
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all([token["content"]] == token["content"].split() for token in settings["added_tokens"])
+        and all(step in _WORD_NORMALIZERS for step in normalizers)
+        and {"type": "Lowercase"} in normalizers
+        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
         and not settings["model"].get("dropout")
     )

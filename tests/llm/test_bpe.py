@@ -60,7 +60,7 @@ def test_backtracking_equals_merging_for_any_merge_table(seed, word_end):
         assert [tokens[n] for n in table.encode(word)] == merge_one_by_one(word, merges, word_end)
 
 
-PIECES = st.sampled_from([" ", "\n", "'s", "the", "ING", "́", "<|endoftext|>", "!!", "aaa"])
+PIECES = st.sampled_from([" ", "\n", "'s", "the", "ING", "́", "<|endoftext|>", "!,", "É", "İ"])
 
 
 @pytest.mark.parametrize("name", FILES)

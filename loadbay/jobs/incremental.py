@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from loadbay.functions.columns import as_column, exact
 from loadbay.functions.times import EARLIEST, LATEST, at, in_range
 from loadbay.jobs.load import LoadReport, Target, load
+from loadbay.operators.ranking import first_per_key
 from loadbay.operators.schema import align_to_schema
-from loadbay.sinks.table import Table
+from loadbay.sinks.table import FEW_FOLDERS, Table
+from loadbay.workspace import scratch_folder, stage_observing
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +31,9 @@ class MergeReport:
 def high_watermark(target: Target, time: str) -> datetime:
     """The latest value of a time column in a table, or 1900-01-01 if it is empty.
 
-    The mark is read from the rows themselves, so it cannot get ahead of them or fall behind.
+    The mark is committed along with the rows, so it cannot get ahead of them or fall behind.
     """
-    return target.read().agg(F.max(as_column(time))).first()[0] or EARLIEST
+    return target.latest(time) or EARLIEST
 
 
 def append_new_rows(
@@ -73,33 +75,39 @@ def upsert(
     the stored row whole if its version is strictly higher. So merging the same rows again changes
     nothing. ``action_column``, if given, records 'inserted' or 'updated' in the rows that change.
 
-    Only partitions with source rows are read and rewritten. Both sides meet in one aggregation,
-    which reduces each task's rows of a key to one before the shuffle.
+    The real changes are found first, from just the keys and versions of the partitions that have
+    source rows. Only partitions with an update are rewritten; other inserts are appended.
     """
     if not target.is_partitioned_by(keys):
         raise ValueError(f"{target} must be partitioned by its key columns alone")
     incoming = align_to_schema(source, target.schema)
-    touched, held = target.partitions_of(incoming), target.count()
-    if not touched:
-        return MergeReport(0, 0, held)
-
-    row = F.struct(*exact(target.schema.names), "_is_stored")
-    merged = (
-        target.read(touched)
-        .withColumn("_is_stored", F.lit(True))
-        .unionByName(incoming.withColumn("_is_stored", F.lit(False)))
-        .groupBy(*exact(keys))
-        .agg(
-            F.max_by(row, F.struct(as_column(version), "_is_stored")).alias("_winner"),
-            F.bool_or("_is_stored").alias("_existed"),
-        )
-        .select("_winner.*", "_existed")
-    )
-    action = F.when(~F.col("_existed"), "inserted").when(~F.col("_is_stored"), "updated")
+    touched = target.partitions_of(incoming) if target.partition_by else [""]
+    key, held = F.struct(*exact(keys)), target.count()
+    same_key = [as_column(name).eqNullSafe(F.col("_key")[name]) for name in keys]
+
+    stored = target.read(touched).select(key.alias("_key"), as_column(version).alias("_version"))
+    is_update = F.col("_key").isNotNull()
+    # Within a struct, a null version is lower than any other.
+    is_higher = F.struct(as_column(version)) > F.struct(F.col("_version").alias(version))
+    newest = first_per_key(incoming, keys, [as_column(version).desc()])
+    changes = newest.join(stored, same_key, "left").where(~is_update | is_higher)
     if action_column is not None:
-        merged = merged.withColumn(action_column, F.coalesce(action, as_column(action_column)))
-    tallies = {name: action == name for name in ("inserted", "updated")}
-    written = target.replace_partitions(merged, touched, tallies, verify=True)
-    report = MergeReport(written["inserted"], written["updated"], held - written["updated"])
-    log.info("merged into %d partitions of %s: %s", len(touched), target, report)
+        changes = changes.withColumn(action_column, F.when(is_update, "updated").otherwise("inserted"))
+
+    with scratch_folder(source.sparkSession, "upsert") as scratch:
+        changes, found = stage_observing(
+            changes,
+            scratch,
+            inserted=F.count_if(~is_update),
+            updated=F.count_if(is_update),
+            rewritten=F.collect_set(F.when(is_update, target.partition_of(changes))),
+        )
+        rows, rewritten = changes.drop("_key", "_version"), list(found["rewritten"])
+        if rewritten:
+            outdated = changes.where(is_update).select("_key")
+            rows = rows.unionByName(target.read(rewritten).join(outdated, same_key, "left_anti"))
+        if found["inserted"] or rewritten:
+            target.clear_and_append(rewritten, rows, cluster=len(touched) > FEW_FOLDERS)
+    report = MergeReport(found["inserted"], found["updated"], held - found["updated"])
+    log.info("merged into %s, rewriting %d partitions: %s", target, len(rewritten), report)
     return report

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.schema import align_to_schema, null_violation
-from loadbay.sinks.database import DatabaseTable
+from loadbay.sinks.database import Database, DatabaseTable
 from loadbay.sinks.table import Table, quarantine
-from loadbay.sources.query import Query
+from loadbay.sources.query import Query, Statement
 
 log = logging.getLogger(__name__)
 
@@ -68,16 +68,18 @@ class DeleteWhere:
     """Delete the rows of a Parquet table for which a condition is true; null keeps a row.
 
     Deleting and inserting are one write, which rewrites only partitions that lose or gain rows.
+    The condition may also test the table's folder levels, as text, so that others are not read.
     """
 
     condition: Column
 
     def write(self, rows: DataFrame, target: Table) -> LoadReport:
-        losing = target.partitions_of(target.read().where(self.condition))
+        losing = target.partitions_of(target.read(labelled=True).where(self.condition))
         touched = {*losing, *target.partitions_of(rows)}
         if not touched:
             return LoadReport(0, 0)
-        kept = target.read(touched).where(~self.condition.eqNullSafe(True))
+        kept = target.read(touched, labelled=True).where(~self.condition.eqNullSafe(True))
+        kept = kept.drop(*target.partition_by)
         together = kept.withColumn("_is_new", F.lit(False)).unionByName(
             rows.withColumn("_is_new", F.lit(True))
         )
@@ -89,9 +91,9 @@ class DeleteWhere:
 
 @dataclass(frozen=True)
 class RunStatement:
-    """Run and commit a statement, with ``?`` parameters, in the target's database first."""
+    """Run and commit a statement, with ``?`` or named parameters, in the target's database first."""
 
-    statement: str
+    statement: str | Statement
     parameters: Sequence[Any] = ()
 
     def write(self, rows: DataFrame, target: DatabaseTable) -> LoadReport:
@@ -152,6 +154,19 @@ def copy_database_table(
     return load(rows if where is None else rows.where(where), target, mode)
 
 
+def copy_database_query(
+    source: Database,
+    query: Statement,
+    target: Target,
+    split_by: str | None = None,
+    connections: int = 8,
+    mode: LoadMode = Truncate(),
+) -> LoadReport:
+    """Like :func:`copy_database_table`, for the result of a query that the source itself runs."""
+    with source.selecting(query, split_by, connections) as rows:
+        return load(rows, target, mode)
+
+
 def batch_of(mode: LoadMode) -> str | int | None:
     """The batch under which a load files its side outputs, so that a replay replaces them too."""
     return mode.batch if isinstance(mode, AppendBatch) else None

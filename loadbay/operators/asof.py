@@ -1,7 +1,7 @@
 """The lookup of the version that was in force at a source row's time."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType
 from loadbay.functions.columns import as_column, exact
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.skew import hot_key_test, is_small, shuffle_width
+from loadbay.operators.skew import is_small, oversized_key_test, shuffle_width
+from loadbay.workspace import stage
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -25,14 +26,15 @@ class AsOfLookup(Lookup):
         as_of: The source column with the time. Null matches nothing.
         valid_from: The lookup column with the start of a version. Null matches nothing.
         order_by: Which of several versions with equal ``valid_from`` comes first.
+        rows_per_slice: A timeline with more rows is cut, into slices of at most about this many.
     """
 
     as_of: str | Column
     valid_from: str
+    rows_per_slice: int = 10_000_000
 
-    @property
-    def shuffles_source(self) -> bool:
-        return True
+    def prepared(self, folder: str) -> Lookup:
+        return replace(self, rows=stage(self._candidates(), folder))
 
     def _attach_match(self, source: DataFrame) -> DataFrame:
         keys, start = self._source_keys, as_column(self.valid_from)
@@ -46,7 +48,9 @@ class AsOfLookup(Lookup):
         else:
             starts = dated.select(*self._renamed_keys, start.alias("_time"))
             events = probes.select(exact(starts.columns)).unionByName(starts)
-            probes, versions = _slice_hot_timelines(probes, versions, events, keys)
+            probes, versions = _slice_hot_timelines(
+                probes, versions, events, keys, self.rows_per_slice
+            )
             slices = [*keys, "_slice"]
 
         timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
@@ -62,7 +66,7 @@ class AsOfLookup(Lookup):
 
 
 def _slice_hot_timelines(
-    probes: DataFrame, versions: DataFrame, events: DataFrame, keys: Sequence[str]
+    probes: DataFrame, versions: DataFrame, events: DataFrame, keys: Sequence[str], most_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_slice`` to both sides, so that every slice holds all that its probes can match.
 
@@ -70,8 +74,8 @@ def _slice_hot_timelines(
     version lies in the first slice that its time reaches. A probe may lie in any slice that its
     time touches, which spreads even a mass of probes with one and the same time, or with none.
     """
-    is_hot = hot_key_test(events, keys)
-    last_slice = shuffle_width(probes.sparkSession)
+    is_hot, hot_rows = oversized_key_test(events, keys, most_rows)
+    last_slice = max(shuffle_width(probes.sparkSession), hot_rows // most_rows)
     cuts, time = _time_quantiles(events.where(is_hot), last_slice), F.col("_time")
 
     first = _count_leading(cuts, last_slice, lambda cut: cut < time)
@@ -96,7 +100,7 @@ def _carry_forward(versions: DataFrame, keys: Sequence[str], last_slice: int) ->
 
 def _time_quantiles(events: DataFrame, count: int) -> Column:
     """Return ``count`` evenly spaced quantiles of ``_time`` as a constant, sorted array."""
-    shares = F.lit([(n + 1) / (count + 1) for n in range(count)])
+    shares = F.expr(f"array({', '.join(f'{(n + 1) / (count + 1)}D' for n in range(count))})")
     quantiles = F.percentile_approx("_time", shares, max(10_000, 4 * count))
     text = events.agg(F.array_join(quantiles.cast("array<string>"), ",")).first()[0]
     cuts = F.split(F.lit(text).cast("string"), ",")

@@ -4,7 +4,7 @@ A lookup never adds or drops source rows, and a null key matches nothing.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 from loadbay.errors import SchemaMismatch
 from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.ranking import first_per_key
-from loadbay.operators.skew import is_small, narrow_to_keys, skew_join
+from loadbay.operators.skew import narrow_to_keys, skew_join
+from loadbay.workspace import stage
 
 MATCHED = "matched"
 
+_WITHOUT_AND_WITH = ("left_anti", "left_semi")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Lookup:
@@ -29,7 +32,7 @@ class Lookup:
         rows: The lookup table, filtered to the rows that may match.
         on: The key columns, as shared names or as a mapping from source name to lookup name.
         columns: What a source row takes from its match.
-        order_by: Which of several candidates comes first.
+        order_by: Which of several candidates comes first. Leave it empty if keys are unique.
     """
 
     rows: DataFrame
@@ -42,10 +45,11 @@ class Lookup:
         """The columns that a source row takes from its match."""
         return self.rows.select(*exact(self.columns)).schema.toNullable()
 
-    @property
-    def shuffles_source(self) -> bool:
-        """Whether enriching moves source rows, so that the result is worth keeping for reuse."""
-        return not is_small(self.rows)
+    def prepared(self, folder: str) -> "Lookup":
+        """Return the same lookup for repeated use, with its table reduced once, into ``folder``."""
+        firsts = stage(self._firsts(self._candidates()), folder)
+        columns = [F.col("_match")[name].alias(name) for name in self.schema.names]
+        return Lookup(rows=firsts, on=self._source_keys, columns=columns, order_by=())
 
     def enrich(self, source: DataFrame) -> DataFrame:
         """Return the source columns, the lookup columns (null without a match) and ``matched``."""
@@ -57,9 +61,13 @@ class Lookup:
     def _attach_match(self, source: DataFrame) -> DataFrame:
         """Add the struct ``_match``, which is null for rows without a match."""
         asked = source.select(exact(self._source_keys)).toDF(*self._lookup_keys)
-        candidates = narrow_to_keys(self._candidates(), asked)
-        firsts = first_per_key(candidates, self._lookup_keys, self.order_by)
-        return skew_join(source, firsts.select(*self._renamed_keys, self._match), self._source_keys)
+        firsts = self._firsts(narrow_to_keys(self._candidates(), asked))
+        return skew_join(source, firsts, self._source_keys)
+
+    def _firsts(self, candidates: DataFrame) -> DataFrame:
+        if self.order_by:
+            candidates = first_per_key(candidates, self._lookup_keys, self.order_by)
+        return candidates.select(*self._renamed_keys, self._match)
 
     def _refuse_clashes(self, source: DataFrame) -> None:
         if clashes := clashing_names([*source.columns, *self.schema.names, MATCHED]):
@@ -95,8 +103,8 @@ class ConditionalLookup(Lookup):
 
     Made for rule tables with a handful of candidates per key. Those travel as one sorted array
     per key, from which each source row picks its match, so source rows are neither multiplied
-    nor regrouped. If a key has more than ``max_inline_candidates``, the match is instead worked
-    out once per distinct combination of key and ``probe`` values, and joined back.
+    nor regrouped. Only for a key with more than ``max_inline_candidates`` is the match instead
+    worked out once per distinct combination of ``probe`` values, and joined back.
 
     Attributes:
         probe: The source columns that the condition reads.
@@ -107,40 +115,51 @@ class ConditionalLookup(Lookup):
     where: Callable[[Column], Column]
     max_inline_candidates: int = 64
 
-    def _attach_match(self, source: DataFrame) -> DataFrame:
-        per_key = self._candidates().groupBy(*exact(self._lookup_keys))
-        most = per_key.agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0] or 1
-        if most <= self.max_inline_candidates:
-            return self._pick_from_arrays(source, most)
-        return self._match_distinct_probes(source)
+    def prepared(self, folder: str) -> "Lookup":
+        return replace(self, rows=stage(self._candidates(), folder))
 
-    def _pick_from_arrays(self, source: DataFrame, most_candidates: int) -> DataFrame:
+    def _attach_match(self, source: DataFrame) -> DataFrame:
+        keys, candidates = self._lookup_keys, self._candidates()
+        sizes = candidates.groupBy(*exact(keys)).agg(F.count("*").alias("_size"))
+        is_crowded = F.col("_size") > self.max_inline_candidates
+        most_inline = F.coalesce(F.max(F.when(~is_crowded, F.col("_size"))), F.lit(1))
+        most, crowded_keys = sizes.agg(most_inline, F.count_if(is_crowded)).first()
+        if not crowded_keys:
+            return self._pick_from_arrays(source, candidates, most)
+
+        crowded = sizes.where(is_crowded).drop("_size")
+        few, many = (skew_join(candidates, crowded, keys, how) for how in _WITHOUT_AND_WITH)
+        crowded = crowded.toDF(*self._source_keys)
+        plain, rest = (skew_join(source, crowded, self._source_keys, how) for how in _WITHOUT_AND_WITH)
+        probe = F.struct(*exact(dict.fromkeys([*self._source_keys, *self.probe]))).alias("_probe")
+        probes = rest.select(probe).distinct().select("_probe", "_probe.*")
+        matched = skew_join(rest.select("*", probe), self._match_probes(probes, many), ["_probe"])
+        return self._pick_from_arrays(plain, few, most).unionByName(matched.drop("_probe"))
+
+    def _pick_from_arrays(self, source: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
         order = Window.partitionBy(*exact(self._lookup_keys))
         rank = F.row_number().over(order.orderBy(*exact(self.order_by)))
         entry = F.struct(rank.alias("rank"), F.struct("*").alias("candidate"), self._match)
         arrays = (
-            self._candidates()
-            .select(*self._renamed_keys, entry.alias("_entry"))
+            candidates.select(*self._renamed_keys, entry.alias("_entry"))
             .groupBy(*exact(self._source_keys))
             .agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
         )
         # Trying the places in turn compiles to code that stops at the first hit; a lambda does not.
-        entries = [F.get("_entries", place) for place in range(most_candidates)]
+        entries = [F.get("_entries", place) for place in range(most)]
         hits = [F.when(self.where(each["candidate"]), each["_match"]) for each in entries]
-        return skew_join(source, arrays, self._source_keys).withColumn("_match", F.coalesce(*hits))
+        joined = skew_join(source, arrays, self._source_keys)
+        return joined.withColumn("_match", F.coalesce(*hits)).drop("_entries")
 
-    def _match_distinct_probes(self, source: DataFrame) -> DataFrame:
-        names = dict.fromkeys([*self._source_keys, *self.probe])
-        source = source.withColumn("_probe", F.struct(*exact(names)))
-        probes = source.select("_probe").distinct().select("_probe", "_probe.*")
-        candidates = self._candidates().select(*self._renamed_keys, F.struct("*").alias("_row"))
+    def _match_probes(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Return ``_probe`` and ``_match`` for the distinct probes of crowded keys that match."""
+        candidates = candidates.select(*self._renamed_keys, F.struct("*").alias("_row"))
         passing = (
             skew_join(probes, candidates, self._source_keys, "inner")
             .where(self.where(F.col("_row")))
             .select("_probe", "_row.*")
         )
-        firsts = first_per_key(passing, ["_probe"], self.order_by)
-        return skew_join(source, firsts.select("_probe", self._match), ["_probe"])
+        return first_per_key(passing, ["_probe"], self.order_by).select("_probe", self._match)
 
 
 def flag_matches(source: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -33,11 +33,23 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     Equal values of different types have different hashes, so the test converts keys to the types
     that they have in ``rows``. Those must be wide enough for all sides.
     """
-    key_hash = F.xxhash64(*(as_column(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     sketch = rows.select(key_hash.alias("key_hash")).stat.freqItems(["key_hash"], HOT_SHARE)
     return key_hash.isin(sketch.first()[0])
 
 
+def oversized_key_test(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tuple[Column, int]:
+    """Like :func:`hot_key_test`, but also for every key with more than ``most_rows`` rows.
+
+    Windows need this, since adaptive execution splits only joins. The keys are counted exactly, and
+    one number is collected per oversized key. Also returns how many rows those keys have.
+    """
+    key_hash = _key_hash(rows, keys)
+    limit = max(min(most_rows, HOT_SHARE * rows.count()), 1)
+    sizes = dict(rows.groupBy(key_hash).count().where(F.col("count") > limit).collect())
+    return key_hash.isin(list(sizes)), sum(sizes.values())
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, where ``left`` may be skewed and ``right`` has few rows per key.
 
@@ -87,3 +99,7 @@ def cluster_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
     return rows.hint("rebalance", *folders)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(as_column(key).cast(rows.schema[key].dataType) for key in keys))

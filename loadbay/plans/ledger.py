@@ -72,7 +72,8 @@ def ledger_delete_reload(
     in_period = (F.col("posted_at") >= at(start)) & (F.col("posted_at") < at(end))
     ledger, postings = _with_origins(spark, data_dir)
     target = starting_table(ledger, "delete-reload", BY_POSTING_DAY)
-    load(postings.where(in_period), target, DeleteWhere(in_period))
+    in_its_days = F.col("posting_day").between(str(start.date()), str(end.date()))
+    load(postings.where(in_period), target, DeleteWhere(in_its_days & in_period))
     return target.read().select("posting_id", "revision", "status", "amount", "posted_at", "origin")
 
 

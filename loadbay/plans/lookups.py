@@ -1,17 +1,12 @@
 """Enriching rows from lookup tables, and sizing up a lookup before loading through it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.asof import AsOfLookup
 from loadbay.operators.chains import follow_chains
-from loadbay.operators.lookup import (
-    ConditionalLookup,
-    Lookup,
-    estimate_keys,
-    flag_matches,
-    match_counts,
-)
+from loadbay.operators.lookup import Lookup, estimate_keys, flag_matches, match_counts
+from loadbay.operators.ranges import RangeLookup
 from loadbay.operators.ranking import first_per_key
 from loadbay.plans.desk import (
     CURRENT_VERSIONS_SQL,
@@ -91,18 +86,12 @@ LOOKUP_ASOF_SQL = """
 
 def lookup_fee_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every posting the first fee band of its institution and kind that its amount is in."""
-    amount = F.col("amount")
-
-    def covers_amount(band: Column) -> Column:
-        above_minimum = band["min_amount"].isNull() | (amount >= band["min_amount"])
-        below_maximum = band["max_amount"].isNull() | (amount < band["max_amount"])
-        return amount.isNotNull() & above_minimum & below_maximum
-
-    lookup = ConditionalLookup(
+    lookup = RangeLookup(
         rows=read_table(spark, data_dir, "fee_bands"),
         on=["institution_id", "kind"],
-        probe=["amount"],
-        where=covers_amount,
+        value="amount",
+        low="min_amount",
+        high="max_amount",
         columns=["band_id", "fee_rate"],
         order_by=["priority", "band_id"],
     )

@@ -2,18 +2,22 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from loadbay.errors import LoadbayError
+from loadbay.formats.sql_text import replace_parameters
 from loadbay.operators.reconcile import require_equal_counts
+from loadbay.sources.query import Statement
 from loadbay.workspace import is_single_process
 
 DEFAULT_BATCH_ROWS = 5000
@@ -38,39 +42,111 @@ class Database:
         """Address an existing table. Rows are fetched and inserted ``batch_rows`` at a time."""
         return DatabaseTable(self, name, batch_rows)
 
-    def create_table(self, name: str, schema: StructType) -> "DatabaseTable":
-        """Create an empty table with the database's own types for a schema."""
+    def create_table(
+        self, name: str, schema: StructType, if_absent: bool = False, column_types: str = ""
+    ) -> "DatabaseTable":
+        """Create an empty table with the database's own types, but for ``column_types`` (DDL)."""
+        options = {**self.options, **({"createTableColumnTypes": column_types} if column_types else {})}
         nothing = self.spark.createDataFrame([], schema).limit(0)
-        nothing.write.jdbc(self.url, name, properties=dict(self.options))
+        nothing.write.jdbc(self.url, name, "ignore" if if_absent else "error", options)
         return self.table(name)
 
     def query(self, sql: str) -> DataFrame:
-        """Run a query in the database's own dialect. One task fetches the result."""
+        """Run a query with a small result in the database's own dialect. One task fetches it."""
         return self.reader().option("query", sql).load()
 
-    def execute(self, statement: str, parameters: Sequence[Any] = ()) -> int:
-        """Run and commit a statement with ``?`` parameters; return the number of rows changed."""
+    @contextmanager
+    def selecting(
+        self, query: Statement, split_by: str | None = None, connections: int = 8
+    ) -> Iterator[DataFrame]:
+        """Lend out the result of a query that the database runs, read as :class:`DatabaseTable` does.
+
+        Spark's tasks cannot bind parameters. So the values are bound into a table of one row, which
+        exists for the block, and the query reads them from there.
+        """
+        holder, values = f"loadbay_{uuid.uuid4().hex[:16]}", query.parameters
+        text = replace_parameters(query.text, values, lambda name: f'(SELECT "{name}" FROM {holder})')
+        with ExitStack() as cleanup:
+            if values:
+                self._create_holder(holder, values)
+                cleanup.callback(self.execute, f"DROP TABLE {holder}")
+                marks = ", ".join("?" * len(values))
+                self.execute(f"INSERT INTO {holder} VALUES ({marks})", list(values.values()))
+            yield self.table(f"(\n{text}\n) selected").read(split_by, connections)
+
+    def execute(self, statement: str | Statement, parameters: Sequence[Any] = ()) -> int:
+        """Run and commit one statement; see :meth:`Transaction.execute`."""
+        with self.transaction() as transaction:
+            return transaction.execute(statement, parameters)
+
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """Commit all statements of a block together, or none if it fails."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with (
-            closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection,
-            closing(connection.prepareStatement(statement)) as prepared,
-        ):
-            for place, value in enumerate(parameters, start=1):
-                if isinstance(value, datetime):
-                    value = jvm.java.sql.Timestamp.valueOf(value.isoformat(" "))
-                elif isinstance(value, date):
-                    value = jvm.java.sql.Date.valueOf(value.isoformat())
-                prepared.setObject(place, value)
-            return prepared.executeUpdate()
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(jvm, connection)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def reader(self) -> DataFrameReader:
         """Spark's JDBC reader for this connection, with times read as they are stored."""
         settings = {"url": self.url, "preferTimestampNTZ": "true", **self.options}
         return self.spark.read.format("jdbc").options(**settings)
 
+    def _create_holder(self, name: str, values: Mapping[str, Any]) -> None:
+        """Create a table for some values. Text, and null, get a type that can be compared."""
+        values = {column: "" if value is None else value for column, value in values.items()}
+        types = (from_arrow_type(pa.scalar(value).type, True) for value in values.values())
+        texts = {column: value for column, value in values.items() if isinstance(value, str)}
+        lengths = (f"`{column}` VARCHAR({len(text.encode()) + 1})" for column, text in texts.items())
+        schema = StructType(list(map(StructField, values, types)))
+        self.create_table(name, schema, column_types=", ".join(lengths))
+
+
+@dataclass(frozen=True)
+class Transaction:
+    """Runs statements: text with ``?`` for each parameter in turn, or with named parameters."""
+
+    jvm: Any
+    connection: Any
+
+    def execute(self, statement: str | Statement, parameters: Sequence[Any] = ()) -> int:
+        """Run a statement, and return the number of rows that it changed."""
+        with self._prepared(statement, parameters) as prepared:
+            return prepared.executeUpdate()
+
+    def first_row(self, query: str | Statement, parameters: Sequence[Any] = ()) -> tuple | None:
+        """Return the first row of numbers or texts that a query finds."""
+        with self._prepared(query, parameters) as prepared, closing(prepared.executeQuery()) as rows:
+            width = rows.getMetaData().getColumnCount()
+            return tuple(map(rows.getObject, range(1, width + 1))) if rows.next() else None
+
+    @contextmanager
+    def _prepared(self, statement: str | Statement, parameters: Sequence[Any]) -> Iterator[Any]:
+        if isinstance(statement, Statement):
+            named, parameters = statement.parameters, []
+
+            def mark(name: str) -> str:
+                parameters.append(named[name])
+                return "?"
+
+            statement = replace_parameters(statement.text, named, mark)
+        with closing(self.connection.prepareStatement(statement)) as prepared:
+            for place, value in enumerate(parameters, start=1):
+                if isinstance(value, datetime):
+                    value = self.jvm.java.sql.Timestamp.valueOf(value.isoformat(" "))
+                elif isinstance(value, date):
+                    value = self.jvm.java.sql.Date.valueOf(value.isoformat())
+                prepared.setObject(place, value)
+            yield prepared
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -92,7 +168,7 @@ class DatabaseTable:
         """
         reader = self.database.reader().options(dbtable=self.name, fetchsize=self.batch_rows)
         if split_by is not None:
-            column = '"' + split_by.replace('"', '""') + '"'
+            column = quoted_name(split_by)
             bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
             low, high = self.database.query(bounds).first()
             if low is not None:
@@ -109,6 +185,11 @@ class DatabaseTable:
         total = f"SELECT SUM(CAST(1 AS DECIMAL(19, 0))) AS total FROM {self.name}"
         return int(self.database.query(total).first()[0] or 0)
 
+    def latest(self, time: str) -> datetime | None:
+        """Let the database find the highest value of a time column."""
+        highest = f"SELECT MAX({quoted_name(time)}) AS latest FROM {self.name}"
+        return self.database.query(highest).first()[0]
+
     def append(self, rows: DataFrame, verify: bool = False) -> int:
         """Insert rows by column name and return their number.
 
@@ -131,6 +212,11 @@ class DatabaseTable:
         return self.append(rows, verify)
 
 
+def quoted_name(name: str) -> str:
+    """Spell the name of a column as standard SQL does."""
+    return '"' + name.replace('"', '""') + '"'
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """Provide a new in-memory Derby database for a block: no server, no port and no files.
@@ -143,7 +229,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        # Spark stores text in Derby as CLOB, which Derby cannot compare, so Spark filters.
+        # Spark stores text in Derby as CLOB, which Derby compares only after a cast. Filters that
+        # Derby is to run therefore go into the text of a query, see ``Database.selecting``.
         yield Database(spark, url, {"pushDownPredicate": "false"})
     finally:
         try:

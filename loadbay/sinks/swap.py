@@ -12,12 +12,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from loadbay import storage
 
-_NOTED_MOVES = "_moves.json"
+_NOTE = "_swap.json"
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,20 @@ class Swap:
         """Where to write the new files. The folder does not exist yet."""
         return f"{self.root}/_staging/{self.name}/new"
 
-    def commit(self, supersede: Iterable[str], publish: Mapping[str, str]) -> None:
-        """Set paths below the root aside, then move staged paths to their places below the root.
+    def commit(
+        self, supersede: Iterable[str], publish: Mapping[str, str], state: Any = None
+    ) -> None:
+        """Set paths aside, then move staged paths to their places.
 
-        The moves are noted first, so that :func:`finish_swap` can complete them after a crash.
+        Paths lie below the root or, with a leading ``../``, beside it. The moves are noted first,
+        so that :func:`finish_swap` can complete them after a crash. ``state`` is any JSON value
+        that describes the result; see :func:`committed_state`.
         """
-        present = [path for path in supersede if storage.exists(f"{self.root}/{path}")]
+        present = [path for path in supersede if storage.exists(_locate(self.root, path))]
         staged = self.staged.removeprefix(f"{self.root}/")
-        moves = [(path, f"_superseded/{self.name}/{path}") for path in present]
+        moves = [(path, f"_superseded/{self.name}/{path.removeprefix('../')}") for path in present]
         moves += [(f"{staged}/{path}".rstrip("/"), place) for path, place in publish.items()]
-        storage.write_bytes(f"{self.root}/{_NOTED_MOVES}", json.dumps(moves).encode())
+        _write_note(self.root, moves, state)
         finish_swap(self.spark, self.root)
 
 
@@ -63,19 +68,42 @@ def swapping(spark: SparkSession, root: str) -> Iterator[Swap]:
 
 def unfinished_moves(root: str) -> list[list[str]]:
     """Return the moves of a swap that has begun and not ended."""
-    note = f"{root}/{_NOTED_MOVES}"
-    return json.loads(storage.read_bytes(note)) if storage.exists(note) else []
+    return _read_note(root).get("moves", [])
+
+
+def committed_state(root: str) -> Any:
+    """Return the state that the latest swap was committed with."""
+    return _read_note(root).get("state")
 
 
 def finish_swap(spark: SparkSession, root: str) -> None:
     """Make the noted moves that have not been made yet."""
-    if not (moves := unfinished_moves(root)):
+    note = _read_note(root)
+    if not note.get("moves"):
         return
+    for path, place in note["moves"]:
+        if not storage.exists(_locate(root, place)):
+            move_folder(spark, _locate(root, path), _locate(root, place))
+    _write_note(root, [], note["state"])
+
+
+def move_folder(spark: SparkSession, source: str, place: str) -> None:
+    """Rename a folder within its store. Arrow cannot do that on object stores, but Hadoop can."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    store = hadoop_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for source, place in ((f"{root}/{path}", f"{root}/{place}") for path, place in moves):
-        if not storage.exists(place):
-            storage.make_folder(posixpath.dirname(place))
-            if not store.rename(hadoop_path(source), hadoop_path(place)):
-                raise OSError(f"cannot move {source} to {place}")
-    storage.write_bytes(f"{root}/{_NOTED_MOVES}", b"[]")
+    store = hadoop_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    storage.make_folder(posixpath.dirname(place))
+    if not store.rename(hadoop_path(source), hadoop_path(place)):
+        raise OSError(f"cannot move {source} to {place}")
+
+
+def _locate(root: str, path: str) -> str:
+    return f"{posixpath.dirname(root)}/{path[3:]}" if path.startswith("../") else f"{root}/{path}"
+
+
+def _read_note(root: str) -> dict:
+    note = f"{root}/{_NOTE}"
+    return json.loads(storage.read_bytes(note)) if storage.exists(note) else {}
+
+
+def _write_note(root: str, moves: list, state: Any) -> None:
+    storage.write_bytes(f"{root}/{_NOTE}", json.dumps({"moves": moves, "state": state}).encode())

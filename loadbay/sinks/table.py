@@ -4,31 +4,52 @@
 Parquet reader finds them. Every write is staged and then swapped in (:mod:`loadbay.sinks.swap`).
 So it may read the table that it changes, and one that fails changes nothing. One job writes to a
 table at a time.
+
+Each swap also records a *summary* of every folder of rows: their number, and the latest value of
+each time column. So counting a table and finding its watermark open no data file.
 """
 
 import json
 import posixpath
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Literal
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from loadbay import storage
 from loadbay.errors import LoadbayError, SchemaMismatch
 from loadbay.functions.columns import as_column, clashing_names, exact
 from loadbay.operators.reconcile import require_equal_counts
 from loadbay.operators.skew import cluster_for_writing
-from loadbay.sinks.swap import finish_swap, swapping, unfinished_moves
+from loadbay.sinks.swap import (
+    Swap,
+    committed_state,
+    finish_swap,
+    move_folder,
+    swapping,
+    unfinished_moves,
+)
 from loadbay.workspace import qualify
 
 _BATCH = "load_batch"
 # Every task may write to this many folders before it pays to shuffle rows by folder first.
-_FEW_FOLDERS = 8
+FEW_FOLDERS = 8
+
+Replacing = Literal["batch", "partitions", "table"]
 
 
 @dataclass(frozen=True)
@@ -88,17 +109,29 @@ class Table:
         stored = json.loads(storage.read_bytes(f"{path}/table.json"))
         return cls(spark, path, StructType.fromJson(stored["schema"]), stored["partition_by"])
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Return the rows that the table holds now, or only those of some partitions."""
-        if unfinished_moves(self.path):
-            raise LoadbayError(f"{self} is in the middle of a change")
+    def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
+        """Return the rows that the table holds now, or only those of some partitions.
+
+        With ``labelled``, each folder level is added as a text column, and a filter on one of those
+        skips whole folders.
+        """
+        self._require_settled()
         wanted = [""] if partitions is None else partitions
-        folders = (f"{self.path}/{_data_folder(name)}" for name in wanted)
-        return self._read_folders(*filter(storage.exists, folders))
+        folders = [*filter(storage.exists, (f"{self.path}/{_data_folder(n)}" for n in wanted))]
+        if labelled:
+            return self._read_labelled(f"{self.path}/data", *folders).drop(_BATCH)
+        return self._read_folders(*folders)
 
     def count(self) -> int:
-        """Count the stored rows, which takes only the footers of the files."""
-        return 0 if self.is_new() else self.read().count()
+        """Return the number of stored rows."""
+        return sum(summary["rows"] for summary in self._summaries())
+
+    def latest(self, time: str) -> datetime | None:
+        """Return the highest value of a time column."""
+        if time not in self._time_columns:
+            return self.read().agg(F.max(as_column(time))).first()[0]
+        texts = (summary["latest"].get(time) for summary in self._summaries())
+        return max(map(datetime.fromisoformat, filter(None, texts)), default=None)
 
     def is_new(self) -> bool:
         """Tell whether the table has no files at all."""
@@ -113,21 +146,24 @@ class Table:
             return False
         return True
 
+    def partition_of(self, rows: DataFrame) -> Column:
+        """Name the partition that each of some rows belongs to."""
+        levels = (F.concat(F.lit(f"{name}="), label) for name, label in self._labels(rows).items())
+        return F.concat_ws("/", *levels)
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """Count rows by the partition they belong to. There is one entry per folder."""
-        labelled = rows.withColumns(self._labels(rows))
-        return dict(sorted(labelled.groupBy(self._partition_name).count().collect()))
+        return dict(sorted(rows.groupBy(self.partition_of(rows)).count().collect()))
 
     def rows_in(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
         """Keep the rows that belong to some partitions."""
-        wanted = self._partition_name.isin(list(partitions))
-        return rows.withColumns(self._labels(rows)).where(wanted).drop(*self.partition_by)
+        return rows.where(self.partition_of(rows).isin(list(partitions)))
 
     def append(self, rows: DataFrame, batch: str | int | None = None, verify: bool = False) -> int:
         """Add rows and return their number.
 
-        The rows of a named ``batch`` replace what an earlier attempt at the same batch put into
-        their partitions, so a retry or a replay doubles nothing.
+        The rows of a named ``batch`` replace all that an earlier attempt at the same batch wrote,
+        so a retry or a replay doubles nothing.
 
         With ``verify``, this and the other writes count the staged files, and raise
         ``CountMismatch`` instead of swapping them in if rows are missing or doubled.
@@ -151,31 +187,61 @@ class Table:
         """
         return self._write(rows, "partitions", verify, partitions=partitions, tallies=tallies)
 
+    def clear_and_append(self, partitions: Collection[str], rows: DataFrame, cluster: bool) -> int:
+        """Empty some partitions and add rows to any, as one verified change; return their number.
+
+        ``cluster`` says whether the rows must first be brought together by partition.
+        """
+        return self._write(rows, "batch", True, partitions=partitions, cluster=cluster)["rows"]
+
     def _write(
         self,
         rows: DataFrame,
-        replacing: Literal["batch", "partitions", "table"],
+        replacing: Replacing,
         verify: bool,
         *,
         batch: str | int | None = None,
         partitions: Collection[str] = (),
         tallies: Mapping[str, Column] | None = None,
+        cluster: bool | None = None,
     ) -> dict[str, int]:
-        few_folders = 0 < len(partitions) <= _FEW_FOLDERS
+        if cluster is None:
+            cluster = not 0 < len(partitions) <= FEW_FOLDERS
         with swapping(self.spark, self.path) as swap:
-            counts = self._stage(rows, swap.staged, tallies or {}, cluster=not few_folders)
-            if verify:
-                require_equal_counts(counts["rows"], self._count_staged(swap.staged), self)
+            counts = self._stage(rows, swap.staged, tallies or {}, cluster)
             written = counts.pop("partitions") or ([] if self.partition_by else [""])
-            batch_name = swap.name if batch is None else quote(str(batch), safe="")
-            places = {name: f"{_data_folder(name)}/{_BATCH}={batch_name}" for name in written}
-            superseded = {
-                "batch": places.values(),
-                "partitions": map(_data_folder, {*written, *partitions}),
-                "table": [_data_folder("")],
-            }
-            swap.commit(superseded[replacing], places)
-        return counts
+            whole = json.loads(counts.pop("summary"))
+            summaries = dict.fromkeys(written, whole if len(written) == 1 else None)
+            if verify:
+                saved = self._summarise_staged(swap.staged, whole, len(written))
+                require_equal_counts(whole["rows"], sum(s["rows"] for s in saved.values()), self)
+                summaries |= saved if len(written) > 1 else {}
+            self._commit(swap, summaries, replacing, batch, partitions)
+        return counts | {"rows": whole["rows"]}
+
+    def _commit(
+        self,
+        swap: Swap,
+        summaries: Mapping[str, dict | None],
+        replacing: Replacing,
+        batch: str | int | None,
+        emptied: Collection[str] = (),
+    ) -> None:
+        """Swap in the staged partitions, of which ``summaries`` has all that is known."""
+        batch_folder = f"{_BATCH}={swap.name if batch is None else quote(str(batch), safe='')}"
+        held = committed_state(self.path) or {}
+        cleared = {"batch": emptied, "partitions": {*emptied, *summaries}, "table": [""]}[replacing]
+        superseded = set(map(_data_folder, cleared))
+        kept = {
+            folder: summary
+            for folder, summary in held.items()
+            if replacing != "table" and posixpath.dirname(folder) not in superseded
+        }
+        for folder in [folder for folder in kept if posixpath.basename(folder) == batch_folder]:
+            superseded.add(folder)
+            del kept[folder]
+        places = {name: f"{_data_folder(name)}/{batch_folder}" for name in summaries}
+        swap.commit(superseded, places, kept | {places[name]: summaries[name] for name in places})
 
     def _stage(
         self, rows: DataFrame, path: str, tallies: Mapping[str, Column], cluster: bool
@@ -187,7 +253,7 @@ class Table:
         observation = Observation()
         counted = rows.observe(
             observation,
-            F.count("*").alias("rows"),
+            self._summary().alias("summary"),
             F.collect_set(self._partition_name).alias("partitions"),
             *(F.count_if(test).alias(name) for name, test in tallies.items()),
         )
@@ -200,8 +266,42 @@ class Table:
         stored.write.partitionBy(*self.partition_by).parquet(path)
         return observation.get
 
-    def _count_staged(self, path: str) -> int:
-        return self._read_folders(path).count()
+    def _require_settled(self) -> None:
+        if unfinished_moves(self.path):
+            raise LoadbayError(f"{self} is in the middle of a change")
+
+    @property
+    def _time_columns(self) -> list[str]:
+        return [column.name for column in self.schema if column.dataType == TimestampNTZType()]
+
+    def _summary(self, counted: Column | None = None) -> Column:
+        """Aggregate the rows, or those that meet a condition, into a summary as JSON."""
+        counted = F.lit(True) if counted is None else counted
+        times = self._time_columns
+        latest = (F.max(F.when(counted, as_column(t).cast("timestamp_ntz"))) for t in times)
+        by_name = F.map_from_arrays(F.lit(times), F.array(*latest)).cast("map<string, string>")
+        return F.to_json(F.struct(F.count_if(counted).alias("rows"), by_name.alias("latest")))
+
+    def _summaries(self) -> list[dict]:
+        """Return the recorded summaries. Only an unverified write to many folders leaves gaps."""
+        self._require_settled()
+        held = committed_state(self.path) or ({} if self.is_new() else {"data": None})
+        known = [summary for summary in held.values() if summary]
+        if unknown := [f"{self.path}/{folder}" for folder in held if not held[folder]]:
+            known.append(json.loads(self._read_folders(*unknown).agg(self._summary()).first()[0]))
+        return known
+
+    def _summarise_staged(self, path: str, whole: dict, folders: int) -> dict[str, dict]:
+        """Describe each staged partition as its files have it. For one, their footers will do."""
+        if folders <= 1:
+            return {"": whole | {"rows": self._read_folders(path).count()}}
+        found = self._read_labelled(path, path).groupBy(self._partition_name).agg(self._summary())
+        return {name: json.loads(summary) for name, summary in found.collect()}
+
+    def _read_labelled(self, base: str, *folders: str) -> DataFrame:
+        levels = [StructField(name, StringType()) for name in (*self.partition_by, _BATCH)]
+        reader = self.spark.read.schema(StructType(self.schema.fields + levels))
+        return reader.options(**{"basePath": base} if folders else {}).parquet(*folders)
 
     def _read_folders(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -219,6 +319,46 @@ class Table:
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
 
 
+def can_split(first: Table, second: Table) -> bool:
+    """Tell whether :func:`write_split` can fill two tables from one set of files."""
+    stores = (storage.store_address(table.path) for table in (first, second))
+    return (
+        not (first.partition_by or second.partition_by)
+        and all(column in first.schema.fields for column in second.schema)
+        and len(set(stores)) == 1
+    )
+
+
+def write_split(
+    rows: DataFrame,
+    flag: str,
+    tables: tuple[Table, Table],
+    replacing: Replacing,
+    batch: str | int | None = None,
+) -> list[int]:
+    """Write rows once: to the first table if their ``flag`` is true, and else to the second.
+
+    Besides the flag, the rows have the first table's schema. Neither table changes unless the files
+    of both hold as many rows as they were given. Returns those two numbers.
+    """
+    first, second = tables
+    spark, observation, is_first = first.spark, Observation(), as_column(flag)
+    sides = first._summary(is_first).alias("true"), second._summary(~is_first).alias("false")
+    with swapping(spark, first.path) as first_swap, swapping(spark, second.path) as second_swap:
+        both = f"{posixpath.dirname(first_swap.staged)}/both"
+        rows.observe(observation, *sides).write.partitionBy(flag).parquet(both)
+        parts = {"true": (first, first_swap), "false": (second, second_swap)}
+        summaries = {side: json.loads(text) for side, text in observation.get.items()}
+        for side, (table, swap) in parts.items():
+            storage.make_folder(f"{both}/{flag}={side}")
+            move_folder(spark, f"{both}/{flag}={side}", swap.staged)
+            saved = table._summarise_staged(swap.staged, summaries[side], folders=1)
+            require_equal_counts(summaries[side]["rows"], saved[""]["rows"], table)
+        for side, (table, swap) in parts.items():
+            table._commit(swap, {"": summaries[side]}, replacing, batch)
+    return [summaries[side]["rows"] for side in parts]
+
+
 def quarantine(rejected: DataFrame, path: str, batch: str | int | None = None) -> int:
     """Keep rejected files or rows, with their ``reason``, in a table; return their number."""
     return Table.like(rejected, path).append(rejected, batch)

@@ -21,6 +21,9 @@ from urllib.parse import unquote
 
 from pyarrow import fs
 
+CHUNK_BYTES = 2**20
+UNSTORABLE = "the name is too long to be stored"
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _UNFINISHED_FILE = re.compile(r"\.[0-9a-f]{32}\.partial")
@@ -47,14 +50,19 @@ def has_scheme(location: str) -> bool:
     return _URI.fullmatch(location) is not None
 
 
+def store_address(location: str) -> str | None:
+    """Return scheme and authority of the store that holds a location; None for a disk."""
+    uri = _URI.fullmatch(location)
+    if uri is None or uri["scheme"] == "file":
+        return None
+    return f"{_HADOOP_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
+
+
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """Return the store that holds the location, and the path within that store."""
-    uri = _URI.fullmatch(location)
-    if uri is None:
-        return fs.LocalFileSystem(), location
-    if uri["scheme"] == "file":
-        return fs.LocalFileSystem(), uri["path"]
-    address = f"{_HADOOP_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
+    uri, address = _URI.fullmatch(location), store_address(location)
+    if address is None:
+        return fs.LocalFileSystem(), uri["path"] if uri else location
     if address not in _open_stores:
         _open_stores[address] = fs.FileSystem.from_uri(address)
     store, bucket = _open_stores[address]
@@ -66,12 +74,23 @@ def below(root: str, key: str) -> str:
 
     Keys come from data, so no key can lead outside the root. A name that no file system can hold
     (empty, ``.``, ``..``, with a NUL, or over 255 bytes) is stored in an escaped form, which
-    :func:`list_folder` undoes. A key that is too long for any path is stored under its hash.
+    :func:`list_folder` undoes.
+
+    Raises:
+        ValueError: The key is too long for any path.
     """
-    path = "/".join(map(_storable_name, key.split("/")))
-    if len(path.encode()) > _MAX_KEY_BYTES:
-        path = hashlib.sha256(key.encode()).hexdigest()
-    return f"{root.rstrip('/')}/{path}"
+    if not is_storable(key):
+        raise ValueError(f"{UNSTORABLE}: {key[:100]}...")
+    return f"{root.rstrip('/')}/{_escaped(key)}"
+
+
+def is_storable(key: str) -> bool:
+    """Tell whether :func:`below` has a location for a key."""
+    return len(_escaped(key).encode()) <= _MAX_KEY_BYTES
+
+
+def _escaped(key: str) -> str:
+    return "/".join(map(_storable_name, key.split("/")))
 
 
 def _storable_name(name: str) -> str:
@@ -126,6 +145,39 @@ def write_bytes(location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def write_stream(location: str, source: BinaryIO) -> tuple[int, str]:
+    """Write a stream of any length to a file, and return its size and its SHA-256."""
+    digest, size = hashlib.sha256(), 0
+    with create_file(location) as stream:
+        while chunk := source.read(CHUNK_BYTES):
+            digest.update(chunk)
+            size += stream.write(chunk)
+    return size, digest.hexdigest()
+
+
+def copy_file(source: str, location: str) -> tuple[int, str]:
+    """Copy a file between any two stores, and return its size and its SHA-256."""
+    with open_file(source) as stream:
+        return write_stream(location, stream)
+
+
+def move_file(source: str, location: str) -> None:
+    """Rename a file within its store, unless an earlier attempt of the same task has done so."""
+    store, path = open_store(location)
+    store.create_dir(posixpath.dirname(path))
+    try:
+        store.move(open_store(source)[1], path)
+    except FileNotFoundError:
+        if not exists(location):
+            raise
+
+
+def size_of(location: str) -> int:
+    """Return the length of a file in bytes."""
+    store, path = open_store(location)
+    return store.get_file_info(path).size
+
+
 def make_folder(location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     store, path = open_store(location)

@@ -21,7 +21,7 @@ from loadbay.jobs.lookup_load import SplitTables, load_through_lookup
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.schedule import Schedule, window_totals
 from loadbay.sinks.table import Table
-from loadbay.workspace import cached
+from loadbay.workspace import cached, new_folder, stage
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,11 @@ def start_drop_folder(
 def start_lookup_split(
     rows: DataFrame, lookup: Lookup, tables: SplitTables, progress: Progress
 ) -> StreamingQuery:
-    """Look arriving rows up in a static table, and append each to one of two tables."""
+    """Look arriving rows up in a static table, and append each to one of two tables.
+
+    The lookup table is read and reduced once per start, not once per batch.
+    """
+    lookup = lookup.prepared(new_folder(rows.sparkSession, "stream-lookup"))
 
     def split(batch: DataFrame, batch_id: int) -> None:
         load_through_lookup(batch, lookup, tables.matched, tables.unmatched, AppendBatch(batch_id))
@@ -105,20 +109,18 @@ def start_new_keys(
     """Append each key that a static table lacks exactly once, when it is first seen.
 
     A key is new if the first and the last batch that saw it are the same. Unlike
-    ``dropDuplicates``, this aggregation combines repeated rows before they are shuffled. Keys are
-    remembered for good, so use the RocksDB state store where there are many.
+    ``dropDuplicates``, this aggregation combines repeated rows before they are shuffled. The static
+    table is reduced once per start, and its keys never enter the state. The others are remembered
+    for good, so use the RocksDB state store where there are many.
     """
     columns = exact(keys)
+    known = stage(known.select(columns).distinct(), new_folder(rows.sparkSession, "known-keys"))
     new_keys = (
-        rows.select(*columns, F.current_timestamp().alias("_batch_time"))
+        rows.join(known, list(keys), "left_anti")
+        .select(*columns, F.current_timestamp().alias("_batch_time"))
         .groupBy(columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .select(columns)
     )
-
-    def announce(batch: DataFrame, batch_id: int) -> None:
-        unknown = batch.join(known.select(columns).distinct(), list(keys), "left_anti")
-        load(unknown, target, AppendBatch(batch_id))
-
-    return progress.start(new_keys, announce, mode="update")
+    return progress.start(new_keys, lambda new, n: load(new, target, AppendBatch(n)), mode="update")

@@ -9,8 +9,9 @@ from loadbay.errors import SchemaMismatch
 from loadbay.operators.asof import AsOfLookup
 from loadbay.operators.chains import follow_chains
 from loadbay.operators.lookup import ConditionalLookup, Lookup, estimate_keys, flag_matches
+from loadbay.operators.ranges import RangeLookup
 from loadbay.operators.ranking import first_per_key, number_rows, sorted_blocks
-from loadbay.operators.skew import skew_join
+from loadbay.operators.skew import oversized_key_test, skew_join
 from tests.helpers import bag, frame, largest_partition_share, plan_of, session_settings
 
 KEYS = ["hot"] * 8 + [None, None, "", "a", "A", "a ", "b"]
@@ -94,6 +95,29 @@ class TestAgainstNestedLoops:
         rows = frame(spark, "id int, key string, amount int", source)
         assert bag(lookup.enrich(rows)) == bag(expected)
 
+    def test_crowded_keys_find_their_first_range_among_blocks(self, spark):
+        source = draw(10, 300, KEYS, [None, *range(-1, 42)]) * 2
+        bands = draw(11, 90, KEYS, [None, *range(40)], range(-1, 9), [1, 2, 3])
+        bands = [(n, key, low, None if n % 29 == 0 else (low or 0) + width, p) for n, key, low, width, p in bands]
+        lookup = RangeLookup(
+            rows=frame(spark, "band int, kind string, low int, high int, priority int", bands),
+            on={"key": "kind"},
+            value="amount",
+            low="low",
+            high="high",
+            columns=["band"],
+            order_by=["priority", "band"],
+            max_inline_candidates=7,
+        )
+        expected = []
+        for n, key, amount in source:
+            same_key = [band for band in bands if band[1] == key is not None and amount is not None]
+            above = [band for band in same_key if band[2] is None or band[2] <= amount]
+            fitting = [(band[4], band[0]) for band in above if band[3] is None or amount < band[3]]
+            expected.append((n, key, amount, min(fitting)[1] if fitting else None, bool(fitting)))
+        rows = frame(spark, "id int, key string, amount int", source)
+        assert bag(lookup.enrich(rows)) == bag(expected)
+
     def test_chains_loops_and_dead_ends(self, spark):
         links = {n: n + 1 for n in range(9)} | {9: None, 20: 21, 21: 22, 22: 99}
         links |= {30: 30, 31: 32, 32: 33, 33: 34, 34: 32} | {n: 3 for n in range(100, 160)}
@@ -125,6 +149,21 @@ def test_a_salted_join_equals_a_plain_one(spark, large_inputs, how):
     assert bag(joined) == bag(left.join(right, ["a", "b"], how), *joined.columns)
 
 
+def test_a_key_is_oversized_by_its_rows_however_small_its_share(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 300, id DIV 150, id) AS key")
+    assert oversized_key_test(rows, ["key"], most_rows=1000)[1] == 0
+    is_oversized, size = oversized_key_test(rows, ["key"], most_rows=100)
+    assert size == rows.where(is_oversized).count() == 300
+
+
+def test_a_prepared_lookup_is_not_reduced_again(spark, tmp_path):
+    rows = frame(spark, "number int, name string", [(1, "b"), (1, "a"), (None, "c")])
+    lookup = Lookup(rows=rows, on={"key": "number"}, columns=["name"], order_by=["name"])
+    enriched = lookup.prepared(tmp_path).enrich(frame(spark, "key int", [1, None]))
+    assert bag(enriched) == bag([(1, "a", True), (None, None, False)])
+    assert "Window" not in plan_of(enriched)
+
+
 def test_hot_keys_match_across_number_types(spark, large_inputs):
     source = spark.range(100, numPartitions=4).selectExpr("int(id % 2) AS key", "id AS at")
     versions = spark.range(2).selectExpr("decimal(id) + 0.0 AS key", "0 AS since", "id AS version")

@@ -13,6 +13,7 @@ from loadbay.jobs.file_load import FileLoader, FileLoadReport
 from loadbay.jobs.incremental import (
     MergeReport,
     append_new_rows,
+    high_watermark,
     rebuild_touched_partitions,
     upsert,
 )
@@ -31,7 +32,7 @@ from loadbay.operators.steps import Constant, Filter
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import HeaderRule
 from loadbay.sources.text_layouts import Delimited
-from tests.helpers import bag, frame, tree
+from tests.helpers import bag, frame, plan_of, tree
 
 SCHEMA = "id int, version int, note string"
 START = [(1, 1, "a"), (2, 2, None), (11, 1, "b"), (21, 1, "")]
@@ -81,7 +82,7 @@ class TestTable:
         assert bag(table.read(partitions)) == bag(rows)
 
     def test_lost_rows_fail_the_load(self, spark, table, monkeypatch):
-        monkeypatch.setattr(Table, "_count_staged", lambda *_: 3)
+        monkeypatch.setattr(Table, "_summarise_staged", lambda *_, **__: {"": {"rows": 3}})
         before = tree(table.path)
         with pytest.raises(CountMismatch, match="4 rows expected, but 3"):
             load(frame(spark, SCHEMA, START), table, Truncate())
@@ -119,6 +120,23 @@ class TestLoadModes:
             assert load(rows, table, AppendBatch(batch)) == LoadReport(4)
         assert bag(table.read()) == bag(START * 3)
 
+    def test_a_repeated_batch_leaves_no_row_of_its_first_attempt(self, spark, table):
+        for rows in ([(5, 1, "x"), (55, 1, "x")], [(6, 1, "y")]):
+            load(frame(spark, SCHEMA, rows), table, AppendBatch("monday"))
+        assert bag(table.read()) == bag([*START, (6, 1, "y")])
+        assert table.count() == 5
+
+    def test_deleting_by_folder_opens_no_other_file(self, spark, tmp_path):
+        table = Table.create(spark, tmp_path, SCHEMA, BY_TENS)
+        load(frame(spark, SCHEMA, START), table)
+        for path in tmp_path.glob("data/tens=0/*/*.parquet"):
+            path.write_bytes(b"spoilt on purpose")
+        in_teens = F.col("tens") == "1"
+        plan = plan_of(table.read(labelled=True).where(in_teens), "formatted")
+        assert "PartitionFilters: [isnotnull(tens" in plan
+        assert load(frame(spark, SCHEMA, []), table, DeleteWhere(in_teens)) == LoadReport(0, 1)
+        assert table.count() == 3
+
     def test_a_rerun_without_rejects_clears_those_of_the_first_run(self, spark, tmp_path):
         rejected = frame(spark, "reason string", ["wrong key"])
         for rows in (rejected, rejected.limit(0)):
@@ -175,6 +193,16 @@ class TestUpsert:
         assert bag(table.read()) == expected
         assert not table.partition_by or unchanged(before, table.path, "tens=1")
 
+    def test_no_change_writes_no_file_and_an_insert_rewrites_none(self, spark, table):
+        before = tree(table.path)
+        upsert(frame(spark, SCHEMA, START), table, ["id"], "version")
+        assert tree(table.path) == before
+        before = tree(f"{table.path}/data")
+        upsert(frame(spark, SCHEMA, [*START, (3, None, "new")]), table, ["id"], "version")
+        assert before.items() < tree(f"{table.path}/data").items()
+        report = upsert(frame(spark, SCHEMA, [(3, 0, "newer")]), table, ["id"], "version")
+        assert report == MergeReport(0, 1, 4)
+
     def test_a_table_in_which_keys_could_move_is_refused(self, spark, tmp_path):
         target = Table.create(spark, tmp_path, SCHEMA, {"of": "note"})
         with pytest.raises(ValueError, match="key columns"):
@@ -201,6 +229,17 @@ def test_late_rows_rebuild_only_their_days(spark, tmp_path):
     assert unchanged(before, tmp_path, "2020-04-01")
 
 
+def test_watermark_and_count_follow_every_change_without_a_scan(spark, tmp_path):
+    schema = "part int, recorded timestamp_ntz"
+    target = Table.create(spark, tmp_path, schema, {"of": "part"})
+    load(frame(spark, schema, [(1, day(1)), (2, day(9)), (2, day(8)), (3, None)]), target)
+    load(frame(spark, schema, [(2, day(2) + timedelta(microseconds=10))]), target, ReplacePartitions())
+    for path in tmp_path.glob("data/**/*.parquet"):
+        path.write_bytes(b"spoilt on purpose")
+    assert high_watermark(target, "recorded") == day(2) + timedelta(microseconds=10)
+    assert target.count() == 3
+
+
 def test_no_row_is_appended_by_two_runs(spark, tmp_path):
     times = [day(1), day(2), day(2), day(2) + timedelta(microseconds=1)]
     source = frame(spark, "recorded timestamp_ntz", times)
@@ -270,6 +309,24 @@ class TestLookupLoad:
         assert bag(tables.matched.read()) == bag([("1", "a")] * 2)
         assert bag(tables.unmatched.read()) == bag([(" 2",), (None,)])
 
+    @pytest.mark.parametrize("second_table", ["alike", "partitioned", None])
+    def test_the_source_is_read_once_and_not_cached(self, spark, lookup, tmp_path, second_table):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(key):
+            reads.add(1)
+            return key
+
+        spark.range(4).selectExpr("string(id) AS key").write.parquet(f"{tmp_path}/source")
+        source = spark.read.parquet(f"{tmp_path}/source")
+        source = source.withColumn("seen", F.udf(counted)("key"))
+        tables = SplitTables.create(tmp_path, source.schema, lookup)
+        partitioned = Table.like(source, tmp_path / "other", {"of": "key"})
+        unmatched = {"alike": tables.unmatched, "partitioned": partitioned}.get(second_table)
+        assert load_through_lookup(source, lookup, tables.matched, unmatched) == LookupReport(4, 2, 2)
+        assert reads.value == 4
+        assert unmatched is None or bag(unmatched.read()) == bag([("0", "0"), ("3", "3")])
+
     def test_a_retry_that_stopped_between_the_tables_is_completed(
         self, source, lookup, tmp_path, monkeypatch
     ):

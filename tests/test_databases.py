@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.errors import QueryFailed
+from loadbay.jobs.database_extract import extract_runs
+from loadbay.jobs.database_load import RestartableLoad
 from loadbay.jobs.load import LoadReport, RunStatement, copy_database_table, copy_query, load
 from loadbay.jobs.query_run import run_query
-from loadbay.sinks.database import embedded_database
-from loadbay.sources.query import Query
-from tests.helpers import bag, frame
+from loadbay.operators.schedule import Schedule
+from loadbay.sinks.database import Transaction, embedded_database
+from loadbay.sources.query import Query, Statement
+from tests.helpers import bag, frame, plan_of
 
 SCHEMA = "id bigint, note string, amount decimal(19,4), at timestamp_ntz"
 ROWS = [
@@ -53,6 +56,61 @@ def test_a_statement_with_parameters_runs_before_the_load(spark, database):
     assert bag(target.read()) == bag([(days[0], "old"), (days[1], "new")])
 
 
+def test_the_database_runs_a_query_with_bound_values_for_several_readers(spark, database):
+    rows = frame(spark, SCHEMA, ROWS)
+    database.create_table("accounts", rows.schema).append(rows)
+    # A made-up attempt at injection.
+    values = {"text": "x' OR ''='岚", "least": 1, "at": datetime(2000, 1, 1), "none": None}
+    text = """SELECT "id", :text AS t, ':text' AS u, :none AS v FROM accounts
+              WHERE "id" > %(least)s AND "at" IS NULL OR "at" < :at -- or :at"""
+    with database.selecting(Statement(text, values), split_by="id", connections=3) as selected:
+        assert bag(selected) == bag((n, values["text"], ":text", None) for n in (2, 90))
+        assert selected.rdd.getNumPartitions() == 3
+        assert "Filter " not in plan_of(selected) and "岚" not in plan_of(selected, "formatted")
+    assert database.query("SELECT * FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
+def test_each_run_replaces_its_own_extract_and_unknown_tags_write_nothing(spark, database, tmp_path):
+    rows = frame(spark, SCHEMA, ROWS)
+    database.create_table("accounts", rows.schema).append(rows)
+    (tmp_path / "q.sql").write_text("""SELECT "id", '{{ ds_nodash }}' AS d FROM accounts WHERE "at" > :t AND "id" > 0;""")
+    query = Statement.from_file(spark, tmp_path / "q.sql", t="{{ execution_date }}")
+    days = [datetime(2020, 3, n) for n in (8, 9)]
+    schedule, folder = Schedule(days[0]), f"{tmp_path}/out/{{{{ ds }}}}"
+    with pytest.raises(ValueError, match="yesterday"):
+        extract_runs(database, query.with_parameters(t="{{ yesterday }}"), folder, schedule, days)
+    assert not (tmp_path / "out").exists()
+    assert list(extract_runs(database, query, folder, schedule, days).values()) == [1, 0]
+    extract_runs(database, query, folder, schedule, days[:1])
+    written = {path.parent.name: path.read_text() for path in tmp_path.glob("out/2*/*.csv")}
+    assert written == {"2020-03-08": "id,D\n1,20200308\n", "2020-03-09": "id,D\n"}
+
+
+def test_a_load_that_stops_between_or_within_batches_repeats_nothing(spark, database, monkeypatch):
+    rows = frame(spark, SCHEMA, ROWS * 2).coalesce(2)
+    database.create_table("accounts", rows.schema).append(rows)
+    clear = Statement('DELETE FROM accounts WHERE "id" IS NULL OR "id" < :least', {"least": 90})
+    reload = RestartableLoad("april", database.table("accounts", batch_rows=2), clear)
+
+    def start(most_batches=None):
+        reload.prepare()
+        reload.stage(rows)
+        return reload.insert(most_batches)
+
+    def crash_before_recording(self, statement, parameters=(), execute=Transaction.execute):
+        if isinstance(statement, Statement):
+            raise InterruptedError
+        return execute(self, statement, parameters)
+
+    assert start(most_batches=1) == 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Transaction, "execute", crash_before_recording)
+        start()
+    assert reload.target.count() == 4
+    assert start() == start() == 10
+    assert bag(reload.target.read()) == bag([ROWS[2]] * 2 + ROWS * 2)
+
+
 def test_parameters_are_values_and_never_text(spark, new_york_session):
     tables = {"rows": frame(spark, SCHEMA, ROWS)}
     query = Query("SELECT id FROM {rows} WHERE note = :note OR at = :at ORDER BY id", tables=tables)

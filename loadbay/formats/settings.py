@@ -34,6 +34,16 @@ def effective_settings(documents: Sequence[str | None], environment: str) -> dic
     return reduce(overlay, resolved, {})
 
 
+def yaml_as_json(document: str | None) -> str | None:
+    """Rewrite a YAML document as JSON; None if it is unreadable. This needs PyYAML."""
+    import yaml
+
+    try:
+        return json.dumps(yaml.safe_load(document or ""), default=str)
+    except (yaml.YAMLError, TypeError, ValueError):
+        return None
+
+
 def overlay(lower: Any, upper: Any) -> Any:
     """Merge two objects key by key. In every other case the upper value wins whole, even null."""
     if isinstance(lower, dict) and isinstance(upper, dict):

@@ -64,7 +64,7 @@ class Workbook:
     def save_with_sheet(self, stream: BinaryIO, name: str, sheet_xml: Iterable[bytes]) -> None:
         """Write a copy with one more tab. A taken name gets the first free number as a suffix."""
         taken = {existing.casefold() for existing in self.sheet_names}
-        name = _first_free((f"{name}{n or ''}" for n in count()), taken)
+        name = _first_free((_numbered(name, str(n or "")) for n in count()), taken)
         link = _first_free((f"rId{n}" for n in count(1)), set(map(str.casefold, self._targets)))
         parts = dict.fromkeys(self._package.namelist())
         folder = posixpath.dirname(self._main_part)
@@ -191,6 +191,10 @@ def _relations_part(part: str) -> str:
     return posixpath.join(folder, "_rels", f"{name}.rels")
 
 
+def _numbered(name: str, number: str) -> str:
+    return name[: xlsx_parts.MAX_SHEET_NAME - len(number)] + number
+
+
 def _first_free(candidates: Iterator[str], taken: set[str]) -> str:
     return next(candidate for candidate in candidates if candidate.casefold() not in taken)
 

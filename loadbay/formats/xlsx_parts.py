@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from xml.sax.saxutils import quoteattr
 
 MAX_ROWS = 1_048_576
+MAX_SHEET_NAME = 31
 MAX_COLUMNS = 16_384
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

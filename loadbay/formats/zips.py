@@ -21,10 +21,8 @@ DAMAGE_ERRORS = (
     ValueError,
 )
 
-# A member becomes one row, and a Spark row holds less than 2 GiB.
-MAX_UNPACKED_BYTES = 1536 * 2**20
-
 _HELD_AT_ONCE_BYTES = 32 * 2**20
+_CHECKED_AT_ONCE_BYTES = 2**20
 _COMPRESSION_LEVEL = 3
 _SIZES_FOLLOW_DATA = 0x08
 _CRC_POLYNOMIAL = 0xEDB88320
@@ -42,23 +40,22 @@ class Piece(NamedTuple):
     crc: int
 
 
-def read_members(content: bytes) -> tuple[list[str], Iterator[bytes]]:
-    """Return the paths and the bytes of all entries but folders, in stored order.
+def read_members(stream: BinaryIO) -> tuple[list[zipfile.ZipInfo], Iterator[BinaryIO]]:
+    """Return all entries but folders, in stored order, and a stream of the bytes of each.
 
     All checksums are verified before this returns. For that, a large archive is extracted twice
-    rather than held in memory.
+    rather than held in memory, so a member may have any size.
     """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(stream)
         entries = file_entries(archive)
-        paths, sizes = [e.filename for e in entries], [e.file_size for e in entries]
-        if max(sizes, default=0) > MAX_UNPACKED_BYTES:
-            raise DamagedArchive(f"a member unpacks to more than {MAX_UNPACKED_BYTES} bytes")
-        if sum(sizes) <= _HELD_AT_ONCE_BYTES:
-            return paths, iter([archive.read(entry) for entry in entries])
+        if sum(entry.file_size for entry in entries) <= _HELD_AT_ONCE_BYTES:
+            return entries, iter([io.BytesIO(archive.read(entry)) for entry in entries])
         for entry in entries:
-            archive.read(entry)
-        return paths, map(archive.read, entries)
+            with archive.open(entry) as member:
+                while member.read(_CHECKED_AT_ONCE_BYTES):
+                    pass
+        return entries, map(archive.open, entries)
     except DAMAGE_ERRORS as error:
         raise DamagedArchive(str(error)) from error
 

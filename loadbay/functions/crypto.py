@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.errors import LoadbayError
 from loadbay.functions.columns import as_column
 
 KEY_BYTES = 32
 OVERHEAD_BYTES = 28
+# A seal is made and checked in one piece, and a Spark row holds less than 2 GiB.
+MAX_SEALED_BYTES = 2**31 - 2**20
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,12 @@ class SealingKey:
         return spark.createDataFrame(pa.table({"secret": [self.secret]})).scalar()
 
 
+def require_sealable(size_bytes: int, what: str = "a file") -> None:
+    """Stop the job if something is too large for a seal. It is sound, so it is not quarantined."""
+    if size_bytes > MAX_SEALED_BYTES:
+        raise LoadbayError(f"{what} has {size_bytes} bytes; a seal holds {MAX_SEALED_BYTES}")
+
+
 def seal(content: str | Column, key: Column) -> Column:
     """Encrypt and authenticate bytes. Equal values give different results."""
     return F.aes_encrypt(as_column(content), key, F.lit("GCM"))

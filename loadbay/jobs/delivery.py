@@ -3,28 +3,33 @@
 import hashlib
 import io
 import logging
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import count, takewhile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.crypto import SealingKey, seal, try_unseal
+from loadbay import storage
+from loadbay.functions.crypto import SealingKey, require_sealable, seal, try_unseal
 from loadbay.functions.paths import SEALED_EXTENSION
 from loadbay.functions.text import delimited_line
 from loadbay.operators.ranking import sorted_blocks
 from loadbay.operators.reconcile import require_equal_counts
 from loadbay.sinks.archives import build_archives, compress_parts
 from loadbay.sinks.files import write_files
-from loadbay.sources.files import CHUNK_BYTES, fetch_files
+from loadbay.sources.files import fetch_files
 from loadbay.tasks import flat_map
-from loadbay.workspace import scratch_folder, stage
+from loadbay.workspace import qualify, scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
-MAX_VOLUME_BYTES = 512 * 2**20
-
+_ENDING = f".zip{SEALED_EXTENSION}"
+# More than ZIP adds to a piece, besides its name twice.
+_ZIP_OVERHEAD_BYTES = 200
+_PIECE = ["archive", "member", "block", "piece_no"]
 _MEMBER_FIELDS = "member_name string, row_count bigint, size_bytes bigint, sha256 string"
 
 
@@ -38,20 +43,22 @@ def deliver(
     key: SealingKey,
     root: str,
     manifest_folder: str,
-    max_volume_bytes: int = MAX_VOLUME_BYTES,
+    max_volume_bytes: int | None = None,
 ) -> DataFrame:
     """Write rows as CSV members of sealed ZIP archives, replacing earlier ones of the same name.
 
     ``archive`` is each row's archive below ``root``, without '.zip.gpg', and ``member`` its file
     in there. Sorting, rendering and compressing are spread over all tasks, however large one
-    member is. Sealing needs an archive in one piece, so one that outgrows ``max_volume_bytes``
-    goes on in '<archive>.part2.zip.gpg' and so on, where a split member repeats its header.
+    member is. Each archive is one file, unless ``max_volume_bytes`` asks for a larger one to go on
+    in '<archive>.part2.zip.gpg' and so on, where a split member repeats its header. Parts that only
+    an earlier delivery had are moved to ``_superseded/``.
 
     Finally the stored files are unsealed and opened again. Returns what was found in them, kept in
     ``manifest_folder``: ``delivery_path``, and each member's ``member_name``, ``row_count``,
     ``size_bytes`` and ``sha256``.
 
     Raises:
+        LoadbayError: A file would be too large for one seal, about 2 GiB. Nothing is replaced.
         CountMismatch: The stored files do not hold as many rows as were selected.
     """
     spark = rows.sparkSession
@@ -64,9 +71,14 @@ def deliver(
     )
     with scratch_folder(spark, "delivery") as scratch:
         pieces = stage(compress_parts(lines), scratch)
-        archives = build_archives(_in_volumes(pieces, columns, max_volume_bytes))
+        volumes = _volumes(pieces, columns, max_volume_bytes)
+        totals = volumes.groupBy("volume").agg(F.sum("zipped_bytes").alias("size"))
+        if largest := totals.orderBy(F.desc("size")).first():
+            require_sealable(largest["size"], largest["volume"])
+        archives = build_archives(_in_volumes(pieces, volumes, columns))
         sealed = archives.select("archive", seal("content", secret).alias("content"))
         stored = write_files(sealed, root, "archive", scratch)
+        _set_old_parts_aside(volumes, qualify(spark, root), scratch)
 
         opened = fetch_files(stored).select(
             F.col("archive").alias("delivery_path"), try_unseal("content", secret).alias("content")
@@ -81,25 +93,40 @@ def deliver(
     return manifest
 
 
-def _in_volumes(pieces: DataFrame, columns: Sequence[str], max_volume_bytes: int) -> DataFrame:
-    """Name each piece's volume as its archive, and add the header of each member in each volume.
+def _volumes(pieces: DataFrame, columns: Sequence[str], max_volume_bytes: int | None) -> DataFrame:
+    """Give each piece its ``volume`` and that one's ``number``, from the sizes of pieces alone."""
+    extra = _ZIP_OVERHEAD_BYTES + len(",".join(columns).encode())
+    zipped = F.octet_length("deflated") + 2 * F.octet_length("member") + extra
+    size, in_order = F.col("zipped_bytes"), Window.partitionBy("archive").orderBy(_PIECE[1:])
+    number = F.lit(1)
+    if max_volume_bytes is not None:
+        number += F.floor((F.sum(size).over(in_order) - size) / max_volume_bytes)
+    suffix = F.when(F.col("number") > 1, F.concat(F.lit(".part"), "number"))
+    numbered = pieces.select(*_PIECE, zipped.alias("zipped_bytes")).withColumn("number", number)
+    return numbered.withColumn("volume", F.concat_ws("", "archive", suffix, F.lit(_ENDING)))
 
-    The running size is summed over the sizes of the pieces alone, not over their bytes.
-    """
-    piece = ["archive", "member", "block", "piece_no"]
-    size = F.col("deflated_size")
-    bytes_before = F.sum(size).over(Window.partitionBy("archive").orderBy(piece[1:])) - size
-    number = F.floor(bytes_before / max_volume_bytes) + 1
-    suffix = F.when(number > 1, F.concat(F.lit(".part"), number))
-    name = F.concat_ws("", "archive", suffix, F.lit(f".zip{SEALED_EXTENSION}"))
-    sizes = pieces.select(*piece, F.octet_length("deflated").alias("deflated_size"))
-    volumes = sizes.select(*piece, name.alias("volume"))
 
+def _in_volumes(pieces: DataFrame, volumes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Name each piece's volume as its archive, and add the header of each member in each volume."""
     header = delimited_line([F.lit(column) for column in columns])
     members = volumes.select(F.col("volume").alias("archive"), "member").distinct()
     headers = compress_parts(members.withColumns({"block": F.lit(-1), "data": header}))
-    renamed = pieces.join(volumes, piece).withColumn("archive", F.col("volume")).drop("volume")
-    return renamed.unionByName(headers)
+    renamed = pieces.join(volumes, _PIECE).withColumn("archive", F.col("volume"))
+    return renamed.select(pieces.columns).unionByName(headers)
+
+
+def _set_old_parts_aside(volumes: DataFrame, root: str, folder: str) -> None:
+    """Move the parts after each archive's last one, from the end so that a stop leaves no gap."""
+    aside = f"{root}/_superseded/{uuid.uuid4().hex}"
+
+    def move_rest(archive: str, last: int) -> Iterator[tuple]:
+        names = (f"{archive}.part{number}{_ENDING}" for number in count(last + 1))
+        for name in reversed([*takewhile(lambda n: storage.exists(storage.below(root, n)), names)]):
+            storage.move_file(storage.below(root, name), storage.below(aside, name))
+            yield (name,)
+
+    lasts = volumes.groupBy("archive").agg(F.max("number").alias("last"))
+    stage(flat_map(lasts, move_rest, ["archive", "last"], "name string"), folder)
 
 
 def _describe_members(content: bytes) -> Iterator[tuple]:
@@ -108,7 +135,7 @@ def _describe_members(content: bytes) -> Iterator[tuple]:
         for entry in archive.infolist():
             digest, lines, in_quotes = hashlib.sha256(), 0, False
             with archive.open(entry) as member:
-                while chunk := member.read(CHUNK_BYTES):
+                while chunk := member.read(storage.CHUNK_BYTES):
                     digest.update(chunk)
                     codes = np.frombuffer(chunk, np.uint8)
                     quoted = np.logical_xor.accumulate(codes == ord('"')) ^ in_quotes

@@ -2,53 +2,56 @@
 
 *Entries* are what appeared in the feeds' folders: ``file_id``, ``feed``, ``file_name``,
 ``entry_type``, ``modified_at`` and ``content``.
+
+Bytes are never shuffled. The task that unpacks a file writes it aside, winners are picked from the
+descriptions alone, and their files are then renamed into place.
 """
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadbay import storage
+from loadbay.functions.columns import columns_except
 from loadbay.functions.crypto import SealingKey
 from loadbay.functions.paths import join_path
 from loadbay.functions.text import matches_glob
-from loadbay.functions.times import in_range
+from loadbay.functions.times import at, in_range
 from loadbay.operators.ranking import first_per_key
 from loadbay.operators.routing import deliveries, taken_entries, with_landing_folder
 from loadbay.operators.schedule import Schedule
 from loadbay.operators.skew import skew_join
 from loadbay.operators.unpack import unpack
-from loadbay.sinks.files import write_files
-from loadbay.sinks.table import Table, quarantine
-from loadbay.sources.files import fetch_files, list_files
-from loadbay.sources.records import (
-    Layout,
-    file_records,
-    has_large_files,
-    parse_files,
-    without_accepted_content,
-)
+from loadbay.sinks.files import quarantine_stored, write_files
+from loadbay.sinks.table import Table
+from loadbay.sources import files as file_sources
+from loadbay.sources.files import CONTENT, fetch_files, fetch_small_files, list_feeds
+from loadbay.sources.records import Layout, file_records, parse_files
+from loadbay.sources.stored_text import StoredText, is_splittable
 from loadbay.sources.text_layouts import Delimited
-from loadbay.workspace import cached, scratch_folder, stage
+from loadbay.tasks import flat_map
+from loadbay.workspace import cached, qualify, scratch_folder, stage, stage_counting
 
 log = logging.getLogger(__name__)
 
 _DELIVERY = ["spec_id", "file_id"]
-_OBJECT = ["spec_id", "object_key"]
+_OBJECT = ["spec_id", "file_date", "object_key"]
+_RECENCY = ["modified_at", "tie_break", "file_id"]
 _ORIGIN_SCHEMA = """
     spec_id bigint, object_key string, landed_name string, file_date string, run_date date,
     file_id bigint
 """
 _MANIFEST_SCHEMA = f"""
-    {_ORIGIN_SCHEMA}, modified_at timestamp_ntz, is_imported boolean,
-    size_bytes bigint, sha256 string, path string
+    {_ORIGIN_SCHEMA}, modified_at timestamp_ntz, tie_break string, is_imported boolean,
+    size_bytes bigint, sha256 string
 """
 _RUN_SCHEMA = """
     run string, spec_id bigint, files_taken bigint, files_failed bigint, objects_landed bigint,
@@ -59,14 +62,25 @@ _ARRIVAL_SCHEMA = """
     rows_imported bigint
 """
 _BY_RUN_DATE = {"day": "run_date"}
+_BY_RUN_MONTH = {"month": "trunc(run_date, 'month')"}
 
 
 class _Work(NamedTuple):
-    """The deliveries that specs took, those of them that failed, and the objects that landed."""
+    """The deliveries that specs took and that failed, and the objects that landed and could not."""
 
     taken: DataFrame
     failed: DataFrame
     landed: DataFrame
+    unstorable: DataFrame
+    has_large_imports: bool
+    scratch: str
+
+
+class _Import(NamedTuple):
+    """The ``record_count`` and ``error`` of each file to import, and the sound ones' records."""
+
+    verdicts: DataFrame
+    records: DataFrame
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,13 +106,13 @@ class DropFolder:
 
     @property
     def manifest(self) -> Table:
-        """One row per landed object, with the delivery that it came from."""
-        return self._table("manifest", _MANIFEST_SCHEMA, _BY_RUN_DATE)
+        """One row per spec, date and object key, with the delivery that won it."""
+        return self._table("manifest", _MANIFEST_SCHEMA, _BY_RUN_MONTH)
 
     @property
     def records(self) -> Table:
         """The imported records of the objects in the manifest."""
-        origin = StructType.fromDDL(f"{_ORIGIN_SCHEMA}, record_no int").fields
+        origin = StructType.fromDDL(f"{_ORIGIN_SCHEMA}, record_no bigint").fields
         cells = [StructField(name, StringType()) for name in self.columns.values()]
         return self._table("records", StructType(origin + cells), _BY_RUN_DATE)
 
@@ -112,26 +126,36 @@ class DropFolder:
         """What :meth:`handle_arrivals` did with each file for each spec."""
         return self._table("arrivals", _ARRIVAL_SCHEMA)
 
+    def landed_objects(self) -> DataFrame:
+        """Return the latest row of the manifest for each spec and object key."""
+        return first_per_key(self.manifest.read(), ["spec_id", "object_key"], _latest_first())
+
     def pick_up(self, folders: Mapping[str, str], execution_date: datetime) -> DataFrame:
-        """Do a scheduled run on real folders, given by feed; see :meth:`run`.
+        """Do a scheduled run on real folders, given by feed; see :meth:`catch_up`."""
+        until = execution_date + self.schedule.period
+        return self.catch_up(folders, dict.fromkeys(folders, execution_date), until)
+
+    def catch_up(
+        self, folders: Mapping[str, str], after: Mapping[str, datetime], until: datetime
+    ) -> DataFrame:
+        """Do a :meth:`run` on real folders, each feed from a time of its own.
 
-        The folders are listed first, and only the window's files that a spec takes are fetched.
+        The folders are listed first, and only the files in range that a spec takes are fetched. Of
+        two with the same modify time, the one with the greater name counts as the later.
         """
-        spark, until = self.specs.sparkSession, execution_date + self.schedule.period
+        spark = self.specs.sparkSession
+        starts = (F.when(F.col("feed") == feed, at(start)) for feed, start in after.items())
+        is_due = (F.col("modified_at") > F.coalesce(*starts)) & (F.col("modified_at") <= at(until))
         with scratch_folder(spark, "pick-up") as scratch:
-            listings = [
-                list_files(spark, folder, manifest_folder=scratch).withColumn("feed", F.lit(feed))
-                for feed, folder in folders.items()
-            ]
-            entries = (
-                reduce(DataFrame.unionByName, listings)
-                .where(in_range("modified_at", execution_date, until))
-                .select("feed", "file_name", "modified_at", "path")
-                .withColumn("file_id", F.xxhash64("path", "modified_at"))
-                .withColumn("entry_type", F.lit("file"))
+            entries = stage(list_feeds(spark, folders).where(is_due), scratch).withColumns(
+                {
+                    "file_id": F.xxhash64("feed", "file_name", "modified_at"),
+                    "entry_type": F.lit("file"),
+                    "tie_break": F.col("file_name"),
+                }
             )
-            fetched = fetch_files(taken_entries(entries, self.specs))
-            return self.run(fetched, execution_date, until, feeds=list(folders))
+            fetched = fetch_small_files(taken_entries(entries, self.specs))
+            return self.run(fetched, min(after.values()), until, feeds=list(folders))
 
     def run_window(self, entries: DataFrame, execution_date: datetime) -> DataFrame:
         """Do the scheduled run whose window opens at ``execution_date``; see :meth:`run`."""
@@ -146,18 +170,21 @@ class DropFolder:
     ) -> DataFrame:
         """Land and import the files modified in a time range, by default since the schedule began.
 
-        A file lands in the folder for the end of its window. Of several results with one object
-        key, also across runs, the latest modify time wins, then the highest file id, then the last
-        member; its records replace those of the object before. So a run can be repeated at will.
+        A file lands in the folder for the end of its window. Of several results with one spec, date
+        and name, also across runs, the latest modify time wins, then the highest file id, then the
+        last member; its records replace those of the one before. So a run can be repeated at will.
+
+        Winners of different specs or dates may have the same object key. Each is imported from its
+        own bytes, and the latest of them is the one that stays in the landing area.
 
         Returns the run's report, with one row per spec. A spec without files is 'skipped'.
         """
         scope = _Scope(after or self.schedule.start, until, feeds)
-        with self._landing(scope.select(entries)) as work, self._reading(work.landed) as parsed:
-            self._quarantine(scope.name, work.failed, parsed)
-            self._replace_objects(self.records, self._records_of(parsed), work.landed)
+        with self._landing(scope.select(entries)) as work, self._importing(work) as imported:
+            self._quarantine(scope.name, work, imported.verdicts)
+            self._replace_objects(self.records, imported.records, work.landed)
             self._replace_objects(self.manifest, work.landed, work.landed)
-            counts = _count_work(work, parsed, ["spec_id"])
+            counts = _count_work(work, imported.verdicts, ["spec_id"])
             outcome = F.when(F.col("files_taken") > 0, "done").otherwise("skipped")
             report = (
                 self.specs.where(scope.has_feed)
@@ -180,7 +207,7 @@ class DropFolder:
         """Land files as :meth:`run` does, for a root whose files something else imports."""
         scope = _Scope(after or self.schedule.start, until, feeds)
         with self._landing(scope.select(entries)) as work:
-            self._quarantine(scope.name, work.failed)
+            self._quarantine(scope.name, work)
             self._replace_objects(self.manifest, work.landed, work.landed)
 
     def handle_arrivals(self, entries: DataFrame, batch: int | str) -> None:
@@ -189,11 +216,11 @@ class DropFolder:
         A file lands in the folder for the end of the window of its ``arrived_at``, below its file
         id, so a name that is sent again replaces nothing. A replayed batch replaces itself.
         """
-        with self._landing(entries, on_arrival=True) as work, self._reading(work.landed) as parsed:
-            self._quarantine(batch, work.failed, parsed)
-            self.records.append(self._records_of(parsed), batch)
+        with self._landing(entries, on_arrival=True) as work, self._importing(work) as imported:
+            self._quarantine(batch, work, imported.verdicts)
+            self.records.append(imported.records, batch)
             self.manifest.append(work.landed, batch)
-            counts = _count_work(work, parsed, ["file_id", "spec_id", "file_date"])
+            counts = _count_work(work, imported.verdicts, ["file_id", "spec_id", "file_date"])
             status = F.when(F.col("files_failed") > 0, "failed").otherwise("landed")
             handled = counts.withColumnRenamed("objects_landed", "object_count")
             self.arrivals.append(handled.withColumn("status", status), batch)
@@ -214,29 +241,28 @@ class DropFolder:
         placed = with_landing_folder(routed, F.col("window_end"))
         with (
             scratch_folder(entries.sparkSession, "landing") as scratch,
-            cached(unpack(placed, self.key)) as unpacked,
+            scratch_folder(entries.sparkSession, "run", f"{self.root}/_incoming") as incoming,
         ):
-            errors = unpacked.dropna(subset="error").groupBy(_DELIVERY)
-            failures = stage(errors.agg(F.min("error").alias("error")), scratch)
-            results = skew_join(unpacked.where("is_object"), failures, _DELIVERY, "left_anti")
-            if on_arrival:
-                objects = self._objects(results, join_path("folder", "file_id", "name"))
-            else:
-                objects = self._not_superseded(self._objects(results, join_path("folder", "name")))
-            landed = write_files(objects, f"{self.root}/landing", "object_key", scratch)
-            taken = unpacked.where(F.col("member_no") == 0).drop("error")
-            yield _Work(taken, taken.join(failures, _DELIVERY), landed)
-
-    def _reading(self, landed: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Lend out the landed files that are to be imported, as read from their folders."""
-        wanted = landed.where("is_imported").withColumn("file_name", F.col("landed_name"))
-        return cached(without_accepted_content(parse_files(fetch_files(wanted), self.layout)))
-
-    def _records_of(self, parsed: DataFrame) -> DataFrame:
-        return file_records(parsed, self.layout, self.columns, has_large_files(parsed))
-
-    def _objects(self, results: DataFrame, object_key: Column) -> DataFrame:
-        """Return the winning result for each spec and object key."""
+            # An archive's own bytes are kept only if it may have to go into quarantine.
+            is_needed = F.col("is_object") | F.col("decrypt") | F.isnotnull("error")
+            unpacked = unpack(placed, self.key, incoming)
+            unpacked = unpacked.withColumns({c: F.when(is_needed, F.col(c)) for c in CONTENT})
+            items = write_files(unpacked, incoming, F.concat_ws("_", *_DELIVERY, "member_no"), scratch)
+
+            failures = items.dropna(subset="error").groupBy(_DELIVERY).agg(F.min("error").alias("error"))
+            results = skew_join(items.where("is_object"), failures, _DELIVERY, "left_anti")
+            place = ["folder", "file_id", "name"] if on_arrival else ["folder", "name"]
+            winners = self._winners(results, join_path(*place), with_earlier_runs=not on_arrival)
+            moved, large = stage_counting(self._moved(winners), scratch, self._is_large_import)
+
+            taken = items.where(F.col("member_no") == 0).drop("error")
+            landed, unstorable = moved.where(F.isnull("error")), moved.dropna(subset="error")
+            failed = taken.join(failures, _DELIVERY)
+            yield _Work(taken, failed, landed.drop("error"), unstorable, large > 0, scratch)
+
+    def _winners(self, results: DataFrame, object_key: Column, with_earlier_runs: bool) -> DataFrame:
+        """Describe the results that win, and say with ``holds_key`` which stay at their key."""
+        tie_break = F.col("tie_break") if "tie_break" in results.columns else F.lit("")
         objects = results.select(
             "spec_id",
             object_key.alias("object_key"),
@@ -245,21 +271,60 @@ class DropFolder:
             F.col("window_end").cast("date").alias("run_date"),
             "file_id",
             "modified_at",
+            tie_break.alias("tie_break"),
             (F.col("do_import") & matches_glob("name", F.col("import_glob"))).alias("is_imported"),
+            "size_bytes",
+            "sha256",
+            "path",
             "member_no",
-            "content",
         )
-        latest_first = [F.desc("modified_at"), F.desc("file_id"), F.desc("member_no")]
-        return first_per_key(objects, _OBJECT, latest_first).drop("member_no")
-
-    def _not_superseded(self, objects: DataFrame) -> DataFrame:
-        """Leave out the objects of which another run has already landed a later delivery."""
-        if self.manifest.is_new():
-            return objects
-        delivery = F.struct("modified_at", "file_id")
-        stored = self.manifest.read().select(*_OBJECT, delivery.alias("_stored"))
-        is_current = F.isnull("_stored") | (F.col("_stored") <= delivery)
-        return objects.join(stored, _OBJECT, "left").where(is_current).drop("_stored")
+        # Stored objects have no member number, so they lose only a tie with their own delivery.
+        if with_earlier_runs and not self.manifest.is_new():
+            rivals = self.manifest.read().join(objects, "object_key", "left_semi")
+            objects = objects.unionByName(rivals, allowMissingColumns=True)
+        latest_first = [*_latest_first(), F.desc("member_no")]
+        per_key = Window.partitionBy("object_key").orderBy(*latest_first, "spec_id")
+        return (
+            first_per_key(objects, _OBJECT, latest_first)
+            .withColumn("holds_key", F.row_number().over(per_key) == 1)
+            .dropna(subset="member_no")
+            .drop("member_no")
+        )
+
+    def _moved(self, winners: DataFrame) -> DataFrame:
+        """Rename the files that hold their key into the landing area, or give them an ``error``."""
+        landing = qualify(winners.sparkSession, f"{self.root}/landing")
+
+        def move(path: str, key: str, holds_key: bool) -> Iterator[tuple]:
+            if not storage.is_storable(key):
+                yield path, storage.UNSTORABLE
+            elif holds_key:
+                storage.move_file(path, storage.below(landing, key))
+                yield storage.below(landing, key), None
+            else:
+                yield path, None
+
+        inputs, carried = ["path", "object_key", "holds_key"], columns_except(winners, "path")
+        return flat_map(winners, move, inputs, "path string, error string", carried)
+
+    @property
+    def _is_large_import(self) -> Column:
+        is_large = F.col("size_bytes") > file_sources.INLINE_BYTES
+        return F.col("is_imported") & is_large & F.lit(is_splittable(self.layout))
+
+    @contextmanager
+    def _importing(self, work: _Work) -> Iterator[_Import]:
+        """Lend out the landed files that are to be imported. Many tasks share a large one."""
+        small = work.landed.where(F.col("is_imported") & ~self._is_large_import)
+        with cached(parse_files(fetch_files(small), self.layout).drop("content")) as parsed:
+            verdicts = parsed.drop("header", "pieces")
+            records = file_records(parsed, self.layout, self.columns)
+            if work.has_large_imports:
+                large = work.landed.where(self._is_large_import)
+                stored = StoredText.judge(large, self.layout, work.scratch)
+                verdicts = verdicts.unionByName(stored.verdicts())
+                records = records.unionByName(stored.records(self.columns))
+            yield _Import(verdicts, records)
 
     def _replace_objects(self, table: Table, rows: DataFrame, landed: DataFrame) -> None:
         """Swap the rows of the landed objects, rewriting only the days that hold old or new ones.
@@ -272,14 +337,16 @@ class DropFolder:
             return
         keys = landed.select(_OBJECT)
         replaced = self.manifest.read().join(keys, _OBJECT, "left_semi")
-        days = table.partitions_of(landed.unionByName(replaced))
+        days = table.partitions_of(landed.select("run_date").union(replaced.select("run_date")))
         kept = skew_join(table.read(days), keys, _OBJECT, "left_anti")
         table.replace_partitions(kept.unionByName(rows.select(kept.columns)), days)
 
-    def _quarantine(self, batch: int | str, *stages: DataFrame) -> None:
-        columns = ["spec_id", "file_id", "file_name", "content", F.col("error").alias("reason")]
-        rejected = [files.dropna(subset="error").select(columns) for files in stages]
-        quarantine(reduce(DataFrame.unionByName, rejected), f"{self.root}/quarantine", batch)
+    def _quarantine(self, batch: int | str, work: _Work, *verdicts: DataFrame) -> None:
+        objects = (rows.withColumnRenamed("landed_name", "file_name") for rows in (work.unstorable, *verdicts))
+        columns = ["spec_id", "file_id", "file_name", "path", F.col("error").alias("reason")]
+        rejected = [files.dropna(subset="error").select(columns) for files in (work.failed, *objects)]
+        together = reduce(DataFrame.unionByName, rejected).hint("rebalance")
+        quarantine_stored(together, f"{self.root}/quarantine", batch)
 
 
 @dataclass(frozen=True)
@@ -303,13 +370,17 @@ class _Scope:
         return entries.where(self.has_feed & in_range("modified_at", self.after, self.until))
 
 
-def _count_work(work: _Work, parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _latest_first() -> list[Column]:
+    return [F.desc(name) for name in _RECENCY]
+
+
+def _count_work(work: _Work, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the files, failures, objects and records of each key in a single aggregation."""
     stages = {
         "files_taken": (work.taken, F.lit(1)),
         "files_failed": (work.failed, F.lit(1)),
         "objects_landed": (work.landed, F.lit(1)),
-        "rows_imported": (parsed.where(F.isnull("error")), F.col("record_count")),
+        "rows_imported": (verdicts.where(F.isnull("error")), F.col("record_count")),
     }
     tallies = (rows.select(*keys, count.alias(name)) for name, (rows, count) in stages.items())
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)

@@ -2,24 +2,22 @@
 
 Files have ``file_id``, ``file_name`` and ``content``. Names may repeat, so what comes from a file
 goes into ``<folder>/files/<file_id>/``. Beside ``files`` lie ``manifest``, which each job also
-returns, and ``quarantine``. A file that fails affects no other.
+returns, ``quarantine``, and ``unstorable`` for results with too long a name. A file that fails
+affects no other.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.crypto import SealingKey, seal, try_unseal
 from loadbay.functions.paths import base_name, join_path, sealed_name, stem
-from loadbay.functions.text import fingerprint
 from loadbay.operators.listings import NameFilter, name_test
 from loadbay.operators.unpack import MAX_DEPTH, unpack_nested
-from loadbay.sinks.files import write_files
+from loadbay.sinks.files import quarantine_stored, write_files
 from loadbay.sinks.table import quarantine
 from loadbay.sources.archives import with_members
-from loadbay.sources.files import share_out
-from loadbay.workspace import cached, scratch_folder, stage
+from loadbay.sources.files import CONTENT, share_out
+from loadbay.workspace import cached, scratch_folder
 
 _FILE = ["file_id", "file_name", "content"]
 # The members of an archive that has more than this are written by all tasks.
@@ -57,21 +55,24 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
     within an archive get in each other's way, each of its members gets a numbered folder.
     """
     is_member, is_damaged = F.col("member_no") > 0, F.col("error").isNotNull()
-    accounted = with_members(files.select(_FILE)).where(is_member | (F.col("member_count") == 0))
+    status = F.when(is_member, "ok").when(is_damaged, "damaged").otherwise("empty")
     numbered_path = F.when(F.col("paths_clash"), join_path("member_no", "member_path"))
-    with cached(accounted):
-        _quarantine(accounted.where(is_damaged), F.col("error"), folder)
-        is_crowded = F.col("member_count") > _MEMBERS_PER_TASK
-        balanced = accounted.where(~is_crowded).unionByName(share_out(accounted.where(is_crowded)))
-        outputs = balanced.select(
-            "file_id",
-            "member_no",
-            "member_path",
-            F.coalesce(numbered_path, "member_path").alias("output_name"),
-            F.when(is_member, "ok").when(is_damaged, "damaged").otherwise("empty").alias("status"),
-            F.when(is_member, F.col("content")).alias("content"),
-        )
-        return _store_outputs(outputs, folder)
+    with scratch_folder(files.sparkSession, "members") as scratch:
+        items = with_members(files.select(_FILE), scratch)
+        with cached(items.where(is_member | (F.col("member_count") == 0))) as accounted:
+            _quarantine(accounted.where(is_damaged), F.col("error"), folder)
+            is_crowded = F.col("member_count") > _MEMBERS_PER_TASK
+            crowded = share_out(accounted.where(is_crowded))
+            outputs = crowded.unionByName(accounted.where(~is_crowded)).select(
+                "file_id",
+                "member_no",
+                "member_path",
+                F.coalesce(numbered_path, "member_path").alias("output_name"),
+                status.alias("status"),
+                F.when(is_member, F.col("content")).alias("content"),
+                "content_path",
+            )
+            return _store_outputs(outputs, folder)
 
 
 def extract_nested(
@@ -85,15 +86,18 @@ def extract_nested(
     described = ["file_id", "trail", "depth", "status"]
     with scratch_folder(files.sparkSession, "nested") as scratch:
         items = unpack_nested(files.select(_FILE), key, scratch, max_depth)
-        failed = items.where(F.col("status") == "failed").withColumn("file_name", F.col("trail"))
-        _quarantine(failed, F.lit("cannot be unwrapped"), folder)
-        failures = stage(failed.select(*described, *fingerprint()), f"{folder}/failures")
-
-        output_name = F.concat_ws("_", F.col("place").cast("array<string>"), base_name("name"))
+        place = F.concat_ws("_", F.col("place").cast("array<string>"))
+        failed = items.where(F.col("status") == "failed")
+        failures = write_files(failed, scratch, F.concat_ws("-", "file_id", place), f"{folder}/failures")
+        rejected = failures.select("file_id", F.col("trail").alias("file_name"), "path")
+        reason = F.lit("cannot be unwrapped")
+        quarantine_stored(rejected.withColumn("reason", reason), f"{folder}/quarantine")
+
+        output_name = F.concat_ws("_", F.nullif(place, F.lit("")), base_name("name"))
         plain = items.where(F.col("status") == "plain")
-        outputs = plain.select(*described, output_name.alias("output_name"), "content")
+        outputs = plain.select(*described, output_name.alias("output_name"), *CONTENT)
         stored = _store_outputs(outputs, folder)
-    return stored.unionByName(failures, allowMissingColumns=True)
+    return stored.unionByName(failures.select(*described, "size_bytes", "sha256"), allowMissingColumns=True)
 
 
 def _store_decrypted(files: DataFrame, folder: str) -> DataFrame:
@@ -116,7 +120,7 @@ def _store_decrypted(files: DataFrame, folder: str) -> DataFrame:
 def _store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
     """Write the content of rows under their ``output_name``, and return the manifest."""
     key = join_path("file_id", "output_name")
-    return write_files(outputs, f"{folder}/files", key, f"{folder}/manifest")
+    return write_files(outputs, f"{folder}/files", key, f"{folder}/manifest", f"{folder}/unstorable")
 
 
 def _quarantine(files: DataFrame, reason: Column, folder: str) -> None:

@@ -1,29 +1,36 @@
 """Loading delivered files into tables: parse, check the header, transform, write and account."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.paths import base_name
+from loadbay.functions.templates import fill_argument
 from loadbay.jobs.load import Append, LoadMode, ReplacePartitions, Target, Truncate, batch_of, load
 from loadbay.jobs.lookup_load import LookupReport, load_through_lookup
 from loadbay.operators.lookup import Lookup
-from loadbay.operators.steps import Step, apply_steps
+from loadbay.operators.steps import Step, apply_steps, with_templated_steps
+from loadbay.sinks.files import quarantine_stored
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import (
+    ABSENT,
+    LARGE_FILE_RECORDS,
     HeaderRule,
     Layout,
+    SeveralTables,
     file_columns,
     file_records,
-    has_large_files,
     parse_files,
     rejected_files,
     without_accepted_content,
 )
-from loadbay.workspace import cached
+from loadbay.sources.stored_text import StoredText
+from loadbay.workspace import cached, qualify, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +55,11 @@ class FileLoader:
 
     Attributes:
         quarantine_path: The table that gets rejected files, with their bytes and a reason.
-        log_path: A table that gets one row per file, with its ``status`` and ``rows_read``.
+        log_path: A table that gets one row per file, or per sheet that was asked for, with its
+            ``rows_read`` and its ``status``: 'loaded', 'rejected' or 'absent'.
     """
 
-    layout: Layout
+    layout: Layout | SeveralTables
     header: HeaderRule
     steps: Sequence[Step] = ()
     quarantine_path: str
@@ -64,12 +72,38 @@ class FileLoader:
         ``ReplacePartitions`` clears the partition of every accepted file, even of one without rows.
         """
         with self._parsed(files) as parsed:
-            rejected, read = self._account_for_files(parsed, mode)
+            totals = self._account_for_files(parsed, mode)
             accepted = parsed.where(F.isnull("error")).select(file_columns(parsed))
             if isinstance(mode, ReplacePartitions) and target.is_partitioned_by(accepted.columns):
                 mode = ReplacePartitions({*mode.also, *target.partitions_of(accepted)})
-            inserted = load(self._rows(parsed, target), target, mode).rows_inserted
-        return _report(rejected, read, inserted)
+            inserted = load(self._rows(parsed, totals, target), target, mode).rows_inserted
+        return _report(totals, inserted)
+
+    def load_path(
+        self,
+        spark: SparkSession,
+        path: str,
+        target: Target,
+        mode: LoadMode = Append(),
+        run_values: Mapping[str, Any] | None = None,
+    ) -> FileLoadReport:
+        """Load one stored text file of any size, with many tasks sharing it.
+
+        ``run_values`` are filled into the placeholders of the path and of the steps. The file's
+        columns are ``path`` and ``file_name``. If it is rejected, the target stays as it is.
+        """
+        path = F.lit(qualify(spark, fill_argument(str(path), run_values or {})))
+        steps = with_templated_steps([], self.steps, run_values or {})
+        file = spark.range(1, numPartitions=1).select(path.alias("path"), base_name(path).alias("file_name"))
+        with scratch_folder(spark, "file-parts") as scratch:
+            stored = StoredText.judge(file, self.layout, scratch, self.header)
+            totals = self._tally(stored.verdicts(), mode)
+            if totals.rejected:
+                rejected = stored.verdicts().select("path", "file_name", F.col("error").alias("reason"))
+                quarantine_stored(rejected, self.quarantine_path, batch_of(mode))
+                return _report(totals, 0)
+            rows = _stepped(stored.records(self.header.columns), steps, target)
+            return _report(totals, load(rows, target, mode).rows_inserted)
 
     def load_through_lookup(
         self,
@@ -81,34 +115,45 @@ class FileLoader:
     ) -> tuple[FileLoadReport, LookupReport]:
         """Look the records of files up, and load them into a matched and a no-match table."""
         with self._parsed(files) as parsed:
-            rejected, read = self._account_for_files(parsed, mode)
-            rows = self._rows(parsed, unmatched)
+            totals = self._account_for_files(parsed, mode)
+            rows = self._rows(parsed, totals, unmatched)
             split = load_through_lookup(rows, lookup, matched, unmatched, mode)
-        return _report(rejected, read, split.rows_total), split
+        return _report(totals, split.rows_total), split
 
     def _parsed(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
         return cached(without_accepted_content(self.header.apply(parse_files(files, self.layout))))
 
-    def _rows(self, parsed: DataFrame, target: Target) -> DataFrame:
-        records = file_records(parsed, self.layout, self.header.columns, has_large_files(parsed))
-        rows = apply_steps(records, self.steps)
-        return rows.drop(*(set(records.columns) & set(rows.columns) - set(target.schema.names)))
-
-    def _account_for_files(self, parsed: DataFrame, mode: LoadMode) -> tuple[int, int]:
-        """Quarantine and log the files; return the number rejected, and the others' records."""
-        rejected = quarantine(rejected_files(parsed), self.quarantine_path, batch_of(mode))
-        is_loaded = F.isnull("error")
-        outcomes = parsed.select(
-            *file_columns(parsed),
-            F.when(is_loaded, "loaded").otherwise("rejected").alias("status"),
-            F.when(is_loaded, F.col("record_count")).otherwise(0).cast("bigint").alias("rows_read"),
+    def _rows(self, parsed: DataFrame, totals: Row, target: Target) -> DataFrame:
+        records = file_records(parsed, self.layout, self.header.columns, totals.large > 0)
+        return _stepped(records, self.steps, target)
+
+    def _account_for_files(self, parsed: DataFrame, mode: LoadMode) -> Row:
+        quarantine(rejected_files(parsed), self.quarantine_path, batch_of(mode))
+        return self._tally(parsed, mode)
+
+    def _tally(self, judged: DataFrame, mode: LoadMode) -> Row:
+        """Log the files, and count the ``rejected`` ones, the ``large`` ones and the ``records``."""
+        error = F.col("error")
+        status = F.when(error.isNull(), "loaded").when(error == ABSENT, ABSENT).otherwise("rejected")
+        rows_read = F.when(error.isNull(), F.col("record_count")).otherwise(0).cast("bigint")
+        outcomes = judged.select(
+            *file_columns(judged), status.alias("status"), rows_read.alias("rows_read")
         )
         if self.log_path is not None:
             Table.like(outcomes, self.log_path).append(outcomes, batch_of(mode))
-        return rejected, outcomes.agg(F.sum("rows_read")).first()[0] or 0
+        return outcomes.agg(
+            F.count_if(F.col("status") == "rejected").alias("rejected"),
+            F.count_if(F.col("rows_read") > LARGE_FILE_RECORDS).alias("large"),
+            F.coalesce(F.sum("rows_read"), F.lit(0)).alias("records"),
+        ).first()
+
+
+def _stepped(records: DataFrame, steps: Sequence[Step], target: Target) -> DataFrame:
+    rows = apply_steps(records, steps)
+    return rows.drop(*(set(records.columns) & set(rows.columns) - set(target.schema.names)))
 
 
-def _report(files_rejected: int, rows_read: int, rows_inserted: int) -> FileLoadReport:
-    report = FileLoadReport(files_rejected, rows_read, rows_inserted, rows_read - rows_inserted)
+def _report(totals: Row, inserted: int) -> FileLoadReport:
+    report = FileLoadReport(totals.rejected, totals.records, inserted, totals.records - inserted)
     log.info("file load: %s", report)
     return report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.operators.listings import EmptyPolicy, NameFilter, name_test
-from loadbay.sources.files import CHUNK_BYTES, share_out
+from loadbay.sources.files import share_out
 from loadbay.tasks import flat_map
 from loadbay.workspace import qualify, stage, stage_counting
 
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 class CopyReport:
     """How a copy ended.
 
-    ``manifest`` has the ``relative_path``, ``target_path`` and ``action`` ('copied' or 'skipped')
-    of each file that passed the filter.
+    ``manifest`` has the ``relative_path``, ``target_path`` and ``action`` of each file that passed
+    the filter: 'copied', 'skipped', or 'unstorable' if its path is too long for the target.
     """
 
     outcome: str
@@ -52,12 +52,15 @@ def copy_files(
     target_root = qualify(listing.sparkSession, target_root)
 
     def decide(relative_path: str) -> Iterator[tuple]:
+        if not storage.is_storable(relative_path):
+            yield None, "unstorable"
+            return
         target = storage.below(target_root, relative_path)
         yield target, "copied" if overwrite or not storage.exists(target) else "skipped"
 
     def copy(source: str, target: str) -> Iterator[tuple]:
         with storage.open_file(source) as reader, storage.create_file(target) as writer:
-            shutil.copyfileobj(reader, writer, CHUNK_BYTES)
+            shutil.copyfileobj(reader, writer, storage.CHUNK_BYTES)
         yield (target,)
 
     wanted = share_out(listing.where(name_test(name_filter)))

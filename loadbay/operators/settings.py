@@ -3,14 +3,13 @@
 A workflow's documents are in one row, so nothing here shuffles.
 """
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.formats.settings import effective_settings, leaves
+from loadbay.formats.settings import effective_settings, leaves, yaml_as_json
 from loadbay.functions.columns import as_column, columns_except, last_value_map
 from loadbay.tasks import flat_map
 from loadbay.workspace import new_folder, qualify, stage
@@ -43,16 +42,7 @@ def resolve_settings(workflows: DataFrame, layers: Sequence[str], environment: s
 
 def yaml_to_json(document: str | Column) -> Column:
     """Rewrite a YAML document as JSON; null if it is unreadable. Executors need PyYAML."""
-
-    def convert(text: str | None) -> str | None:
-        import yaml
-
-        try:
-            return json.dumps(yaml.safe_load(text or ""), default=str)
-        except (yaml.YAMLError, TypeError, ValueError):
-            return None
-
-    return F.udf(convert, "string", useArrow=True)(as_column(document))
+    return F.udf(yaml_as_json, "string", useArrow=True)(as_column(document))
 
 
 def setting_rows(resolved: DataFrame) -> DataFrame:
@@ -68,7 +58,7 @@ def setting_rows(resolved: DataFrame) -> DataFrame:
     return rows.select(*carried, pointer, "value_type", "value_text")
 
 
-def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
+def file_specs(resolved: DataFrame, decrypt_keys: Sequence[str] = ("decrypt",)) -> DataFrame:
     """Return one row per object in each workflow's setting ``file_specs``.
 
     A spec that lacks the key for its pattern, date format or a switch inherits the workflow's
@@ -80,14 +70,15 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
     def own(key: str) -> Column:
         return F.try_element_at("_own", F.lit(key))
 
-    def inherited(key: str) -> Column:
-        return F.coalesce(own(key), F.try_element_at("_top_level", F.lit(key)))
+    def inherited(*keys: str) -> Column:
+        top_level = (F.try_element_at("_top_level", F.lit(key)) for key in keys)
+        return F.coalesce(*map(own, keys), *top_level)
 
     def text(setting: Column) -> Column:
         return F.when(setting["value_type"] == "string", setting["value_text"])
 
-    def switch(key: str) -> Column:
-        return inherited(key).eqNullSafe(_value(F.lit("boolean"), F.lit("true")))
+    def switch(*keys: str) -> Column:
+        return inherited(*keys).eqNullSafe(_value(F.lit("boolean"), F.lit("true")))
 
     def is_in_a_spec(leaf: Column) -> Column:
         depth = F.size(leaf["keys"]) + (leaf["value_type"] == "map").cast("int")
@@ -110,21 +101,19 @@ def file_specs(resolved: DataFrame, decrypt_key: str = "decrypt") -> DataFrame:
         text(own("directory_pattern")).alias("directory_pattern"),
         text(F.coalesce(inherited("output_date_format"), fallback)).alias("output_date_format"),
         switch("unzip").alias("unzip"),
-        switch(decrypt_key).alias("decrypt"),
+        switch(*decrypt_keys).alias("decrypt"),
         switch("import").alias("do_import"),
         text(own("config_path")).alias("config_path"),
     )
 
 
 def read_file_specs(
-    spark: SparkSession,
-    base_file: str,
-    feed_files: Mapping[str, str],
-    environment: str,
-    decrypt_key: str = "decrypt",
+    spark: SparkSession, base_file: str, feed_files: Mapping[str, str], environment: str
 ) -> DataFrame:
     """Read the specs for a drop folder from a shared YAML file and one YAML file per feed.
 
+    The switch for decrypting may be named ``decrypt`` or ``gpg_decrypt``.
+
     Raises:
         ValueError: A file is unreadable.
     """
@@ -139,7 +128,8 @@ def read_file_specs(
     resolved = stage(resolved, new_folder(spark, "specs"))
     if unreadable := resolved.dropna(subset="error").first():
         raise ValueError(f"feed {unreadable['feed']}: {unreadable['error']}")
-    return file_specs(resolved, decrypt_key).withColumn("spec_id", F.xxhash64("feed", "spec"))
+    specs = file_specs(resolved, ["decrypt", "gpg_decrypt"])
+    return specs.withColumn("spec_id", F.xxhash64("feed", "spec"))
 
 
 def _entries(leaves_of_object: Column, depth: int) -> Column:

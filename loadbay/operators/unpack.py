@@ -9,39 +9,39 @@ from loadbay.functions.columns import columns_except
 from loadbay.functions.crypto import SealingKey, try_unseal
 from loadbay.functions.paths import SEALED_EXTENSION, base_name, stem
 from loadbay.sources.archives import with_members
+from loadbay.sources.files import CONTENT, with_content_columns
 from loadbay.workspace import stage_counting
 
 MAX_DEPTH = 16
 
-_LAYERS_PER_PASS = 4
-
 
 def has_ending(name: Column, ending: str) -> Column:
     """Tell whether a name has an ending, in any ASCII case."""
     return name.rlike(rf"(?i)\Q{ending}\E\z")
 
 
-def unpack(deliveries: DataFrame, key: SealingKey | None) -> DataFrame:
+def unpack(deliveries: DataFrame, key: SealingKey | None, folder: str) -> DataFrame:
     """Unpack each file as its ``unzip`` and ``decrypt`` columns say.
 
     Unzipping replaces the file by its members under their base names. Decrypting then unseals each
     and drops its extension.
 
     Each file keeps a row with ``member_no`` 0, and each member gets one. ``is_object`` marks the
-    results, which have their ``name`` and ``content``. A row that fails keeps its bytes and has an
-    ``error``.
+    results, which have their ``name``, and their ``content`` or a ``content_path`` in ``folder``. A
+    row that fails keeps its bytes and has an ``error``.
     """
     is_object = (F.col("member_no") > 0) | ~F.col("unzip")
     is_encrypted = is_object & F.col("decrypt")
-    unzipped = with_members(deliveries, only=F.col("unzip"))
+    unzipped = with_members(deliveries, folder, only=F.col("unzip"), sealed=F.col("decrypt"))
     name = F.coalesce(base_name("member_path"), "file_name")
     failure = F.when(is_encrypted & F.isnull("plain"), "does not unseal")
     return _with_plain(unzipped, F.when(is_encrypted, F.col("content")), key).select(
-        *columns_except(deliveries, "content"),
+        *columns_except(deliveries, *CONTENT),
         "member_no",
         is_object.alias("is_object"),
         F.when(is_encrypted, stem(name)).otherwise(name).alias("name"),
         F.coalesce("plain", "content").alias("content"),
+        "content_path",
         F.coalesce("error", failure).alias("error"),
     )
 
@@ -56,9 +56,10 @@ def unpack_nested(
     ``status``. An item that is damaged, does not unseal or is still wrapped at ``max_depth`` is
     'failed' and stays as it is, while its siblings go on. All others are 'plain'.
 
-    Every few layers the items are staged in ``folder``, which shares the members of a large
-    archive out among tasks. Later passes read only what is still wrapped.
+    Each layer is staged in ``folder``, which shares the members of a large archive out among tasks
+    and also holds those with a ``content_path``. A pass reads only what is still wrapped.
     """
+    files = with_content_columns(files)
     items = files.select(
         *columns_except(files, "file_name"),
         F.col("file_name").alias("name"),
@@ -67,13 +68,12 @@ def unpack_nested(
         F.lit(0).alias("depth"),
         _status(F.col("file_name"), F.lit(0), max_depth).alias("status"),
     )
-    finished, wrapped = [], True
+    is_wrapped = F.isnull("status")
+    finished, wrapped = [items.where(~is_wrapped)], True
     while wrapped:
-        for _ in range(_LAYERS_PER_PASS):
-            items = _peel(items, key, max_depth)
-        staged, wrapped = stage_counting(items, folder, F.isnull("status"))
-        finished.append(staged.where(F.col("status").isNotNull()))
-        items = staged.where(F.isnull("status"))
+        inner = _peel(items.where(is_wrapped), key, folder, max_depth)
+        items, wrapped = stage_counting(inner, folder, is_wrapped)
+        finished.append(items.where(~is_wrapped))
     return reduce(DataFrame.unionByName, finished)
 
 
@@ -84,11 +84,11 @@ def _with_plain(rows: DataFrame, encrypted: Column, key: SealingKey | None) -> D
     return rows.withColumn("plain", try_unseal(encrypted, key.column(rows.sparkSession)))
 
 
-def _peel(items: DataFrame, key: SealingKey, max_depth: int) -> DataFrame:
-    """Replace each item without a status by what is inside it; pass the others through."""
-    name, is_open = F.col("name"), F.isnull("status")
-    is_archive = is_open & has_ending(name, ".zip")
-    sealed = F.when(is_open & has_ending(name, SEALED_EXTENSION), F.col("content"))
+def _peel(items: DataFrame, key: SealingKey, folder: str, max_depth: int) -> DataFrame:
+    """Replace each wrapped item by what is inside it, or mark it as failed."""
+    name = F.col("name")
+    is_archive = has_ending(name, ".zip")
+    sealed = F.when(~is_archive, F.col("content"))
     is_member = F.col("member_no") > 0
     is_inner = is_member | F.col("plain").isNotNull()
     inner_name = F.coalesce("member_path", F.left(name, F.length(name) - len(SEALED_EXTENSION)))
@@ -101,8 +101,8 @@ def _peel(items: DataFrame, key: SealingKey, max_depth: int) -> DataFrame:
         "status": _status(inner_name, F.col("depth") + 1, max_depth),
     }
     outer = {column: F.col(column) for column in inner}
-    outer["status"] = F.coalesce("status", F.lit("failed"))
-    opened = with_members(items, only=is_archive)
+    outer["status"] = F.lit("failed")
+    opened = with_members(items, folder, only=is_archive, sealed=~is_archive)
     remaining = opened.where(~is_archive | is_member | F.col("error").isNotNull())
     peeled = {column: F.when(is_inner, inner[column]).otherwise(outer[column]) for column in inner}
     return _with_plain(remaining, sealed, key).withColumns(peeled).select(items.columns)

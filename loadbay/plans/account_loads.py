@@ -25,6 +25,7 @@ from loadbay.plans.desk import (
 )
 from loadbay.sinks.table import Table
 from loadbay.sources.records import HeaderRule
+from loadbay.sources.workbooks import Worksheet, Worksheets
 from loadbay.workspace import new_folder
 
 _RECORD_SCHEMA = """
@@ -39,6 +40,10 @@ _WORKBOOK_TARGET = """
     file_id bigint, record_no int, account_number string, customer_name string,
     institution_id bigint, billing_cycle string, address string, balance string, file_date date
 """
+_SHEETS_TARGET = """
+    file_id bigint, sheet_name string, row_no int, account_number string, balance string,
+    credit_limit string, day_1 string
+"""
 _NEEDS_ACCOUNT_NUMBER = HeaderRule(ACCOUNT_HEADER, required=["AccountNumber"], allow_unknown=True)
 
 
@@ -90,6 +95,36 @@ def workbook_account_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def multi_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty a table, and load the first sheet and the sheets Daily and Limits of every workbook."""
+    folder = new_folder(spark, "sheets-load")
+    columns = {
+        "AccountNumber": "account_number",
+        "Balance": "balance",
+        "CreditLimit": "credit_limit",
+        "Day 1": "day_1",
+    }
+    sheets = [
+        Worksheet(sheet=0, number_by_row=True),
+        Worksheet(sheet="Daily", number_by_row=True),
+        Worksheet(sheet="Limits", skip_rows=2, skip_footer=1, number_by_row=True),
+    ]
+    loader = FileLoader(
+        layout=Worksheets(sheets),
+        header=HeaderRule(list(columns), required=["AccountNumber"], allow_unknown=True),
+        steps=[
+            *(Rename(*names) for names in {**columns, "record_no": "row_no"}.items()),
+            Compute("account_number", strip("account_number")),
+            Filter("has_number", F.col("account_number") != ""),
+        ],
+        quarantine_path=f"{folder}/quarantine",
+        log_path=f"{folder}/sheet_log",
+    )
+    target = Table.create(spark, f"{folder}/accounts", _SHEETS_TARGET)
+    loader.load(account_files(spark, data_dir, "workbook"), target, Truncate())
+    return target.read()
+
+
 def fixed_width_account_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fixed-width account files, replacing earlier loads of the same file dates."""
     folder = new_folder(spark, "fixed-width-load")

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.functions.crypto import SealingKey
 from loadbay.jobs.catch_up import CatchUp
@@ -41,8 +42,9 @@ def drop_folder_ingest(
     """Route, unzip, decrypt, land and import all deliveries, and return the imported records."""
     workflow = account_drop_folder(spark, data_dir, key)
     workflow.run(spread(_entries(spark, data_dir)))
+    record_no = F.col("record_no").cast("int")
     return workflow.records.read().select(
-        "spec_id", "file_date", "landed_name", "record_no", *ACCOUNT_COLUMNS.values()
+        "spec_id", "file_date", "landed_name", record_no, *ACCOUNT_COLUMNS.values()
     )
 
 
@@ -52,7 +54,7 @@ def drop_folder_landing(
     """Land all deliveries, unpacked, under their dated keys, and return the list of objects."""
     workflow = account_drop_folder(spark, data_dir, key)
     workflow.land(spread(_entries(spark, data_dir)))
-    return workflow.manifest.read().select(
+    return workflow.landed_objects().select(
         "spec_id", "object_key", "file_id", "size_bytes", "sha256"
     )
 

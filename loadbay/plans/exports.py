@@ -23,7 +23,7 @@ _EXPORTED_COLUMNS = ("posting_id", "revision", "account_number", "amount", "post
 
 def csv_export(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:
     """Export the postings to delimited files, and read the cells back as text."""
-    folder = new_folder(spark, "csv-export")
+    folder = f"{new_folder(spark, 'csv-export')}/postings"
     query = Query(
         f"SELECT {', '.join(_EXPORTED_COLUMNS)} FROM {{postings}}",
         tables={"postings": read_table(spark, data_dir, "postings")},
@@ -117,7 +117,9 @@ def workbook_append_tab(
         unopened = extended.dropna(subset="error").withColumnRenamed("error", "reason")
         quarantine(unopened, f"{folder}/quarantine")
         key, opened = join_path("file_id", "file_name"), extended.where(F.isnull("error"))
-        written = write_files(opened, f"{folder}/workbooks", key, f"{folder}/manifest")
+        written = write_files(
+            opened, f"{folder}/workbooks", key, f"{folder}/manifest", f"{folder}/unstorable"
+        )
     return _sheet_contents(written.select("file_id", "path"), "file_id").drop("row_count")
 
 

@@ -27,7 +27,7 @@ def folder_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "account_files")
     placed = files.withColumn("key", F.coalesce(in_subfolder, "file_name"))
     latest = first_per_key(placed, ["key"], [F.desc("file_id")])
-    write_files(latest, f"{folder}/tree", "key", f"{folder}/written")
+    write_files(latest, f"{folder}/tree", "key", f"{folder}/written", f"{folder}/quarantine")
 
     listing = list_files(
         spark, f"{folder}/tree", recursive=True, manifest_folder=f"{folder}/manifest"
@@ -132,4 +132,5 @@ def _lay_out_feeds(
     placed = newest.withColumn("side", F.lit("source")).unionByName(
         synced.withColumn("side", F.explode(F.lit(targets)))
     )
-    write_files(placed, folder, join_path("side", *name), f"{folder}/written")
+    key = join_path("side", *name)
+    write_files(placed, folder, key, f"{folder}/written", f"{folder}/quarantine")

@@ -1,38 +1,82 @@
-"""Writing files under exact names, from the tasks that hold their bytes."""
+"""Writing files under exact names, from the tasks that hold or stream their bytes."""
 
+import hashlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.functions.columns import as_column, columns_except, exact
-from loadbay.functions.text import fingerprint
+from loadbay.functions.columns import as_column, columns_except
+from loadbay.sinks.table import quarantine
+from loadbay.sources import files as file_sources
+from loadbay.sources.files import CONTENT, with_content_columns
 from loadbay.tasks import flat_map
-from loadbay.workspace import qualify, stage
+from loadbay.workspace import qualify, stage_counting
 
+_WRITTEN_FIELDS = "size_bytes bigint, sha256 string, path string, _refused_key string"
 
-def write_files(files: DataFrame, root: str, key: str | Column, manifest_folder: str) -> DataFrame:
-    """Write each row's ``content`` to its key below ``root``, replacing what is there.
 
-    Keys must be unique. A file appears only when it is complete, and never outside the root.
+def write_files(
+    files: DataFrame,
+    root: str,
+    key: str | Column,
+    manifest_folder: str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Write each row's ``content``, or the file at its ``content_path``, to its key below ``root``.
+
+    Keys must be unique. A file appears only when it is complete, replaces what is there, and never
+    lies outside the root. One whose key is too long for any store goes to the quarantine table,
+    with the ``key`` and a reason; without that table, it fails the job.
 
     Returns the manifest, which is kept in ``manifest_folder``: the rows without their content, and
-    with its ``size_bytes``, ``sha256`` and ``path``. A row with null content writes nothing and
-    has null in all three.
+    with its ``size_bytes``, ``sha256`` and ``path``. A row without content, or whose file has gone,
+    writes nothing and has null in all three.
     """
     root = qualify(files.sparkSession, root)
+    refuge = quarantine_path and f"{qualify(files.sparkSession, quarantine_path)}/files"
 
-    def write(name: str, content: bytes | None) -> Iterator[tuple]:
-        path = None if content is None else storage.below(root, name)
-        if path is not None:
+    def write(name: str, content: bytes | None, source: str | None) -> Iterator[tuple]:
+        if content is None and not (source and storage.exists(source)):
+            yield None, None, None, None
+            return
+        is_refused = bool(refuge) and not storage.is_storable(name)
+        path = f"{refuge}/{uuid.uuid4().hex}" if is_refused else storage.below(root, name)
+        if content is None:
+            size, digest = storage.copy_file(source, path)
+        else:
             storage.write_bytes(path, content)
-        yield (path,)
-
-    carried = columns_except(files, "content", "size_bytes", "sha256", "path")
-    described = files.select(
-        *exact(carried), *fingerprint(), as_column(key).alias("_key"), F.col("content")
-    )
-    keep = columns_except(described, "_key", "content")
-    written = flat_map(described, write, ["_key", "content"], "path string", keep)
-    return stage(written, manifest_folder)
+            size, digest = len(content), hashlib.sha256(content).hexdigest()
+        yield size, digest, path, name if is_refused else None
+
+    carried = columns_except(files, *CONTENT, "size_bytes", "sha256", "path")
+    inputs = [as_column(key), *CONTENT]
+    written = flat_map(with_content_columns(files), write, inputs, _WRITTEN_FIELDS, carried)
+    manifest, refusals = stage_counting(written, manifest_folder, F.isnotnull("_refused_key"))
+    if refusals:
+        refused = manifest.select(F.col("_refused_key").alias("key"), "path").dropna()
+        quarantine(refused.withColumn("reason", F.lit(storage.UNSTORABLE)), quarantine_path)
+    return manifest.drop("_refused_key")
+
+
+def quarantine_stored(files: DataFrame, table_path: str, batch: str | int | None = None) -> int:
+    """Keep the rejected files at each row's ``path`` in a table, and return their number.
+
+    A small file becomes the row's ``content``. A large one is copied to its ``content_path``.
+    """
+    refuge, limit = f"{qualify(files.sparkSession, table_path)}/files", file_sources.INLINE_BYTES
+
+    def keep(path: str | None) -> Iterator[tuple]:
+        if path is None:
+            yield None, None
+        elif storage.size_of(path) <= limit:
+            yield storage.read_bytes(path), None
+        else:
+            copy = f"{refuge}/{uuid.uuid4().hex}"
+            storage.copy_file(path, copy)
+            yield None, copy
+
+    fields, carried = "content binary, content_path string", columns_except(files, "path")
+    return quarantine(flat_map(files, keep, ["path"], fields, carried), table_path, batch)

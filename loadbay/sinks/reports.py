@@ -15,7 +15,7 @@ from loadbay.functions.display import NUMBER_FORMATS
 from loadbay.functions.sheet_xml import default_format
 from loadbay.operators.profiling import column_widths
 from loadbay.operators.ranking import number_rows
-from loadbay.sinks.workbooks import check_sheet_name, row_fragment, write_sheets
+from loadbay.sinks.workbooks import check_sheet_name, continued_name, row_fragment, write_sheets
 from loadbay.workspace import scratch_folder
 
 # The named fills of reports, as RRGGBB. The suffixes 2 and 3 are ever lighter shades.
@@ -162,7 +162,7 @@ def _paged(table: PlacedTable, numbered: DataFrame, sheet_no: int) -> DataFrame:
     return numbered.withColumns(
         {
             "_part": page + sheet_no * _PAGES_PER_SHEET,
-            "_sheet_name": F.concat_ws(" ", F.lit(table.sheet), F.nullif(page, F.lit(1))),
+            "_sheet_name": continued_name(table.sheet, page, " "),
             "_place": place,
             "_is_last": (place == per_page - 1) | (position == F.col("_group_size") - 1),
         }

@@ -9,8 +9,9 @@ import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -31,8 +32,7 @@ log = logging.getLogger(__name__)
 MAX_DATA_ROWS = xlsx_parts.MAX_ROWS - 1
 
 _ROWS_PER_BLOCK = 20_000
-# Leaves room, within the 31 characters allowed, for the number of a continuation sheet.
-_SHEET_NAME = re.compile(r"(?!')[^\[\]:*?/\\\x00-\x1f]{1,25}(?<!')")
+_SHEET_NAME = re.compile(r"(?!')[^\[\]:*?/\\\x00-\x1f]{1,31}(?<!')")
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def write_workbooks(
     if sheet_name is None:
         name = F.concat(F.lit("Sheet"), part)
     else:
-        name = F.concat_ws("", F.lit(check_sheet_name(sheet_name)), F.nullif(part, F.lit(1)))
+        name = continued_name(check_sheet_name(sheet_name), part)
 
     def style(data_type: DataType) -> Column:
         return F.lit(styles.index(CellStyle(number_format=default_format(data_type))))
@@ -89,23 +89,33 @@ def write_workbooks(
     return export
 
 
-def append_tab(files: DataFrame, result: DataFrame, sheet_name: str, folder: str) -> DataFrame:
+def append_tab(
+    files: DataFrame,
+    result: DataFrame,
+    sheet_name: str,
+    folder: str,
+    rows_per_sheet: int = MAX_DATA_ROWS,
+) -> DataFrame:
     """Add a sheet with a header and the rows of ``result``, in their order, to each workbook.
 
-    Existing sheets stay untouched. Returns the files with their new ``content``, or with their old
+    Existing sheets stay untouched. Rows that do not fit go on in further sheets, each with the
+    header and the next free name. Returns the files with their new ``content``, or with their old
     one and an ``error`` if they do not open. The result is rendered once into ``folder``, which
-    must not exist yet, and streamed from there by every task. Times appear as text, since a
+    must not exist yet, and read from there once by each task. Times appear as text, since a
     workbook's own table of styles is left alone.
     """
     check_sheet_name(sheet_name)
-    row_files = _render_rows(result, qualify(files.sparkSession, folder))
+    row_files, sheets = _render_rows(result, qualify(files.sparkSession, folder)), []
 
     def extend(content: bytes | None) -> Iterator[tuple]:
-        sheet_xml, extended = list(_sheet_xml(row_files)), io.BytesIO()
+        if not sheets:
+            sheets.extend(_sheets_xml(row_files, rows_per_sheet))
+        extended = io.BytesIO(content or b"")
         try:
-            workbook = Workbook(io.BytesIO(content or b""))
-            workbook.check()
-            workbook.save_with_sheet(extended, sheet_name, sheet_xml)
+            Workbook(extended).check()
+            for sheet_xml in sheets:
+                workbook, extended = Workbook(extended), io.BytesIO()
+                workbook.save_with_sheet(extended, sheet_name, sheet_xml)
         except WORKBOOK_ERRORS as error:
             yield content, f"workbook does not open: {error}"
         else:
@@ -122,6 +132,12 @@ def check_sheet_name(name: str) -> str:
     return name
 
 
+def continued_name(name: str, number: Column, gap: str = "") -> Column:
+    """Name a table's sheets: all but the first end in their number, for which the name makes room."""
+    suffix = F.when(number > 1, F.concat(F.lit(gap), number.cast("string"))).otherwise("")
+    return F.concat(F.left(F.lit(name), xlsx_parts.MAX_SHEET_NAME - F.length(suffix)), suffix)
+
+
 def row_fragment(
     row_no: Column, left: int, cells: Sequence[tuple[Column, DataType, Column]]
 ) -> list[Column]:
@@ -210,19 +226,15 @@ def _render_rows(result: DataFrame, folder: str) -> list[str]:
         (as_column(field.name), StringType() if default_format(field.dataType) else field.dataType)
         for field in result.schema
     ]
-    observation = Observation()
-    result.observe(observation, F.count("*").alias("rows")).select(line(values)).write.text(folder)
-    if observation.get["rows"] > MAX_DATA_ROWS:
-        raise ValueError(f"{observation.get['rows']} rows do not fit on one sheet")
+    result.select(line(values)).write.text(folder)
     header = result.sparkSession.range(1, numPartitions=1).select(line(headings)).first()[0]
     storage.write_bytes(f"{folder}/header.txt", header.encode())
     names = sorted(entry.name for entry in storage.list_folder(folder))
     return [f"{folder}/{name}" for name in names if name.startswith(("header", "part-"))]
 
 
-def _sheet_xml(row_files: Sequence[str]) -> Iterator[bytes]:
-    yield (xlsx_parts.SHEET_START % "").encode()
-    lines = (line for path in row_files for line in storage.read_bytes(path).splitlines())
-    for row_no, cells in enumerate(lines, start=1):
-        yield b'<row r="%d">%b</row>' % (row_no, cells)
-    yield xlsx_parts.SHEET_END.encode()
+def _sheets_xml(row_files: Sequence[str], rows_per_sheet: int) -> Iterator[list[bytes]]:
+    header, *lines = (line for path in row_files for line in storage.read_bytes(path).splitlines())
+    for page in list(batched(lines, rows_per_sheet)) or [()]:
+        rows = (b'<row r="%d">%b</row>' % row for row in enumerate([header, *page], start=1))
+        yield [(xlsx_parts.SHEET_START % "").encode(), *rows, xlsx_parts.SHEET_END.encode()]

@@ -1,8 +1,11 @@
 """The members of ZIP archives: their entries other than folders, in stored order."""
 
+import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,47 +13,82 @@ from pyspark.sql import functions as F
 from loadbay import storage
 from loadbay.formats.zips import DamagedArchive, file_entries, read_members
 from loadbay.functions.columns import columns_except
-from loadbay.sources.files import sha256_of, share_out
+from loadbay.functions.crypto import require_sealable
+from loadbay.sources import files as file_sources
+from loadbay.sources.files import CONTENT, sha256_of, share_out, with_content_columns
 from loadbay.tasks import flat_map, task_count
+from loadbay.workspace import qualify
 
 _MEMBER_FIELDS = """
-    member_no int, member_path string, content binary, member_count int, paths_clash boolean,
-    error string
+    member_no int, member_path string, content binary, content_path string, member_count int,
+    paths_clash boolean, error string
 """
 _BYTES_PER_SHARE = 64 * 2**20
 
 
-def with_members(files: DataFrame, only: Column | None = None) -> DataFrame:
+def with_members(
+    files: DataFrame, folder: str, only: Column | None = None, sealed: Column | None = None
+) -> DataFrame:
     """Return each file with ``member_no`` 0, followed by its members as rows of their own.
 
-    A member has its number from 1, its ``member_path`` and its own ``content``. All rows of an
-    archive have its ``member_count``, and ``paths_clash`` if two members could not both be stored
-    under their path. An archive is judged whole: if it has no content or any member is damaged,
-    its only row has an ``error``. Files for which ``only`` is false are not opened.
+    A member has its number from 1, its ``member_path`` and its own ``content``; a large one is
+    streamed to a ``content_path`` in ``folder`` instead. All rows of an archive have its
+    ``member_count``, and ``paths_clash`` if two members could not both be stored under their path.
+    An archive is judged whole: if it has no content or any member is damaged, its only row has an
+    ``error``.
+
+    Files for which ``only`` is false are not opened, and stay in the JVM. Where ``sealed`` is true,
+    the members, or the unopened file, are always read into ``content``, as unsealing needs.
     """
+    folder, limit = qualify(files.sparkSession, folder), file_sources.INLINE_BYTES
+
+    def place(stream: BinaryIO, size: int, is_sealed: bool) -> tuple[bytes | None, str | None]:
+        if is_sealed:
+            require_sealable(size)
+        if is_sealed or size <= limit:
+            return stream.read(), None
+        path = f"{folder}/{uuid.uuid4().hex}"
+        storage.write_stream(path, stream)
+        return None, path
+
+    def open_one(unzip: bool, is_sealed: bool, content: bytes | None, path: str) -> Iterator[tuple]:
+        with storage.open_file(path) if content is None else io.BytesIO(content) as stream:
+            if not unzip:
+                yield 0, None, *place(stream, storage.size_of(path), is_sealed), 0, False, None
+                return
+            try:
+                entries, members = read_members(stream)
+            except DamagedArchive as damage:
+                yield 0, None, content, path, 0, False, f"archive is damaged: {damage}"
+                return
+            about = len(entries), _clash([entry.filename for entry in entries]), None
+            yield 0, None, content, path, *about
+            for number, (entry, member) in enumerate(zip(entries, members), start=1):
+                yield number, entry.filename, *place(member, entry.file_size, is_sealed), *about
+
+    files = with_content_columns(files)
+    only = F.lit(True) if only is None else only
+    sealed = F.lit(False) if sealed is None else sealed
+    is_stored = F.isnotnull("content_path")
+    has_content = is_stored | F.isnotnull("content")
+    is_opened = ((only & has_content) | (sealed & is_stored)).eqNullSafe(True)
+    carried = columns_except(files, *CONTENT)
+    opened = flat_map(files.where(is_opened), open_one, [only, sealed, *CONTENT], _MEMBER_FIELDS, carried)
+    unopened = files.where(~is_opened).withColumns(
+        {
+            "member_no": F.lit(0),
+            "member_count": F.lit(0),
+            "paths_clash": F.lit(False),
+            "error": F.when(~has_content, "there is no content"),
+        }
+    )
+    return opened.unionByName(unopened, allowMissingColumns=True)
+
 
-    def open_one(wanted: bool, content: bytes | None) -> Iterator[tuple]:
-        paths, members, error = [], (), None
-        try:
-            if content is None:
-                error = "there is no content"
-            elif wanted:
-                paths, members = read_members(content)
-        except DamagedArchive as damage:
-            error = f"archive is damaged: {damage}"
-        about_archive = len(paths), _clash(paths), error
-        yield 0, None, content, *about_archive
-        for number, member in enumerate(zip(paths, members), start=1):
-            yield number, *member, *about_archive
-
-    inputs = [F.lit(True) if only is None else only, "content"]
-    return flat_map(files, open_one, inputs, _MEMBER_FIELDS, keep=columns_except(files, "content"))
-
-
-def archive_members(files: DataFrame) -> DataFrame:
+def archive_members(files: DataFrame, folder: str) -> DataFrame:
     """Replace sound archives by their members, as files with ``member_no`` and ``member_path``."""
-    members = with_members(files).where(F.col("member_no") > 0)
-    return members.select(*columns_except(files, "content"), "member_no", "member_path", "content")
+    members = with_members(files, folder).where(F.col("member_no") > 0)
+    return members.select(*columns_except(files, *CONTENT), "member_no", "member_path", *CONTENT)
 
 
 def hash_stored_members(archives: DataFrame, bytes_per_share: int = _BYTES_PER_SHARE) -> DataFrame:

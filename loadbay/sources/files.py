@@ -1,10 +1,15 @@
-"""Listing folders and fetching files, with tasks doing all access to the store."""
+"""Listing folders and fetching files, with tasks doing all access to the store.
+
+The bytes of a file travel in its row as ``content``. Jobs that take files of any size let a large
+one stay in the store instead, at the row's ``content_path``.
+"""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +17,8 @@ from loadbay import storage
 from loadbay.tasks import flat_map, task_count
 from loadbay.workspace import new_folder, qualify, stage_counting
 
-CHUNK_BYTES = 2**20
+INLINE_BYTES = 64 * 2**20
+CONTENT = ("content", "content_path")
 
 _ENTRY_FIELDS = """
     file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz, path string
@@ -56,6 +62,28 @@ def list_files(
     )
 
 
+def list_feeds(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """List the files directly in some folders, given by ``feed``, anew with every action."""
+    paths = [qualify(spark, folder) for folder in folders.values()]
+    table = pa.table({"feed": list(folders), "path": paths})
+    named = spark.createDataFrame(table, "feed string, path string")
+    entries = flat_map(named, storage.list_folder, ["path"], _ENTRY_FIELDS, keep=["feed"])
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
+def with_content_columns(files: DataFrame) -> DataFrame:
+    """Add ``content`` or ``content_path`` as null, if the files have only the other."""
+    absent = {name: kind for name, kind in zip(CONTENT, ("binary", "string")) if name not in files.columns}
+    return files.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
+def fetch_small_files(manifest: DataFrame) -> DataFrame:
+    """Replace ``path`` and ``size_bytes`` by the ``content``, or a large file's ``content_path``."""
+    is_large, path = F.col("size_bytes") > INLINE_BYTES, F.col("path")
+    parted = {"content_path": F.when(is_large, path), "path": F.when(~is_large, path)}
+    return fetch_files(manifest.withColumns(parted)).drop("path", "size_bytes")
+
+
 def share_out(files: DataFrame) -> DataFrame:
     """Spread rows over all tasks: each stands for a file, which costs more than its size shows."""
     return files.repartition(task_count(files.sparkSession))
@@ -67,9 +95,9 @@ def fetch_files(manifest: DataFrame) -> DataFrame:
     Filter the manifest first, so that only the wanted files are fetched.
     """
 
-    def fetch(path: str) -> Iterator[tuple]:
+    def fetch(path: str | None) -> Iterator[tuple]:
         try:
-            yield (storage.read_bytes(path),)
+            yield (path and storage.read_bytes(path),)
         except FileNotFoundError:
             yield (None,)
 
@@ -89,6 +117,6 @@ def hash_files(manifest: DataFrame) -> DataFrame:
 def sha256_of(stream: BinaryIO) -> str:
     """Hash a stream chunk by chunk."""
     digest = hashlib.sha256()
-    while chunk := stream.read(CHUNK_BYTES):
+    while chunk := stream.read(storage.CHUNK_BYTES):
         digest.update(chunk)
     return digest.hexdigest()

@@ -8,7 +8,7 @@ no task holds all cells of a large file, and its pieces can be shared out among
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ from loadbay.functions.conversion import convert_cell, is_bad_cell
 from loadbay.tasks import task_count
 
 RECORDS_PER_PIECE = 5000
+LARGE_FILE_RECORDS = 10 * RECORDS_PER_PIECE
+# The error of a table that was asked for, but that its file does not have.
+ABSENT = "absent"
 
 _PARSED_TYPE = """
     struct<header: array<string>, pieces: array<string>, record_count: int, error: string>
 """
 _FILE_ONLY_COLUMNS = ("content", "header", "pieces", "record_count", "error")
-_LARGE_FILE_RECORDS = 10 * RECORDS_PER_PIECE
 
 
 class Layout(Protocol):
@@ -37,6 +39,17 @@ class Layout(Protocol):
         """Split the piece with a number, from 0, into an array of :func:`numbered_record`."""
 
 
+@runtime_checkable
+class SeveralTables(Protocol):
+    """A layout of files that hold more than one table, each of which is accepted or not."""
+
+    def parse_tables(self, content: Column) -> Column:
+        """Return an array with a :func:`parsed_file` for each table, and fields that name it."""
+
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        """See :class:`Layout`."""
+
+
 @dataclass(frozen=True)
 class LayoutByColumn:
     """Reads each file by the layout that one of its columns names, all in a single scan."""
@@ -114,8 +127,10 @@ class HeaderRule:
         )
 
 
-def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
+def parse_files(files: DataFrame, layout: Layout | SeveralTables) -> DataFrame:
     """Add ``header``, ``pieces``, ``record_count`` and ``error``. No file fails the job."""
+    if isinstance(layout, SeveralTables):
+        return files.select("*", F.inline(layout.parse_tables(F.col("content"))))
     return with_fields(files, layout.parse(F.col("content")))
 
 
@@ -126,18 +141,18 @@ def file_columns(parsed: DataFrame) -> list[str]:
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that have an ``error``, with their bytes and that error as ``reason``."""
-    rejected = parsed.where(F.col("error").isNotNull())
+    rejected = parsed.where(F.col("error") != ABSENT)
     return rejected.select(*file_columns(parsed), "content", F.col("error").alias("reason"))
 
 
 def without_accepted_content(parsed: DataFrame) -> DataFrame:
     """Keep the bytes only of files with an ``error``, so that others are not stored twice."""
-    return parsed.withColumn("content", F.when(F.col("error").isNotNull(), F.col("content")))
+    return parsed.withColumn("content", F.when(F.col("error") != ABSENT, F.col("content")))
 
 
 def has_large_files(parsed: DataFrame) -> bool:
     """Tell whether cached or staged files include one that would hold up its task."""
-    return parsed.where(F.col("record_count") > _LARGE_FILE_RECORDS).count() > 0
+    return parsed.where(F.col("record_count") > LARGE_FILE_RECORDS).count() > 0
 
 
 def file_records(
@@ -168,7 +183,7 @@ def file_records(
         return F.when(place > 0, F.coalesce(F.get("cells", place - 1), F.lit("")))
 
     if share_large_files:
-        is_large = F.col("record_count") > _LARGE_FILE_RECORDS
+        is_large = F.col("record_count") > LARGE_FILE_RECORDS
         shared_out = pieces_of(is_large).repartition(task_count(parsed.sparkSession))
         pieces = pieces_of(~is_large).unionByName(shared_out)
     else:

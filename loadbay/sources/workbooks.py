@@ -18,12 +18,7 @@ from loadbay.formats.xlsx import WORKBOOK_ERRORS, Workbook
 from loadbay.functions.columns import columns_except, with_fields
 from loadbay.functions.display import column_letters
 from loadbay.sources.files import share_out
-from loadbay.sources.records import (
-    RECORDS_PER_PIECE,
-    numbered_record,
-    parsed_file,
-    without_accepted_content,
-)
+from loadbay.sources.records import ABSENT, RECORDS_PER_PIECE, numbered_record, parsed_file
 from loadbay.tasks import flat_map
 
 _BYTES_PER_SHARE = 16 * 2**20
@@ -39,7 +34,7 @@ class Worksheet:
     """The layout of a table on one sheet. Empty rows are neither header nor records.
 
     Attributes:
-        sheet: The sheet's place in tab order, from 0, or its exact name.
+        sheet: The sheet's place in tab order, from 0, its exact name, or ``None`` for any.
         skip_rows: How many rows at the top are titles, empty or not.
         skip_footer: How many non-empty rows at the bottom are totals.
         names: The columns of sheets that have no header.
@@ -47,7 +42,7 @@ class Worksheet:
         number_by_row: Whether ``record_no`` is the row on the sheet instead of a count from 1.
     """
 
-    sheet: int | str = 0
+    sheet: int | str | None = 0
     skip_rows: int = 0
     skip_footer: int = 0
     names: Sequence[str] | None = None
@@ -56,40 +51,17 @@ class Worksheet:
 
     def parse(self, content: Column) -> Column:
         def read_own_sheet(workbook: Workbook) -> dict:
-            for index, _ in _find_sheets(workbook, [self.sheet]):
-                return self._read_table(workbook, index)
+            for index, name in enumerate(workbook.sheet_names):
+                if self.sheet in (index, name, None):
+                    return self._read_table(workbook, index)
             return {"error": f"there is no sheet {self.sheet!r}"}
 
         table = _read_each(content, read_own_sheet, _TABLE_FIELDS)
-        return self._with_verdict(table, table["error"])
-
-    def parse_sheets(
-        self, files: DataFrame, sheets: Sequence[int | str] | None = None
-    ) -> DataFrame:
-        """Parse several sheets of each workbook, or all, each as if it were a file of its own.
-
-        The result is like that of ``parse_files``, with ``sheet_name``. A workbook that does not
-        open, or has none of the sheets, keeps one row with an error and its content.
-        """
-
-        def read_sheets(workbook: Workbook) -> dict:
-            found = _find_sheets(workbook, sheets)
-            tables = [{"name": name, **self._read_table(workbook, n)} for n, name in found]
-            return {"tables": tables, "error": None if tables else "there is no such sheet"}
-
-        fields = f"tables array<struct<name string, {_TABLE_FIELDS}>>"
-        opened = with_fields(files, _read_each(F.col("content"), read_sheets, fields))
-        per_sheet = without_accepted_content(opened).withColumn("table", F.explode_outer("tables"))
-        parsed = per_sheet.withColumn("parsed", self._with_verdict(F.col("table"), F.col("error")))
-        return parsed.select(*files.columns, F.col("table.name").alias("sheet_name"), "parsed.*")
+        return _with_verdict(table, self.check_shape)
 
     def records(self, piece: Column, piece_no: Column) -> Column:
         return _unpack_rows(piece)
 
-    def _with_verdict(self, table: Column, error: Column) -> Column:
-        too_wide = table["widest"] > F.size(table["header"]) if self.check_shape else None
-        return parsed_file(table["header"], table["pieces"], table["record_count"], error, too_wide)
-
     def _read_table(self, workbook: Workbook, sheet_index: int) -> dict:
         rows = (row for row in workbook.rows(sheet_index) if row[0] > self.skip_rows)
         header = self.names or next(rows, (None, None))[1]
@@ -99,6 +71,42 @@ class Worksheet:
         return {"header": header, **_pack_rows(records)}
 
 
+@dataclass(frozen=True)
+class Worksheets:
+    """The layout of several sheets, each of which is judged as if it were a file of its own.
+
+    Parsing gives a row per sheet, with its ``sheet_name``. A sheet that is asked for twice is read
+    once: as asked by name, else by place. One that a workbook lacks has the error ``ABSENT``, and a
+    workbook that does not open has a single row with its error.
+    """
+
+    sheets: Sequence[Worksheet]
+
+    def parse_tables(self, content: Column) -> Column:
+        layouts = {layout.sheet: layout for layout in self.sheets}
+
+        def read_sheets(workbook: Workbook) -> dict:
+            tables, names = [], workbook.sheet_names
+            for index, name in enumerate(names):
+                if layout := layouts.get(name) or layouts.get(index) or layouts.get(None):
+                    table = layout._read_table(workbook, index)
+                    tables.append({"name": name, "is_checked": layout.check_shape, **table})
+            absent = [sheet for sheet in layouts if sheet not in (None, *names, *range(len(names)))]
+            return {"tables": tables + [{"name": str(sheet), "error": ABSENT} for sheet in absent]}
+
+        def judge(table: Column) -> Column:
+            verdict = F.when(table["is_checked"], _with_verdict(table, True))
+            return verdict.otherwise(_with_verdict(table, False)).withField("sheet_name", table["name"])
+
+        sheet = f"struct<name string, is_checked boolean, {_TABLE_FIELDS}, error string>"
+        opened = _read_each(content, read_sheets, f"tables array<{sheet}>")
+        unopened = F.array(F.from_json(F.lit("{}"), sheet).withField("error", opened["error"]))
+        return F.transform(F.coalesce(opened["tables"], unopened), judge)
+
+    def records(self, piece: Column, piece_no: Column) -> Column:
+        return _unpack_rows(piece)
+
+
 def open_workbooks(files: DataFrame) -> DataFrame:
     """Add ``sheets`` for :func:`sheet_cells`, or the ``error`` of a workbook that does not open."""
 
@@ -171,10 +179,10 @@ def _read_each(content: Column, read: Callable[[Workbook], dict], fields: str) -
     return F.arrow_udf(read_batch, result_type)(content)
 
 
-def _find_sheets(workbook: Workbook, wanted: Sequence[int | str] | None) -> list[tuple[int, str]]:
-    """Return place and name of the sheets that are wanted by either; ``None`` wants all."""
-    tabs = enumerate(workbook.sheet_names)
-    return [tab for tab in tabs if wanted is None or set(tab) & set(wanted)]
+def _with_verdict(table: Column, check_shape: bool) -> Column:
+    header, error = table["header"], table["error"]
+    too_wide = table["widest"] > F.size(header) if check_shape else None
+    return parsed_file(header, table["pieces"], table["record_count"], error, too_wide)
 
 
 def _without_last(rows: Iterable[_Row], count: int) -> Iterator[_Row]:

@@ -1,45 +1,29 @@
-"""Streams of arriving rows and files."""
+"""Streams of arriving rows."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadbay.functions.columns import as_column
-from loadbay.functions.paths import base_name
 from loadbay.functions.times import at
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def row_stream(
     spark: SparkSession,
     inbox: str,
     schema: StructType | str,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
+    **options: str | bool,
 ) -> DataFrame:
     """Stream the rows of the Parquet files that arrive in a folder, by a declared schema."""
-    return _reader(spark, schema, batch_bytes).parquet(inbox)
-
-
-def file_stream(
-    spark: SparkSession, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """Stream a folder's new files: ``path``, ``file_name``, ``modified_at``, ``content``.
-
-    Each path is taken once. Spark passes over empty files and names that start with '.' or '_'.
-    """
-    files = _reader(spark, _BINARY_FILE_SCHEMA, batch_bytes).format("binaryFile").load(inbox)
-    seconds = F.unix_micros("modificationTime").cast("decimal(18,0)") / 1_000_000
-    modified_at = at(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
-    return files.select(
-        "path", base_name("path").alias("file_name"), modified_at.alias("modified_at"), "content"
-    )
+    # By default Spark would ignore a file that is a week older than the newest one.
+    settings = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schema).options(**settings).parquet(inbox)
 
 
 def replay(
@@ -62,10 +46,3 @@ def replay(
         start(row_stream(rows.sparkSession, inbox, rows.schema)).awaitTermination()
         if stop is not None:
             remaining = rows.where(time.isNull() | (time > at(stop)))
-
-
-def _reader(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
-    """By default Spark would ignore a file that is a week older than the newest one."""
-    return spark.readStream.schema(schema).options(
-        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
-    )

@@ -20,6 +20,7 @@ from tests.plain_readers import USUAL_SIX, read_account_file, read_workbook, rea
 PLANS = (
     "csv_account_load",
     "workbook_account_load",
+    "multi_sheet_load",
     "fixed_width_account_load",
     "file_load_metrics",
     "file_lookup_load",
@@ -196,6 +197,20 @@ class BruteForce:
                 cells = dict(reversed(list(zip(header, row + [""] * len(header)))))
                 yield file_id, n, *map(cells.get, ("AccountNumber", "CreditLimit", "Note"))
 
+    def multi_sheet_load(self):
+        for file_id, sheets in self._workbooks():
+            for name in {*list(sheets)[:1], "Daily", "Limits"} & set(sheets):
+                rows = list(sheet_rows(sheets[name]).items())
+                rows = [row for row in rows if row[0] > 2][:-1] if name == "Limits" else rows
+                header = rows[0][1] if rows else []
+                if len({*header}) < max((len(row) for _, row in rows), default=0):
+                    continue
+                for n, row in rows[1:]:
+                    cells = dict(zip(header, row + [""] * len(header)))
+                    if account := cells.get("AccountNumber", "").strip():
+                        taken = map(cells.get, ("Balance", "CreditLimit", "Day 1"))
+                        yield file_id, name, n, account, *taken
+
     def header_schema_check(self):
         for file in self._account_files("comma", "pipe", "workbook"):
             read = read_account_file(file.layout, file.content)

@@ -33,6 +33,10 @@ def write_odd_tables(folder, seal):
         "file_specs": _file_specs(),
         "account_versions": _account_versions(),
         "postings": _postings(),
+        "ledger_entries": _ledger_entries(),
+        "fee_bands": _fee_bands(),
+        "site_listings": _site_listings(),
+        "workflow_runs": _workflow_runs(),
         "bucket_objects": _bucket_objects(),
         "workflow_settings": _workflow_settings(),
         "notices": _notices(),
@@ -136,26 +140,68 @@ def _file_specs():
 def _account_versions():
     noon = datetime(2020, 4, 30, 12)
     return _rows(
-        "account_number valid_from credit_limit first_name",
-        ("007", noon, Decimal(1), ""),
-        ("007", noon, None, "🎁"),
-        ("007", noon.replace(microsecond=1), Decimal(3)),
-        ("8", None, Decimal(4)),
+        "account_number valid_from credit_limit first_name status replaced_by billing_cycle "
+        "institution_id last_name address",
+        ("007", noon, Decimal(1), "", "open", None, 15, 1, "O'Neil\t", "é" * 300),
+        ("007", noon, None, "🎁", "open "),
+        ("007", noon.replace(microsecond=1), Decimal(3), None, "OPEN", "8", 16, 1, "", ""),
+        ("8", None, Decimal(4), " Bo", None, "007"),
+        ("9", noon, Decimal("-0.005"), "Cy", "open", "gone", 1),
         (None, noon),
     )
 
 
 def _postings():
-    recorded = datetime(2020, 4, 1)
-    postings = _rows(
-        "kind institution_id account_number posted_at memo",
-        ("fee", 1, "007", recorded, "x" * 5000),
-        ("Fee & <co>", 1, "", None, ""),
-        ("", None, " 007"),
-        (None, 2, None),
+    noon, next_noon = datetime(2020, 4, 8, 12), datetime(2020, 4, 30, 12)
+    return 2 * _rows(
+        "posting_id revision recorded_at kind institution_id account_number posted_at memo amount "
+        "status fx_rate",
+        (0, 1, datetime(2020, 4, 1), "fee", 1, "007", datetime(2020, 4, 1), "x" * 5000, Decimal(10)),
+        (1, 1, noon, "Fee & <co>", 1, "", None, "", Decimal("-0.0025"), "posted", float("nan")),
+        (2, 1, noon.replace(microsecond=1), "", None, " 007 ", noon, ' "a",\r\n🎁', None, "posted"),
+        (3, 1, noon, None, 2, None),
+        (0, 2, next_noon, "fee", 1, "007", next_noon, "\\", Decimal("9.9999"), "posted", 0.5),
+        (4, 1, datetime(2020, 6, 1), "refund", 1, "9", next_noon, "#", Decimal(0), "Posted"),
+    )
+
+
+def _ledger_entries():
+    first, second, _, fourth, *_ = _postings()
+    return [first, second | {"memo": "edited"}, fourth | {"posting_id": 99, "account_number": "7 "}]
+
+
+def _fee_bands():
+    return _rows(
+        "institution_id kind priority min_amount max_amount fee_rate",
+        (1, "fee", 1, None, Decimal(10), Decimal("0.5")),
+        (1, "fee", 1, Decimal(5), None),
+        (1, "refund", 0, Decimal(0), Decimal(0)),
+    )
+
+
+def _site_listings():
+    listed = datetime(2020, 4, 20, 12)
+    return 2 * _rows(
+        "site folder file_name listed_at entry_type size_bytes modify_text",
+        ("origin", "/in", "é.csv", listed, "file", 1, "20200420120000"),
+        ("origin", "/in", "é.csv", datetime(2020, 5, 20), "file", 2, "20200420120000.000001"),
+        ("origin", "/in", "b.csv", listed, "file", None, "20200231000000"),
+        ("origin", "/only", ".c", listed, None),
+        ("mirror_a", "/in", "e\N{COMBINING ACUTE ACCENT}.csv", listed, "file", 1),
+        ("mirror_a", "/in", "b.csv", listed, "dir"),
+        ("mirror_b", "/in", "é.csv", listed, "file", 1, "20200101000000"),
+    )
+
+
+def _workflow_runs():
+    noon = datetime(2020, 4, 30, 12)
+    return _rows(
+        "workflow_id execution_date run_state started_at ended_at control_flag",
+        (1, noon, "success", noon, noon.replace(microsecond=999_999), 1),
+        (1, noon, "failed", None, None, 2),
+        (2, noon.replace(hour=3), "running", noon),
+        (99, noon),
     )
-    numbered = [{"posting_id": n} | row for n, row in enumerate(postings)]
-    return [{"revision": 1, "recorded_at": recorded} | row for row in numbered * 2]
 
 
 def _bucket_objects():

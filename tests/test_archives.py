@@ -8,11 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loadbay.errors import LoadbayError
 from loadbay.formats import zips
+from loadbay.functions import crypto
 from loadbay.jobs import extraction
 from loadbay.jobs.delivery import deliver
 from loadbay.sinks.archives import zip_files
 from loadbay.sinks.table import Table
+from loadbay.sources import files as file_sources
 from loadbay.sources.archives import archive_members, hash_stored_members
 from tests.brute_force import fingerprint
 from tests.helpers import KEY, OTHER_KEY, Gcm, bag, frame, make_zip, tree
@@ -52,28 +55,42 @@ def test_no_damaged_byte_raises_anything_but_damage(method):
             # Corrupted on purpose.
             damaged = sound[:place] + bytes([sound[place] ^ mask]) + sound[place + 1 :]
             try:
-                assert all(content == b"text" * 20 for content in zips.read_members(damaged)[1])
+                _, members = zips.read_members(io.BytesIO(damaged))
+                assert all(member.read() == b"text" * 20 for member in members)
             except zips.DamagedArchive:
                 pass
 
 
-def test_a_member_too_large_for_a_row_is_refused_unopened(monkeypatch):
-    monkeypatch.setattr(zips, "MAX_UNPACKED_BYTES", 100)
-    with pytest.raises(zips.DamagedArchive, match="more than 100 bytes"):
-        zips.read_members(make_zip({"zeros": bytes(101)}))
+def test_members_too_large_for_a_row_are_streamed_through_every_layer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sources, "INLINE_BYTES", 100)
+    large = random.Random(1).randbytes(3 * 2**20)
+    members = {"big": large, "small": b"1", "in.zip": make_zip({"x.gpg": Gcm(spark).seal(large)})}
+    files = frame(spark, FILES, [(1, "a.zip", make_zip({**members, "junk.zip": large}))])
+    rows = archive_members(files, tmp_path / "spilled").collect()
+    assert [row.member_path for row in rows if row.content is not None] == ["small"]
+
+    manifest = extraction.extract_archives(files, tmp_path / "once")
+    assert tree(tmp_path / "once/files/1") == {**members, "junk.zip": large}
+    assert ("big", *fingerprint(large)) in bag(manifest, "member_path", "size_bytes", "sha256")
+    items = extraction.extract_nested(files, KEY, tmp_path / "all").where("size_bytes > 1")
+    assert bag(items, "depth", "status", "size_bytes", "sha256") == bag(
+        (*found, *fingerprint(large)) for found in [(1, "plain"), (3, "plain"), (1, "failed")]
+    )
+    (junk,) = Table.open(spark, tmp_path / "all/quarantine").read().collect()
+    assert Path(junk.content_path).read_bytes() == large
 
 
 def test_a_large_archive_is_verified_before_any_member_is_handed_out(monkeypatch):
     monkeypatch.setattr(zips, "_HELD_AT_ONCE_BYTES", 1)
     with pytest.raises(zips.DamagedArchive):
-        zips.read_members(BAD_CHECKSUM)
-    paths, members = zips.read_members(make_zip({"a": b"12", "b": b"3"}))
-    assert list(zip(paths, members)) == [("a", b"12"), ("b", b"3")]
+        zips.read_members(io.BytesIO(BAD_CHECKSUM))
+    _, members = zips.read_members(io.BytesIO(make_zip({"a": b"12", "b": b"3"})))
+    assert [member.read() for member in members] == [b"12", b"3"]
 
 
-def test_members_are_files_of_their_own(spark):
+def test_members_are_files_of_their_own(spark, tmp_path):
     files = frame(spark, FILES, [(1, "a.zip", make_zip({"d/": b"", "d/x": b"1"})), (2, "b", b"")])
-    assert archive_members(files).collect() == [(1, "a.zip", 1, "d/x", b"1")]
+    assert archive_members(files, tmp_path).collect() == [(1, "a.zip", 1, "d/x", b"1", None)]
 
 
 def test_extraction_accounts_for_every_archive_and_stays_in_its_folder(spark, tmp_path):
@@ -162,12 +179,9 @@ def test_zipping_replaces_archives_and_writes_empty_ones(spark, tmp_path):
     assert bag(hashed) == bag([*expected, ("b.zip", None, None, None)])
 
 
-@pytest.mark.parametrize("max_volume_bytes", [2**20, 20_000])
-def test_a_delivery_holds_every_row_in_order(spark, tmp_path, max_volume_bytes):
-    rows = spark.range(30_000, numPartitions=5).selectExpr("-id AS id", "'a\"\\n,' AS note")
-    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("loadbay/*"))
-    manifest = deliver(
-        rows,
+def deliver_rows(spark, tmp_path, count, max_volume_bytes=None):
+    return deliver(
+        spark.range(count, numPartitions=5).selectExpr("-id AS id", "'a\"\\n,' AS note"),
         archive=F.lit("out/all"),
         member=F.lit("rows.csv"),
         columns=["id", "note"],
@@ -177,8 +191,27 @@ def test_a_delivery_holds_every_row_in_order(spark, tmp_path, max_volume_bytes):
         manifest_folder=tmp_path / "manifest",
         max_volume_bytes=max_volume_bytes,
     )
+
+
+def test_a_redelivery_leaves_no_old_part_and_an_unsealable_one_nothing_new(
+    spark, tmp_path, monkeypatch
+):
+    assert deliver_rows(spark, tmp_path, 30_000, max_volume_bytes=20_000).count() > 2
+    deliver_rows(spark, tmp_path, 10)
+    delivered = tree(tmp_path / "root/out")
+    assert list(delivered) == ["all.zip.gpg"]
+    monkeypatch.setattr(crypto, "MAX_SEALED_BYTES", 20_000)
+    with pytest.raises(LoadbayError, match="out/all.zip.gpg"):
+        deliver_rows(spark, tmp_path, 30_000)
+    assert tree(tmp_path / "root/out") == delivered
+
+
+@pytest.mark.parametrize("max_volume_bytes", [None, 20_000])
+def test_a_delivery_holds_every_row_in_order(spark, tmp_path, max_volume_bytes):
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("loadbay/*"))
+    manifest = deliver_rows(spark, tmp_path, 30_000, max_volume_bytes)
     stored = tree(tmp_path / "root")
-    assert (len(stored) > 1) == (max_volume_bytes < 2**20)
+    assert (len(stored) == 1) == (max_volume_bytes is None)
     records, described = [], []
     for path in sorted(stored, key=lambda name: (len(name), name)):
         ((name, content),) = read_zip(Gcm(spark).unseal(stored[path]))

@@ -4,12 +4,15 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import storage
 from loadbay.jobs.catch_up import CatchUp
+from loadbay.jobs.configured import run_configured
 from loadbay.jobs.drop_folder import DropFolder
 from loadbay.operators.routing import SPEC_SCHEMA, import_requests, route
 from loadbay.operators.schedule import Schedule
 from loadbay.operators.settings import read_file_specs
 from loadbay.sinks.table import Table
+from loadbay.sources import files as file_sources
 from tests.helpers import KEY, Gcm, bag, frame, make_zip, tree
 
 ENTRIES = """
@@ -124,6 +127,50 @@ def test_the_latest_delivery_wins_in_whatever_order_windows_run(spark, workflow,
     assert workflow.runs.count() == 2 * 4
 
 
+def workflow_of(spark, root, *specs):
+    """A workflow whose specs are given as pattern, folder and whether to unzip."""
+    rows = [
+        (n, "oak", f"spec {n}", pattern, ".*", folder, None, unzip, None, None, None)
+        for n, (pattern, folder, unzip) in enumerate(specs, 1)
+    ]
+    return DropFolder(specs=frame(spark, SPEC_SCHEMA, rows), schedule=SCHEDULE, root=root, columns={"N": "n"})
+
+
+def test_two_specs_with_one_folder_each_import_their_own_file(spark, tmp_path):
+    workflow = workflow_of(spark, tmp_path, ("csv", "shared", False), ("zip", "shared", True))
+    files = ("a.csv", noon(2), b"N\nplain"), ("a.zip", noon(3), make_zip({"a.csv": b"N\nzipped"}))
+    workflow.run(entries_of(spark, *files))
+    workflow.run(entries_of(spark, *files), noon(1), noon(2))
+    records = workflow.records.read()
+    assert bag(records, "spec_id", "file_id", "n") == bag([(1, 1, "plain"), (2, 2, "zipped")])
+    assert tree(tmp_path / "landing") == {"shared/a.csv": b"N\nzipped"}
+    assert tree(tmp_path / "_incoming") == {}
+
+
+def test_a_folder_without_a_date_still_imports_every_date(spark, tmp_path):
+    workflow = workflow_of(spark, tmp_path, ("csv", "undated", False))
+    may = datetime(2020, 5, 2)
+    workflow.run(entries_of(spark, ("a.csv", may, b"N\nMay"), ("a.csv", noon(2), b"N\nApril")))
+    records = workflow.records.read()
+    assert bag(records, "file_date", "n") == bag([("2020-04", "April"), ("2020-05", "May")])
+    assert bag(workflow.landed_objects(), "file_id") == bag([(1,)])
+    assert tree(tmp_path / "landing") == {"undated/a.csv": b"N\nMay"}
+
+
+def test_large_members_are_imported_and_unstorable_ones_quarantined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sources, "INLINE_BYTES", 50)
+    large = b"N\n" + b'"a\nb"\n' * 100
+    members = {"large": large, "small": b"N\n1", "broken": large + b"1,2", "x" * 4000: b"N\n2"}
+    workflow = workflow_of(spark, tmp_path, ("zip", "in", True))
+    report = workflow.run(entries_of(spark, ("a.zip", noon(2), make_zip(members))))
+    assert report.collect() == [(1, 1, 0, 3, 101, "done")]
+    expected = [(1, "1"), *((n + 1, "a\nb") for n in range(100))]
+    assert bag(workflow.records.read(), "record_no", "n") == bag(expected)
+    assert bag(Table.open(spark, tmp_path / "quarantine").read(), "content", "reason") == bag(
+        [(None, "a record has more cells than the header"), (b"N\n2", storage.UNSTORABLE)]
+    )
+
+
 def test_landing_has_no_upper_time_bound_by_default(spark, workflow, tmp_path):
     workflow.land(entries_of(spark, ("day.csv", datetime(3001, 1, 1), b"")))
     assert "plain/csv/3001-01/day.csv" in tree(tmp_path / "landing")
@@ -171,7 +218,7 @@ DEFAULT:
       unzipped_search_expr: .*.csv
       directory_pattern: /packs/date=<date>
       unzip: True
-      decrypt: True
+      gpg_decrypt: True
 """
 
 
@@ -194,3 +241,36 @@ def test_a_real_folder_is_picked_up_by_yaml_settings(spark, tmp_path):
     report = workflow.pick_up({"oak": inbox}, noon(1))
     assert report.drop("spec_id").collect() == [(2, 1, 1, 1, "done")]
     assert tree(tmp_path / "landing") == {"packs/date=2020-04-02/a.csv": b"N\n7"}
+
+
+def test_settings_alone_say_what_each_feed_takes_and_where_it_lands(spark, tmp_path):
+    pytest.importorskip("yaml")
+    specs = "file_specs: {all: {directory_pattern: /%s/<date>}}"
+    settings = {
+        "base.yaml": """
+            DEFAULT:
+              config_filenames: [oak.yaml, elm.yaml]
+              dag_start_date: 2020, 4, 1
+              remote_inbound_path: /in
+              s3_bucket: dev
+              import: true
+            PROD: {s3_bucket: live}
+        """,
+        "oak.yaml": f"DEFAULT: {{{specs % 'oak'}}}",
+        "elm.yaml": f"""
+            DEFAULT: {{{specs % "elm"}, dag_schedule_interval: 30 6 * * *, import: false}}
+            PROD: {{dag_start_date: '2020, 4, 3', remote_inbound_path: /gets}}
+        """,
+    }
+    for name, text in settings.items():
+        (tmp_path / name).write_text(text)
+    for path, day in {"oak/in/a": 2, "oak/in/b": 9, "elm/in/c": 3, "elm/gets/d": 2, "elm/gets/e": 3}.items():
+        storage.write_bytes(f"{tmp_path}/{path}", b"N\n1")
+        os.utime(tmp_path / path, (0, noon(day).replace(tzinfo=UTC).timestamp()))
+
+    roots = {feed: tmp_path / feed for feed in ("oak", "elm")}
+    workflow = run_configured(
+        spark, tmp_path / "base.yaml", "PROD", roots, noon(5), root=tmp_path, columns={"N": "n"}
+    )
+    assert sorted(tree(tmp_path / "landing")) == ["live/elm/2020-04-04/e", "live/oak/2020-04-02/a"]
+    assert bag(workflow.records.read(), "landed_name") == bag([("a",)])

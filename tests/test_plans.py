@@ -2,17 +2,20 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
+from loadbay.errors import NothingToDo
+from loadbay.plans import exports
 from loadbay.plans.catalog import all_plans, equivalent_sql
 from loadbay.plans.desk import SAMPLE_KEY
-from loadbay.plans.exports import styled_report_workbooks
 from loadbay.plans.lookups import EXACT_UNMATCHED_KEYS_SQL, approx_unmatched_keys
 from loadbay.plans.profiles import approx_text_widths
 from tests import brute_force
 from tests.helpers import Gcm, bag, duck_over
 from tests.odd_tables import write_odd_tables
+from tests.plain_readers import read_workbook, sheet_rows
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
@@ -21,7 +24,7 @@ WITH_OWN_TEST = ["approx_unmatched_keys", "approx_text_widths", "styled_report_w
 
 @pytest.fixture(scope="module", params=["given tables", "odd rows"])
 def tables(request, spark, data_dir, tmp_path_factory):
-    """The folders on which the plans without SQL are checked."""
+    """The folders on which the plans are checked."""
     if request.param == "given tables":
         return data_dir
     folder = str(tmp_path_factory.mktemp("odd"))
@@ -44,8 +47,9 @@ def test_every_plan_is_checked():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_equals_its_sql(spark, data_dir, duck, name):
-    result, expected = PLANS[name](spark, data_dir), duck.sql(equivalent_sql(PLANS[name]))
+def test_plan_equals_its_sql(spark, tables, name):
+    plan = PLANS[name]
+    result, expected = plan(spark, tables), duck_over(tables).sql(equivalent_sql(plan))
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 
@@ -77,8 +81,14 @@ def test_estimated_widths_are_within_half_a_percent_of_their_rank(spark, tables)
         assert bisect_left(lengths, width) <= math.ceil((percentile + 0.5) / 100 * count)
 
 
-def test_reports_have_a_row_for_every_day_of_every_institution(spark, tables):
-    sheets = styled_report_workbooks(spark, tables)
+def test_a_folder_copy_that_copies_nothing_fails(spark, data_dir):
+    with pytest.raises(NothingToDo):
+        PLANS["folder_copy"](spark, data_dir, pattern="no such name")
+
+
+def test_reports_have_the_figures_of_every_day_and_kind(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "new_folder", lambda *_: str(tmp_path))
+    sheets = exports.styled_report_workbooks(spark, tables)
     days = duck_over(tables).sql(
         """
         SELECT 'report_' || coalesce(institution_id::VARCHAR, 'none') || '.xlsx', count(*) + 1
@@ -89,3 +99,22 @@ def test_reports_have_a_row_for_every_day_of_every_institution(spark, tables):
     assert bag(sheets, "sheet_index", "sheet_name") == bag(
         [(0, "Overview"), (1, "Days")] * len(days)
     )
+
+    def figures(sheet, top, left):
+        for path in (tmp_path / "workbooks").iterdir():
+            for row_no, cells in sheet_rows(read_workbook(path.read_bytes())[sheet]).items():
+                label, count, amount = [*cells, "", "", ""][left : left + 3]
+                if row_no > top and count:
+                    yield path.stem[len("report_") :], label, int(count), amount and Decimal(amount)
+
+    def totals(label):
+        query = f"""
+            SELECT coalesce(institution_id::VARCHAR, 'none'), {label}, count(*), sum(amount)
+            FROM postings GROUP BY ALL
+        """
+        rows = duck_over(tables).sql(query).fetchall()
+        return [["" if value is None else value for value in row] for row in rows]
+
+    serial_day = "(posted_at::DATE - DATE '1899-12-30')::DOUBLE::VARCHAR"
+    assert_same_rows(figures("Days", 1, 0), totals(serial_day))
+    assert_same_rows(figures("Overview", 2, 1), totals("coalesce(nullif(kind, ''), '(none)')"))

@@ -1,6 +1,8 @@
 import os
+import time
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from loadbay.sinks.table import Table
 from loadbay.sources.records import HeaderRule
 from loadbay.sources.text_layouts import Delimited
 from loadbay.streaming import jobs
-from loadbay.streaming.sources import file_stream, replay, row_stream
+from loadbay.streaming.folders import FolderWatcher
+from loadbay.streaming.sources import replay, row_stream
 from tests.helpers import bag, frame, session_settings
 
 
@@ -112,9 +115,9 @@ def test_each_start_takes_only_new_files_however_old_they_look(spark, tmp_path):
         if name:
             (inbox / name).write_text(content)
             os.utime(inbox / name, (modified, modified))
-        jobs.start_file_load(
-            file_stream(spark, str(inbox)), loader, target, progress
-        ).awaitTermination()
+        watcher = FolderWatcher(spark, {"oak": inbox}, tmp_path / "watched")
+        watcher.poll()
+        jobs.start_file_load(watcher.stream(), loader, target, progress).awaitTermination()
     assert bag(target.read()) == bag(
         [
             ("new.csv", datetime(2001, 9, 9, 1, 46, 40), 1),
@@ -123,6 +126,30 @@ def test_each_start_takes_only_new_files_however_old_they_look(spark, tmp_path):
     )
 
 
+def test_empty_hidden_and_resent_files_are_picked_up_once(spark, tmp_path, monkeypatch):
+    def deliver(*files):
+        for name, content, modified in files:
+            (tmp_path / name).write_bytes(content)
+            os.utime(tmp_path / name, (modified, modified))
+        return FolderWatcher(spark, {"oak": tmp_path}, tmp_path / "watched")
+
+    first = [("empty", b"", 100), (".hidden", b"1", 100), ("_low [#%", b"2", 100), ("a", b"3", 100)]
+    again = [("a", b"4", 50), ("empty", b"filled", 100)]
+    assert deliver(*first).poll() == 4
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "append", lambda *_: 1 / 0)
+        deliver(*again).poll()
+
+    watcher = deliver()
+    query, deadline = watcher.start("1 second"), time.monotonic() + 60
+    while query.isActive and not query.lastProgress and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert watcher.poll() == 0
+    picked = [(row.file_name, Path(row.path).read_bytes()) for row in watcher.pickups.read().collect()]
+    assert bag(picked) == bag(file[:2] for file in first + again)
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, tmp_path):
     days, batches = [datetime(2020, 4, n) for n in (1, 2, 3)], []
 

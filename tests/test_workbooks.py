@@ -9,8 +9,8 @@ from loadbay.formats.xlsx import Workbook
 from loadbay.operators.profiling import column_widths
 from loadbay.sinks.reports import PlacedTable, write_reports
 from loadbay.sinks.workbooks import append_tab, write_workbooks
-from loadbay.sources.records import file_records
-from loadbay.sources.workbooks import Worksheet, open_workbooks, sheet_cells, stored_sheet_rows
+from loadbay.sources.records import file_records, parse_files
+from loadbay.sources.workbooks import Worksheet, Worksheets, open_workbooks, sheet_cells, stored_sheet_rows
 from tests.helpers import all_texts, bag, frame, make_workbook, make_zip, parse_whole
 from tests.plain_readers import read_workbook, read_zip, sheet_rows
 
@@ -88,13 +88,17 @@ class TestReading:
 
     def test_several_sheets_are_tables_of_their_own(self, spark):
         sheets = {"One": [["a", "b"], ["1", "2"]], "Empty": "", "Three": [["b"], ["3"]]}
-        files, layout = frame(spark, "content binary", [make_workbook(sheets), b""]), Worksheet()
-        parsed = layout.parse_sheets(files)
+        files = frame(spark, "content binary", [make_workbook(sheets), b""])
+        layout = Worksheets([Worksheet(sheet=None)])
+        parsed = parse_files(files, layout)
         records = file_records(parsed, layout, ["a", "b"])
         assert records.collect() == [("One", 1, "1", "2"), ("Three", 1, None, "3")]
         assert bag(parsed.dropna(subset="error"), "sheet_name") == bag([("Empty",), (None,)])
-        chosen = layout.parse_sheets(files.limit(1), [2, "One", "Absent"])
-        assert bag(chosen, "sheet_name") == bag([("One",), ("Three",)])
+        asked = [*(Worksheet(sheet=sheet) for sheet in (2, 0, "Gone")), Worksheet(sheet="One", skip_rows=1)]
+        chosen = parse_files(files.limit(1), Worksheets(asked))
+        assert bag(chosen, "sheet_name", "header", "error") == bag(
+            [("One", ["1", "2"], None), ("Three", ["b"], None), ("Gone", None, "absent")]
+        )
 
     def test_a_long_sheet_without_header_is_numbered_through_its_pieces(self, spark):
         rows = [[str(n), '"\\é'] for n in range(12_000)]
@@ -183,6 +187,16 @@ def test_an_added_tab_takes_a_free_name_and_leaves_the_rest_alone(spark, tmp_pat
     assert unopened.content == b"junk" and unopened.error
 
 
+def test_a_long_added_tab_goes_on_in_further_sheets(spark, tmp_path):
+    files, name = frame(spark, "content binary", [make_workbook({"Old": ""})]), "n" * 31
+    (extended,) = append_tab(files, spark.range(5), name, tmp_path / "rows", rows_per_sheet=2).collect()
+    workbook = Workbook(io.BytesIO(extended.content))
+    assert workbook.sheet_names == ["Old", name, name[:30] + "1", name[:30] + "2"]
+    sheets = [[cell for _, (cell,) in workbook.rows(n)] for n in (1, 2, 3)]
+    assert sheets == [["id", "0", "1"], ["id", "2", "3"], ["id", "4"]]
+    sound_parts(extended.content)
+
+
 def test_column_widths_follow_the_longest_cell(spark):
     schema = "sheet int, n decimal(19,4), quite_a_long_header string, d date"
     rows = [(1, Decimal("-0.005"), "x" * 26, None), (2, Decimal("-12.505"), "🎁" * 19, date.max)]

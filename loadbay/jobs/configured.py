@@ -41,7 +41,8 @@ class Feed:
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> "Feed":
         """Read a start date such as '2020, 3, 26' and a daily schedule such as '0 12 * * *'."""
-        if missing := [name for name in (START_DATE, INBOUND_PATH, BUCKET) if not settings.get(name)]:
+        needed = START_DATE, INBOUND_PATH, BUCKET
+        if missing := [name for name in needed if not settings.get(name)]:
             raise ValueError(f"these settings are missing: {', '.join(missing)}")
         daily = re.fullmatch(r"(\d+) (\d+) \* \* \*", settings.get(SCHEDULE, _DAILY_AT_NOON))
         if daily is None:

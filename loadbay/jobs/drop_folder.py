@@ -247,9 +247,11 @@ class DropFolder:
             is_needed = F.col("is_object") | F.col("decrypt") | F.isnotnull("error")
             unpacked = unpack(placed, self.key, incoming)
             unpacked = unpacked.withColumns({c: F.when(is_needed, F.col(c)) for c in CONTENT})
-            items = write_files(unpacked, incoming, F.concat_ws("_", *_DELIVERY, "member_no"), scratch)
+            own_name = F.concat_ws("_", *_DELIVERY, "member_no")
+            items = write_files(unpacked, incoming, own_name, scratch)
 
-            failures = items.dropna(subset="error").groupBy(_DELIVERY).agg(F.min("error").alias("error"))
+            errors = items.dropna(subset="error")
+            failures = errors.groupBy(_DELIVERY).agg(F.min("error").alias("error"))
             results = skew_join(items.where("is_object"), failures, _DELIVERY, "left_anti")
             place = ["folder", "file_id", "name"] if on_arrival else ["folder", "name"]
             winners = self._winners(results, join_path(*place), with_earlier_runs=not on_arrival)
@@ -260,7 +262,9 @@ class DropFolder:
             failed = taken.join(failures, _DELIVERY)
             yield _Work(taken, failed, landed.drop("error"), unstorable, large > 0, scratch)
 
-    def _winners(self, results: DataFrame, object_key: Column, with_earlier_runs: bool) -> DataFrame:
+    def _winners(
+        self, results: DataFrame, object_key: Column, with_earlier_runs: bool
+    ) -> DataFrame:
         """Describe the results that win, and say with ``holds_key`` which stay at their key."""
         tie_break = F.col("tie_break") if "tie_break" in results.columns else F.lit("")
         objects = results.select(
@@ -342,9 +346,12 @@ class DropFolder:
         table.replace_partitions(kept.unionByName(rows.select(kept.columns)), days)
 
     def _quarantine(self, batch: int | str, work: _Work, *verdicts: DataFrame) -> None:
-        objects = (rows.withColumnRenamed("landed_name", "file_name") for rows in (work.unstorable, *verdicts))
+        named = {"landed_name": "file_name"}
+        stages = (
+            rows.withColumnsRenamed(named) for rows in (work.failed, work.unstorable, *verdicts)
+        )
         columns = ["spec_id", "file_id", "file_name", "path", F.col("error").alias("reason")]
-        rejected = [files.dropna(subset="error").select(columns) for files in (work.failed, *objects)]
+        rejected = [files.dropna(subset="error").select(columns) for files in stages]
         together = reduce(DataFrame.unionByName, rejected).hint("rebalance")
         quarantine_stored(together, f"{self.root}/quarantine", batch)
 

@@ -88,7 +88,8 @@ def extract_nested(
         items = unpack_nested(files.select(_FILE), key, scratch, max_depth)
         place = F.concat_ws("_", F.col("place").cast("array<string>"))
         failed = items.where(F.col("status") == "failed")
-        failures = write_files(failed, scratch, F.concat_ws("-", "file_id", place), f"{folder}/failures")
+        own_name = F.concat_ws("-", "file_id", place)
+        failures = write_files(failed, scratch, own_name, f"{folder}/failures")
         rejected = failures.select("file_id", F.col("trail").alias("file_name"), "path")
         reason = F.lit("cannot be unwrapped")
         quarantine_stored(rejected.withColumn("reason", reason), f"{folder}/quarantine")
@@ -97,7 +98,8 @@ def extract_nested(
         plain = items.where(F.col("status") == "plain")
         outputs = plain.select(*described, output_name.alias("output_name"), *CONTENT)
         stored = _store_outputs(outputs, folder)
-    return stored.unionByName(failures.select(*described, "size_bytes", "sha256"), allowMissingColumns=True)
+    failures = failures.select(*described, "size_bytes", "sha256")
+    return stored.unionByName(failures, allowMissingColumns=True)
 
 
 def _store_decrypted(files: DataFrame, folder: str) -> DataFrame:
@@ -120,7 +122,9 @@ def _store_decrypted(files: DataFrame, folder: str) -> DataFrame:
 def _store_outputs(outputs: DataFrame, folder: str) -> DataFrame:
     """Write the content of rows under their ``output_name``, and return the manifest."""
     key = join_path("file_id", "output_name")
-    return write_files(outputs, f"{folder}/files", key, f"{folder}/manifest", f"{folder}/unstorable")
+    return write_files(
+        outputs, f"{folder}/files", key, f"{folder}/manifest", f"{folder}/unstorable"
+    )
 
 
 def _quarantine(files: DataFrame, reason: Column, folder: str) -> None:

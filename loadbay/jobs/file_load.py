@@ -34,6 +34,8 @@ from loadbay.workspace import cached, qualify, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_STORED_FILE = ("path", "file_name")
+
 
 @dataclass(frozen=True)
 class FileLoadReport:
@@ -94,12 +96,12 @@ class FileLoader:
         """
         path = F.lit(qualify(spark, fill_argument(str(path), run_values or {})))
         steps = with_templated_steps([], self.steps, run_values or {})
-        file = spark.range(1, numPartitions=1).select(path.alias("path"), base_name(path).alias("file_name"))
+        file = spark.range(1, numPartitions=1).select(path, base_name(path)).toDF(*_STORED_FILE)
         with scratch_folder(spark, "file-parts") as scratch:
             stored = StoredText.judge(file, self.layout, scratch, self.header)
             totals = self._tally(stored.verdicts(), mode)
             if totals.rejected:
-                rejected = stored.verdicts().select("path", "file_name", F.col("error").alias("reason"))
+                rejected = stored.verdicts().select(*_STORED_FILE, F.col("error").alias("reason"))
                 quarantine_stored(rejected, self.quarantine_path, batch_of(mode))
                 return _report(totals, 0)
             rows = _stepped(stored.records(self.header.columns), steps, target)
@@ -132,9 +134,9 @@ class FileLoader:
         return self._tally(parsed, mode)
 
     def _tally(self, judged: DataFrame, mode: LoadMode) -> Row:
-        """Log the files, and count the ``rejected`` ones, the ``large`` ones and the ``records``."""
+        """Log the files, and count the ``rejected`` and the ``large`` ones, and all ``records``."""
         error = F.col("error")
-        status = F.when(error.isNull(), "loaded").when(error == ABSENT, ABSENT).otherwise("rejected")
+        status = F.when(error.isNull(), "loaded").when(error != ABSENT, "rejected").otherwise(error)
         rows_read = F.when(error.isNull(), F.col("record_count")).otherwise(0).cast("bigint")
         outcomes = judged.select(
             *file_columns(judged), status.alias("status"), rows_read.alias("rows_read")

@@ -92,7 +92,8 @@ def upsert(
     newest = first_per_key(incoming, keys, [as_column(version).desc()])
     changes = newest.join(stored, same_key, "left").where(~is_update | is_higher)
     if action_column is not None:
-        changes = changes.withColumn(action_column, F.when(is_update, "updated").otherwise("inserted"))
+        action = F.when(is_update, "updated").otherwise("inserted")
+        changes = changes.withColumn(action_column, action)
 
     with scratch_folder(source.sparkSession, "upsert") as scratch:
         changes, found = stage_observing(

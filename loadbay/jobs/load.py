@@ -91,7 +91,7 @@ class DeleteWhere:
 
 @dataclass(frozen=True)
 class RunStatement:
-    """Run and commit a statement, with ``?`` or named parameters, in the target's database first."""
+    """First run and commit a statement, with its parameters, in the target's database."""
 
     statement: str | Statement
     parameters: Sequence[Any] = ()

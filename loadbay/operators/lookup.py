@@ -130,7 +130,9 @@ class ConditionalLookup(Lookup):
         crowded = sizes.where(is_crowded).drop("_size")
         few, many = (skew_join(candidates, crowded, keys, how) for how in _WITHOUT_AND_WITH)
         crowded = crowded.toDF(*self._source_keys)
-        plain, rest = (skew_join(source, crowded, self._source_keys, how) for how in _WITHOUT_AND_WITH)
+        plain, rest = (
+            skew_join(source, crowded, self._source_keys, how) for how in _WITHOUT_AND_WITH
+        )
         probe = F.struct(*exact(dict.fromkeys([*self._source_keys, *self.probe]))).alias("_probe")
         probes = rest.select(probe).distinct().select("_probe", "_probe.*")
         matched = skew_join(rest.select("*", probe), self._match_probes(probes, many), ["_probe"])

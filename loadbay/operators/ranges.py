@@ -41,14 +41,16 @@ class RangeLookup(ConditionalLookup):
 
     def _holds_value(self, candidate: Column) -> Column:
         value, low, high = as_column(self.value), candidate[self.low], candidate[self.high]
-        return value.isNotNull() & (low.isNull() | (low <= value)) & (high.isNull() | (value < high))
+        is_within = (low.isNull() | (low <= value)) & (high.isNull() | (value < high))
+        return value.isNotNull() & is_within
 
     def _match_probes(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
         keys, point = self._source_keys, [*self._source_keys, "_point"]
         ranges = candidates.select(*self._renamed_keys, F.struct("*").alias("_row"))
         values = probes.select("_probe", *exact(keys), as_column(self.value).alias("_point"))
         bounds = F.explode(F.array(F.col("_row")[self.low], F.col("_row")[self.high]))
-        points = values.drop("_probe").union(ranges.select(*exact(keys), bounds)).dropna().distinct()
+        points = values.drop("_probe").union(ranges.select(*exact(keys), bounds))
+        points = points.dropna().distinct()
         numbered = number_rows(points, keys, ["_point"], new_folder(probes.sparkSession, "ranges"))
 
         def with_number(rows: DataFrame, bound: str, name: str, unbounded: int) -> DataFrame:
@@ -61,7 +63,8 @@ class RangeLookup(ConditionalLookup):
         ranges = with_number(ranges, self.low, "_first", 0).drop("_position")
         ranges = with_number(ranges, self.high, "_after", 2**levels)
         blocks = ranges.select(F.struct(*exact(keys)).alias("_key"), _blocks(sizes), "_row.*")
-        firsts = first_per_key(blocks, _BLOCK, self.order_by).select(*_BLOCK, F.struct("*").alias("_row"))
+        firsts = first_per_key(blocks, _BLOCK, self.order_by)
+        firsts = firsts.select(*_BLOCK, F.struct("*").alias("_row"))
 
         visits = (
             values.join(numbered, point)

@@ -46,7 +46,8 @@ class Database:
         self, name: str, schema: StructType, if_absent: bool = False, column_types: str = ""
     ) -> "DatabaseTable":
         """Create an empty table with the database's own types, but for ``column_types`` (DDL)."""
-        options = {**self.options, **({"createTableColumnTypes": column_types} if column_types else {})}
+        own_types = {"createTableColumnTypes": column_types} if column_types else {}
+        options = {**self.options, **own_types}
         nothing = self.spark.createDataFrame([], schema).limit(0)
         nothing.write.jdbc(self.url, name, "ignore" if if_absent else "error", options)
         return self.table(name)
@@ -59,13 +60,15 @@ class Database:
     def selecting(
         self, query: Statement, split_by: str | None = None, connections: int = 8
     ) -> Iterator[DataFrame]:
-        """Lend out the result of a query that the database runs, read as :class:`DatabaseTable` does.
+        """Lend out the result of a query that the database runs; see :meth:`DatabaseTable.read`.
 
         Spark's tasks cannot bind parameters. So the values are bound into a table of one row, which
         exists for the block, and the query reads them from there.
         """
         holder, values = f"loadbay_{uuid.uuid4().hex[:16]}", query.parameters
-        text = replace_parameters(query.text, values, lambda name: f'(SELECT "{name}" FROM {holder})')
+        text = replace_parameters(
+            query.text, values, lambda name: f'(SELECT "{name}" FROM {holder})'
+        )
         with ExitStack() as cleanup:
             if values:
                 self._create_holder(holder, values)
@@ -105,7 +108,7 @@ class Database:
         values = {column: "" if value is None else value for column, value in values.items()}
         types = (from_arrow_type(pa.scalar(value).type, True) for value in values.values())
         texts = {column: value for column, value in values.items() if isinstance(value, str)}
-        lengths = (f"`{column}` VARCHAR({len(text.encode()) + 1})" for column, text in texts.items())
+        lengths = (f"`{key}` VARCHAR({len(text.encode()) + 1})" for key, text in texts.items())
         schema = StructType(list(map(StructField, values, types)))
         self.create_table(name, schema, column_types=", ".join(lengths))
 
@@ -124,7 +127,8 @@ class Transaction:
 
     def first_row(self, query: str | Statement, parameters: Sequence[Any] = ()) -> tuple | None:
         """Return the first row of numbers or texts that a query finds."""
-        with self._prepared(query, parameters) as prepared, closing(prepared.executeQuery()) as rows:
+        with self._prepared(query, parameters) as prepared:
+            rows = prepared.executeQuery()
             width = rows.getMetaData().getColumnCount()
             return tuple(map(rows.getObject, range(1, width + 1))) if rows.next() else None
 

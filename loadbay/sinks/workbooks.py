@@ -133,7 +133,7 @@ def check_sheet_name(name: str) -> str:
 
 
 def continued_name(name: str, number: Column, gap: str = "") -> Column:
-    """Name a table's sheets: all but the first end in their number, for which the name makes room."""
+    """Name a table's sheets: all but the first end in their number, cutting the name to fit."""
     suffix = F.when(number > 1, F.concat(F.lit(gap), number.cast("string"))).otherwise("")
     return F.concat(F.left(F.lit(name), xlsx_parts.MAX_SHEET_NAME - F.length(suffix)), suffix)
 

@@ -73,7 +73,8 @@ def with_members(
     has_content = is_stored | F.isnotnull("content")
     is_opened = ((only & has_content) | (sealed & is_stored)).eqNullSafe(True)
     carried = columns_except(files, *CONTENT)
-    opened = flat_map(files.where(is_opened), open_one, [only, sealed, *CONTENT], _MEMBER_FIELDS, carried)
+    inputs = [only, sealed, *CONTENT]
+    opened = flat_map(files.where(is_opened), open_one, inputs, _MEMBER_FIELDS, carried)
     unopened = files.where(~is_opened).withColumns(
         {
             "member_no": F.lit(0),

@@ -73,12 +73,13 @@ def list_feeds(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
 def with_content_columns(files: DataFrame) -> DataFrame:
     """Add ``content`` or ``content_path`` as null, if the files have only the other."""
-    absent = {name: kind for name, kind in zip(CONTENT, ("binary", "string")) if name not in files.columns}
+    types = zip(CONTENT, ("binary", "string"))
+    absent = {name: kind for name, kind in types if name not in files.columns}
     return files.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
 def fetch_small_files(manifest: DataFrame) -> DataFrame:
-    """Replace ``path`` and ``size_bytes`` by the ``content``, or a large file's ``content_path``."""
+    """Replace ``path`` and ``size_bytes`` by ``content``, or by a large file's ``content_path``."""
     is_large, path = F.col("size_bytes") > INLINE_BYTES, F.col("path")
     parted = {"content_path": F.when(is_large, path), "path": F.when(~is_large, path)}
     return fetch_files(manifest.withColumns(parted)).drop("path", "size_bytes")

@@ -72,8 +72,10 @@ class StoredText:
     def records(self, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
         """Return the records of the sound files, as ``file_records`` does."""
         sound = self.parts.where(F.isnull("error")).drop("error", "record_count")
-        records = file_records(parse_files(_fetch(sound), self.layout).drop(*_PART), self.layout, columns)
-        return records.withColumn("record_no", F.col("_before") + F.col("record_no")).drop("_before")
+        parsed = parse_files(_fetch(sound), self.layout).drop(*_PART)
+        records = file_records(parsed, self.layout, columns)
+        record_no = F.col("_before") + F.col("record_no")
+        return records.withColumn("record_no", record_no).drop("_before")
 
 
 def is_splittable(layout: Layout) -> bool:
@@ -86,7 +88,8 @@ def is_splittable(layout: Layout) -> bool:
 
 
 def _framing(layout: TextLayout) -> TextFraming:
-    marks = (layout.separator, layout.quote) if isinstance(layout, Delimited) and layout.quote else ()
+    is_quoted = isinstance(layout, Delimited) and layout.quote
+    marks = (layout.separator, layout.quote) if is_quoted else ()
     has_header = layout.names is None or layout.ignore_header
     encoded = (mark.encode(layout.encoding) for mark in marks)
     return TextFraming(layout.skip_rows, layout.skip_footer, has_header, *encoded)
@@ -108,7 +111,8 @@ def _cut(files: DataFrame, framing: TextFraming, part_bytes: int) -> DataFrame:
     fields = "_head binary, _first bigint, _end bigint, _position bigint"
     planned = share_out(flat_map(files, stretches, ["path"], fields, files.columns))
     fields = "_line bigint, _opens boolean, _stays_open boolean, _resumes bigint"
-    scanned = flat_map(planned, scan, ["path", "_first", "_end", "_position"], fields, planned.columns)
+    inputs = ["path", "_first", "_end", "_position"]
+    scanned = flat_map(planned, scan, inputs, fields, planned.columns)
 
     # A stretch keeps the state that it starts in, flips it, or ends the same way in either case.
     in_order = Window.partitionBy("path").orderBy("_position")

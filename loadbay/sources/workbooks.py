@@ -96,7 +96,8 @@ class Worksheets:
 
         def judge(table: Column) -> Column:
             verdict = F.when(table["is_checked"], _with_verdict(table, True))
-            return verdict.otherwise(_with_verdict(table, False)).withField("sheet_name", table["name"])
+            verdict = verdict.otherwise(_with_verdict(table, False))
+            return verdict.withField("sheet_name", table["name"])
 
         sheet = f"struct<name string, is_checked boolean, {_TABLE_FIELDS}, error string>"
         opened = _read_each(content, read_sheets, f"tables array<{sheet}>")

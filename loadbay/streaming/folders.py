@@ -51,7 +51,8 @@ class FolderWatcher:
         """Pick up all new versions, and return their number."""
         pickups = self.pickups
         with scratch_folder(self.spark, "watch") as scratch:
-            listed = list_feeds(self.spark, self.folders).join(pickups.read(), _VERSION, "left_anti")
+            listed = list_feeds(self.spark, self.folders)
+            listed = listed.join(pickups.read(), _VERSION, "left_anti")
             new, found = stage_counting(listed, scratch, F.lit(True))
             if not found:
                 return 0
@@ -70,7 +71,8 @@ class FolderWatcher:
         """Poll at an interval such as '5 minutes', until the query is stopped."""
         clock = self.spark.readStream.load(format="rate", numPartitions=1)
         polling = clock.writeStream.foreachBatch(lambda *_: self.poll())
-        return polling.trigger(processingTime=interval).start(checkpointLocation=f"{self.root}/clock")
+        polling = polling.option("checkpointLocation", f"{self.root}/clock")
+        return polling.trigger(processingTime=interval).start()
 
     def stream(self) -> DataFrame:
         """Stream the pickups with their ``content``, for a job that keeps its own progress."""

@@ -76,7 +76,9 @@ def stage(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_observing(rows: DataFrame, folder: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_observing(
+    rows: DataFrame, folder: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`stage`, but also compute some aggregates of the rows, in the same pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())

@@ -152,16 +152,16 @@ def _account_versions():
 
 
 def _postings():
-    noon, next_noon = datetime(2020, 4, 8, 12), datetime(2020, 4, 30, 12)
+    april, noon, later = datetime(2020, 4, 1), datetime(2020, 4, 8, 12), datetime(2020, 4, 30, 12)
     return 2 * _rows(
         "posting_id revision recorded_at kind institution_id account_number posted_at memo amount "
         "status fx_rate",
-        (0, 1, datetime(2020, 4, 1), "fee", 1, "007", datetime(2020, 4, 1), "x" * 5000, Decimal(10)),
+        (0, 1, april, "fee", 1, "007", april, "x" * 5000, Decimal(10)),
         (1, 1, noon, "Fee & <co>", 1, "", None, "", Decimal("-0.0025"), "posted", float("nan")),
         (2, 1, noon.replace(microsecond=1), "", None, " 007 ", noon, ' "a",\r\n🎁', None, "posted"),
         (3, 1, noon, None, 2, None),
-        (0, 2, next_noon, "fee", 1, "007", next_noon, "\\", Decimal("9.9999"), "posted", 0.5),
-        (4, 1, datetime(2020, 6, 1), "refund", 1, "9", next_noon, "#", Decimal(0), "Posted"),
+        (0, 2, later, "fee", 1, "007", later, "\\", Decimal("9.9999"), "posted", 0.5),
+        (4, 1, datetime(2020, 6, 1), "refund", 1, "9", later, "#", Decimal(0), "Posted"),
     )
 
 

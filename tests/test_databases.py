@@ -70,10 +70,11 @@ def test_the_database_runs_a_query_with_bound_values_for_several_readers(spark,
     assert database.query("SELECT * FROM sys.systables WHERE tabletype = 'T'").count() == 1
 
 
-def test_each_run_replaces_its_own_extract_and_unknown_tags_write_nothing(spark, database, tmp_path):
+def test_a_run_replaces_its_own_extract_and_unknown_tags_write_nothing(spark, database, tmp_path):
     rows = frame(spark, SCHEMA, ROWS)
     database.create_table("accounts", rows.schema).append(rows)
-    (tmp_path / "q.sql").write_text("""SELECT "id", '{{ ds_nodash }}' AS d FROM accounts WHERE "at" > :t AND "id" > 0;""")
+    text = """SELECT "id", '{{ ds_nodash }}' AS d FROM accounts WHERE "at" > :t AND "id" > 0;"""
+    (tmp_path / "q.sql").write_text(text)
     query = Statement.from_file(spark, tmp_path / "q.sql", t="{{ execution_date }}")
     days = [datetime(2020, 3, n) for n in (8, 9)]
     schedule, folder = Schedule(days[0]), f"{tmp_path}/out/{{{{ ds }}}}"

@@ -133,7 +133,9 @@ def workflow_of(spark, root, *specs):
         (n, "oak", f"spec {n}", pattern, ".*", folder, None, unzip, None, None, None)
         for n, (pattern, folder, unzip) in enumerate(specs, 1)
     ]
-    return DropFolder(specs=frame(spark, SPEC_SCHEMA, rows), schedule=SCHEDULE, root=root, columns={"N": "n"})
+    return DropFolder(
+        specs=frame(spark, SPEC_SCHEMA, rows), schedule=SCHEDULE, root=root, columns={"N": "n"}
+    )
 
 
 def test_two_specs_with_one_folder_each_import_their_own_file(spark, tmp_path):
@@ -264,7 +266,8 @@ def test_settings_alone_say_what_each_feed_takes_and_where_it_lands(spark, tmp_p
     }
     for name, text in settings.items():
         (tmp_path / name).write_text(text)
-    for path, day in {"oak/in/a": 2, "oak/in/b": 9, "elm/in/c": 3, "elm/gets/d": 2, "elm/gets/e": 3}.items():
+    days = {"oak/in/a": 2, "oak/in/b": 9, "elm/in/c": 3, "elm/gets/d": 2, "elm/gets/e": 3}
+    for path, day in days.items():
         storage.write_bytes(f"{tmp_path}/{path}", b"N\n1")
         os.utime(tmp_path / path, (0, noon(day).replace(tzinfo=UTC).timestamp()))
 

@@ -98,7 +98,10 @@ class TestAgainstNestedLoops:
     def test_crowded_keys_find_their_first_range_among_blocks(self, spark):
         source = draw(10, 300, KEYS, [None, *range(-1, 42)]) * 2
         bands = draw(11, 90, KEYS, [None, *range(40)], range(-1, 9), [1, 2, 3])
-        bands = [(n, key, low, None if n % 29 == 0 else (low or 0) + width, p) for n, key, low, width, p in bands]
+        bands = [
+            (n, key, low, None if n % 29 == 0 else (low or 0) + width, priority)
+            for n, key, low, width, priority in bands
+        ]
         lookup = RangeLookup(
             rows=frame(spark, "band int, kind string, low int, high int, priority int", bands),
             on={"key": "kind"},

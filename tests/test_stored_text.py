@@ -18,12 +18,16 @@ LAYOUTS = [
     Delimited(names=("a", "b", "c", "d")),
     FixedWidth(widths=(1, 2), skip_footer=2),
 ]
-PIECES = ['"', '"', '""', ",", "\n", "\n", "\r\n", "x", "é", '"y\n"', "\N{ZERO WIDTH NO-BREAK SPACE}"]
+PIECES = [
+    '"', '"', '""', ",", "\n", "\n", "\r\n", "x", "é", '"y\n"', "\N{ZERO WIDTH NO-BREAK SPACE}"
+]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_any_cut_into_parts_gives_the_same_records_and_verdicts(spark, tmp_path, layout):
-    chance, files = random.Random(1), {f"{tmp_path}/empty": b"", f"{tmp_path}/bad": b"\na\n\xff\n.\n."}
+    chance, files = random.Random(1), {
+        f"{tmp_path}/empty": b"", f"{tmp_path}/bad": b"\na\n\xff\n.\n."
+    }
     for number in range(600):
         start = chance.choice(['"\na,b,c,d\n', '\n\na,"b",c,"d\n"\r\n', "a1,b\n", ""])
         text = start + "".join(chance.choices(PIECES, k=chance.randint(0, 25)))
@@ -42,19 +46,28 @@ def test_any_cut_into_parts_gives_the_same_records_and_verdicts(spark, tmp_path,
 
 
 def test_a_dated_file_is_loaded_or_else_quarantined_whole(spark, tmp_path):
-    contents = {"1": b'title "\nn\n1\n\n2\nend', "2": b"title\nn\n3\n4,5\nend", "3": b"title\nm\n6\nend"}
+    contents = {
+        "1": b'title "\nn\n1\n\n2\nend', "2": b"title\nn\n3\n4,5\nend", "3": b"title\nm\n6\nend"
+    }
     loader = FileLoader(
         layout=LAYOUTS[0],
         header=HeaderRule(["n"]),
         steps=[Constant("day", "{{ ds }}")],
         quarantine_path=f"{tmp_path}/rejected",
     )
-    target, reports = Table.create(spark, tmp_path / "target", "record_no bigint, n int, day int"), []
+    target, reports = Table.create(
+        spark, tmp_path / "target", "record_no bigint, n int, day int"
+    ), []
     for day, content in contents.items():
         (tmp_path / f"{day}.csv").write_bytes(content)
-        reports.append(loader.load_path(spark, tmp_path / "{{ ds }}.csv", target, Truncate(), {"ds": day}))
+        reports.append(
+            loader.load_path(spark, tmp_path / "{{ ds }}.csv", target, Truncate(), {"ds": day})
+        )
     assert reports == [FileLoadReport(0, 2, 2, 0), *[FileLoadReport(1, 0, 0, 0)] * 2]
     assert bag(target.read()) == bag([(1, 1, 1), (2, 2, 1)])
     assert bag(Table.open(spark, tmp_path / "rejected").read(), "content", "reason") == bag(
-        [(contents["2"], "a record has more cells than the header"), (contents["3"], "unknown_column: m")]
+        [
+            (contents["2"], "a record has more cells than the header"),
+            (contents["3"], "unknown_column: m"),
+        ]
     )

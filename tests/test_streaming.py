@@ -146,7 +146,9 @@ def test_empty_hidden_and_resent_files_are_picked_up_once(spark, tmp_path, monke
         time.sleep(0.2)
     query.stop()
     assert watcher.poll() == 0
-    picked = [(row.file_name, Path(row.path).read_bytes()) for row in watcher.pickups.read().collect()]
+    picked = [
+        (row.file_name, Path(row.path).read_bytes()) for row in watcher.pickups.read().collect()
+    ]
     assert bag(picked) == bag(file[:2] for file in first + again)
 
 

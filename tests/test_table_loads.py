@@ -233,10 +233,11 @@ def test_watermark_and_count_follow_every_change_without_a_scan(spark, tmp_path)
     schema = "part int, recorded timestamp_ntz"
     target = Table.create(spark, tmp_path, schema, {"of": "part"})
     load(frame(spark, schema, [(1, day(1)), (2, day(9)), (2, day(8)), (3, None)]), target)
-    load(frame(spark, schema, [(2, day(2) + timedelta(microseconds=10))]), target, ReplacePartitions())
+    latest = day(2) + timedelta(microseconds=10)
+    load(frame(spark, schema, [(2, latest)]), target, ReplacePartitions())
     for path in tmp_path.glob("data/**/*.parquet"):
         path.write_bytes(b"spoilt on purpose")
-    assert high_watermark(target, "recorded") == day(2) + timedelta(microseconds=10)
+    assert high_watermark(target, "recorded") == latest
     assert target.count() == 3
 
 
@@ -323,7 +324,9 @@ class TestLookupLoad:
         tables = SplitTables.create(tmp_path, source.schema, lookup)
         partitioned = Table.like(source, tmp_path / "other", {"of": "key"})
         unmatched = {"alike": tables.unmatched, "partitioned": partitioned}.get(second_table)
-        assert load_through_lookup(source, lookup, tables.matched, unmatched) == LookupReport(4, 2, 2)
+        assert load_through_lookup(
+            source, lookup, tables.matched, unmatched
+        ) == LookupReport(4, 2, 2)
         assert reads.value == 4
         assert unmatched is None or bag(unmatched.read()) == bag([("0", "0"), ("3", "3")])
 

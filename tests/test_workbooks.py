@@ -10,7 +10,13 @@ from loadbay.operators.profiling import column_widths
 from loadbay.sinks.reports import PlacedTable, write_reports
 from loadbay.sinks.workbooks import append_tab, write_workbooks
 from loadbay.sources.records import file_records, parse_files
-from loadbay.sources.workbooks import Worksheet, Worksheets, open_workbooks, sheet_cells, stored_sheet_rows
+from loadbay.sources.workbooks import (
+    Worksheet,
+    Worksheets,
+    open_workbooks,
+    sheet_cells,
+    stored_sheet_rows,
+)
 from tests.helpers import all_texts, bag, frame, make_workbook, make_zip, parse_whole
 from tests.plain_readers import read_workbook, read_zip, sheet_rows
 
@@ -94,7 +100,8 @@ class TestReading:
         records = file_records(parsed, layout, ["a", "b"])
         assert records.collect() == [("One", 1, "1", "2"), ("Three", 1, None, "3")]
         assert bag(parsed.dropna(subset="error"), "sheet_name") == bag([("Empty",), (None,)])
-        asked = [*(Worksheet(sheet=sheet) for sheet in (2, 0, "Gone")), Worksheet(sheet="One", skip_rows=1)]
+        asked = [Worksheet(sheet=sheet) for sheet in (2, 0, "Gone")]
+        asked.append(Worksheet(sheet="One", skip_rows=1))
         chosen = parse_files(files.limit(1), Worksheets(asked))
         assert bag(chosen, "sheet_name", "header", "error") == bag(
             [("One", ["1", "2"], None), ("Three", ["b"], None), ("Gone", None, "absent")]
@@ -189,7 +196,9 @@ def test_an_added_tab_takes_a_free_name_and_leaves_the_rest_alone(spark, tmp_pat
 
 def test_a_long_added_tab_goes_on_in_further_sheets(spark, tmp_path):
     files, name = frame(spark, "content binary", [make_workbook({"Old": ""})]), "n" * 31
-    (extended,) = append_tab(files, spark.range(5), name, tmp_path / "rows", rows_per_sheet=2).collect()
+    (extended,) = append_tab(
+        files, spark.range(5), name, tmp_path / "rows", rows_per_sheet=2
+    ).collect()
     workbook = Workbook(io.BytesIO(extended.content))
     assert workbook.sheet_names == ["Old", name, name[:30] + "1", name[:30] + "2"]
     sheets = [[cell for _, (cell,) in workbook.rows(n)] for n in (1, 2, 3)]

@@ -154,7 +154,7 @@ class BacktrackingEncoder(Encoder):
         settings = json.loads(definition)
         model, added = settings["model"], settings["added_tokens"]
         _require_plain_bpe(model, added)
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._encode_piece = lru_cache(_REMEMBERED_PIECES)(self._merges.encode)
         normalizer = self.tokenizer.normalizer

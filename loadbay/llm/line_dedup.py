@@ -15,6 +15,7 @@ MIN_RUN_CHARS = 50
 
 _NO_ID = -(2**63)
 _TEXT_KEY = ["doc", "text_hash"]
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -49,7 +50,9 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
 
     rewritten = F.array_join(bind(F.split(text, "\n"), lines_between_cuts), "\n")
     new_text = F.when(F.col("cuts").isNull(), text).otherwise(rewritten)
-    newly_cut = F.transform("cuts", lambda cut, n: cut.after - F.greatest(cut.first_line, resumes[n]))
+    newly_cut = F.transform(
+        "cuts", lambda cut, n: cut.after - F.greatest(cut.first_line, resumes[n])
+    )
     removed = F.coalesce(F.aggregate(newly_cut, F.lit(0), lambda total, n: total + n), F.lit(0))
     new_row = F.col("row").withField("text", new_text).alias("row")
     cleaned = rows.join(cuts, _TEXT_KEY, "left").select(new_row, removed.alias("n_lines_removed"))
@@ -75,7 +78,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
             "place", "source", F.size("symbols").alias("n_lines")
         )
         windows = _shortest_runs(distinct, min_chars)
-        windows = stage(windows.join(suffix_array(distinct, folder), ["sequence", "offset"]), folder)
+        suffixes = suffix_array(distinct, folder)
+        windows = stage(windows.join(suffixes, ["sequence", "offset"]), folder)
         copies = whole.unionByName(_interval_members(windows, folder)).where("place > source")
         return stage(_outermost(copies), new_folder(spark, "repeated-runs"))
 
@@ -167,7 +171,7 @@ def _interval_members(runs: DataFrame, folder: str) -> DataFrame:
     """
     opens = F.col("lcp") < F.col("depth")
     opening = F.when(opens, F.col("index"))
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(*_EARLIER_ROWS)
     # At most one row per shuffle partition and depth, and no depth exceeds ``min_chars``.
     open_before = (
         runs.groupBy("block", "depth")
@@ -188,7 +192,7 @@ def _interval_members(runs: DataFrame, folder: str) -> DataFrame:
 def _outermost(copies: DataFrame) -> DataFrame:
     after = F.col("line") + F.col("n_lines")
     order = Window.partitionBy(*_TEXT_KEY).orderBy("line", F.desc("n_lines"), "source")
-    covered = F.max(after).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.max(after).over(order.rowsBetween(*_EARLIER_ROWS))
     return (
         copies.select("place.*", "n_lines", "source")
         .withColumn("covered", F.coalesce(covered, F.lit(0)))

@@ -70,7 +70,8 @@ class BitMinHash:
         with scratch_folder(spark, "minhash") as folder:
             signed = stage(self.signatures(docs), folder)
             linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            texts = linkable.groupBy("digest", "bands", "signature").agg(F.min("doc_id").alias("id"))
+            smallest = F.min("doc_id").alias("id")
+            texts = linkable.groupBy("digest", "bands", "signature").agg(smallest)
             texts = stage(texts, folder)
             groups = BucketLinker(self.estimate, self._lowest_estimate(), self._is_similar).groups(
                 entries=texts.select("id", F.explode("bands").alias("bucket")),
@@ -129,7 +130,7 @@ class BitMinHash:
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the 64-bit hashes of each text's distinct shingles, and the texts' offsets."""
         words, gap = Words.of(pc.ascii_lower(texts)), self.shingle_words - 1
-        # Zeros after each text keep its shingles from the next, and fill up the one of a short text.
+        # Zeros after each text keep its shingles from the next, and fill up a short text's one.
         hashes = hash_strings(words.vocabulary)[words.codes]
         padded = np.insert(hashes, np.repeat(words.offsets[1:], gap), 0)
         rolling = np.zeros(len(padded) - gap, np.uint64)

@@ -70,7 +70,8 @@ class Mixture:
             else:
                 raked = self._rake_in_spark(cells, folder)
             # The last digits depend on the order in which sums were taken.
-            chances = raked.select(F.struct(*self._keys), F.round(F.least("weight", F.lit(1.0)), 12))
+            chance = F.round(F.least("weight", F.lit(1.0)), 12)
+            chances = raked.select(F.struct(*self._keys), chance)
             chances = stage(chances.toDF("cell", "probability"), new_folder(spark, "mixture"))
 
         names = [name for name in docs.columns if name.lower() not in ("probability", "sampled")]
@@ -93,7 +94,8 @@ class Mixture:
             margin = stage(margin.withColumn("wish", wish), folder)
             tokens, wishes = margin.agg(F.sum("tokens"), F.sum("wish")).first()
             goal = F.col("wish") * (self.token_share * tokens / wishes if wishes else 0.0)
-            result = skew_join(result, margin.select(key, goal.alias(f"{key}_goal")), [key], "inner")
+            goals = margin.select(key, goal.alias(f"{key}_goal"))
+            result = skew_join(result, goals, [key], "inner")
         return result
 
     def _rake_in_memory(self, cells: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class QualityClassifier:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, sample: SampleBound = SAMPLE
     ) -> "QualityClassifier":
-        """Learn from a bounded ``sample`` of the documents that ``labels`` gives a 0 or 1 ``label``.
+        """Learn from a bounded ``sample`` of the documents that have a 0 or 1 ``label``.
 
         Unless the sample has both labels, a text is no evidence either way.
         """
@@ -61,7 +61,8 @@ class QualityClassifier:
         base_rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 1.5)
         table = map_texts(drawn, _traits, "traits array<double>", ["doc_id", "label"]).toArrow()
         table = table.sort_by("doc_id")
-        good, traits = table["label"].to_numpy() == 1, unlist(table["traits"])[0].reshape(-1, _TRAITS)
+        good = table["label"].to_numpy() == 1
+        traits = unlist(table["traits"])[0].reshape(-1, _TRAITS)
         weights = np.zeros(1 + _TRAITS * (1 + len(_KNOTS)))
         if good.all() or not good.any():
             return cls(np.zeros((len(_KNOTS), _TRAITS)), np.ones(_TRAITS), weights, base_rate)
@@ -151,7 +152,9 @@ def _path_priors(paths: DataFrame, folder: str) -> DataFrame:
     mean, host_strength, path_strength = _variance_ratios(total) if total.hosts else (0.5, 1, 1)
 
     hosts = hosts.select(
-        "host", (n + host_strength).alias("host_n"), (good + mean * host_strength).alias("host_good")
+        "host",
+        (n + host_strength).alias("host_n"),
+        (good + mean * host_strength).alias("host_good"),
     )
     elsewhere = F.col("host_n") - n
     # The rest of the host says less about a path if paths differ, or if little is known of it.

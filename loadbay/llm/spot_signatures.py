@@ -77,12 +77,13 @@ class SpotSigs:
         return docs.select("doc_id", self.signatures().alias("signatures"))
 
     def partition(self, size: Column) -> Column:
-        """Number the ranges of set sizes, so that matching sets lie in the same or in adjacent ones."""
+        """Number the ranges of set sizes. Matching sets lie in the same or in adjacent ranges."""
         return F.floor(F.log(size) / (_SLACK - log(self.threshold)))
 
     def matches(self, left: Column, right: Column) -> Column:
         """Tell whether two sets match. They are intersected only if their sizes leave that open."""
-        smaller, larger = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
+        sizes = F.size(left), F.size(right)
+        smaller, larger = F.least(*sizes), F.greatest(*sizes)
         return (smaller / larger >= self.threshold) & (jaccard(left, right) >= self.threshold)
 
     def near_duplicates(self, docs: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ class SpotSigs:
             named = prints.where("doc_id IS NOT NULL")
             sets = stage(named.groupBy("signatures").agg(F.min("doc_id").alias("id")), folder)
             entries = stage(self._index_entries(sets, folder), folder)
-            indexed = sets.join(entries, "id", "left_semi").withColumnRenamed("signatures", "content")
+            indexed = sets.toDF("content", "id").join(entries, "id", "left_semi")
             indexed = stage(indexed.withColumn("sketch", _sketch(F.col("content"))), folder)
             groups = BucketLinker(_highest_jaccard, self.threshold - _SLACK, self.matches).groups(
                 entries, indexed.drop("content"), lambda _: indexed.drop("sketch"), folder
@@ -146,7 +147,8 @@ class SpotSigs:
 
         def chain(anchor: Column, passed: Column) -> Column:
             steps = range(1, self.chain_length + 1)
-            return F.xxhash64(anchor, *(F.get(content, passed + n * self.distance - 1) for n in steps))
+            links = (F.get(content, passed + n * self.distance - 1) for n in steps)
+            return F.xxhash64(anchor, *links)
 
         def place_if_anchor(word: Column, place: Column) -> Column:
             return F.when(word.isin(*self.anchors), place).otherwise(-1)
@@ -188,7 +190,7 @@ def _sketch(signatures: Column) -> Column:
 
 
 def _highest_jaccard(left: Column, right: Column) -> Column:
-    """Two sets differ in at least as many signatures as their sizes do, or their bitmaps in bits."""
+    """Two sets differ by at least as much as their sizes do, or the bits of their bitmaps."""
     flipped = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(1, _BITMAP_WORDS + 1))
     differing = F.greatest(flipped, F.abs(left[0] - right[0]))
     return (left[0] + right[0] - differing) / (left[0] + right[0] + differing)

@@ -137,7 +137,8 @@ def _encodes_words_alone(settings: dict) -> bool:
         step = settings.get(name)
         return step.get(members, [step]) if step else []
 
-    splits, normalizers = steps("pre_tokenizer", "pretokenizers"), steps("normalizer", "normalizers")
+    splits = steps("pre_tokenizer", "pretokenizers")
+    normalizers = steps("normalizer", "normalizers")
     added = [token["content"] for token in settings["added_tokens"]]
     return (
         splits[:1] == [_WORD_SPLIT]

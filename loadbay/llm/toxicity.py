@@ -60,7 +60,7 @@ class ToxicityModel:
         steps: int = 800,
         seed: int = 0,
     ) -> "ToxicityModel":
-        """Learn from a bounded ``sample`` of the documents that ``labels`` gives a 0 or 1 ``label``.
+        """Learn from a bounded ``sample`` of the documents that have a 0 or 1 ``label``.
 
         Of the terms whose frequency differs between the two classes, the ``max_terms`` that differ
         most get a weight and ``rank`` factors. Without any such term, all texts get the share of
@@ -173,7 +173,7 @@ def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np
 
 
 def _forms(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the hashes of whole words, then of each length of stem, with the words that have one."""
+    """Yield the hashes of whole words, then of each length of stem, and which words have one."""
     letters, bounds = code_points(words)
     lengths, rolling = np.diff(bounds), np.zeros(len(words), np.uint64)
     yield hash_strings(words), lengths > 0
@@ -197,7 +197,8 @@ def _telling_terms(
     both = in_toxic.searchsorted(terms, "right") - in_toxic.searchsorted(terms)
 
     def likelihood(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in (hits, total - hits))
+        outcomes = hits, total - hits
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in outcomes)
 
     split = likelihood(both, present) + likelihood(toxic.sum() - both, len(toxic) - present)
     statistic = 2 * (split - likelihood(toxic.sum(), len(toxic)))

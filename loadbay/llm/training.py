@@ -42,7 +42,8 @@ class SampleBound:
         lane_bytes, size = self.text_bytes // _LANES, F.octet_length("text") + 1
         lane = Window.partitionBy(lot % _LANES).orderBy("place", "label", "text")
         texts = docs.select("doc_id", whole_text().alias("text")).where(size <= lane_bytes)
-        sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("used", F.sum(size).over(lane))
+        sample = texts.join(F.broadcast(chosen), "doc_id")
+        sample = sample.withColumn("used", F.sum(size).over(lane))
         return sample.where(F.col("used") <= lane_bytes).select("doc_id", "label", "text"), counts
 
 

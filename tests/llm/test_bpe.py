@@ -97,7 +97,9 @@ def test_odd_rows_are_all_kept_and_nothing_is_shuffled(spark):
 
 
 def test_decoding_passes_over_null_and_unknown_ids(spark):
-    rows = frame(spark, "ids array<int>, text int", [(None, 1), ([], 1), ([0, None, -1, 99999, 1], 1)])
+    rows = frame(
+        spark, "ids array<int>, text int", [(None, 1), ([], 1), ([0, None, -1, 99999, 1], 1)]
+    )
     assert [row.text for row in bpe.decode(rows).collect()] == ["", "", '! "']
 
 

@@ -35,7 +35,8 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     sample, counts = SampleBound(40, 8000).draw(docs, labels)
     assert counts == {0: 390, 1: 6}
     assert bag(sample, "label") == {(0,): 20, (1,): 5}
-    assert bag(SampleBound(40, 8000).draw(docs.repartition(3), labels.repartition(5))[0]) == bag(sample)
+    shuffled = docs.repartition(3), labels.repartition(5)
+    assert bag(SampleBound(40, 8000).draw(*shuffled)[0]) == bag(sample)
     assert 0 < SampleBound(400, 800).draw(docs, labels)[0].count() <= 80
 
 
@@ -43,7 +44,9 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
 def identifier(spark):
     writer = Writer(1)
     langs = [*SYLLABLES] * 30
-    rows = [(n, " ".join(writer.words(40, syllables=SYLLABLES[to])), to) for n, to in enumerate(langs)]
+    rows = [
+        (n, " ".join(writer.words(40, syllables=SYLLABLES[to])), to) for n, to in enumerate(langs)
+    ]
     rows += [(100, None, "aa"), (101, "kalo", None), (None, "kalo", "aa"), rows[0]]
     return LanguageIdentifier.fit(frame(spark, LANGUAGES, rows))
 
@@ -62,7 +65,9 @@ def test_unseen_texts_get_their_language_from_the_whole_text(spark, identifier):
 def test_scores_are_calibrated_and_doubtful_texts_are_rejected(spark, identifier):
     writer, langs = Writer(3), ["aa", "bb"] * 500
     words = [writer.word(SYLLABLES[lang]) for lang in langs]
-    *found, shared, foreign = identifier.identify(docs_of(spark, [*words, "kalo", "ελληνικά"])).collect()
+    *found, shared, foreign = identifier.identify(
+        docs_of(spark, [*words, "kalo", "ελληνικά"])
+    ).collect()
     right = [row.lang_pred == lang for row, lang in zip(found, langs)]
     assert sum(row.score for row in found) == pytest.approx(sum(right), rel=0.05)
     accepted = [is_right for row, is_right in zip(found, right) if not row.rejected]
@@ -112,7 +117,8 @@ def test_toxicity_learns_pairs_that_no_additive_weights_can_tell_apart(spark):
 def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark, any_input_size):
     sites = {(f"host{n}", path): (36, 4) for n in range(6) for path in ("a", "b")}
     sites |= {("spam", "a"): (2, 38), ("spam", "b"): (3, 37), ("host0", "forum"): (4, 36)}
-    sites |= {("spam", "new"): (0, 0), ("tiny", "a"): (0, 1), ("new", "a"): (0, 0), (None, None): (9, 1)}
+    sites |= {("spam", "new"): (0, 0), ("tiny", "a"): (0, 1), ("new", "a"): (0, 0)}
+    sites[None, None] = 9, 1
     rows = [(0, *site, sure) for site, (g, b) in sites.items() for sure in [20.0] * g + [-20.0] * b]
     rows += [(1, *site, None) for site in sites]
     rated = frame(spark, "doc_id bigint, host string, path string, evidence double", rows)

@@ -64,7 +64,9 @@ def test_every_stage_takes_effect(spark, folder, texts, tmp_path):
     assert set(mixed) < set(distinct) and 0.3 < len(mixed) / len(distinct) < 0.7
 
     library = Tokenizer.from_file(tokenizer_file())
-    expected = bag((r.doc_id, library.encode(r.text or "", add_special_tokens=False).ids) for r in mixed)
+    expected = bag(
+        (r.doc_id, library.encode(r.text or "", add_special_tokens=False).ids) for r in mixed
+    )
     assert bag(row[:2] for row in encoded) == expected
 
 

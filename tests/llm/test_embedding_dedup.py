@@ -47,7 +47,9 @@ def test_recall_just_above_the_threshold(spark):
     chance = np.random.default_rng(2)
     originals = unit(chance.normal(size=(1500, 64)))
     vectors = np.vstack([originals, turned(originals, 0.901, chance)])
-    found = HyperplaneHash(bucket_size=8).near_duplicates(vectors_of(spark, [*enumerate(vectors.tolist())]))
+    found = HyperplaneHash(bucket_size=8).near_duplicates(
+        vectors_of(spark, [*enumerate(vectors.tolist())])
+    )
     copies = found.where("NOT kept").collect()
     assert all(row.component_id == row.vec_id - 1500 and row.n_links == 1 for row in copies)
     assert len(copies) >= 0.995 * 1500

@@ -82,7 +82,9 @@ def test_odd_rows_have_a_defined_result(spark):
         (7, f"title\n{book}", "title"),
         (8, line, ""),
     ]
-    docs = docs_of(spark, [case[:2] for case in cases]).selectExpr("*", "1 n_lines_removed", "2 row")
+    docs = docs_of(
+        spark, [case[:2] for case in cases]
+    ).selectExpr("*", "1 n_lines_removed", "2 row")
     cleaned = remove_repeated_runs(docs)
     assert cleaned.columns == ["doc_id", "text", *CLASHING_NAMES, "row", "n_lines_removed"]
     assert bag(cleaned, "doc_id", "text", "cuts") == bag((n, new, "extra") for n, _, new in cases)

@@ -46,8 +46,12 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
 
 def test_a_fingerprint_covers_the_end_of_a_text_but_not_its_menu(spark):
     prose = Writer(2).prose(5000) + " end" * 6
-    texts = [prose, prose + " Home | Sports | Weather | Contact", prose + " and the story goes further"]
-    plain, with_menu, longer = evaluate(spark, "text string", texts, as_text(SpotSigs().signatures()))
+    texts = [
+        prose, prose + " Home | Sports | Weather | Contact", prose + " and the story goes further"
+    ]
+    plain, with_menu, longer = evaluate(
+        spark, "text string", texts, as_text(SpotSigs().signatures())
+    )
     assert plain == with_menu != longer
     assert len(plain) == 16 * len(signatures(prose))
 
@@ -67,7 +71,9 @@ def test_groups_equal_brute_force_also_for_odd_rows(spark, jvm_only):
     links = [(a, b) for a, b in pairs if likeness(sets[a], sets[b]) >= 0.75]
     groups = smallest_reachable(range(len(texts)), links)
     expected = [(n, len(sets[n]), low, n == low) for n, low in groups.items()]
-    found = SpotSigs().near_duplicates(docs_of(spark, [*enumerate(texts), (0, texts[0]), (None, "one")]))
+    found = SpotSigs().near_duplicates(
+        docs_of(spark, [*enumerate(texts), (0, texts[0]), (None, "one")])
+    )
     assert bag(found) == bag([*expected, expected[0], (None, 1, None, True)])
 
 

@@ -32,7 +32,9 @@ def test_packing_equals_shifting_into_one_large_integer(bits):
 
 
 def test_the_width_is_the_least_that_fits_and_wider_ids_are_refused():
-    assert [bit_packing.bits_for(n) for n in (1, 2, 3, 32768, 32769, 65537)] == [1, 1, 2, 15, 16, 17]
+    assert [
+        bit_packing.bits_for(n) for n in (1, 2, 3, 32768, 32769, 65537)
+    ] == [1, 1, 2, 15, 16, 17]
     for unfit in (8, -1):
         with pytest.raises(ValueError, match="3 bits"):
             bit_packing.pack(np.array([unfit]), 3)

@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's ``ids``, their number, and a digest of the text that they decode to."""
+    """Return each document's ``ids``, their number, and a digest of what they decode to."""
     return bpe.decode(bpe.encode(docs)).select(
         "doc_id",
         "ids",

@@ -34,6 +34,14 @@ def effective_settings(documents: Sequence[str | None], environment: str) -> dic
     return reduce(overlay, resolved, {})
 
 
+def without_repeated_keys(document: str | None) -> str | None:
+    """Rewrite a JSON object with only the last value of each key; None if it is unreadable."""
+    try:
+        return document and _encodable(_compact(_parse(document)))
+    except (ValueError, RecursionError):
+        return None
+
+
 def yaml_as_json(document: str | None) -> str | None:
     """Rewrite a YAML document as JSON; None if it is unreadable. This needs PyYAML."""
     import yaml

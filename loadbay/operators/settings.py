@@ -4,19 +4,28 @@ A workflow's documents are in one row, so nothing here shuffles.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import storage
-from loadbay.formats.settings import effective_settings, leaves, yaml_as_json
-from loadbay.functions.columns import as_column, columns_except, last_value_map
+from loadbay.formats.settings import (
+    DEFAULT_SECTION,
+    effective_settings,
+    leaves,
+    without_repeated_keys,
+    yaml_as_json,
+)
+from loadbay.functions.columns import as_column, bind, columns_except, with_fields
 from loadbay.tasks import flat_map
 from loadbay.workspace import new_folder, qualify, stage
 
 # The date format of a spec if no layer of the settings names one.
 FALLBACK_DATE_FORMAT = "%Y-%m-%d"
 
+# How deep a setting of a file spec lies.
+_SPEC_DEPTH = 3
 _RESOLVED_FIELDS = """
     settings array<struct<keys: array<string>, value_type: string, value_text: string>>,
     error string
@@ -58,52 +67,55 @@ def setting_rows(resolved: DataFrame) -> DataFrame:
     return rows.select(*carried, pointer, "value_type", "value_text")
 
 
-def file_specs(resolved: DataFrame, decrypt_keys: Sequence[str] = ("decrypt",)) -> DataFrame:
-    """Return one row per object in each workflow's setting ``file_specs``.
+def merge_spec_settings(workflows: DataFrame, layers: Sequence[str], environment: str) -> DataFrame:
+    """Merge as :func:`resolve_settings` does, but in the JVM and only as deep as file specs go.
+
+    Adds ``settings``, a map of variants, or else an ``error``.
+    """
+
+    def in_environment(document: Column) -> Column:
+        names = DEFAULT_SECTION, environment
+        sections = (F.coalesce(_object(document[name]), F.create_map()) for name in names)
+        return F.when(document.isNotNull(), reduce(_overlay, sections))
+
+    merged = reduce(_overlay, (bind(_document(layer), in_environment) for layer in layers))
+    error = F.when(F.isnull("settings"), "settings are unreadable")
+    return with_fields(workflows, F.struct(merged.alias("settings"))).withColumn("error", error)
+
+
+def file_specs(merged: DataFrame, decrypt_keys: Sequence[str] = ("decrypt",)) -> DataFrame:
+    """Return one row per object in the ``file_specs`` of :func:`merge_spec_settings`.
 
     A spec that lacks the key for its pattern, date format or a switch inherits the workflow's
     top-level setting; one that has the key keeps its value, even null. A switch is on only for
     JSON true.
     """
-    carried = columns_except(resolved, "settings", "error")
-
-    def own(key: str) -> Column:
-        return F.try_element_at("_own", F.lit(key))
+    carried = columns_except(merged, "settings", "error")
+    own, top_level = F.col("_own"), F.col("settings")
 
     def inherited(*keys: str) -> Column:
-        top_level = (F.try_element_at("_top_level", F.lit(key)) for key in keys)
-        return F.coalesce(*map(own, keys), *top_level)
+        return F.coalesce(*(level[key] for level in (own, top_level) for key in keys))
 
     def text(setting: Column) -> Column:
-        return F.when(setting["value_type"] == "string", setting["value_text"])
+        return F.when(F.schema_of_variant(setting) == "STRING", setting.cast("string"))
 
     def switch(*keys: str) -> Column:
-        return inherited(*keys).eqNullSafe(_value(F.lit("boolean"), F.lit("true")))
-
-    def is_in_a_spec(leaf: Column) -> Column:
-        depth = F.size(leaf["keys"]) + (leaf["value_type"] == "map").cast("int")
-        return (leaf["keys"][0] == "file_specs") & (depth > 2)
-
-    names = F.array_distinct(F.transform("_in_specs", lambda leaf: leaf["keys"][1]))
-    in_this_spec = F.filter("_in_specs", lambda leaf: leaf["keys"][1] == F.col("spec"))
-    specs = (
-        resolved.withColumn("_top_level", _entries(F.col("settings"), depth=0))
-        .withColumn("_in_specs", F.filter("settings", is_in_a_spec))
-        .withColumn("spec", F.explode(names))
-        .withColumn("_own", _entries(in_this_spec, depth=2))
-    )
-    fallback = _value(F.lit("string"), F.lit(FALLBACK_DATE_FORMAT))
+        return F.to_json(inherited(*keys)).eqNullSafe("true")
+
+    entries = F.explode(_object(top_level["file_specs"])).alias("spec", "_own")
+    specs = merged.select("*", entries).withColumn("_own", _object(own)).where(own.isNotNull())
+    fallback = F.lit(FALLBACK_DATE_FORMAT).cast("variant")
     return specs.select(
         *carried,
         "spec",
         text(inherited("search_expr")).alias("search_expr"),
-        text(own("unzipped_search_expr")).alias("unzipped_search_expr"),
-        text(own("directory_pattern")).alias("directory_pattern"),
+        text(own["unzipped_search_expr"]).alias("unzipped_search_expr"),
+        text(own["directory_pattern"]).alias("directory_pattern"),
         text(F.coalesce(inherited("output_date_format"), fallback)).alias("output_date_format"),
         switch("unzip").alias("unzip"),
         switch(*decrypt_keys).alias("decrypt"),
         switch("import").alias("do_import"),
-        text(own("config_path")).alias("config_path"),
+        text(own["config_path"]).alias("config_path"),
     )
 
 
@@ -124,7 +136,7 @@ def read_file_specs(
     documents = [(feed, text(base_file), text(path)) for feed, path in feed_files.items()]
     workflows = spark.createDataFrame(documents, "feed string, base string, own string")
     as_json = workflows.withColumns({layer: yaml_to_json(layer) for layer in ("base", "own")})
-    resolved = resolve_settings(as_json, ["base", "own"], environment).drop("base", "own")
+    resolved = merge_spec_settings(as_json, ["base", "own"], environment).drop("base", "own")
     resolved = stage(resolved, new_folder(spark, "specs"))
     if unreadable := resolved.dropna(subset="error").first():
         raise ValueError(f"feed {unreadable['feed']}: {unreadable['error']}")
@@ -132,17 +144,28 @@ def read_file_specs(
     return specs.withColumn("spec_id", F.xxhash64("feed", "spec"))
 
 
-def _entries(leaves_of_object: Column, depth: int) -> Column:
-    """Map each key of an object that lies ``depth`` keys deep to its value's type and text."""
+def _document(layer: str) -> Column:
+    """Parse a JSON object. Only the few that Spark refuses, as for a repeated key, go to Python."""
+
+    def parsed(text: Column) -> Column:
+        # On its own, a document could be followed by any text.
+        listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+        return bind(listed, lambda values: F.when(F.size(values) == 1, values[0]))
+
+    text, rewrite = as_column(layer), F.udf(without_repeated_keys, "string", useArrow=True)
+    return _object(F.coalesce(parsed(text), parsed(rewrite(F.when(parsed(text).isNull(), text)))))
+
 
-    def value(leaf: Column) -> Column:
-        itself = _value(leaf["value_type"], leaf["value_text"])
-        is_deeper = F.size(leaf["keys"]) > depth + 1
-        return F.when(is_deeper, _value(F.lit("map"), F.lit(None))).otherwise(itself)
+def _object(value: Column) -> Column:
+    """The entries of a variant that is an object; null for any other."""
+    return value.try_cast("map<string, variant>")
 
-    keys = F.transform(leaves_of_object, lambda leaf: F.get(leaf["keys"], depth))
-    return last_value_map(keys, F.transform(leaves_of_object, value))
 
+def _overlay(lower: Column, upper: Column, depth: int = _SPEC_DEPTH) -> Column:
+    def merged(_: Column, below: Column, above: Column) -> Column:
+        if depth == 1:
+            return F.coalesce(above, below)
+        both = F.to_variant_object(_overlay(_object(below), _object(above), depth - 1))
+        return F.coalesce(both, above, below)
 
-def _value(value_type: Column, value_text: Column) -> Column:
-    return F.struct(value_type.alias("value_type"), value_text.alias("value_text"))
+    return F.map_zip_with(lower, upper, merged)

@@ -9,7 +9,12 @@ from loadbay.functions.times import est_text, time_text
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.notices import render_fields, render_messages
 from loadbay.operators.schedule import high_watermarks, pending_windows, readiness
-from loadbay.operators.settings import file_specs, resolve_settings, setting_rows
+from loadbay.operators.settings import (
+    file_specs,
+    merge_spec_settings,
+    resolve_settings,
+    setting_rows,
+)
 from loadbay.plans.desk import DAILY_AT_NOON, read_table
 from loadbay.sinks.table import quarantine
 from loadbay.tasks import spread
@@ -99,12 +104,15 @@ TO_EST_SQL = """
 
 def layered_merge(spark: SparkSession, data_dir: str, environment: str = "PROD") -> DataFrame:
     """List the effective settings of every workflow in an environment."""
-    return setting_rows(_readable_settings(spark, data_dir, environment))
+    workflows = spread(read_table(spark, data_dir, "workflow_settings"))
+    return setting_rows(_readable(resolve_settings(workflows, SETTING_LAYERS, environment)))
 
 
 def resolve_file_specs(spark: SparkSession, data_dir: str, environment: str = "PROD") -> DataFrame:
     """List the file specs of every workflow in an environment, with inherited switches."""
-    return file_specs(_readable_settings(spark, data_dir, environment)).select(
+    workflows = spread(read_table(spark, data_dir, "workflow_settings"))
+    merged = merge_spec_settings(workflows, SETTING_LAYERS, environment)
+    return file_specs(_readable(merged)).select(
         "workflow_id",
         "spec",
         "search_expr",
@@ -132,11 +140,10 @@ def _workflow_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workflow_settings").select("workflow_id")
 
 
-def _readable_settings(spark: SparkSession, data_dir: str, environment: str) -> DataFrame:
+def _readable(resolved: DataFrame) -> DataFrame:
     """Resolve all settings once, and quarantine the workflows whose documents are unreadable."""
-    folder = new_folder(spark, "settings")
-    workflows = spread(read_table(spark, data_dir, "workflow_settings"))
-    resolved = stage(resolve_settings(workflows, SETTING_LAYERS, environment), folder)
+    folder = new_folder(resolved.sparkSession, "settings")
+    resolved = stage(resolved, folder)
     unreadable = resolved.dropna(subset="error").withColumnRenamed("error", "reason")
     quarantine(unreadable.drop("settings"), f"{folder}/quarantine")
     return resolved.select("workflow_id", "settings")

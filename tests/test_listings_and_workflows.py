@@ -13,7 +13,13 @@ from loadbay.operators.schedule import (
     pending_windows,
     readiness,
 )
-from loadbay.operators.settings import file_specs, resolve_settings, setting_rows, yaml_to_json
+from loadbay.operators.settings import (
+    file_specs,
+    merge_spec_settings,
+    resolve_settings,
+    setting_rows,
+    yaml_to_json,
+)
 from tests.helpers import bag, evaluate, frame, plan_of
 
 TICK = timedelta(microseconds=1)
@@ -212,9 +218,11 @@ class TestSettings:
             "no object": "text",
         }
         top = {"unzip": True, "import": True, "search_expr": "x", "directory_pattern": "d"}
-        resolved = self.resolve(
-            spark, ({"DEFAULT": top}, {"PROD": {"file_specs": specs}}), ({}, {})
-        )
+        base, own = json.dumps({"DEFAULT": top}), json.dumps({"PROD": {"file_specs": specs}})
+        documents = [('{"DEFAULT": 1, ' + base[1:], own), ("{}", "{}"), (base, f"{own} x")]
+        workflows = frame(spark, "base string, own string", documents)
+        resolved = merge_spec_settings(workflows, ["base", "own"], "PROD")
+        assert resolved.dropna(subset="error").count() == 1
         shown = [
             "spec",
             "search_expr",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.batches import whole_text
 
 _LANES = 8
+_DOCS_PER_DRAW = 50
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,13 @@ class SampleBound:
             raise ValueError(f"a sample of {self.docs} documents cannot hold every label")
         quota = self.docs // max(len(counts), 1)
 
-        # Thinning first keeps the window small, even for a label that most documents have.
-        lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53))
+        # Labels are thinned first, and a large quota is then filled by many small draws.
+        lot, draws = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)), max(quota // _DOCS_PER_DRAW, 1)
         sizes = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
         share = (2 * quota + 20) / sizes[F.col("label")] if counts else F.lit(0)
-        place = F.row_number().over(Window.partitionBy("label").orderBy(lot, "doc_id"))
+        place = F.row_number().over(Window.partitionBy("label", lot % draws).orderBy(lot, "doc_id"))
         chosen = labels.where(lot < share * 2**53).withColumn("place", place)
-        chosen = chosen.where(F.col("place") <= quota)
+        chosen = chosen.where(F.col("place") <= quota // draws)
 
         lane_bytes, size = self.text_bytes // _LANES, F.octet_length("text") + 1
         lane = Window.partitionBy(lot % _LANES).orderBy("place", "label", "text")

@@ -27,6 +27,8 @@ SAMPLE = SampleBound(docs=2000, text_bytes=8 * 2**20)
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _SNIPPETS_PER_STEP = 64
+# Of a word with more subwords, a snippet takes a random stretch.
+_SUBWORDS_PER_WORD = 128
 _CALIBRATION_SNIPPETS = 4000
 
 
@@ -158,9 +160,10 @@ class _Examples:
         lengths = np.minimum((longest ** chance.random(count)).astype(np.int64), available)
         starts = self.words.offsets[texts] + chance.integers(available - lengths + 1)
         codes = self.words.codes[spans(starts, lengths)]
-        sizes = self.offsets[codes + 1] - self.offsets[codes]
-        offsets = offsets_of(sizes)[offsets_of(lengths)]
-        return self.buckets[spans(self.offsets[codes], sizes)], offsets, self.labels[texts]
+        whole = self.offsets[codes + 1] - self.offsets[codes]
+        sizes = np.minimum(whole, _SUBWORDS_PER_WORD)
+        subwords = spans(self.offsets[codes] + chance.integers(whole - sizes + 1), sizes)
+        return self.buckets[subwords], offsets_of(sizes)[offsets_of(lengths)], self.labels[texts]
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

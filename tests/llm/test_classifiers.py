@@ -48,6 +48,7 @@ def identifier(spark):
         (n, " ".join(writer.words(40, syllables=SYLLABLES[to])), to) for n, to in enumerate(langs)
     ]
     rows += [(100, None, "aa"), (101, "kalo", None), (None, "kalo", "aa"), rows[0]]
+    rows.append((102, "жива" * 100_000, "cc"))
     return LanguageIdentifier.fit(frame(spark, LANGUAGES, rows))
 
 

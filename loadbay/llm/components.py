@@ -4,22 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.skew import skew_join
-from loadbay.workspace import stage_counting
+from loadbay.workspace import stage_observing
 
+_ROWS_PER_FILE = 200_000
 
-def connected_components(links: DataFrame, folder: str) -> DataFrame:
+
+def compact(rows: DataFrame, about: int | None) -> DataFrame:
+    """Keep a table of ``about`` so many rows from becoming one tiny file per shuffle partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if about is None else rows.coalesce(max(cores, about // _ROWS_PER_FILE))
+
+
+def connected_components(links: DataFrame, folder: str, about: int | None = None) -> DataFrame:
     """Return ``id`` and ``component_id`` for each node that can reach a smaller one.
 
     ``links`` has the integer columns ``left`` and ``right``; ``component_id`` is the smallest node
     in reach. In each step, every node takes its smallest neighbour as its parent, links to parents
     jump on to grandparents, and all other links move to the parents of their ends (after Liu and
     Tarjan, 2019). Links never multiply, and paths halve, until only stars are left. Each step is
-    written to ``folder``, so a lost executor costs only its own tasks.
+    written to ``folder``, so a lost executor costs only its own tasks. ``about`` is the rough
+    number of links, if it is known.
     """
     moved = links.select("left", "right", F.lit(True).alias("changed"))
     while True:
-        edges, changes = stage_counting(_distinct_edges(moved), folder, F.col("changed"))
-        if not changes:
+        edges = compact(_distinct_edges(moved), about)
+        edges, found = stage_observing(
+            edges, folder, size=F.count("*"), moves=F.count_if("changed")
+        )
+        about = found["size"]
+        if not found["moves"]:
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
         joined = skew_join(edges, parents, ["high"], "inner")

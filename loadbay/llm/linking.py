@@ -7,15 +7,18 @@ execution can split the partitions of hot keys.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.components import connected_components
+from loadbay.llm.components import compact, connected_components
 from loadbay.workspace import stage, stage_counting
 
+_FIRST_TRIES = 3
 _TILE_SIDE = 256
 _BROADCAST_IDS = 1_000_000
 
+_Keep = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_if_few(ids: DataFrame, folder: str) -> DataFrame:
     """Write a column of ids for a semi join, which spares the other side a shuffle if they are few.
@@ -33,11 +36,12 @@ class BucketLinker:
     ``likeness`` rates two sketches cheaply, and pairs below ``floor`` are not looked at again.
     ``similar`` decides exactly, on two contents.
 
-    First each item is compared with just one other: the most alike of the smallest items of its
-    buckets. That gathers a mass of near copies in linear time. Then each item is compared with
-    every other group that has a likely partner for it in some bucket, so no link that could matter
-    is lost. One link to a group is enough, which makes these semi joins; they are cut into tiles of
-    bounded size, however large a bucket or a group is.
+    First each item is compared with just three others: the most alike of the smallest items of its
+    buckets. That gathers a mass of near copies in linear time. What remains of a bucket are the
+    *outsiders* of its largest group. One that has a likely partner in that group is compared with
+    the group until a link is found, and those that have likely partners among themselves are
+    compared with each other. So no link that could matter is lost, and no pair is listed unless it
+    is a link. These comparisons are cut into tiles of bounded size, however large a group is.
     """
 
     likeness: Callable[[Column, Column], Column]
@@ -56,17 +60,21 @@ class BucketLinker:
         ``entries`` has ``id`` and ``bucket``, and ``sketches`` has ``id`` and ``sketch``.
         ``contents_of`` gets the ids that share a bucket, and returns their ``id`` and ``content``.
         """
-        buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+        leader = F.min("id").alias("leader")
+        buckets = entries.groupBy("bucket").agg(leader, F.count("*").alias("n"))
         shared = stage(buckets.where("n > 1").drop("n"), folder)
-        members = stage(entries.join(shared, "bucket"), folder)
-        contents = stage(contents_of(broadcast_if_few(members.select("id").distinct(), folder)), folder)
+        members, size = stage_counting(entries.join(shared, "bucket"), folder, F.lit(True))
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return stage(compact(rows, size), folder)
 
-        proposed = _attach(stage(self._likeliest_leaders(members, sketches), folder), contents)
-        first = connected_components(proposed.where(self._is_similar), folder)
-        suspects = stage(self._suspected_groups(_with_group(members, first), sketches, folder), folder)
-        items = contents.join(sketches, "id")
-        further = self._confirmed(suspects, items, first, folder)
-        return connected_components(first.union(further).toDF("left", "right"), folder)
+        involved = broadcast_if_few(compact(members.select("id").distinct(), size), folder)
+        contents = stage(contents_of(involved), folder)
+        proposed = _attach(keep(self._likeliest_leaders(members, sketches)), contents)
+        first = connected_components(proposed.where(self._is_similar), folder, size)
+        suspects = keep(self._suspects(_with_group(members, first), sketches, keep))
+        further = self._further_links(suspects, contents.join(sketches, "id"), first, folder)
+        return connected_components(first.union(further).toDF("left", "right"), folder, size)
 
     @property
     def _likeness(self) -> Column:
@@ -78,14 +86,16 @@ class BucketLinker:
 
     def _likeliest_leaders(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         offers = members.where("id != leader").select("id", "leader").distinct()
-        rated = _attach(offers.toDF("left", "right"), sketches).withColumn("likeness", self._likeness)
-        best = F.min_by("right", F.struct(-F.col("likeness"), "right")).alias("right")
-        return rated.where(F.col("likeness") >= self.floor).groupBy("left").agg(best)
+        rated = _attach(offers.toDF("left", "right"), sketches)
+        rated = rated.select("left", "right", self._likeness.alias("likeness"))
+        place = F.row_number().over(Window.partitionBy("left").orderBy(F.desc("likeness"), "right"))
+        ranked = rated.where(F.col("likeness") >= self.floor).withColumn("n", place)
+        return ranked.where(F.col("n") <= _FIRST_TRIES).drop("n")
 
-    def _suspected_groups(self, members: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
-        """Return ``id`` and ``group`` wherever an item has a likely partner in another group.
+    def _suspects(self, members: DataFrame, sketches: DataFrame, keep: _Keep) -> DataFrame:
+        """Return the outsiders that have a likely partner, once for each ``main`` group they meet.
 
-        The items of a bucket's largest group are not compared with each other.
+        ``near_main`` and ``near_others`` say where that partner is.
         """
         outside = F.col("size") - F.col("largest.count")
         mixed = (
@@ -96,31 +106,42 @@ class BucketLinker:
             .where(outside > 0)
             .select("bucket", F.col("largest.group").alias("main"), *_grid(outside, F.col("size")))
         )
-        placed = stage(members.join(stage(mixed, folder), "bucket").join(sketches, "id"), folder)
-        outsiders, main = placed.where("group != main"), placed.where("group = main")
-        askers, likely = _tiled(outsiders, "bucket", "left"), self._likeness >= self.floor
-        near_main = askers.join(_tiled(main, "bucket", "right"), _same_tile() & likely, "left_semi")
-        ordered = F.col("left_group") > F.col("right_group")
-        near_others = askers.join(_tiled(outsiders, "bucket", "right"), _same_tile() & ordered & likely)
-        found = near_main.select("left_id", "left_main").union(near_others.select("left_id", "right_group"))
-        return found.toDF("id", "group").distinct()
-
-    def _confirmed(
+        placed = keep(members.join(keep(mixed), "bucket").join(sketches, "id"))
+        outsiders = placed.where("group != main")
+        is_likely = (F.col("left_group") != F.col("right_group")) & (self._likeness >= self.floor)
+
+        def near(partners: DataFrame, is_main: bool) -> DataFrame:
+            found = _tiled_join(outsiders, partners, "bucket", is_likely, "left_semi")
+            return found.select("left_id", "left_group", "left_main", F.lit(is_main))
+
+        both = near(placed.where("group = main"), True).union(near(outsiders, False))
+        return (
+            both.toDF("id", "group", "main", "is_main")
+            .groupBy("id", "group", "main")
+            .agg(F.max("is_main").alias("near_main"), F.max(~F.col("is_main")).alias("near_others"))
+        )
+
+    def _further_links(
         self, suspects: DataFrame, items: DataFrame, groups: DataFrame, folder: str
     ) -> DataFrame:
-        """Keep the suspects that are similar to some item of their group."""
-        sizes = groups.groupBy(F.col("component_id").alias("group")).agg(F.count("*").alias("others"))
-        asked = suspects.groupBy("group").count().join(sizes, "group", "left").fillna(0)
-        grids = stage(asked.select("group", *_grid(F.col("count"), F.col("others") + 1)), folder)
-        followers = groups.toDF("id", "group").join(grids, "group")
-        targets = followers.unionByName(grids.withColumn("id", F.col("group")))
-        roles = suspects.join(grids, "group").withColumn("asks", F.lit(True))
-        roles = roles.unionByName(targets.withColumn("asks", F.lit(False)))
+        """Link suspects with the groups in which they really have a similar item."""
+        followers = groups.toDF("id", "main")
+        asking = suspects.groupBy("main").count()
+        sizes = followers.groupBy("main").agg(F.count("*").alias("size"))
+        sizes = asking.join(sizes, "main", "left")
+        grids = sizes.select("main", *_grid(F.col("count"), F.greatest("count", "size")))
+        grids = stage(grids, folder)
+        insiders = followers.join(grids, "main").unionByName(grids.withColumn("id", F.col("main")))
+        roles = suspects.join(grids, "main").unionByName(insiders, allowMissingColumns=True)
         placed = stage(roles.join(items, "id"), folder)
-        askers = _tiled(placed.where("asks"), "group", "left")
-        is_link = _same_tile() & (self._likeness >= self.floor) & self._is_similar
-        linked = askers.join(_tiled(placed.where("NOT asks"), "group", "right"), is_link, "left_semi")
-        return linked.select("left_id", "left_group")
+
+        is_link = (self._likeness >= self.floor) & self._is_similar
+        inside, others = placed.where(F.isnull("group")), placed.where("near_others")
+        to_main = _tiled_join(placed.where("near_main"), inside, "main", is_link, "left_semi")
+        in_order = F.col("left_group") > F.col("right_group")
+        among = _tiled_join(others, others, "main", in_order & is_link, "inner")
+        links = to_main.select("left_group", "left_main")
+        return links.union(among.select("left_group", "right_group"))
 
 
 def _grid(left_size: Column, right_size: Column) -> list[Column]:
@@ -129,17 +150,26 @@ def _grid(left_size: Column, right_size: Column) -> list[Column]:
     return [F.ceil(size / _TILE_SIDE).alias(name) for name, size in sizes.items()]
 
 
-def _tiled(items: DataFrame, key: str, side: str) -> DataFrame:
-    """Put each item into one part of its side, and send it to every part of the other side."""
-    other = "right" if side == "left" else "left"
-    parts = {side: F.pmod(F.xxhash64("id"), f"{side}_parts"), other: F.col("other_part")}
-    sent = items.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-    tile = F.struct(key, parts["left"].alias("row"), parts["right"].alias("column"))
-    return sent.select(tile.alias(f"{side}_tile"), *(F.col(n).alias(f"{side}_{n}") for n in items.columns))
+def _tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, how: str
+) -> DataFrame:
+    """Join on a key tile by tile, with the side in front of all column names.
+
+    Each item is put into one part of its own side, and sent to every part of the other.
+    """
 
+    def tiled(items: DataFrame, side: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("id"), f"{side}_parts")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        sent = items.select("*", own.alias("part"), every.alias("partner"))
+        return sent.toDF(*(f"{side}_{name}" for name in sent.columns))
 
-def _same_tile() -> Column:
-    return F.col("left_tile") == F.col("right_tile")
+    same_tile = f"""
+        left_{key} = right_{key} AND left_part = right_partner AND left_partner = right_part
+    """
+    return tiled(left, "left", "right").join(
+        tiled(right, "right", "left"), F.expr(same_tile) & condition, how
+    )
 
 
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:

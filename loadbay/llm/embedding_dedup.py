@@ -3,25 +3,28 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
-from math import acos, ceil, log, log2, pi, sqrt
+from math import acos, ceil, cos, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.columns import bind
 from loadbay.llm.batches import lists, run_bounds, scramble, unlist
-from loadbay.llm.components import connected_components
+from loadbay.llm.components import compact, connected_components
 from loadbay.workspace import new_folder, scratch_folder, stage
 
 _TILE_SIDE = 512
 _TILES_PER_BATCH = 256
+_VECTORS_AT_ONCE = 1024
 _SKETCH_BITS = 128
 # A pair is dropped unseen only if its sketches differ by this many standard errors too much.
 _SAFETY_MARGIN = 4.5
 
 Tile = dict[str, np.ndarray]
+_Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,8 @@ class HyperplaneHash:
         ``component_id`` is the smallest id that a chain of links reaches, and that vector is the
         one kept. Equal vectors are searched once. Buckets are first screened by 16-byte sketches,
         so a vector itself travels only to those in which it may have a link. Tasks return counts
-        and spanning trees, never pairs.
+        and spanning trees, never pairs, and the links within a tight mass of near copies are
+        counted without comparing its members.
 
         An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, is linked
         with nothing. So is a row without an id, which is kept. Vectors of different lengths are not
@@ -60,30 +64,26 @@ class HyperplaneHash:
         finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
         usable = finite & F.exists("embedding", lambda value: value != 0) & F.isnotnull("vec_id")
         vectors = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
+        count = vectors.count()
         with scratch_folder(spark, "hyperplanes") as folder:
-            distinct = (
-                vectors.dropna()
-                .groupBy("embedding")
-                .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return stage(compact(rows, count), folder)
+
+            hashed = stage(self._hashed(vectors.dropna(), *self.layout(count)), folder)
+            cores = self._cores(hashed, keep)
+            found = self._links_across_cores(hashed, cores, keep, folder)
+            found = keep(found.union(_links_within_cores(hashed, cores, keep)))
+            trees = found.select("id", "root").toDF("left", "right")
+            degrees = found.groupBy("row").agg(F.sum("links").alias("links"))
+            answers = hashed.join(degrees, "row", "left").join(
+                connected_components(trees, folder, count), "id", "left"
             )
-            hashed = self._hashed(distinct, *self.layout(vectors.count()))
-            hashed = stage(hashed.withColumn("row", F.xxhash64("id", "embedding")), folder)
-            entries = hashed.select("row", "sketch", F.explode("buckets").alias("bucket"))
-            suspects = _map_tiles(entries, self._screen, ["bucket", "row"], folder).distinct()
-            # Rows are told apart by a hash, which a vector from another bucket might have too.
-            suspects = suspects.join(hashed.drop("sketch"), "row")
-            suspects = stage(suspects.where(F.array_contains("buckets", F.col("bucket"))), folder)
-            found = _map_tiles(suspects, self._verify, ["id", "row", "links", "root"], folder)
-            found = stage(found, folder)
-
-            groups = connected_components(found.select("id", "root").toDF("left", "right"), folder)
-            degrees = found.groupBy("id", "row").agg(F.sum("links").alias("links"))
-            answers = hashed.join(degrees, ["id", "row"], "left").join(groups, "id", "left")
+            answered = vectors.join(answers, "embedding", "left").fillna({"links": 0, "copies": 1})
             component = F.coalesce("component_id", "id", "vec_id")
-            n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-            result = vectors.join(answers, "embedding", "left").select(
+            result = answered.select(
                 "vec_id",
-                n_links.alias("n_links"),
+                (F.col("links") + F.col("copies") - 1).alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("vec_id")).alias("kept"),
             )
@@ -101,7 +101,10 @@ class HyperplaneHash:
         return acos(self.threshold) / pi
 
     def _hashed(self, vectors: DataFrame, tables: int, planes: int) -> DataFrame:
-        """Add each vector's ``buckets``, one per table, and a ``sketch`` of further signs."""
+        """Return each distinct ``embedding`` with its ``buckets`` and a ``sketch`` of more signs.
+
+        It also has a ``row`` number, its number of ``copies``, and the smallest ``id`` of those.
+        """
 
         def sign(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
             chance = np.random.default_rng([self.seed, length])
@@ -119,21 +122,65 @@ class HyperplaneHash:
             for batch in batches:
                 lengths = pc.list_value_length(batch["embedding"])
                 for length in lengths.unique().to_pylist():
-                    yield sign(batch.filter(pc.equal(lengths, length)), length)
+                    alike = batch.filter(pc.equal(lengths, length))
+                    for start in range(0, len(alike), _VECTORS_AT_ONCE):
+                        yield sign(alike.slice(start, _VECTORS_AT_ONCE), length)
 
         added = dict.fromkeys(["buckets", "sketch"], F.lit(None).cast("array<bigint>"))
-        return vectors.mapInArrow(run, vectors.withColumns(added).schema)
+        totals = F.min("vec_id").alias("id"), F.count("*").alias("copies")
+        distinct = vectors.groupBy("embedding").agg(*totals)
+        signed = distinct.mapInArrow(run, distinct.withColumns(added).schema)
+        return signed.withColumn("row", F.monotonically_increasing_id())
+
+    def _cores(self, hashed: DataFrame, keep: _Keep) -> DataFrame:
+        """Return ``row`` and ``core`` for the vectors close to the first one of a crowded bucket.
+
+        They are within half the threshold's angle of it, and so are all linked with each other.
+        """
+        entries = hashed.select("row", "sketch", F.explode("buckets").alias("bucket"))
+        sketch = [F.col("sketch")[word] for word in range(_SKETCH_BITS // 64)]
+        of_first = (F.min_by(word, "row").alias(f"word{n}") for n, word in enumerate(sketch))
+        crowded = entries.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("row").alias("core"), *of_first
+        )
+        flips = sum(
+            F.bit_count(word.bitwiseXOR(F.col(f"word{n}"))) for n, word in enumerate(sketch)
+        )
+        offers = (
+            entries.join(keep(crowded.where(F.col("n") > _TILE_SIDE)), "bucket")
+            .where(flips <= _SKETCH_BITS * self._flip_chance)
+            .groupBy("row")
+            .agg(F.min("core").alias("core"))
+        )
+        points = hashed.select("row", "embedding")
+        offers = keep(offers).join(points, "row").join(points.toDF("core", "centre"), "core")
+        is_close = _cosine("embedding", "centre") > cos(acos(self.threshold) / 2) + 1e-9
+        return keep(offers.where(is_close).select("row", "core"))
+
+    def _links_across_cores(
+        self, hashed: DataFrame, cores: DataFrame, keep: _Keep, folder: str
+    ) -> DataFrame:
+        """Search all buckets; return ``id``, ``row``, a ``root`` in reach, and ``links`` found."""
+        # A vector outside all cores gets a negative number of its own.
+        core = F.coalesce("core", -1 - F.col("row"))
+        hashed = hashed.join(cores, "row", "left").withColumn("core", core)
+        entries = hashed.select("row", "core", "sketch", F.explode("buckets").alias("bucket"))
+        suspects = _map_tiles(entries, self._screen, ["bucket", "row"], keep).distinct()
+        suspects = stage(suspects.join(hashed.drop("sketch"), "row"), folder)
+        found = _map_tiles(suspects, self._verify, ["id", "row", "links", "root"], keep)
+        return found.groupBy("id", "row", "root").agg(F.sum("links").alias("links"))
 
     def _screen(self, tile: Tile, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Return the entries whose sketch is close to that of another."""
         flips = _SKETCH_BITS * self._flip_chance
         allowed = flips + _SAFETY_MARGIN * sqrt(flips * (1 - self._flip_chance)) + 1
-        distances = sum(np.bitwise_count(word[:, None] ^ word) for word in tile["sketch"].T.view("u8"))
+        words = tile["sketch"].T.view(np.uint64)
+        distances = sum(np.bitwise_count(word[:, None] ^ word) for word in words)
         close = (pairs & (distances <= int(allowed))).any(1)
         return tile["bucket"][close], tile["row"][close]
 
     def _verify(self, tile: Tile, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return for each linked vector how many links it has here, and the smallest id in reach."""
+        """Return each linked vector with its number of links here, and the least id in reach."""
         unit = _unit(tile["embedding"])
         left, right = np.nonzero(np.triu(pairs & (unit @ unit.T >= self.threshold)))
         # A link counts only in the first table that has it.
@@ -150,6 +197,13 @@ class HyperplaneHash:
         return tuple(values[links > 0] for values in (tile["id"], tile["row"], links, roots))
 
 
+def _links_within_cores(hashed: DataFrame, cores: DataFrame, keep: _Keep) -> DataFrame:
+    members = hashed.select("id", "row", "copies").join(cores, "row")
+    totals = members.groupBy("core").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
+    others = F.col("size") - F.col("copies")
+    return members.join(keep(totals), "core").select("id", "row", "root", others)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1, in two steps so that no square overflows or vanishes."""
     vectors = vectors.astype(np.float64)
@@ -157,38 +211,67 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _cosine(left: str, right: str) -> Column:
+    def scaled(vector: str) -> Column:
+        largest = F.array_max(F.transform(vector, lambda value: F.abs(value).cast("double")))
+        return bind(largest, lambda scale: F.transform(vector, lambda value: value / scale))
+
+    def dot(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+    a, b = scaled(left), scaled(right)
+    return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
+
+
 def _map_tiles(
     entries: DataFrame,
     function: Callable[[Tile, np.ndarray], tuple[np.ndarray, ...]],
     names: list[str],
-    folder: str,
+    keep: _Keep,
 ) -> DataFrame:
-    """Let ``function`` see each two entries of a bucket once, and return its integer columns.
+    """Show ``function`` each two entries of a bucket once, unless they have the same ``core``.
 
     A crowded bucket is dealt into blocks, and each two blocks form a tile that any task may take.
-    The function gets the columns of a tile, and a matrix that marks the pairs which are its own.
+    Its largest core has blocks of its own, with no tiles between them. The function gets the
+    columns of a tile and a matrix that marks the tile's pairs, and returns integer columns.
     """
-    blocks = F.ceil(F.count("*") / _TILE_SIDE).alias("blocks")
-    crowded = stage(entries.groupBy("bucket").agg(blocks).where("blocks > 1"), folder)
+    crowded = (
+        entries.groupBy("bucket", F.when(F.col("core") >= 0, F.col("core")).alias("main"))
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max(F.when(F.isnotnull("main"), F.struct("count", "main"))).alias("largest"),
+        )
+        .where(F.col("size") > _TILE_SIDE)
+        .select("bucket", "size", "largest.*")
+    )
+    inner = F.ceil(F.coalesce("count", F.lit(0)) / _TILE_SIDE)
+    outer = F.ceil((F.coalesce("size", F.lit(1)) - F.coalesce("count", F.lit(0))) / _TILE_SIDE)
+    is_inner, lot = F.col("core") == F.col("main"), F.xxhash64("row")
     tiled = (
-        entries.join(crowded, "bucket", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod("row", "blocks"))
+        entries.join(keep(crowded), "bucket", "left")
+        .where(outer > 0)
+        .withColumn(
+            "block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        )
+        .withColumn("blocks", F.when(is_inner, outer).otherwise(outer + inner))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*entries.columns, "block", "low", "high")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
     )
 
     def own_pairs(tile: Tile) -> np.ndarray:
-        sides = tile["block"] if tile["low"][0] < tile["high"][0] else np.arange(len(tile["block"]))
-        return sides[:, None] != sides
+        apart, block = tile["core"][:, None] != tile["core"], tile["block"]
+        return apart if tile["low"][0] == tile["high"][0] else apart & (block[:, None] != block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (function(tile, own_pairs(tile)) for tile in _tiles(batches))
         for chunk in batched(results, _TILES_PER_BATCH):
-            yield pa.record_batch([np.concatenate(part, dtype=np.int64) for part in zip(*chunk)], names)
+            columns = [np.concatenate(parts, dtype=np.int64) for parts in zip(*chunk)]
+            yield pa.record_batch(columns, names)
 
     return tiled.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
 

@@ -24,7 +24,7 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_and_groups_equal_brute_force_when_a_third_are_near_copies(spark, monkeypatch):
+def test_links_and_groups_equal_brute_force_when_most_are_near_copies(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_TILE_SIDE", 32)
     chance = np.random.default_rng(1)
     lone = unit(chance.normal(size=(100, 24)))
@@ -32,7 +32,8 @@ def test_links_and_groups_equal_brute_force_when_a_third_are_near_copies(spark,
     for _ in range(4):
         chain.append(turned(chain[-1], 0.92, chance))
     crowd = turned(np.repeat(lone[5:6], 80, axis=0), 0.955, chance)
-    parts = [lone, *chain[1:], crowd, crowd[:3], turned(lone[10:40], 0.899, chance)]
+    mass = turned(np.repeat(lone[5:7], 90, axis=0), 0.987, chance)
+    parts = [lone, *chain[1:], crowd, mass, mass[:3], turned(lone[10:40], 0.899, chance)]
     vectors = chance.permutation(np.vstack(parts)).astype(np.float32)
 
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.9
@@ -43,6 +44,20 @@ def test_links_and_groups_equal_brute_force_when_a_third_are_near_copies(spark,
     assert bag(found) == bag((n, linked[n].sum() - 1, low, n == low) for n, low in groups.items())
 
 
+def test_a_tight_mass_is_counted_without_comparing_its_members(spark, monkeypatch):
+    chance, compared = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    mass = turned(np.repeat(unit(chance.normal(size=(1, 32))), 4000, axis=0), 0.99999, chance)
+
+    def counting_screen(self, tile, pairs, screen=HyperplaneHash._screen):
+        compared.add(int(pairs.sum()))
+        return screen(self, tile, pairs)
+
+    monkeypatch.setattr(HyperplaneHash, "_screen", counting_screen)
+    found = HyperplaneHash().near_duplicates(vectors_of(spark, [*enumerate(mass.tolist())]))
+    assert bag(found, "n_links", "component_id") == {(3999, 0): 4000}
+    assert compared.value == 0
+
+
 def test_recall_just_above_the_threshold(spark):
     chance = np.random.default_rng(2)
     originals = unit(chance.normal(size=(1500, 64)))

@@ -7,7 +7,7 @@ other steps work on integers.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import bind, exact
+from loadbay.functions.columns import bind, exact, with_fields
 from loadbay.llm.suffix_array import suffix_array
 from loadbay.workspace import new_folder, scratch_folder, stage
 
@@ -39,23 +39,25 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     )
     names = [name for name in docs.columns if name.lower() != "n_lines_removed"]
     rows = docs.select(*_text_key(), F.struct(*exact(names)).alias("row"))
-    text, starts = F.col("row.text"), F.col("cuts.first_line")
-    resumes = F.array_prepend("cuts.after", 0)
+    text, cuts_of_text = F.col("row.text"), F.col("cuts")
 
-    def lines_between_cuts(lines: Column) -> Column:
-        def kept(start: Column, stop: Column) -> Column:
+    def rewrite(lines: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
             return F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0)))
 
-        return F.flatten(F.zip_with(resumes, F.array_append(starts, F.size(lines)), kept))
+        def describe(kept: Column) -> Column:
+            removed = F.size(lines) - F.size(kept)
+            return F.struct(F.array_join(kept, "\n").alias("new_text"), removed.alias("removed"))
 
-    rewritten = F.array_join(bind(F.split(text, "\n"), lines_between_cuts), "\n")
-    new_text = F.when(F.col("cuts").isNull(), text).otherwise(rewritten)
-    newly_cut = F.transform(
-        "cuts", lambda cut, n: cut.after - F.greatest(cut.first_line, resumes[n])
+        starts = F.array_prepend(cuts_of_text.after, 0)
+        stops = F.array_append(cuts_of_text.first_line, F.size(lines))
+        return bind(F.flatten(F.zip_with(starts, stops, between)), describe)
+
+    rewritten = F.when(cuts_of_text.isNotNull(), bind(F.split(text, "\n"), rewrite))
+    cleaned = with_fields(rows.join(cuts, _TEXT_KEY, "left"), rewritten).select(
+        F.col("row").withField("text", F.coalesce("new_text", text)).alias("row"),
+        F.coalesce("removed", F.lit(0)).alias("n_lines_removed"),
     )
-    removed = F.coalesce(F.aggregate(newly_cut, F.lit(0), lambda total, n: total + n), F.lit(0))
-    new_row = F.col("row").withField("text", new_text).alias("row")
-    cleaned = rows.join(cuts, _TEXT_KEY, "left").select(new_row, removed.alias("n_lines_removed"))
     return cleaned.select("row.*", "n_lines_removed")
 
 

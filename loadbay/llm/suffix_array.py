@@ -34,15 +34,16 @@ def _rank_by_doubling(sequences: DataFrame, folder: str, depth: int) -> DataFram
     """
     along = Window.partitionBy("sequence")
     prefixes = F.transform("symbols", lambda _, offset: F.slice("symbols", offset + 1, depth))
-    suffixes = sequences.select(
+    # Measured only after the explosion, a sequence would be copied into the row of every suffix.
+    suffixes = sequences.withColumn("length", F.size("symbols")).select(
         "sequence",
-        F.size("symbols").alias("length"),
+        "length",
         F.posexplode(prefixes).alias("offset", "key"),
         F.array().cast("array<bigint>").alias("ranks"),
         F.lit(0).alias("depth"),
         F.lit(True).alias("tied"),
-    ).withColumn("head", F.col("key")[0])
-    placed = []
+    )
+    suffixes, placed = suffixes.withColumn("head", F.col("key")[0]), []
     while True:
         # Only distinct keys are sorted, so no key is hot. Ranks need order, but may have gaps.
         keys = suffixes.groupBy("key").count().repartitionByRange("key").sortWithinPartitions("key")

@@ -1,7 +1,7 @@
 """The drop-folder workflow: select, route, unzip, decrypt, land by date and import.
 
 *Entries* are what appeared in the feeds' folders: ``file_id``, ``feed``, ``file_name``,
-``entry_type``, ``modified_at`` and ``content``.
+``entry_type``, ``modified_at``, and ``content`` or ``content_path``.
 
 Bytes are never shuffled. The task that unpacks a file writes it aside, winners are picked from the
 descriptions alone, and their files are then renamed into place.
@@ -33,7 +33,7 @@ from loadbay.operators.unpack import unpack
 from loadbay.sinks.files import quarantine_stored, write_files
 from loadbay.sinks.table import Table
 from loadbay.sources import files as file_sources
-from loadbay.sources.files import CONTENT, fetch_files, fetch_small_files, list_feeds
+from loadbay.sources.files import CONTENT, NO_CONTENT, fetch_files, list_feeds, share_out
 from loadbay.sources.records import Layout, file_records, parse_files
 from loadbay.sources.stored_text import StoredText, is_splittable
 from loadbay.sources.text_layouts import Delimited
@@ -154,8 +154,8 @@ class DropFolder:
                     "tie_break": F.col("file_name"),
                 }
             )
-            fetched = fetch_small_files(taken_entries(entries, self.specs))
-            return self.run(fetched, min(after.values()), until, feeds=list(folders))
+            taken = taken_entries(entries, self.specs).withColumnRenamed("path", "content_path")
+            return self.run(share_out(taken), min(after.values()), until, feeds=list(folders))
 
     def run_window(self, entries: DataFrame, execution_date: datetime) -> DataFrame:
         """Do the scheduled run whose window opens at ``execution_date``; see :meth:`run`."""
@@ -250,7 +250,8 @@ class DropFolder:
             own_name = F.concat_ws("_", *_DELIVERY, "member_no")
             items = write_files(unpacked, incoming, own_name, scratch)
 
-            errors = items.dropna(subset="error")
+            has_gone = F.when(F.col("is_object") & F.isnull("path"), NO_CONTENT)
+            errors = items.withColumn("error", F.coalesce("error", has_gone)).dropna(subset="error")
             failures = errors.groupBy(_DELIVERY).agg(F.min("error").alias("error"))
             results = skew_join(items.where("is_object"), failures, _DELIVERY, "left_anti")
             place = ["folder", "file_id", "name"] if on_arrival else ["folder", "name"]
@@ -309,7 +310,7 @@ class DropFolder:
                 yield path, None
 
         inputs, carried = ["path", "object_key", "holds_key"], columns_except(winners, "path")
-        return flat_map(winners, move, inputs, "path string, error string", carried)
+        return flat_map(share_out(winners), move, inputs, "path string, error string", carried)
 
     @property
     def _is_large_import(self) -> Column:
@@ -325,7 +326,7 @@ class DropFolder:
             records = file_records(parsed, self.layout, self.columns)
             if work.has_large_imports:
                 large = work.landed.where(self._is_large_import)
-                stored = StoredText.judge(large, self.layout, work.scratch)
+                stored = StoredText.check(large, self.layout, work.scratch)
                 verdicts = verdicts.unionByName(stored.verdicts())
                 records = records.unionByName(stored.records(self.columns))
             yield _Import(verdicts, records)

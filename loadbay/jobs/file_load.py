@@ -98,7 +98,7 @@ class FileLoader:
         steps = with_templated_steps([], self.steps, run_values or {})
         file = spark.range(1, numPartitions=1).select(path, base_name(path)).toDF(*_STORED_FILE)
         with scratch_folder(spark, "file-parts") as scratch:
-            stored = StoredText.judge(file, self.layout, scratch, self.header)
+            stored = StoredText.check(file, self.layout, scratch, self.header)
             totals = self._tally(stored.verdicts(), mode)
             if totals.rejected:
                 rejected = stored.verdicts().select(*_STORED_FILE, F.col("error").alias("reason"))

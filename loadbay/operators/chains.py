@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import as_column
 from loadbay.operators.skew import narrow_to_keys, skew_join
-from loadbay.workspace import new_folder, stage_counting
+from loadbay.workspace import new_folder, scratch_folder, stage, stage_counting
 
 
 def follow_chains(links: DataFrame, key: str, successor: str) -> DataFrame:
@@ -19,7 +19,13 @@ def follow_chains(links: DataFrame, key: str, successor: str) -> DataFrame:
     distance covered: a chain of a million keys takes twenty passes. Any walk that can end has a
     key on its way that ends in the next pass, so a pass without progress leaves only loops.
     """
-    folder = new_folder(links.sparkSession, "chains")
+    with scratch_folder(links.sparkSession, "walks") as scratch:
+        return stage(
+            _walk(links, key, successor, scratch), new_folder(links.sparkSession, "chains")
+        )
+
+
+def _walk(links: DataFrame, key: str, successor: str, folder: str) -> DataFrame:
     is_open = F.col("outcome").isNull()
     start, following = as_column(key), as_column(successor)
     first_hop = links.select(

@@ -36,7 +36,7 @@ from loadbay.sinks.table import Table
 from loadbay.sources.records import HeaderRule
 from loadbay.streaming import jobs
 from loadbay.streaming.sources import replay
-from loadbay.workspace import new_folder
+from loadbay.workspace import new_folder, scratch_folder
 
 RESTARTS = (datetime(2020, 4, 20, 12), datetime(2020, 5, 10, 12))
 
@@ -149,6 +149,6 @@ STREAM_NEW_NAMES_SQL = """
 
 
 def _replay(rows: DataFrame, arrival: str, start_job: Callable[..., StreamingQuery]) -> None:
-    folder = new_folder(rows.sparkSession, "replay")
-    progress = jobs.Progress(f"{folder}/checkpoint")
-    replay(rows, arrival, RESTARTS, f"{folder}/inbox", partial(start_job, progress=progress))
+    progress = jobs.Progress(new_folder(rows.sparkSession, "progress"))
+    with scratch_folder(rows.sparkSession, "inbox") as inbox:
+        replay(rows, arrival, RESTARTS, inbox, partial(start_job, progress=progress))

@@ -15,7 +15,7 @@ from loadbay.formats.zips import DamagedArchive, file_entries, read_members
 from loadbay.functions.columns import columns_except
 from loadbay.functions.crypto import require_sealable
 from loadbay.sources import files as file_sources
-from loadbay.sources.files import CONTENT, sha256_of, share_out, with_content_columns
+from loadbay.sources.files import CONTENT, NO_CONTENT, sha256_of, share_out, with_content_columns
 from loadbay.tasks import flat_map, task_count
 from loadbay.workspace import qualify
 
@@ -52,6 +52,9 @@ def with_members(
         return None, path
 
     def open_one(unzip: bool, is_sealed: bool, content: bytes | None, path: str) -> Iterator[tuple]:
+        if content is None and not storage.exists(path):
+            yield 0, None, None, None, 0, False, NO_CONTENT
+            return
         with storage.open_file(path) if content is None else io.BytesIO(content) as stream:
             if not unzip:
                 yield 0, None, *place(stream, storage.size_of(path), is_sealed), 0, False, None
@@ -80,7 +83,7 @@ def with_members(
             "member_no": F.lit(0),
             "member_count": F.lit(0),
             "paths_clash": F.lit(False),
-            "error": F.when(~has_content, "there is no content"),
+            "error": F.when(~has_content, NO_CONTENT),
         }
     )
     return opened.unionByName(unopened, allowMissingColumns=True)

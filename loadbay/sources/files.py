@@ -19,6 +19,7 @@ from loadbay.workspace import new_folder, qualify, stage_counting
 
 INLINE_BYTES = 64 * 2**20
 CONTENT = ("content", "content_path")
+NO_CONTENT = "there is no content"
 
 _ENTRY_FIELDS = """
     file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz, path string
@@ -78,13 +79,6 @@ def with_content_columns(files: DataFrame) -> DataFrame:
     return files.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
-def fetch_small_files(manifest: DataFrame) -> DataFrame:
-    """Replace ``path`` and ``size_bytes`` by ``content``, or by a large file's ``content_path``."""
-    is_large, path = F.col("size_bytes") > INLINE_BYTES, F.col("path")
-    parted = {"content_path": F.when(is_large, path), "path": F.when(~is_large, path)}
-    return fetch_files(manifest.withColumns(parted)).drop("path", "size_bytes")
-
-
 def share_out(files: DataFrame) -> DataFrame:
     """Spread rows over all tasks: each stands for a file, which costs more than its size shows."""
     return files.repartition(task_count(files.sparkSession))
@@ -96,9 +90,9 @@ def fetch_files(manifest: DataFrame) -> DataFrame:
     Filter the manifest first, so that only the wanted files are fetched.
     """
 
-    def fetch(path: str | None) -> Iterator[tuple]:
+    def fetch(path: str) -> Iterator[tuple]:
         try:
-            yield (path and storage.read_bytes(path),)
+            yield (storage.read_bytes(path),)
         except FileNotFoundError:
             yield (None,)
 

@@ -30,14 +30,14 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class StoredText:
-    """Files that have been cut into parts and judged. Use :meth:`judge` to get one."""
+    """Files that have been cut into parts and judged. Use :meth:`check` to get one."""
 
     layout: TextLayout
     file_columns: Sequence[str]
     parts: DataFrame
 
     @classmethod
-    def judge(
+    def check(
         cls,
         files: DataFrame,
         layout: TextLayout,

@@ -38,7 +38,7 @@ def test_any_cut_into_parts_gives_the_same_records_and_verdicts(spark, tmp_path,
 
     rows = frame(spark, "path string, content binary", files.items())
     whole = parse_files(rows, layout)
-    stored = StoredText.judge(rows.select("path"), layout, f"{tmp_path}/work", part_bytes=4)
+    stored = StoredText.check(rows.select("path"), layout, f"{tmp_path}/work", part_bytes=4)
     verdict = ["path", "if(error IS NULL, record_count, NULL)"]
     assert bag(stored.verdicts().selectExpr(verdict)) == bag(whole.selectExpr(verdict))
     records = bag(stored.records(["a", "b"]))

@@ -27,7 +27,7 @@ from loadbay.llm.batches import map_texts, offsets_of, per_worker, run_bounds, s
 from loadbay.llm.tokenizer import Encoder, read_tokenizer
 
 _REMEMBERED_PAIRS = 2**18
-_REMEMBERED_PIECES = 2**17
+_REMEMBERED_PIECES = 2**15
 _IDS_PER_BATCH = 2**19
 
 # The last letter of a word is a symbol of its own. It is spelt this many code points higher, in a

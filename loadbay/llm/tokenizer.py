@@ -16,7 +16,7 @@ from loadbay.llm.batches import Words, lists, offsets_of, spans
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 _TEXTS_PER_CALL = 500
 
 # Letters that normalizing only lowers, and then ASCII punctuation: always two separate pieces.
@@ -46,7 +46,7 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
 class Encoder(ABC):
     """Encodes whole texts, without added start or end tokens, truncation or padding.
 
-    If the tokenizer encodes each word on its own, the ids of about a million words are remembered,
+    If the tokenizer encodes each word on its own, the ids of some 600,000 words are remembered,
     and only new words are encoded. The result is the same either way.
     """
 
@@ -75,7 +75,9 @@ class Encoder(ABC):
         """Return the ids of each word. ``Word,`` is put together from ``word`` and ``,``."""
         known = self._known
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
+            # Frequent words turn up early, so the half that came last is the one to forget.
+            for _ in range(len(known) - _REMEMBERED_WORDS // 2):
+                known.popitem()
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(known.get, words))
         new = {n: _letters_and_marks(words[n]) for n, ids in enumerate(packed) if ids is None}

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loadbay.llm import bpe, queries
+from loadbay.llm import bpe, queries, tokenizer
 from loadbay.llm.tokenizer import LibraryEncoder, read_tokenizer
 from tests.helpers import all_texts, bag, frame, plan_of
 from tests.llm.corpora import docs_of, odd_rows, tokenizer_file
@@ -81,6 +81,13 @@ def test_every_token_of_the_vocabulary_is_encoded_like_the_library_does():
     assert encoder.encode(pa.array(words)).to_pylist() == expected
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 4)
+    for text in ("One, two, three!", "four Two one", "three; five.", "One, two, three!"):
+        for encoder in tools(FILES[0])[1]:
+            assert encoder.encode(pa.array([text]))[0].as_py() == library_round_trip(text)[0]
+
+
 def test_a_huge_word_takes_no_quadratic_time():
     word, encoder = "ab" * 50_000 + "a" * 100_001, tools(FILES[0])[1][0]
     began = time.process_time()

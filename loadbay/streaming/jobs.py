@@ -6,6 +6,7 @@ has a watermark: however late a row is, it counts.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +98,8 @@ def start_window_totals(
     totals = window_totals(rows, schedule, time, group_by, [F.count("*").alias("row_count"), *sums])
 
     def merge(changed: DataFrame, _: int) -> None:
-        with cached(changed):
+        # A merge reads its source twice only to find the partitions that it touches.
+        with cached(changed) if target.partition_by else nullcontext():
             upsert(changed, target, ["window_start", *group_by], "row_count")
 
     return progress.start(totals, merge, mode="update")

@@ -47,6 +47,7 @@ def map_texts(
             *kept, texts = batch.columns
             results = [_to_arrow(*field) for field in zip(function(texts), types, strict=True)]
             yield pa.record_batch(kept + results, names=names)
+        release_memory()
 
     return source.mapInArrow(run, schema)
 
@@ -59,6 +60,13 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizers library allocate where this pool does.
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """Return a function that gives tasks ``build(*arguments)``, built once per Python worker.
 

@@ -21,9 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from loadbay.functions.columns import exact
-from loadbay.llm.batches import map_texts, offsets_of, per_worker, run_bounds, spans
+from loadbay.llm.batches import map_texts, offsets_of, per_worker, release_memory, run_bounds, spans
 from loadbay.llm.tokenizer import Encoder, read_tokenizer
 
 _REMEMBERED_PAIRS = 2**18
@@ -60,6 +61,7 @@ def decode(rows: DataFrame, tokenizer_path: str | os.PathLike | None = None) ->
             for start, stop in pairwise(run_bounds(ends // _IDS_PER_BATCH)):
                 part = batch.slice(start, stop - start)
                 yield part.append_column("text", table().decode(part["ids"]))
+        release_memory()
 
     return source.mapInArrow(run, StructType([*source.schema, StructField("text", StringType())]))
 
@@ -150,16 +152,18 @@ class BacktrackingEncoder(Encoder):
     """
 
     def __init__(self, definition: str):
-        super().__init__(definition)
         settings = json.loads(definition)
+        super().__init__(settings)
         model, added = settings["model"], settings["added_tokens"]
         _require_plain_bpe(model, added)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._encode_piece = lru_cache(_REMEMBERED_PIECES)(self._merges.encode)
-        normalizer = self.tokenizer.normalizer
-        self._normalize = normalizer.normalize_str if normalizer else str
-        self._cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # Without its model, the library holds no second copy of the vocabulary and the merges.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(settings | no_model))
+        self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
+        self._cut = steps.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

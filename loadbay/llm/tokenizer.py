@@ -5,18 +5,21 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadbay.llm.batches import Words, lists, offsets_of, spans
+from loadbay.llm.batches import Words, lists, unlist
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32 * 2**20
 _TEXTS_PER_CALL = 500
 
 # Letters that normalizing only lowers, and then ASCII punctuation: always two separate pieces.
@@ -43,6 +46,40 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
+class WordMemory:
+    """The ids of the words seen so far, bounded in number and in bytes.
+
+    They lie in two Arrow arrays, which take a fraction of the room of Python strings in a dict.
+    """
+
+    def __init__(self):
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """Return the ids of distinct words. ``encode`` gets the new ones, and may recall others."""
+        found, held = pc.index_in(self._words, words), len(self._words)
+        known_at, known_ids = found.drop_null().to_numpy(), self._ids.filter(found.is_valid())
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new = words.take(new_at)
+        new_ids = encode(new)
+        still_new = pc.invert(pc.is_in(new, self._words[held:]))
+        self._words = pa.concat_arrays([self._words, new.filter(still_new)])
+        self._ids = pa.concat_arrays([self._ids, new_ids.filter(still_new)])
+        order = np.argsort(np.concatenate([known_at, new_at]))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
+
+    def trim(self) -> None:
+        """Get back within the bounds."""
+        while (
+            len(self._words) > _REMEMBERED_WORDS
+            or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES
+        ):
+            # Frequent words turn up early, so the half that came last is the one to forget.
+            first_half = np.arange(len(self._words) // 2)
+            self._words, self._ids = self._words.take(first_half), self._ids.take(first_half)
+
+
 class Encoder(ABC):
     """Encodes whole texts, without added start or end tokens, truncation or padding.
 
@@ -50,46 +87,40 @@ class Encoder(ABC):
     and only new words are encoded. The result is the same either way.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
-        self.by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+    def __init__(self, settings: dict):
+        self.by_word = _encodes_words_alone(settings)
+        self._known = WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each of some texts, of which none may be null."""
         if not self.by_word:
-            return lists(*_unpacked(self._packed(texts.to_pylist())))
+            return self._encode_whole(texts)
         words = Words.of(texts)
-        ids, offsets = _unpacked(self._recall(words.vocabulary))
-        lengths = np.diff(offsets)[words.codes]
-        return lists(ids[spans(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets])
+        found = self._known.recall(words.vocabulary.cast(pa.string()), self._encode_in_parts)
+        self._known.trim()
+        ids, offsets = unlist(found.take(words.codes))
+        return lists(ids, offsets[words.offsets])
 
     @abstractmethod
     def encode_each(self, texts: list[str]) -> list[list[int]]:
         """Return the ids of each text."""
 
-    def _recall(self, vocabulary: pa.Array) -> list[bytes]:
+    def _encode_in_parts(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of each word. ``Word,`` is put together from ``word`` and ``,``."""
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the half that came last is the one to forget.
-            for _ in range(len(known) - _REMEMBERED_WORDS // 2):
-                known.popitem()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(known.get, words))
-        new = {n: _letters_and_marks(words[n]) for n, ids in enumerate(packed) if ids is None}
-        parts = list(set(chain.from_iterable(new.values())).difference(known))
-        known.update(zip(parts, self._packed(parts), strict=True))
-        for n, (letters, marks) in new.items():
-            packed[n] = known[words[n]] = known[letters] + known[marks]
-        return packed
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[n : n + _TEXTS_PER_CALL] for n in range(0, len(texts), _TEXTS_PER_CALL))
-        return [array("i", ids).tobytes() for call in calls for ids in self.encode_each(call)]
+        halves = map(_letters_and_marks, words.to_numpy(zero_copy_only=False))
+        parts = pa.array(list(chain.from_iterable(halves)), pa.string()).dictionary_encode()
+        found = self._known.recall(parts.dictionary, self._encode_whole)
+        ids, offsets = unlist(found.take(parts.indices))
+        return lists(ids, offsets[::2])
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        ids, offsets = array("i"), array("q", [0])
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            call = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            for found in self.encode_each(call):
+                ids.fromlist(found)
+                offsets.append(len(ids))
+        return lists(np.frombuffer(ids, np.int32), np.frombuffer(offsets, np.int64))
 
 
 class LibraryEncoder(Encoder):
@@ -98,7 +129,11 @@ class LibraryEncoder(Encoder):
     def __init__(self, definition: str):
         # A task has one core, while the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        super().__init__(definition)
+        super().__init__(json.loads(definition))
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self._joins_words = self.by_word and bool(suffix)
         self._ends_word = np.zeros(self.vocabulary_size, bool)
@@ -129,11 +164,6 @@ def _letters_and_marks(word: str) -> tuple[str, str]:
     return (plain[1].lower(), plain[2]) if plain else (word, "")
 
 
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-    return np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes // 4)
-
-
 def _encodes_words_alone(settings: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         step = settings.get(name)

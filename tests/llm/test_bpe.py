@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 import time
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -88,6 +89,30 @@ def test_forgetting_words_changes_no_id(monkeypatch):
             assert encoder.encode(pa.array([text]))[0].as_py() == library_round_trip(text)[0]
 
 
+def bytes_kept_after(texts):
+    """Encode texts in turn, and return by how much the encoder has grown."""
+    encoder = bpe.BacktrackingEncoder(read_tokenizer())
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        for text in texts:
+            encoder.encode(pa.array([text]))
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_remembered_word_takes_little_more_room_than_its_letters_and_ids():
+    numbers = range(10_000, 30_000)
+    assert bytes_kept_after([" ".join(map(str, numbers))]) < 50 * len(numbers)
+
+
+def test_long_words_are_remembered_only_up_to_a_number_of_bytes(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_BYTES", 50_000, raising=False)
+    assert bytes_kept_after(str(number) * 200 for number in range(100, 400)) < 400_000
+
+
 def test_a_huge_word_takes_no_quadratic_time():
     word, encoder = "ab" * 50_000 + "a" * 100_001, tools(FILES[0])[1][0]
     began = time.process_time()

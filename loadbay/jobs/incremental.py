@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import as_column, exact
@@ -13,11 +13,15 @@ from loadbay.functions.times import EARLIEST, LATEST, at, in_range
 from loadbay.jobs.load import LoadReport, Target, load
 from loadbay.operators.ranking import first_per_key
 from loadbay.operators.schema import align_to_schema
+from loadbay.operators.skew import hot_key_test, is_small, split_by_keys
 from loadbay.sinks.table import FEW_FOLDERS, Table
 from loadbay.workspace import scratch_folder, stage_observing
 
 log = logging.getLogger(__name__)
 
+# A merge compacts the partitions that it rewrites once they have this many files on average.
+_MANY_FILES = 32
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -76,21 +80,25 @@ def upsert(
     nothing. ``action_column``, if given, records 'inserted' or 'updated' in the rows that change.
 
     The real changes are found first, from just the keys and versions of the partitions that have
-    source rows. Only partitions with an update are rewritten; other inserts are appended.
+    source rows. Only partitions with an update are rewritten; other inserts are appended. The
+    rows that stay are copied from file to file, and only the few in doubt are shuffled.
     """
     if not target.is_partitioned_by(keys):
         raise ValueError(f"{target} must be partitioned by its key columns alone")
     incoming = align_to_schema(source, target.schema)
     touched = target.partitions_of(incoming) if target.partition_by else [""]
-    key, held = F.struct(*exact(keys)), target.count()
-    same_key = [as_column(name).eqNullSafe(F.col("_key")[name]) for name in keys]
+    held, stored = target.count(), target.read(touched)
+    in_order = bool(target.partition_by) and not is_small(incoming)
+    if in_order:
+        paired = _pair_in_partition_order(incoming, stored, keys, version, target)
+    else:
+        newest = first_per_key(incoming, keys, [as_column(version).desc()])
+        paired = newest.join(stored.select(_stamp(keys, version)), _same_key(keys), "left")
 
-    stored = target.read(touched).select(key.alias("_key"), as_column(version).alias("_version"))
     is_update = F.col("_key").isNotNull()
     # Within a struct, a null version is lower than any other.
     is_higher = F.struct(as_column(version)) > F.struct(F.col("_version").alias(version))
-    newest = first_per_key(incoming, keys, [as_column(version).desc()])
-    changes = newest.join(stored, same_key, "left").where(~is_update | is_higher)
+    changes = paired.where(~is_update | is_higher)
     if action_column is not None:
         action = F.when(is_update, "updated").otherwise("inserted")
         changes = changes.withColumn(action_column, action)
@@ -104,11 +112,63 @@ def upsert(
             rewritten=F.collect_set(F.when(is_update, target.partition_of(changes))),
         )
         rows, rewritten = changes.drop("_key", "_version"), list(found["rewritten"])
+        if not in_order and len(touched) > FEW_FOLDERS:
+            rows = target.clustered(rows)
         if rewritten:
             outdated = changes.where(is_update).select("_key")
-            rows = rows.unionByName(target.read(rewritten).join(outdated, same_key, "left_anti"))
+            rows = rows.unionByName(_rows_that_stay(target, rewritten, outdated, keys))
         if found["inserted"] or rewritten:
-            target.clear_and_append(rewritten, rows, cluster=len(touched) > FEW_FOLDERS)
+            target.clear_and_append(rewritten, rows, cluster=False)
     report = MergeReport(found["inserted"], found["updated"], held - found["updated"])
     log.info("merged into %s, rewriting %d partitions: %s", target, len(rewritten), report)
     return report
+
+
+def _pair_in_partition_order(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: str, target: Table
+) -> DataFrame:
+    """Return the newest incoming row of each key, with the stored ``_key`` and ``_version``.
+
+    One range shuffle serves three ends: it finds the newest rows, brings the stored versions to
+    them, and leaves each task with few partitions to write. Hot keys are reduced before it.
+    """
+    newest_first, is_hot = as_column(version).desc(), hot_key_test(incoming, keys)
+    offered = incoming.where(~is_hot).union(
+        first_per_key(incoming.where(is_hot), keys, [newest_first])
+    )
+    versions = stored.select(exact(dict.fromkeys([*keys, version])))
+    both = offered.withColumn("_is_stored", F.lit(False)).unionByName(
+        versions.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    both = both.withColumn("_partition", F.xxhash64(target.partition_of(both)))
+    order = Window.partitionBy(*exact(keys), "_partition").orderBy("_is_stored", newest_first)
+    whole_key = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stamps = F.collect_list(F.when(F.col("_is_stored"), F.struct(_stamp(keys, version))))
+    return (
+        both.repartitionByRange("_partition", *exact(keys))
+        .withColumns({"_rank": F.row_number().over(order), "_stamps": stamps.over(whole_key)})
+        .where("_rank = 1 AND NOT _is_stored")
+        .select(*exact(incoming.columns), F.inline_outer("_stamps"))
+    )
+
+
+def _rows_that_stay(
+    target: Table, partitions: Sequence[str], outdated: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Return the rows of some partitions but for each outdated ``_key``, ready to be written."""
+    stored = target.read(partitions)
+    if is_small(outdated):
+        rows = stored.join(F.broadcast(outdated), _same_key(keys), "left_anti")
+    else:
+        in_doubt, clear = split_by_keys(stored, outdated.select("_key.*"))
+        rows = clear.union(target.clustered(in_doubt.join(outdated, _same_key(keys), "left_anti")))
+    is_scattered = len(stored.inputFiles()) >= _MANY_FILES * len(partitions)
+    return target.clustered(rows) if is_scattered else rows
+
+
+def _stamp(keys: Sequence[str], version: str) -> list[Column]:
+    return [F.struct(*exact(keys)).alias("_key"), as_column(version).alias("_version")]
+
+
+def _same_key(keys: Sequence[str]) -> list[Column]:
+    return [as_column(name).eqNullSafe(F.col("_key")[name]) for name in keys]

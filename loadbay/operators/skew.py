@@ -11,6 +11,8 @@ from loadbay.functions.columns import as_column, columns_except, exact
 HOT_SHARE = 0.005
 
 _SALTED_JOINS = ("inner", "left", "left_semi", "left_anti")
+# A filter of keys has at most this many words of 64 bits, however many the keys are.
+_FILTER_WORDS = 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -90,6 +92,21 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys.distinct(), keys.columns, "left_semi").select(exact(rows.columns))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that may have one of some keys, and those that surely do not.
+
+    Only a Bloom filter of the keys is broadcast, so no row is shuffled. For each million keys,
+    about one in seventy of the other rows is in the first part too.
+    """
+    key_hash = _key_hash(rows, keys.columns)
+    word = F.pmod(F.shiftright(key_hash, 6), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set, columns = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0, exact(rows.columns)
+    return marked.where(is_set).select(columns), marked.where(~is_set).select(columns)
+
+
 def cluster_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring the rows of each folder of a partitioned write together, so that it gets few files.
 

@@ -159,6 +159,13 @@ class Table:
         """Keep the rows that belong to some partitions."""
         return rows.where(self.partition_of(rows).isin(list(partitions)))
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring rows together by the partition they belong to, so that they make few files."""
+        if not self.partition_by:
+            return rows
+        labelled = rows.withColumns(self._labels(rows))
+        return cluster_for_writing(labelled, list(self.partition_by)).select(exact(rows.columns))
+
     def append(self, rows: DataFrame, batch: str | int | None = None, verify: bool = False) -> int:
         """Add rows and return their number.
 

@@ -98,7 +98,7 @@ def start_window_totals(
     totals = window_totals(rows, schedule, time, group_by, [F.count("*").alias("row_count"), *sums])
 
     def merge(changed: DataFrame, _: int) -> None:
-        # A merge reads its source twice only to find the partitions that it touches.
+        # A merge reads its source more than once only if the table has partitions.
         with cached(changed) if target.partition_by else nullcontext():
             upsert(changed, target, ["window_start", *group_by], "row_count")
 

@@ -1,5 +1,7 @@
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.errors import CountMismatch, LoadbayError, SchemaMismatch
-from loadbay.jobs import lookup_load
+from loadbay.jobs import incremental, lookup_load
 from loadbay.jobs.batch_load import BatchLoad
 from loadbay.jobs.file_load import FileLoader, FileLoadReport
 from loadbay.jobs.incremental import (
@@ -26,8 +28,10 @@ from loadbay.jobs.load import (
     load,
 )
 from loadbay.jobs.lookup_load import LookupReport, SplitTables, load_through_lookup, retry_unmatched
+from loadbay.operators import skew
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.reconcile import drifted_rows, reconcile
+from loadbay.operators.skew import split_by_keys
 from loadbay.operators.steps import Constant, Filter
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import HeaderRule
@@ -58,6 +62,16 @@ def unchanged(before, folder, part):
     }
 
 
+def shuffle_files(spark):
+    """Map each file that the session's shuffles have written to its size."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 class TestTable:
     def test_a_table_remembers_its_definition(self, spark, table):
         assert Table.open(spark, table.path) == table
@@ -203,6 +217,58 @@ class TestUpsert:
         report = upsert(frame(spark, SCHEMA, [(3, 0, "newer")]), table, ["id"], "version")
         assert report == MergeReport(0, 1, 4)
 
+    def test_a_large_source_is_merged_like_a_small_one(self, spark, table, large_inputs):
+        source = frame(spark, SCHEMA, [*self.SOURCE, (11, None, "unversioned")])
+        assert upsert(source, table, ["id"], "version") == MergeReport(2, 1, 3)
+        assert upsert(source, table, ["id"], "version") == MergeReport(0, 0, 6)
+        upsert(frame(spark, SCHEMA, [(None, 2, "null")]), table, ["id"], "version")
+        expected = [(1, 3, None), *START[1:], (3, 1, "new"), (None, 2, "null")]
+        assert bag(table.read()) == bag(expected)
+
+    def test_new_rows_are_shuffled_once_and_rows_that_stay_not_at_all(
+        self, spark, tmp_path, large_inputs, monkeypatch
+    ):
+        def rows(ids, version):
+            noise = "transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 256))"
+            note = f"array_join({noise}, '') AS note"
+            return ids.selectExpr("int(id) AS id", f"{version} AS version", note)
+
+        target = Table.create(spark, tmp_path, SCHEMA, {"part": "id % 10"})
+        target.append(rows(spark.range(3000), 1))
+        source = rows(spark.range(2990, 5000), 2)
+        before, seen, write = shuffle_files(spark), {}, type(source.write).parquet
+
+        def write_and_look(*arguments):
+            # Spark clears the files of a shuffle soon after its job.
+            write(*arguments)
+            seen.update(shuffle_files(spark))
+
+        monkeypatch.setattr(type(source.write), "parquet", write_and_look)
+        assert upsert(source, target, ["id"], "version") == MergeReport(2000, 10, 2990)
+        shuffled = sum(size for path, size in seen.items() if path not in before)
+        assert 0 < shuffled < 1.5 * 2010 * 1024
+        assert bag(target.read()) == bag(rows(spark.range(2990), 1).union(source))
+
+    def test_a_row_that_is_only_in_doubt_stays(self, spark, tmp_path, large_inputs, monkeypatch):
+        monkeypatch.setattr(skew, "_FILTER_WORDS", 1)
+        stored = spark.range(200).selectExpr("id", "1 AS version")
+        source = spark.range(40).selectExpr("id", "2 AS version")
+        in_doubt, clear = map(bag, split_by_keys(stored, source.select("id")))
+        assert 40 < len(in_doubt) < 200 and in_doubt + clear == bag(stored)
+        target = Table.like(stored, tmp_path, {"part": "id % 2"})
+        target.append(stored)
+        upsert(source, target, ["id"], "version")
+        assert bag(target.read()) == bag((n, 2 if n < 40 else 1) for n in range(200))
+
+    def test_a_rewritten_partition_of_many_files_is_compacted(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(incremental, "_MANY_FILES", 3)
+        target = Table.create(spark, tmp_path, SCHEMA, BY_TENS)
+        for n in range(3):
+            target.append(frame(spark, SCHEMA, [(n, 1, "a")]))
+        upsert(frame(spark, SCHEMA, [(0, 2, "b")]), target, ["id"], "version")
+        assert bag(target.read()) == bag([(0, 2, "b"), (1, 1, "a"), (2, 1, "a")])
+        assert len(target.read().inputFiles()) < 3
+
     def test_a_table_in_which_keys_could_move_is_refused(self, spark, tmp_path):
         target = Table.create(spark, tmp_path, SCHEMA, {"of": "note"})
         with pytest.raises(ValueError, match="key columns"):

interrupted_load_retry: let batches share a scan of the source

Symptom: A batch load read the whole source again for every week that it wrote, so its cost was weeks times rows.
Evidence: On 1.8 million postings each of the 12 batch writes read all 1.8 million rows to keep at most 190,320, since a filter on a time without zone is not pushed into Parquet.
Fix: Up to 16 batches are written from one scan, without a sort or shuffle, into files that share one writer's buffers. Each batch is still counted, swapped in and confirmed on its own, oldest first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 351 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 2.11 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1480 -> 977 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.91 -> 12.59 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 475 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 2.08 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -2,15 +2,19 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import storage
 from loadbay.functions.columns import as_column
-from loadbay.jobs.load import AppendBatch, load
+from loadbay.jobs.load import AppendBatch, AppendBatches, load
 from loadbay.sinks.table import Table
 from loadbay.workspace import qualify
 
@@ -27,6 +31,9 @@ class BatchLoad:
     An unconfirmed batch is written again in its own place, and a confirmed one is never touched,
     so no stop loses or doubles a row. A batch is named by its first day; rows without a time form
     the batch ``None``. Weeks start on Monday.
+
+    A filter on a period seldom spares a scan any rows, and in Parquet never for a time without
+    zone. So up to ``batches_per_scan`` batches share one scan, and a stop costs at most their work.
     """
 
     source: DataFrame
@@ -34,39 +41,56 @@ class BatchLoad:
     time: str
     receipt_folder: str
     days_per_batch: int = 7
+    batches_per_scan: int = 16
 
-    def run(self) -> int:
-        """Write and confirm all pending batches, and return the number of their rows."""
-        total = 0
-        for batch in self.pending():
-            rows = self.write(batch)
-            self.confirm(batch, rows)
-            total += rows
-        return total
+    def run(self, batches: Sequence[date | None] | None = None) -> int:
+        """Write and confirm all pending batches, or those among ``batches``; count their rows."""
+        pending = self.pending() if batches is None else self._unconfirmed(batches)
+        # Batches that share a scan are told apart by their times as the target stores them.
+        time_type = self.source.schema[self.time].dataType
+        keeps_time = (self.time, time_type) in [(c.name, c.dataType) for c in self.target.schema]
+        groups = batched(pending, self.batches_per_scan if keeps_time else 1)
+        return sum(map(self._write_and_confirm, groups))
 
     def pending(self) -> list[date | None]:
         """List the batches that have rows but no receipt."""
         day = as_column(self.time).cast("date")
         first_day = F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), self.days_per_batch))
         batches = [row[0] for row in self.source.select(first_day).distinct().collect()]
-        unconfirmed = [batch for batch in batches if not storage.exists(self._receipt(batch))]
-        return sorted(unconfirmed, key=lambda batch: batch or date.min)
+        return self._unconfirmed(batches)
 
     def write(self, batch: date | None) -> int:
-        """Write one batch, check its saved count and return it. Only its period is scanned."""
-        time, time_type = as_column(self.time), self.source.schema[self.time].dataType
-        if batch is None:
-            in_batch = time.isNull()
-        else:
-            start = F.lit(batch.isoformat()).cast("date")
-            end = F.date_add(start, self.days_per_batch)
-            in_batch = (time >= start.cast(time_type)) & (time < end.cast(time_type))
-        return load(self.source.where(in_batch), self.target, AppendBatch(str(batch))).rows_inserted
+        """Write one batch, check its saved count and return it."""
+        rows = self.source.where(self._is_in(batch))
+        return load(rows, self.target, AppendBatch(str(batch))).rows_inserted
 
     def confirm(self, batch: date | None, rows: int) -> None:
         """Record durably that a batch is complete."""
         storage.write_bytes(self._receipt(batch), json.dumps({"rows": rows}).encode())
         log.info("confirmed batch %s of %s with %d rows", batch, self.target, rows)
 
+    def _write_and_confirm(self, batches: Sequence[date | None]) -> int:
+        """Load some batches from one scan. Each is confirmed before the next enters the table."""
+        if len(batches) == 1:
+            count = self.write(batches[0])
+            self.confirm(batches[0], count)
+            return count
+        named = {str(batch): batch for batch in batches}
+        tests = {name: self._is_in(batch) for name, batch in named.items()}
+        mode = AppendBatches(tests, lambda name, count: self.confirm(named[name], count))
+        return load(self.source.where(reduce(or_, tests.values())), self.target, mode).rows_inserted
+
+    def _is_in(self, batch: date | None) -> Column:
+        time, time_type = as_column(self.time), self.source.schema[self.time].dataType
+        if batch is None:
+            return time.isNull()
+        start = F.lit(batch.isoformat()).cast("date")
+        end = F.date_add(start, self.days_per_batch)
+        return (time >= start.cast(time_type)) & (time < end.cast(time_type))
+
+    def _unconfirmed(self, batches: Sequence[date | None]) -> list[date | None]:
+        unconfirmed = [batch for batch in batches if not storage.exists(self._receipt(batch))]
+        return sorted(unconfirmed, key=lambda batch: batch or date.min)
+
     def _receipt(self, batch: date | None) -> str:
         return f"{qualify(self.target.spark, self.receipt_folder)}/{batch}.json"

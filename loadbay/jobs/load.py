@@ -1,7 +1,7 @@
 """Loading rows into a Parquet or database table, after clearing what they are to replace."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -45,6 +45,17 @@ class AppendBatch:
         return LoadReport(target.append(rows, self.batch, verify=True))
 
 
+@dataclass(frozen=True)
+class AppendBatches:
+    """Like :class:`AppendBatch` for a few batches in turn; see :meth:`Table.append_batches`."""
+
+    batches: Mapping[str, Column]
+    after_each: Callable[[str, int], None]
+
+    def write(self, rows: DataFrame, target: Table) -> LoadReport:
+        return LoadReport(target.append_batches(rows, self.batches, self.after_each))
+
+
 @dataclass(frozen=True)
 class Truncate:
     """Empty the target first."""
@@ -101,7 +112,9 @@ class RunStatement:
         return LoadReport(target.append(rows, verify=True), deleted)
 
 
-LoadMode = Append | AppendBatch | Truncate | ReplacePartitions | DeleteWhere | RunStatement
+LoadMode = (
+    Append | AppendBatch | AppendBatches | Truncate | ReplacePartitions | DeleteWhere | RunStatement
+)
 
 
 def load(

@@ -172,10 +172,9 @@ def interrupted_load_retry(spark: SparkSession, data_dir: str, stop_in_batch: in
 
     first = attempt()
     reached = first.pending()[:stop_in_batch]
-    for week in reached:
-        rows = first.write(week)
-        if week != reached[-1]:
-            first.confirm(week, rows)
+    if reached:
+        first.run(reached[:-1])
+        first.write(reached[-1])
     attempt().run()
 
     day = F.col("recorded_at").cast("date")

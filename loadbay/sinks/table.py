@@ -11,7 +11,7 @@ each time column. So counting a table and finding its watermark open no data fil
 
 import json
 import posixpath
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal
@@ -43,11 +43,18 @@ from loadbay.sinks.swap import (
     swapping,
     unfinished_moves,
 )
-from loadbay.workspace import qualify
+from loadbay.workspace import qualify, scratch_folder
 
 _BATCH = "load_batch"
 # Every task may write to this many folders before it pays to shuffle rows by folder first.
 FEW_FOLDERS = 8
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# What one Parquet writer may buffer by default.
+_WRITER_BYTES = {
+    "parquet.block.size": 128 * 2**20,
+    "parquet.page.size": 2**20,
+    "parquet.dictionary.page.size": 2**20,
+}
 
 Replacing = Literal["batch", "partitions", "table"]
 
@@ -177,6 +184,36 @@ class Table:
         """
         return self._write(rows, "batch", verify, batch=batch)["rows"]
 
+    def append_batches(
+        self, rows: DataFrame, batches: Mapping[str, Column], after_each: Callable[[str, int], None]
+    ) -> int:
+        """Add a few named batches from one pass over their rows, and return how many those are.
+
+        The rows have the table's schema, and each meets the condition of exactly one batch. The
+        batches are checked and swapped in one by one, in the given order, as by a verified
+        :meth:`append`. ``after_each`` gets the name and size of a batch before the next goes in.
+        """
+        number = F.coalesce(*(F.when(test, n) for n, test in enumerate(batches.values())))
+        sizes = F.array(*(F.count_if(F.col(_BATCH) == n) for n in range(len(batches))))
+        labelled = self.clustered(rows).withColumns({_BATCH: number, **self._labels(rows)})
+        given = Observation()
+        counted = labelled.observe(given, F.count("*").alias("rows"), sizes.alias("sizes"))
+        with scratch_folder(self.spark, "batches", f"{self.path}/_staging") as scratch:
+            staged = f"{scratch}/new"
+            _write_side_by_side(counted, staged, [_BATCH, *self.partition_by], len(batches))
+            require_equal_counts(given.get["rows"], sum(given.get["sizes"]), self)
+            folders = self._read_labelled(staged, staged).groupBy(_BATCH, self._partition_name)
+            saved = folders.agg(self._summary()).collect()
+            for n, (batch, size) in enumerate(zip(batches, given.get["sizes"])):
+                summaries = {name: json.loads(text) for of, name, text in saved if of == str(n)}
+                require_equal_counts(size, sum(s["rows"] for s in summaries.values()), self)
+                with swapping(self.spark, self.path) as swap:
+                    if summaries:
+                        move_folder(self.spark, f"{staged}/{_BATCH}={n}", swap.staged)
+                    self._commit(swap, summaries, "batch", batch)
+                after_each(batch, size)
+        return given.get["rows"]
+
     def replace(self, rows: DataFrame, verify: bool = False) -> int:
         """Make rows the whole content of the table, and return their number."""
         return self._write(rows, "table", verify)["rows"]
@@ -371,6 +408,22 @@ def quarantine(rejected: DataFrame, path: str, batch: str | int | None = None) -
     return Table.like(rejected, path).append(rejected, batch)
 
 
+def _write_side_by_side(rows: DataFrame, path: str, levels: Sequence[str], files: int) -> None:
+    """Write to folders without first sorting by them, by keeping some files open in each task.
+
+    The open files share the buffers that a single one would have.
+    """
+    shares = {buffer: size // files for buffer, size in _WRITER_BYTES.items()}
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # Spark falls back to sorting as soon as the limit is reached.
+    settings.set(_OPEN_FILES, files + 1)
+    try:
+        rows.write.options(**shares).partitionBy(*levels).parquet(path)
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def _data_folder(partition: str) -> str:
     return posixpath.join("data", partition).rstrip("/")
 

@@ -83,6 +83,18 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+def counting_reads(rows):
+    """Return the same rows, and a counter that grows by one whenever one of them is read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def largest_partition_share(rows):
     sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     return max(sizes.values()) / sizes.total()

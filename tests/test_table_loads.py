@@ -33,10 +33,11 @@ from loadbay.operators.lookup import Lookup
 from loadbay.operators.reconcile import drifted_rows, reconcile
 from loadbay.operators.skew import split_by_keys
 from loadbay.operators.steps import Constant, Filter
+from loadbay.sinks import table as table_sink
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import HeaderRule
 from loadbay.sources.text_layouts import Delimited
-from tests.helpers import bag, frame, plan_of, tree
+from tests.helpers import bag, counting_reads, frame, plan_of, tree
 
 SCHEMA = "id int, version int, note string"
 START = [(1, 1, "a"), (2, 2, None), (11, 1, "b"), (21, 1, "")]
@@ -330,6 +331,63 @@ def test_a_batch_load_goes_on_where_it_stopped(spark, tmp_path):
     assert unchanged(before, tmp_path, "2020-03-30")
 
 
+class TestBatchesThatShareAScan:
+    SCHEMA = "id int, recorded timestamp_ntz, note string"
+    ROWS = [
+        (1, day(20), "a"),
+        (1, day(20), "a"),
+        (None, day(5, 23), None),
+        (2, None, ""),
+        (11, day(6), "b"),
+        (3, day(13) - timedelta(microseconds=1), "c"),
+    ]
+
+    def job(self, source, folder, partition_by=None, **options):
+        target = Table.like(source, f"{folder}/target", partition_by)
+        return BatchLoad(source, target, "recorded", f"{folder}/receipts", **options)
+
+    def test_the_source_is_read_once_to_list_and_once_to_write(self, spark, tmp_path):
+        source, reads = counting_reads(frame(spark, self.SCHEMA, self.ROWS))
+        assert self.job(source, tmp_path).run() == len(self.ROWS)
+        assert reads.value == 2 * len(self.ROWS)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    @pytest.mark.parametrize("partition_by", [None, BY_TENS])
+    def test_nulls_and_copies_are_loaded_once_after_a_stop(self, spark, tmp_path, partition_by):
+        source = frame(spark, self.SCHEMA, self.ROWS)
+        job = self.job(source, tmp_path, partition_by, batches_per_scan=3)
+        job.write(date(2020, 4, 6))
+        assert (job.run(), job.run([None, date(2020, 4, 6)])) == (6, 0)
+        assert bag(job.target.read()) == bag(self.ROWS)
+        assert (job.target.count(), job.target.latest("recorded")) == (6, day(20))
+        assert tree(tmp_path / "receipts")["2020-04-06.json"] == b'{"rows": 2}'
+        assert not tree(f"{job.target.path}/_staging")
+
+    def test_a_batch_that_lost_rows_fails_and_older_ones_stay(self, spark, tmp_path, monkeypatch):
+        def write_and_lose(rows, *arguments, write=table_sink._write_side_by_side):
+            write(rows.where("note IS DISTINCT FROM 'b'"), *arguments)
+
+        job = self.job(frame(spark, self.SCHEMA, self.ROWS), tmp_path)
+        with monkeypatch.context() as patch, pytest.raises(CountMismatch, match="2 rows expected"):
+            patch.setattr(table_sink, "_write_side_by_side", write_and_lose)
+            job.run()
+        assert job.pending() == [date(2020, 4, 6), date(2020, 4, 20)]
+        assert bag(job.target.read()) == bag(self.ROWS[2:4])
+        assert job.run() == 4
+        assert bag(job.target.read()) == bag(self.ROWS)
+
+    def test_a_target_may_store_the_time_as_another_type(self, spark, tmp_path):
+        target = Table.create(spark, tmp_path, "id int, recorded string, note string")
+        source = frame(spark, self.SCHEMA, self.ROWS)
+        assert BatchLoad(source, target, "recorded", f"{tmp_path}/receipts").run() == 6
+        assert bag(target.read(), "id", "note") == bag(source, "id", "note")
+
+    def test_no_rows_give_no_batches(self, spark, tmp_path):
+        job = self.job(frame(spark, self.SCHEMA, []), tmp_path)
+        assert (job.run(), job.run([None, date(2020, 4, 6)])) == (0, 0)
+        assert job.target.read().collect() == []
+
+
 def test_reconciling_pairs_null_groups_and_can_be_strict(spark):
     expected = frame(spark, "bank int, amount decimal(5,1)", [(None, 1), (1, None), (1, 2)])
     saved = frame(spark, "bank int, amount decimal(5,1)", [(None, 3), (1, None)])

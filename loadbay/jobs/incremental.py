@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import as_column, exact
@@ -13,7 +13,7 @@ from loadbay.functions.times import EARLIEST, LATEST, at, in_range
 from loadbay.jobs.load import LoadReport, Target, load
 from loadbay.operators.ranking import first_per_key
 from loadbay.operators.schema import align_to_schema
-from loadbay.operators.skew import hot_key_test, is_small, split_by_keys
+from loadbay.operators.skew import HOT_SHARE, are_few, hot_key_test, is_small, split_by_keys
 from loadbay.sinks.table import FEW_FOLDERS, Table
 from loadbay.workspace import scratch_folder, stage_observing
 
@@ -86,19 +86,24 @@ def upsert(
     if not target.is_partitioned_by(keys):
         raise ValueError(f"{target} must be partitioned by its key columns alone")
     incoming = align_to_schema(source, target.schema)
-    touched = target.partitions_of(incoming) if target.partition_by else [""]
-    held, stored = target.count(), target.read(touched)
+    held = target.count()
     in_order = bool(target.partition_by) and not is_small(incoming)
     if in_order:
-        paired = _pair_in_partition_order(incoming, stored, keys, version, target)
+        touched, is_hot = _partitions_and_hot_keys(incoming, keys, target)
+        stored = target.read(touched)
+        paired = _pair_in_partition_order(incoming, is_hot, stored, keys, version, target)
     else:
+        touched = target.partitions_of(incoming) if target.partition_by else [""]
+        stored = target.read(touched)
         newest = first_per_key(incoming, keys, [as_column(version).desc()])
         paired = newest.join(stored.select(_stamp(keys, version)), _same_key(keys), "left")
 
-    is_update = F.col("_key").isNotNull()
+    is_update = F.col("_is_update")
+    has_null_key = F.array_contains(F.array(*map(F.isnull, exact(keys))), True)
     # Within a struct, a null version is lower than any other.
     is_higher = F.struct(as_column(version)) > F.struct(F.col("_version").alias(version))
-    changes = paired.where(~is_update | is_higher)
+    # A plain flag, unlike a test of a struct, lets Parquet skip the pages that hold only inserts.
+    changes = paired.withColumn("_is_update", F.isnotnull("_key")).where(~is_update | is_higher)
     if action_column is not None:
         action = F.when(is_update, "updated").otherwise("inserted")
         changes = changes.withColumn(action_column, action)
@@ -109,14 +114,18 @@ def upsert(
             scratch,
             inserted=F.count_if(~is_update),
             updated=F.count_if(is_update),
+            null_keys=F.count_if(is_update & has_null_key),
             rewritten=F.collect_set(F.when(is_update, target.partition_of(changes))),
         )
-        rows, rewritten = changes.drop("_key", "_version"), list(found["rewritten"])
+        rows, rewritten = changes.drop("_key", "_version", "_is_update"), list(found["rewritten"])
         if not in_order and len(touched) > FEW_FOLDERS:
             rows = target.clustered(rows)
         if rewritten:
             outdated = changes.where(is_update).select("_key")
-            rows = rows.unionByName(_rows_that_stay(target, rewritten, outdated, keys))
+            staying = _rows_that_stay(
+                target, rewritten, outdated, keys, found["updated"], found["null_keys"] > 0
+            )
+            rows = rows.unionByName(staying)
         if found["inserted"] or rewritten:
             target.clear_and_append(rewritten, rows, cluster=False)
     report = MergeReport(found["inserted"], found["updated"], held - found["updated"])
@@ -124,15 +133,34 @@ def upsert(
     return report
 
 
+def _partitions_and_hot_keys(
+    incoming: DataFrame, keys: Sequence[str], target: Table
+) -> tuple[list[str], Column]:
+    """Return the partitions that incoming rows belong to, and a test for their hot keys.
+
+    The sketch of hot keys names cold ones too, and reducing any of them apart costs a scan. So
+    their rows are counted along with the partitions: if they are few, no key is hot.
+    """
+    is_hot, seen = hot_key_test(incoming, keys), Observation()
+    sizes = target.partitions_of(incoming.observe(seen, F.count_if(is_hot).alias("rows")))
+    has_hot_key = sizes and seen.get["rows"] >= HOT_SHARE * sum(sizes.values())
+    return list(sizes), is_hot if has_hot_key else F.lit(False)
+
+
 def _pair_in_partition_order(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: str, target: Table
+    incoming: DataFrame,
+    is_hot: Column,
+    stored: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    target: Table,
 ) -> DataFrame:
     """Return the newest incoming row of each key, with the stored ``_key`` and ``_version``.
 
     One range shuffle serves three ends: it finds the newest rows, brings the stored versions to
     them, and leaves each task with few partitions to write. Hot keys are reduced before it.
     """
-    newest_first, is_hot = as_column(version).desc(), hot_key_test(incoming, keys)
+    newest_first = as_column(version).desc()
     offered = incoming.where(~is_hot).union(
         first_per_key(incoming.where(is_hot), keys, [newest_first])
     )
@@ -153,12 +181,23 @@ def _pair_in_partition_order(
 
 
 def _rows_that_stay(
-    target: Table, partitions: Sequence[str], outdated: DataFrame, keys: Sequence[str]
+    target: Table,
+    partitions: Sequence[str],
+    outdated: DataFrame,
+    keys: Sequence[str],
+    count: int,
+    has_nulls: bool,
 ) -> DataFrame:
-    """Return the rows of some partitions but for each outdated ``_key``, ready to be written."""
+    """Return the rows of some partitions but for each outdated ``_key``, ready to be written.
+
+    If the ``count`` of those keys allows a broadcast, the partitions are scanned only once.
+    """
     stored = target.read(partitions)
-    if is_small(outdated):
-        rows = stored.join(F.broadcast(outdated), _same_key(keys), "left_anti")
+    if are_few(outdated, count):
+        # Spark builds its compact table for a whole-number key only if nulls need not match.
+        equal = [as_column(name) == F.col("_key")[name] for name in keys]
+        same_key = _same_key(keys) if has_nulls else equal
+        rows = stored.join(F.broadcast(outdated), same_key, "left_anti")
     else:
         in_doubt, clear = split_by_keys(stored, outdated.select("_key.*"))
         rows = clear.union(target.clustered(in_doubt.join(outdated, _same_key(keys), "left_anti")))

@@ -13,6 +13,8 @@ HOT_SHARE = 0.005
 _SALTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 # A filter of keys has at most this many words of 64 bits, however many the keys are.
 _FILTER_WORDS = 2**20
+# About the bytes that a row takes in a broadcast hash table, besides its values.
+_ROW_OVERHEAD = 64
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -21,6 +23,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def are_few(rows: DataFrame, count: int) -> bool:
+    """Like :func:`is_small`, for rows that have been counted. Spark's estimate ignores filters."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return count * (_ROW_OVERHEAD + rows._jdf.schema().defaultSize()) <= limit or is_small(rows)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a hot key is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -37,7 +37,7 @@ from loadbay.sinks import table as table_sink
 from loadbay.sinks.table import Table, quarantine
 from loadbay.sources.records import HeaderRule
 from loadbay.sources.text_layouts import Delimited
-from tests.helpers import bag, counting_reads, frame, plan_of, tree
+from tests.helpers import bag, counting_reads, frame, plan_of, session_settings, tree
 
 SCHEMA = "id int, version int, note string"
 START = [(1, 1, "a"), (2, 2, None), (11, 1, "b"), (21, 1, "")]
@@ -250,6 +250,41 @@ class TestUpsert:
         assert 0 < shuffled < 1.5 * 2010 * 1024
         assert bag(target.read()) == bag(rows(spark.range(2990), 1).union(source))
 
+    @pytest.mark.parametrize(("copies", "scans"), [(2, 4), (20_000, 5)])
+    def test_only_a_hot_key_costs_a_scan_of_its_own(
+        self, spark, tmp_path, large_inputs, copies, scans
+    ):
+        rows = spark.range(100_000).selectExpr(f"if(id < {copies}, NULL, id) AS id", "1 AS version")
+        source, reads = counting_reads(rows)
+        target = Table.like(rows, tmp_path, {"part": "id % 2"})
+        report = upsert(source, target, ["id"], "version")
+        assert report == MergeReport(100_000 - copies + 1, 0, 0)
+        assert reads.value == scans * 100_000
+        assert bag(target.read().where("id IS NULL")) == bag([(None, 1)])
+
+    def test_a_large_source_may_turn_out_empty(self, spark, table, large_inputs):
+        source = frame(spark, SCHEMA, self.SOURCE)
+        for empty in (source.limit(0), table.read().where("version > 9")):
+            assert upsert(empty, table, ["id"], "version") == MergeReport(0, 0, 4)
+
+    def test_few_updates_among_many_inserts_scan_the_rows_that_stay_once(
+        self, spark, table, monkeypatch
+    ):
+        plans = []
+
+        def look_and_write(self, partitions, rows, cluster, write=Table.clear_and_append):
+            plans.append(plan_of(rows, "formatted"))
+            return write(self, partitions, rows, cluster)
+
+        monkeypatch.setattr(Table, "clear_and_append", look_and_write)
+        ids = spark.range(21, 120, numPartitions=1)
+        source = ids.selectExpr("int(id) AS id", "2 AS version", "sha2(string(id), 512) AS note")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+            assert upsert(source, table, ["id"], "version") == MergeReport(98, 1, 3)
+        assert plans[0].count(f"{table.path}/data") == 1
+        assert "EqualTo(_is_update,true)" in plans[0]
+        assert bag(table.read()) == bag(START[:3]) + bag(source)
+
     def test_a_row_that_is_only_in_doubt_stays(self, spark, tmp_path, large_inputs, monkeypatch):
         monkeypatch.setattr(skew, "_FILTER_WORDS", 1)
         stored = spark.range(200).selectExpr("id", "1 AS version")

near_duplicate_vectors: move and sort less data for each vector

Symptom: Five times the vectors shuffled seven times the bytes.
Evidence: More vectors need more hash tables, and each of 183,075 copies of a vector carried its bucket in every table, 66 MB in one shuffle, after being staged whole. The slowest stage was the last join, which sorted by entire vectors.
Fix: Rows carry only what their step needs. Suspects are staged as numbers and get their vector just before the comparison, buckets are computed again only in tiles that have a link, sketches are plain columns, and the last join sorts by a hash first. Hyperplanes, tables and links are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 283 -> 344 s, shuffle 0.38 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1365 -> 983 s, shuffle 8.85 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.70 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 376 -> 370 s, shuffle 0.24 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import batched, pairwise
 from math import acos, ceil, cos, log, log2, pi, sqrt
 
@@ -20,6 +21,8 @@ _TILE_SIDE = 512
 _TILES_PER_BATCH = 256
 _VECTORS_AT_ONCE = 1024
 _SKETCH_BITS = 128
+_SKETCH_WORDS = [f"sketch{n}" for n in range(_SKETCH_BITS // 64)]
+_NO_CORE = -1
 # A pair is dropped unseen only if its sketches differ by this many standard errors too much.
 _SAFETY_MARGIN = 4.5
 
@@ -51,9 +54,10 @@ class HyperplaneHash:
 
         ``component_id`` is the smallest id that a chain of links reaches, and that vector is the
         one kept. Equal vectors are searched once. Buckets are first screened by 16-byte sketches,
-        so a vector itself travels only to those in which it may have a link. Tasks return counts
-        and spanning trees, never pairs, and the links within a tight mass of near copies are
-        counted without comparing its members.
+        so a vector itself travels only to those in which it may have a link, and without the list
+        of its buckets, which grows with the input. Tasks return counts and spanning trees, never
+        pairs, and the links within a tight mass of near copies are counted without comparing its
+        members.
 
         An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, is linked
         with nothing. So is a row without an id, which is kept. Vectors of different lengths are not
@@ -65,21 +69,28 @@ class HyperplaneHash:
         usable = finite & F.exists("embedding", lambda value: value != 0) & F.isnotnull("vec_id")
         vectors = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
         count = vectors.count()
+        layout = self.layout(count)
         with scratch_folder(spark, "hyperplanes") as folder:
 
             def keep(rows: DataFrame) -> DataFrame:
                 return stage(compact(rows, count), folder)
 
-            hashed = stage(self._hashed(vectors.dropna(), *self.layout(count)), folder)
+            hashed = stage(self._hashed(vectors.dropna(), *layout), folder)
             cores = self._cores(hashed, keep)
-            found = self._links_across_cores(hashed, cores, keep, folder)
+            found = self._links_across_cores(hashed, cores, layout, keep, folder)
             found = keep(found.union(_links_within_cores(hashed, cores, keep)))
             trees = found.select("id", "root").toDF("left", "right")
             degrees = found.groupBy("row").agg(F.sum("links").alias("links"))
             answers = hashed.join(degrees, "row", "left").join(
                 connected_components(trees, folder, count), "id", "left"
             )
-            answered = vectors.join(answers, "embedding", "left").fillna({"links": 0, "copies": 1})
+            # With a hash as its first key, the join sorts numbers instead of whole vectors.
+            digest = {"digest": F.xxhash64("embedding")}
+            answered = (
+                vectors.withColumns(digest)
+                .join(answers.withColumns(digest), ["digest", "embedding"], "left")
+                .fillna({"links": 0, "copies": 1})
+            )
             component = F.coalesce("component_id", "id", "vec_id")
             result = answered.select(
                 "vec_id",
@@ -100,23 +111,28 @@ class HyperplaneHash:
         """The probability that a hyperplane separates two vectors right at the threshold."""
         return acos(self.threshold) / pi
 
+    def _sign(self, unit: np.ndarray, tables: int, planes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return a row of sketch words and a row of buckets for each unit vector."""
+        normals, salts = _hyperplanes(self.seed, unit.shape[1], tables, planes)
+        signs = unit @ normals > 0
+        sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.int64)
+        codes = signs[:, _SKETCH_BITS:].reshape(-1, tables, planes) @ (1 << np.arange(planes))
+        return sketches, scramble(codes.astype(np.uint64) + salts).view(np.int64)
+
     def _hashed(self, vectors: DataFrame, tables: int, planes: int) -> DataFrame:
-        """Return each distinct ``embedding`` with its ``buckets`` and a ``sketch`` of more signs.
+        """Return each distinct ``embedding`` with its ``buckets`` and a sketch of more signs.
 
         It also has a ``row`` number, its number of ``copies``, and the smallest ``id`` of those.
         """
 
         def sign(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-            chance = np.random.default_rng([self.seed, length])
-            normals = chance.standard_normal((length, _SKETCH_BITS + tables * planes))
-            signs = _unit(unlist(batch["embedding"])[0].reshape(-1, length)) @ normals > 0
-            sketches = np.packbits(signs[:, :_SKETCH_BITS]).view(np.int64)
-            codes = signs[:, _SKETCH_BITS:].reshape(-1, tables, planes) @ (1 << np.arange(planes))
-            salts = chance.integers(2**63, size=tables, dtype=np.uint64)
-            buckets = scramble(codes.astype(np.uint64) + salts).view(np.int64).ravel()
+            unit = _unit(unlist(batch["embedding"])[0].reshape(-1, length))
+            sketches, buckets = self._sign(unit, tables, planes)
             rows = np.arange(len(batch) + 1)
-            batch = batch.append_column("buckets", lists(buckets, rows * tables))
-            return batch.append_column("sketch", lists(sketches, rows * _SKETCH_BITS // 64))
+            batch = batch.append_column("buckets", lists(buckets.ravel(), rows * tables))
+            for name, words in zip(_SKETCH_WORDS, sketches.T):
+                batch = batch.append_column(name, pa.array(words))
+            return batch
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -126,7 +142,8 @@ class HyperplaneHash:
                     for start in range(0, len(alike), _VECTORS_AT_ONCE):
                         yield sign(alike.slice(start, _VECTORS_AT_ONCE), length)
 
-        added = dict.fromkeys(["buckets", "sketch"], F.lit(None).cast("array<bigint>"))
+        added = {"buckets": F.lit(None).cast("array<bigint>")}
+        added |= dict.fromkeys(_SKETCH_WORDS, F.lit(None).cast("bigint"))
         totals = F.min("vec_id").alias("id"), F.count("*").alias("copies")
         distinct = vectors.groupBy("embedding").agg(*totals)
         signed = distinct.mapInArrow(run, distinct.withColumns(added).schema)
@@ -137,8 +154,8 @@ class HyperplaneHash:
 
         They are within half the threshold's angle of it, and so are all linked with each other.
         """
-        entries = hashed.select("row", "sketch", F.explode("buckets").alias("bucket"))
-        sketch = [F.col("sketch")[word] for word in range(_SKETCH_BITS // 64)]
+        entries = hashed.select("row", *_SKETCH_WORDS, F.explode("buckets").alias("bucket"))
+        sketch = [F.col(name) for name in _SKETCH_WORDS]
         of_first = (F.min_by(word, "row").alias(f"word{n}") for n, word in enumerate(sketch))
         crowded = entries.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("row").alias("core"), *of_first
@@ -158,33 +175,43 @@ class HyperplaneHash:
         return keep(offers.where(is_close).select("row", "core"))
 
     def _links_across_cores(
-        self, hashed: DataFrame, cores: DataFrame, keep: _Keep, folder: str
+        self, hashed: DataFrame, cores: DataFrame, layout: tuple[int, int], keep: _Keep, folder: str
     ) -> DataFrame:
         """Search all buckets; return ``id``, ``row``, a ``root`` in reach, and ``links`` found."""
-        # A vector outside all cores gets a negative number of its own.
-        core = F.coalesce("core", -1 - F.col("row"))
-        hashed = hashed.join(cores, "row", "left").withColumn("core", core)
-        entries = hashed.select("row", "core", "sketch", F.explode("buckets").alias("bucket"))
-        suspects = _map_tiles(entries, self._screen, ["bucket", "row"], keep).distinct()
-        suspects = stage(suspects.join(hashed.drop("sketch"), "row"), folder)
-        found = _map_tiles(suspects, self._verify, ["id", "row", "links", "root"], keep)
+        entries = (
+            hashed.join(cores, "row", "left")
+            .fillna({"core": _NO_CORE})
+            .select("row", "core", *_SKETCH_WORDS, F.explode("buckets").alias("bucket"))
+        )
+        names = ["bucket", "row", "core"]
+        close = _map_tiles(entries, keep(_crowded(entries)), self._screen, names)
+        suspects = stage(close.distinct(), folder)
+        found = _map_tiles(
+            suspects.join(hashed.select("row", "id", "copies", "embedding"), "row"),
+            keep(_crowded(suspects)),
+            partial(self._verify, layout=layout),
+            ["id", "row", "links", "root"],
+        )
         return found.groupBy("id", "row", "root").agg(F.sum("links").alias("links"))
 
     def _screen(self, tile: Tile, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Return the entries whose sketch is close to that of another."""
         flips = _SKETCH_BITS * self._flip_chance
         allowed = flips + _SAFETY_MARGIN * sqrt(flips * (1 - self._flip_chance)) + 1
-        words = tile["sketch"].T.view(np.uint64)
+        words = (tile[name].view(np.uint64) for name in _SKETCH_WORDS)
         distances = sum(np.bitwise_count(word[:, None] ^ word) for word in words)
         close = (pairs & (distances <= int(allowed))).any(1)
-        return tile["bucket"][close], tile["row"][close]
+        return tile["bucket"][close], tile["row"][close], tile["core"][close]
 
-    def _verify(self, tile: Tile, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _verify(
+        self, tile: Tile, pairs: np.ndarray, layout: tuple[int, int]
+    ) -> tuple[np.ndarray, ...]:
         """Return each linked vector with its number of links here, and the least id in reach."""
         unit = _unit(tile["embedding"])
         left, right = np.nonzero(np.triu(pairs & (unit @ unit.T >= self.threshold)))
         # A link counts only in the first table that has it.
-        for buckets in tile["buckets"].T:
+        tables = self._sign(unit, *layout)[1].T if len(left) else []
+        for buckets in tables:
             if not len(left) or buckets[0] == tile["bucket"][0]:
                 break
             is_new = buckets[left] != buckets[right]
@@ -204,6 +231,14 @@ def _links_within_cores(hashed: DataFrame, cores: DataFrame, keep: _Keep) -> Dat
     return members.join(keep(totals), "core").select("id", "row", "root", others)
 
 
+@lru_cache(maxsize=4)
+def _hyperplanes(seed: int, length: int, tables: int, planes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Draw the normals of the sketch and of all tables, and a salt for each table."""
+    chance = np.random.default_rng([seed, length])
+    normals = chance.standard_normal((length, _SKETCH_BITS + tables * planes))
+    return normals, chance.integers(2**63, size=tables, dtype=np.uint64)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1, in two steps so that no square overflows or vanishes."""
     vectors = vectors.astype(np.float64)
@@ -223,11 +258,26 @@ def _cosine(left: str, right: str) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
 
 
+def _crowded(entries: DataFrame) -> DataFrame:
+    """Return each bucket too large for a tile: its ``size``, ``main`` core and that ``count``."""
+    return (
+        entries.groupBy("bucket", F.when(F.col("core") >= 0, F.col("core")).alias("main"))
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max(F.when(F.isnotnull("main"), F.struct("count", "main"))).alias("largest"),
+        )
+        .where(F.col("size") > _TILE_SIDE)
+        .select("bucket", "size", "largest.*")
+    )
+
+
 def _map_tiles(
     entries: DataFrame,
+    crowded: DataFrame,
     function: Callable[[Tile, np.ndarray], tuple[np.ndarray, ...]],
     names: list[str],
-    keep: _Keep,
 ) -> DataFrame:
     """Show ``function`` each two entries of a bucket once, unless they have the same ``core``.
 
@@ -235,22 +285,11 @@ def _map_tiles(
     Its largest core has blocks of its own, with no tiles between them. The function gets the
     columns of a tile and a matrix that marks the tile's pairs, and returns integer columns.
     """
-    crowded = (
-        entries.groupBy("bucket", F.when(F.col("core") >= 0, F.col("core")).alias("main"))
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max(F.when(F.isnotnull("main"), F.struct("count", "main"))).alias("largest"),
-        )
-        .where(F.col("size") > _TILE_SIDE)
-        .select("bucket", "size", "largest.*")
-    )
     inner = F.ceil(F.coalesce("count", F.lit(0)) / _TILE_SIDE)
     outer = F.ceil((F.coalesce("size", F.lit(1)) - F.coalesce("count", F.lit(0))) / _TILE_SIDE)
     is_inner, lot = F.col("core") == F.col("main"), F.xxhash64("row")
     tiled = (
-        entries.join(keep(crowded), "bucket", "left")
+        entries.join(crowded, "bucket", "left")
         .where(outer > 0)
         .withColumn(
             "block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
@@ -264,7 +303,9 @@ def _map_tiles(
     )
 
     def own_pairs(tile: Tile) -> np.ndarray:
-        apart, block = tile["core"][:, None] != tile["core"], tile["block"]
+        # A vector outside all cores gets a negative number of its own.
+        core = np.where(tile["core"] == _NO_CORE, -1 - tile["row"], tile["core"])
+        apart, block = core[:, None] != core, tile["block"]
         return apart if tile["low"][0] == tile["high"][0] else apart & (block[:, None] != block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

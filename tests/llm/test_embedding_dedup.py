@@ -5,7 +5,7 @@ import pytest
 
 from loadbay.llm import embedding_dedup
 from loadbay.llm.embedding_dedup import HyperplaneHash
-from tests.helpers import bag, frame, session_settings
+from tests.helpers import bag, frame, plan_of, session_settings
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
 
@@ -80,6 +80,34 @@ def test_odd_rows_have_a_defined_result(spark):
     assert bag(HyperplaneHash().near_duplicates(vectors_of(spark, rows, "double"))) == bag(expected)
 
 
+def test_vectors_that_differ_only_in_the_sign_of_zero_are_copies(spark, large_inputs):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, None), (None, [0.0, 1.0])]
+    expected = [(1, 2, 1, True), *[(2, 2, 1, False)] * 2, (3, 0, 3, True), (None, 0, None, True)]
+    assert bag(HyperplaneHash().near_duplicates(vectors_of(spark, rows))) == bag(expected)
+
+
+def test_rows_sent_to_buckets_do_not_widen_with_the_number_of_tables(
+    spark, large_inputs, monkeypatch
+):
+    arrays, plans = [], []
+
+    def look_and_map(entries, *arguments, map_tiles=embedding_dedup._map_tiles):
+        arrays.append([name for name, kind in entries.dtypes if kind.startswith("array")])
+        return map_tiles(entries, *arguments)
+
+    def look_and_stage(rows, folder, stage=embedding_dedup.stage):
+        assert not {"bucket", "embedding"} <= set(rows.columns)
+        plans.append(plan_of(rows))
+        return stage(rows, folder)
+
+    monkeypatch.setattr(embedding_dedup, "_map_tiles", look_and_map)
+    monkeypatch.setattr(embedding_dedup, "stage", look_and_stage)
+    found = HyperplaneHash().near_duplicates(vectors_of(spark, [(1, [1.0, 1.0]), (2, [1.0, 1.1])]))
+    assert bag(found) == bag([(1, 1, 1, True), (2, 1, 1, False)])
+    assert arrays == [[], ["embedding"]]
+    assert "SortMergeJoin [digest" in plans[-1]
+
+
 def test_no_rows_give_no_rows(spark):
     assert HyperplaneHash().near_duplicates(vectors_of(spark, [])).count() == 0
     with pytest.raises(ValueError, match="between"):
